@@ -25,19 +25,22 @@ class Kmers(NamedTuple):
     rev: np.ndarray
 
 
-def find_kmers(sequences: pa.Array, k: int, w: int = 1, slab_bases: int = SLAB_BASES) -> Iterator[Kmers]:
+def find_kmers(
+    sequences: pa.Array, k: int, w: int = 1, palindromes: bool = False, slab_bases: int = SLAB_BASES
+) -> Iterator[Kmers]:
     """Yield, slab by slab, the k-mers whose hash is the smallest of `w` consecutive valid ones.
 
     With `w=1` these are all valid k-mers. `code` is the smaller of the two strands' base-4 codes,
-    and `rev` says that it is the reverse strand's.
+    and `rev` says that it is the reverse strand's. A k-mer that is its own reverse complement has
+    no strand, and counts only with `palindromes`.
     """
-    letters, starts = _concatenate(sequences)
+    letters, starts = concatenate(sequences)
     for begin in range(0, len(letters), slab_bases):
         lead = min(begin, w - 1)
         digits = DIGIT_OF_BYTE[letters[begin - lead : begin + slab_bases + k + w - 2]]
         if len(digits) < k + w - 1:
             continue
-        code, rev, valid = _canonical_codes(digits, k)
+        code, rev, valid = _canonical_codes(digits, k, palindromes)
         hashes = mix(code, k)
         chosen = lead + np.flatnonzero(_is_minimizer(hashes, valid, w)[lead : lead + slab_bases])
         if len(chosen):
@@ -62,7 +65,7 @@ def mix(code: np.ndarray, k: int) -> np.ndarray:
     return (x + (x << 31)) & mask
 
 
-def _concatenate(sequences: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def concatenate(sequences: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """One byte per character of all sequences, with an N after each, and where each one starts."""
     empty, separator = (pa.scalar(text, pa.large_string()) for text in ("", "N"))
     text = pc.binary_join_element_wise(sequences.cast(pa.large_string()).fill_null(empty), empty, separator)
@@ -75,12 +78,12 @@ def _concatenate(sequences: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.delete(letters, continuation_bytes), starts - np.searchsorted(continuation_bytes, starts)
 
 
-def _canonical_codes(digits: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _canonical_codes(digits: np.ndarray, k: int, palindromes: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Code, strand and validity of the k-mer at each position."""
     bases = (digits & 3).astype(np.uint32 if k < 16 else np.uint64)
     forward = _pack(bases, k)
     reverse = _pack(3 - bases[::-1], k)[::-1]
-    valid = (_sliding(np.maximum, digits, k) < NOT_A_BASE) & (forward != reverse)
+    valid = (_sliding(np.maximum, digits, k) < NOT_A_BASE) & ((forward != reverse) | palindromes)
     return np.minimum(forward, reverse), reverse < forward, valid
 
 

@@ -48,15 +48,16 @@ def read_seeds(reads: DataFrame, scheme: SeedScheme) -> DataFrame:
     return minimizers(spread(reads, "read_id"), ["read_id"], scheme, numbered=True)
 
 
-def find_anchors(query_seeds: DataFrame, target_seeds: DataFrame, k: int) -> DataFrame:
+def find_anchors(query_seeds: DataFrame, target_seeds: DataFrame, k: int, where: str = "true") -> DataFrame:
     """Match seeds by hash, on both strands: `read_id`, `target_id`, `rev`, `x`, `y`, `seed_no`.
 
     `x` is the seed's last base on the target and `y` its last base on the read, which is counted
-    on the read's reverse complement if `rev`. So both rise along a true match.
+    on the read's reverse complement if `rev`. So both rise along a true match. `where` is a SQL
+    condition on the two seeds' other columns, for leaving out unwanted pairs before they are chained.
     """
     # Spark sizes seeds by the far smaller sequences that they come from, and would broadcast them.
-    targets = target_seeds.selectExpr("hash", "target_id", "pos AS tpos", "rev AS trev").hint("merge")
-    return query_seeds.join(targets, "hash").selectExpr(
+    targets = target_seeds.withColumnsRenamed({"pos": "tpos", "rev": "trev"}).hint("merge")
+    return query_seeds.join(targets, "hash").where(where).selectExpr(
         "read_id",
         "target_id",
         "rev != trev AS rev",
@@ -147,18 +148,15 @@ def summarize_chains(
     return _score_groups(anchors.select(*GROUP, "x", "y", "seed_no"), k, options, report, schema)
 
 
-def chains_to_hits(chains: DataFrame, reads: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Give chain summaries the names and lengths of their sequences, a strand and a forward query span."""
+def chains_to_hits(chains: DataFrame, reads: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
+    """Give chain summaries `qname`, `qlen`, a `strand`, a forward query span and their target's catalog row."""
     queries = reads.select("read_id", F.expr("name AS qname"), base_count("seq").alias("qlen"))
-    return (
-        chains.join(catalog, "target_id")
-        .join(queries, "read_id")
-        .selectExpr(
-            "* EXCEPT (rev, ystart, yend)",
-            "if(rev, '-', '+') AS strand",
-            "if(rev, qlen - yend, ystart) AS qstart",
-            "if(rev, qlen - ystart, yend) AS qend",
-        )
+    named = chains if catalog is None else chains.join(catalog, "target_id")
+    return named.join(queries, "read_id").selectExpr(
+        "* EXCEPT (rev, ystart, yend)",
+        "if(rev, '-', '+') AS strand",
+        "if(rev, qlen - yend, ystart) AS qstart",
+        "if(rev, qlen - ystart, yend) AS qend",
     )
 
 

@@ -16,13 +16,12 @@ from strandline.operators.ranking import rank_hits
 from strandline.runtime import materialize
 from strandline.settings import DEFAULT_OPTIONS, MappingOptions
 
-QUERY_COLUMNS = ("qname", "qlen", "qstart", "qend", "strand")
-TARGET_COLUMNS = ("target_id", "tname", "tlen", "tstart", "tend")
-SCORE_COLUMNS = ("matchlen", "maplen", "mapq", "tp", "cm", "s1", "s2", "dv")
-HIT_COLUMNS = (*QUERY_COLUMNS, *TARGET_COLUMNS, *SCORE_COLUMNS, "shard_id")
-
-# The columns that identify a hit.
-HIT_KEY = ("read_id", "target_id", "strand", "qstart", "qend", "tstart", "tend")
+HIT_SCHEMA = (
+    "qname string, qlen bigint, qstart bigint, qend bigint, strand string, "
+    "target_id bigint, tname string, tlen bigint, tstart bigint, tend bigint, "
+    "matchlen bigint, maplen bigint, mapq int, tp string, cm int, s1 int, s2 int, dv double, shard_id bigint"
+)
+HIT_COLUMNS = tuple(field.split()[0] for field in HIT_SCHEMA.split(","))
 
 
 class Mapper:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from strandline.operators.index import SeedIndex, count_globally, count_per_shard, target_catalog, target_seeds
 from strandline.runtime import filter_by_keys, run_together, task_count, union_all
 from strandline.settings import DEFAULT_SCHEME, SeedScheme
-from strandline.sources.filesystem import child_names, read_json, write_json
+from strandline.sources.filesystem import child_names, exists, read_json, write_json
 
 _SHARDED_SCHEMAS = {
     "seeds": "target_id bigint, pos bigint, hash bigint, rev boolean, shard_id bigint",
@@ -83,6 +83,19 @@ def current_version(spark: SparkSession, path: str) -> IndexVersion:
     return IndexVersion(**read_json(spark, f"{path}/versions/{names[-1]}"))
 
 
+def write_shard_list(shards: DataFrame, path: str) -> None:
+    """Declare the `shard_id` values that the database under `path` consists of, including empty shards."""
+    shards.select("shard_id").write.parquet(f"{path}/shard_list")
+
+
+def first_shards(spark: SparkSession, path: str, n: int) -> list[int]:
+    """The `n` smallest shard ids of the declared list, or without one, of the shards that hold targets."""
+    if not exists(spark, f"{path}/shard_list"):
+        return current_version(spark, path).shard_ids[:n]
+    declared = spark.read.schema("shard_id bigint").parquet(f"{path}/shard_list")
+    return [row.shard_id for row in declared.orderBy("shard_id").take(n)]
+
+
 def read_index(
     spark: SparkSession, path: str, shards: Collection[int] | None = None, version: IndexVersion | None = None
 ) -> SeedIndex:
