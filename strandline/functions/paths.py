@@ -23,6 +23,12 @@ def is_gzip(path: Column | str) -> Column:
     return F.endswith(path, F.lit(".gz"))
 
 
+def as_plain_text(path: Column | str) -> Column:
+    """`path`, with `.txt` appended unless it ends as FASTA or FASTQ, so that Spark applies no codec to the file."""
+    is_known = F.regexp_like(path, F.lit(rf"\.({'|'.join(FASTA_ENDINGS + FASTQ_ENDINGS)})\z"))
+    return F.concat(path, F.when(is_known, "").otherwise(".txt"))
+
+
 def sequence_format(path: Column | str) -> Column:
     """'fasta' or 'fastq' by the ending of `path`, else null. Gzip is FASTQ unless it says otherwise."""
     fasta = rf"\.({'|'.join(FASTA_ENDINGS)})(\.gz)?\z"

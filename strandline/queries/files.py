@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandline.analysis import contigs
-from strandline.functions.paths import is_gzip
+from strandline.functions.paths import as_plain_text, is_gzip
 from strandline.operators import chunking, records
 from strandline.operators.running import fixed_blocks
 from strandline.queries.inputs import Workspace
@@ -43,8 +43,7 @@ def stage_compressed(spark: SparkSession, data_dir: str) -> DataFrame:
 def number_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered lines of the uploaded files that are not gzipped."""
     job = Workspace(spark, data_dir)
-    # Spark picks a codec by a file's ending, and these are to be read as they are.
-    plain = job.table("seq_files").where(~is_gzip("path")).withColumn("path", F.expr("path || '.txt'"))
+    plain = job.table("seq_files").where(~is_gzip("path")).withColumn("path", as_plain_text("path"))
     return files.number_lines(spark, job.restore(plain), files.ID_IN_NAME)
 
 

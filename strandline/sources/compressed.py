@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from strandline.functions.paths import file_name
+from strandline.functions.paths import as_plain_text, file_name
 from strandline.runtime import materialize, task_count
 from strandline.sources.files import name_with_id
 from strandline.sources.filesystem import create_folder, create_in_task, open_in_task
@@ -86,7 +86,7 @@ def stage_compressed(files: DataFrame, destination: str) -> DataFrame:
     staged = (
         files.select("file_id", "path", *(["content"] if inline else []))
         .withColumn("staged_name", F.regexp_replace(file_name("path"), r"\.gz\z", ""))
-        .withColumn("copy_name", name_with_id("staged_name"))
+        .withColumn("copy_name", name_with_id(as_plain_text("staged_name")))
         .repartition(task_count(spark), "file_id")
         .mapInArrow(stage_batches, "file_id bigint, path string, staged_name string, n_bytes bigint, digest string")
     )
