@@ -6,7 +6,7 @@ through many such groups at a time. A group's size depends on the length of one
 repeat limit, never on the size of the tables, so popular targets make no large groups.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -148,9 +148,14 @@ def summarize_chains(
     return _score_groups(anchors.select(*GROUP, "x", "y", "seed_no"), k, options, report, schema)
 
 
-def chains_to_hits(chains: DataFrame, reads: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
-    """Give chain summaries `qname`, `qlen`, a `strand`, a forward query span and their target's catalog row."""
-    queries = reads.select("read_id", F.expr("name AS qname"), base_count("seq").alias("qlen"))
+def chains_to_hits(
+    chains: DataFrame, reads: DataFrame, catalog: DataFrame | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Give chain summaries a `strand` and a forward query span, and describe their two sequences.
+
+    A hit gets its read's `qname`, `qlen` and columns `keep`, and its target's row of `catalog`.
+    """
+    queries = reads.select("read_id", *keep, F.expr("name AS qname"), base_count("seq").alias("qlen"))
     named = chains if catalog is None else chains.join(catalog, "target_id")
     return named.join(queries, "read_id").selectExpr(
         "* EXCEPT (rev, ystart, yend)",
@@ -169,15 +174,17 @@ def _score_groups(
     anchors: DataFrame, k: int, options: MappingOptions, report: Callable[[_Scored], pa.RecordBatch], schema: str
 ) -> DataFrame:
     def score_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches, GROUP, BATCH_ANCHORS):
+        for unsorted in whole_groups(batches, ["read_id"], BATCH_ANCHORS):
+            batch = unsorted.sort_by([(column, "ascending") for column in (*GROUP, "x", "y")])
             x, y = (batch[axis].cast(pa.int32()).to_numpy() for axis in ("x", "y"))
             rank = rank_in_runs(group_starts(batch, GROUP), len(batch))
             score, pred = best_scores(x, y, rank, k, options.max_gap, options.lookback)
             yield report(_Scored(batch, rank, score, pred))
 
+    # Spark radix-sorts a single number several times faster than it compares five columns.
     return (
         anchors.repartition(task_count(anchors.sparkSession), *GROUP)
-        .sortWithinPartitions(*GROUP, "x", "y")
+        .sortWithinPartitions("read_id")
         .mapInArrow(score_partition, f"read_id bigint, target_id bigint, rev boolean, {schema}")
     )
 

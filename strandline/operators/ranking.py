@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandline.operators.running import number_rows
-from strandline.runtime import filter_by_keys, materialize, union_all
+from strandline.runtime import filter_by_keys, materialize, task_count, union_all
 from strandline.settings import DEFAULT_OPTIONS, MappingOptions
 
 PLACE_ORDER = ("tname", "strand", "tstart", "qstart", "tend", "qend")
@@ -127,7 +127,7 @@ def _mark_in_one_pass(hits: DataFrame, by: Sequence[str], ties: Sequence[str]) -
     fields = [*ties, *(column for column in hits.columns if column not in {*by, *ties})]
     spans = "transform(_hits, (hit, i) -> struct(i + 1 AS rank, hit.qstart, hit.qend, hit.s1))"
     return (
-        hits.repartition(*by)
+        hits.repartition(task_count(hits.sparkSession), *by)
         .groupBy(*by)
         .agg(F.expr(f"sort_array(collect_set(struct(-s1 AS _demerit, {', '.join(fields)}))) AS _hits"))
         .selectExpr(*by, "_hits", f"{spans} AS _spans")

@@ -1,5 +1,6 @@
 """Maps reads to an indexed database: seed, join, chain and rank."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -49,15 +50,14 @@ class Mapper:
         """One row per chain of anchors, as `summarize_chains` describes it."""
         return summarize_chains(self.anchors(reads), self.index.scheme.k, self.options, waypoint_spacing)
 
-    def candidates(self, reads: DataFrame) -> DataFrame:
-        """Every chain as a hit, unranked and without limit."""
-        return chains_to_hits(self.chains(reads), reads, self.index.targets)
+    def candidates(self, reads: DataFrame, keep: Sequence[str] = (), waypoint_spacing: int | None = None) -> DataFrame:
+        """Every chain as a hit, unranked and without limit, with its read's columns `keep`."""
+        return chains_to_hits(self.chains(reads, waypoint_spacing), reads, self.index.targets, keep)
 
-    def hits(self, reads: DataFrame, waypoint_spacing: int | None = None) -> DataFrame:
-        """The reported hits, with `read_id`, `HIT_COLUMNS` and the working columns of the ranking."""
-        chains = materialize(self.chains(reads, waypoint_spacing))
+    def hits(self, reads: DataFrame, keep: Sequence[str] = (), waypoint_spacing: int | None = None) -> DataFrame:
+        """The reported hits, with `read_id`, `keep`, `HIT_COLUMNS` and the working columns of the ranking."""
         query = ["read_id", "shard_id"] if self.per_shard else ["read_id"]
-        ranked = rank_hits(chains_to_hits(chains, reads, self.index.targets), query, options=self.options)
+        ranked = rank_hits(materialize(self.candidates(reads, keep, waypoint_spacing)), query, options=self.options)
         return estimate_divergence(ranked, self.index.scheme.k)
 
 

@@ -50,7 +50,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a stage gets when its cost lies in computation, not in the size of its input."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    settings = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    return max(spark.sparkContext.defaultParallelism, *(int(spark.conf.get(name, None) or 1) for name in settings))
+
+
+def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Compute and count one side of a join. Up to `max_rows` are broadcast, and more are shuffled."""
+    rows = materialize(rows)
+    return rows.hint("broadcast" if rows.count() <= max_rows else "merge")
 
 
 def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

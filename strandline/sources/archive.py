@@ -39,7 +39,7 @@ def restore_lines(lines: DataFrame, destination: str) -> None:
     A large file is written by many tasks, as parts in name order; read them with `ID_OF_RESTORED_LINES`.
     """
     (
-        lines.repartitionByRange("file_id", "line_no")
+        lines.repartitionByRange(task_count(lines.sparkSession), "file_id", "line_no")
         .sortWithinPartitions("file_id", "line_no")
         .select("file_id", "line")
         .write.partitionBy("file_id")

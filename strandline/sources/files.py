@@ -5,12 +5,14 @@ Files are told apart by a `file_id`. By default it is the file's place in path o
 share a number are the parts of one file, in name order.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from strandline.functions.paths import file_name
 from strandline.operators.running import number_rows
-from strandline.runtime import materialize
+from strandline.runtime import broadcast_if_small, materialize
 
 # Captures the id in a name made by `name_with_id`.
 ID_IN_NAME = r"/(-?\d+)_[^/]*$"
@@ -18,6 +20,9 @@ ID_IN_NAME = r"/(-?\d+)_[^/]*$"
 # Keeps generated names under the 255 bytes that file systems allow.
 MAX_NAME_LENGTH = 200
 
+# Lines carry a hash of their file's path, because the path is often longer than the line.
+_SOURCE = "xxhash64(_metadata.file_path) AS source"
+
 
 def id_in_folder(column: str) -> str:
     """The `id_pattern` for a folder that Spark wrote partitioned by `column`."""
@@ -31,59 +36,40 @@ def name_with_id(path: Column | str) -> Column:
 
 
 def list_files(spark: SparkSession, path: str, id_pattern: str | None = None) -> DataFrame:
-    """`file_id`, `path` and `uri` of every non-empty file under `path`. No file is opened."""
-    files = _reader(spark).format("binaryFile").load(path).selectExpr("path", "_metadata.file_path AS uri")
-    return identify_files(files, id_pattern)
-
-
-def identify_files(files: DataFrame, id_pattern: str | None) -> DataFrame:
-    """Add `file_id` to rows with a distinct `uri`."""
+    """`file_id`, `path` and the `source` key of every non-empty file under `path`. No file is opened."""
+    files = _reader(spark).format("binaryFile").load(path).selectExpr("path", _SOURCE)
     if id_pattern is None:
-        return number_rows(files, [], ["uri"], "file_id")
-    return files.withColumn("file_id", id_from_uri(id_pattern))
-
-
-def id_from_uri(id_pattern: str) -> Column:
-    """The number that `id_pattern` captures in the column `uri`."""
-    return F.regexp_extract("uri", id_pattern, 1).cast("long")
+        return number_rows(files, [], ["path"], "file_id")
+    return files.withColumn("file_id", F.regexp_extract("path", id_pattern, 1).cast("long"))
 
 
 def scan_text(spark: SparkSession, path: str, **options: str | None) -> DataFrame:
-    """The lines under `path`, each with the `uri` and `split_start` of the piece that it was read from.
+    """The lines under `path`, each with its file's `source` key and the `split_start` of the piece that held it.
 
-    Bytes that are not UTF-8 become U+FFFD. `options` go to Spark's text reader.
+    Bytes that are not UTF-8 become U+FFFD, and a byte order mark is skipped. `options` go to Spark's text reader.
     """
-    return (
-        _reader(spark)
-        .text(path, **options)
-        .selectExpr(
-            "_metadata.file_path AS uri",
-            "_metadata.file_block_start AS split_start",
-            "make_valid_utf8(value) AS line",
-        )
-    )
+    text = _reader(spark).text(path, **options)
+    return text.selectExpr(_SOURCE, "_metadata.file_block_start AS split_start", "make_valid_utf8(value) AS line")
 
 
-class ScannedText:
-    """The result of `scan_text`, read once and kept so that its lines can be numbered.
+def number_scanned_lines(scanned: DataFrame, files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Turn `scan_text` rows into `file_id`, `line_no` and `line`, with the columns `keep` of their listed file.
 
     A line's number is its place in its split plus the lines of the file's earlier splits. Only one
     row per split is sorted for this, so a huge file is numbered by as many tasks as read it.
     """
-
-    def __init__(self, scanned: DataFrame):
-        self._lines = materialize(scanned.withColumn("ordinal", F.monotonically_increasing_id()))
-        self.splits = self._lines.groupBy("uri", "split_start").agg(
-            F.expr("min(ordinal) AS first_ordinal"), F.expr("count(*) AS n_lines")
-        )
-
-    def numbered(self, splits: DataFrame, *columns: str) -> DataFrame:
-        """`file_id`, `line_no`, `line` and `columns`, given `self.splits` with `file_id` and `columns` added."""
-        earlier_splits = Window.partitionBy("file_id").orderBy(F.length("uri"), "uri", "split_start")
-        offsets = splits.withColumn("lines_so_far", F.sum("n_lines").over(earlier_splits))
-        return self._lines.join(offsets, ["uri", "split_start"]).selectExpr(
-            "file_id", "lines_so_far - n_lines + ordinal - first_ordinal AS line_no", "line", *columns
-        )
+    # A second scan might split the files differently, for instance after executors were lost.
+    lines = materialize(scanned.withColumn("ordinal", F.monotonically_increasing_id()))
+    lines_so_far = "sum(n_lines) OVER (PARTITION BY file_id ORDER BY length(path), path, split_start)"
+    shifts = (
+        lines.groupBy("source", "split_start")
+        .agg(F.expr("max(ordinal) AS last_ordinal"), F.expr("count(*) AS n_lines"))
+        .join(files, "source")
+        .selectExpr("source", "split_start", "file_id", *keep, f"{lines_so_far} - 1 - last_ordinal AS shift")
+    )
+    return lines.join(broadcast_if_small(shifts), ["source", "split_start"]).selectExpr(
+        "file_id", "ordinal + shift AS line_no", "line", *keep
+    )
 
 
 def number_lines(
@@ -93,10 +79,7 @@ def number_lines(
 
     Lines end at `line_sep`, or without one at LF, CRLF or CR.
     """
-    text = ScannedText(scan_text(spark, path, lineSep=line_sep))
-    if id_pattern is None:
-        return text.numbered(text.splits.join(list_files(spark, path), "uri"))
-    return text.numbered(text.splits.withColumn("file_id", id_from_uri(id_pattern)))
+    return number_scanned_lines(scan_text(spark, path, lineSep=line_sep), list_files(spark, path, id_pattern))
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:

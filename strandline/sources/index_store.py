@@ -1,8 +1,8 @@
 """Keeps a seed index as Parquet tables, so that it is built once and each shard can be read alone.
 
     <path>/data/<batch>/seeds/shard_id=<n>/
-    <path>/data/<batch>/targets/shard_id=<n>/
-    <path>/data/<batch>/shard_counts/shard_id=<n>/
+    <path>/data/<batch>/targets/
+    <path>/data/<batch>/shard_counts/
     <path>/data/<batch>/global_counts/
     <path>/versions/<number>.json
 
@@ -128,25 +128,30 @@ def _store(
     spark = seeds.sparkSession
     batch = uuid.uuid4().hex
     folder = f"{path}/data/{batch}"
-    run_together(
-        spark,
-        lambda: seeds.write.partitionBy("shard_id").parquet(f"{folder}/seeds"),
-        lambda: _write_by_shard(catalog, f"{folder}/targets"),
+
+    def write_catalog() -> list[int]:
+        _write_sorted_by_shard(catalog, f"{folder}/targets")
+        shards = spark.read.schema("shard_id bigint").parquet(f"{folder}/targets").distinct()
+        return sorted(row.shard_id for row in shards.collect())
+
+    _, shard_ids = run_together(
+        spark, lambda: seeds.write.partitionBy("shard_id").parquet(f"{folder}/seeds"), write_catalog
     )
-    written = {batch: [int(name.removeprefix("shard_id=")) for name in child_names(spark, f"{folder}/targets")]}
+    written = {batch: shard_ids}
     version = IndexVersion(number, scheme.k, scheme.w, batch, {**kept_shards, **written})
     new_seeds = _read_sharded(spark, path, "seeds", written)
     all_seeds = _read_sharded(spark, path, "seeds", version.shards_by_batch) if kept_shards else new_seeds
     run_together(
         spark,
-        lambda: _write_by_shard(count_per_shard(new_seeds), f"{folder}/shard_counts"),
+        lambda: _write_sorted_by_shard(count_per_shard(new_seeds), f"{folder}/shard_counts"),
         lambda: count_globally(all_seeds).write.parquet(f"{folder}/global_counts"),
     )
     write_json(spark, f"{path}/versions/{number:08d}.json", asdict(version))
 
 
-def _write_by_shard(rows: DataFrame, path: str) -> None:
-    rows.hint("rebalance", "shard_id").write.partitionBy("shard_id").parquet(path)
+def _write_sorted_by_shard(rows: DataFrame, path: str) -> None:
+    # These tables are too small for a folder per shard. Sorted, Parquet statistics skip the other shards.
+    rows.sortWithinPartitions("shard_id").write.parquet(path)
 
 
 def _read_sharded(spark: SparkSession, path: str, table: str, shards_by_batch: dict[str, list[int]]) -> DataFrame:

@@ -15,7 +15,7 @@ from strandline.functions.paths import FASTA_ENDINGS, FASTQ_ENDINGS, is_gzip, se
 from strandline.operators.records import number_records, parse_fasta, parse_fastq, parse_records
 from strandline.runtime import materialize, run_together, scratch_path
 from strandline.sources.compressed import stage_compressed
-from strandline.sources.files import ID_IN_NAME, ScannedText, id_from_uri, list_files, number_lines, scan_text
+from strandline.sources.files import ID_IN_NAME, list_files, number_lines, number_scanned_lines, scan_text
 
 OnBad = Literal["fail", "drop", "keep"]
 
@@ -64,15 +64,13 @@ def read_records(
     damaged = staged.where("status != 'ok'").selectExpr("file_id", "path", "'damaged_gzip' AS reason")
 
     scanned = scan_text(spark, path, pathGlobFilter=_PLAIN_FILES).union(scan_text(spark, staging))
-    text, _ = run_together(
-        spark, lambda: ScannedText(scanned), lambda: _screen_files(unknown.union(damaged), on_bad, rejects_path)
+    copies = list_files(spark, staging, ID_IN_NAME).join(files.select("file_id", "format"), "file_id")
+    lines, _ = run_together(
+        spark,
+        lambda: number_scanned_lines(scanned, files.unionByName(copies), keep=["format"]),
+        lambda: _screen_files(unknown.union(damaged), on_bad, rejects_path),
     )
-    splits = (
-        text.splits.join(files.select("uri", "file_id"), "uri", "left")
-        .withColumn("file_id", F.coalesce("file_id", id_from_uri(ID_IN_NAME)))
-        .join(files.select("file_id", "format"), "file_id")
-    )
-    return _screen(parse_records(materialize(text.numbered(splits, "format"))), on_bad, rejects_path)
+    return _screen(parse_records(lines), on_bad, rejects_path)
 
 
 def read_sequences(

@@ -9,9 +9,6 @@ from pyspark.sql.types import StructType
 
 from strandline.settings import require_at_least
 
-# The part that holds a result table's rows before the first batch, so that it can be read from the start.
-INITIAL_PART = -1
-
 
 def watch_folder(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None

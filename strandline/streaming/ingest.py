@@ -11,7 +11,7 @@ from strandline.operators.records import parse_records
 from strandline.runtime import materialize
 from strandline.sources.compressed import gunzip
 from strandline.sources.parts import PartTable
-from strandline.streaming.feeds import INITIAL_PART, start_job
+from strandline.streaming.feeds import start_job
 
 
 class FileInbox:
@@ -30,8 +30,8 @@ class FileInbox:
     def ingest(self, files: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start storing a stream of files."""
         nothing = _opened(files.sparkSession.createDataFrame([], files.schema))
-        self._records.add(INITIAL_PART, _records_of(nothing).limit(0))
-        self._versions.add(INITIAL_PART, nothing.drop("text").limit(0))
+        self._records.create(_records_of(nothing).schema)
+        self._versions.create(nothing.drop("text").schema)
         return start_job(files, self.path, self._store_batch, interval)
 
     def current_versions(self) -> DataFrame:

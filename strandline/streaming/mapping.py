@@ -4,12 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from strandline.operators.index import SeedIndex
 from strandline.plans.mapping import HIT_SCHEMA, Mapper
 from strandline.settings import DEFAULT_OPTIONS, MappingOptions
 from strandline.sources.parts import PartTable
-from strandline.streaming.feeds import INITIAL_PART, start_job
+from strandline.streaming.feeds import start_job
 
 
 def map_read_stream(
@@ -26,15 +27,11 @@ def map_read_stream(
     no state and batch boundaries do not matter.
     """
     mapper = Mapper(index, options)
-    spark = reads.sparkSession
-    no_hits = spark.createDataFrame([], reads.select("read_id", *keep).schema).join(
-        spark.createDataFrame([], f"read_id bigint, {HIT_SCHEMA}"), "read_id"
-    )
-    table.add(INITIAL_PART, no_hits)
+    schema = StructType([*reads.select("read_id", *keep).schema, *StructType.fromDDL(HIT_SCHEMA)])
+    table.create(schema)
 
     def map_batch(batch: DataFrame, batch_id: int) -> None:
         if not table.has(batch_id):
-            hits = mapper.hits(batch).join(batch.select("read_id", *keep), "read_id")
-            table.add(batch_id, hits.select(*no_hits.columns))
+            table.add(batch_id, mapper.hits(batch, keep).select(*schema.names))
 
     return start_job(reads, table.path, map_batch, interval)

@@ -14,7 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 from strandline.functions.hits import is_sound
 from strandline.operators.hits import STORED_TIE_BREAK
 from strandline.sources.parts import PartTable
-from strandline.streaming.feeds import INITIAL_PART, start_job
+from strandline.streaming.feeds import start_job
+
+# The part that holds a table's rows from before the first batch, which is number 0.
+INITIAL_PART = -1
 
 
 def track_best_hits(hits: DataFrame, table: PartTable, interval: str | None = None) -> StreamingQuery:
@@ -86,5 +89,5 @@ def _upsert_changes(
     interval: str | None,
     finish: Callable[[DataFrame], DataFrame] = lambda changed: changed,
 ) -> StreamingQuery:
-    table.add(INITIAL_PART, finish(table.spark.createDataFrame([], summary.schema).limit(0)))
+    table.create(finish(summary).schema)
     return start_job(summary, table.path, lambda changed, batch_id: table.add(batch_id, finish(changed)), interval, "update")
