@@ -1,6 +1,5 @@
 """Learns from base composition: the frequencies of four-letter words, which differ between organisms."""
 
-import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -14,9 +13,7 @@ from pyspark.sql import functions as F
 from strandline.functions.dna import letter_count
 from strandline.kernels.sketches import word_counts
 from strandline.operators.seeds import Findings, scan_sequences, spread
-from strandline.runtime import materialize, run_together
-
-log = logging.getLogger(__name__)
+from strandline.runtime import broadcast_if_small, materialize, run_together
 
 WORD_LENGTH = 4
 
@@ -45,7 +42,7 @@ def composition_bins(
     profiles = word_profiles(contigs, key).where(f"n_kmers >= {min_words}")
     features = array_to_vector(F.expr("transform(counts, n -> n / n_kmers)")).alias("features")
     points = materialize(profiles.select(*key, "n_kmers", features).hint("rebalance", *key).sortWithinPartitions(*key))
-    if points.isEmpty():
+    if points.select("features").distinct().limit(2).count() < 2:
         return points.select(*key, "n_kmers", F.lit(0).alias("bin"))
     trainers = [KMeans(k=n_bins, seed=seed, maxIter=50, tol=1e-6, predictionCol="bin") for seed in range(restarts)]
     models = run_together(contigs.sparkSession, *(partial(trainer.fit, points) for trainer in trainers))
@@ -70,16 +67,14 @@ def predict_taxa(targets: DataFrame, min_bases: int = 500) -> DataFrame:
     own = "int(taxon <=> candidate)"
     frequency = f"(seen - {own} * n + 1) / (seen_in_all - {own} * n_kmers + {N_WORDS})"
     best = (
-        words.join(model, "word")
+        words.join(broadcast_if_small(model), "word")
         .where(f"examples > {own}")
         .groupBy("target_id", "candidate")
         .agg(F.expr(f"sum(n * ln({frequency})) AS likelihood"))
         .groupBy("target_id")
         .agg(F.expr("max(struct(likelihood, candidate)).candidate AS predicted"))
     )
-    predictions = materialize(profiles.select("target_id", "taxon").join(best, "target_id", "left"))
-    log.info("Taxon accuracy on targets left out of training: %s", held_out_accuracy(predictions))
-    return predictions
+    return profiles.select("target_id", "taxon").join(best, "target_id", "left")
 
 
 def held_out_accuracy(predictions: DataFrame) -> float | None:

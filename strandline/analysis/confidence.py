@@ -1,6 +1,5 @@
 """Learns from control queries, whose origin is known, how likely any hit is to be the true origin."""
 
-import logging
 from functools import partial
 from typing import NamedTuple
 
@@ -12,8 +11,6 @@ from pyspark.sql import functions as F
 from strandline.runtime import materialize, run_together
 from strandline.settings import require_at_least
 
-log = logging.getLogger(__name__)
-
 # The share of a hit's query span that the query's best hit also covers.
 _CONTESTED = "greatest(least(qend, best.qend) - greatest(qstart, best.qstart), 0) / (qend - qstart)"
 
@@ -46,11 +43,12 @@ class HeldOutQuality(NamedTuple):
 
 
 def learn_hit_confidence(hits: DataFrame, labels: DataFrame, n_folds: int = 3) -> DataFrame:
-    """Give each distinct sound hit a `probability` of being correct: `hit_id`, `query_id`, `labelled`, `probability`.
+    """Give each distinct sound hit a `probability` of being correct.
 
+    Returns `hit_id`, `query_id`, `probability` and the label `correct`, which is 0, 1 or null.
     Queries are dealt into `n_folds` folds, and each fold is scored by a logistic regression trained
-    on the others. So no hit is scored by a model that saw a label of its own query, and the logged
-    quality is an honest estimate for new queries.
+    on the others. So no hit is scored by a model that saw a label of its own query, and
+    `held_out_quality` is an honest estimate for new queries.
     """
     require_at_least(2, n_folds=n_folds)
     hits = materialize(hits)
@@ -74,14 +72,13 @@ def learn_hit_confidence(hits: DataFrame, labels: DataFrame, n_folds: int = 3) -
     labelled = materialize(examples.where("correct IS NOT NULL").hint("rebalance", "hit_id"))
     models = run_together(hits.sparkSession, *(partial(_fit, labelled.where(f"fold != {fold}")) for fold in range(n_folds)))
     by_fold = " ".join(f"WHEN {fold} THEN {model}" for fold, model in enumerate(models))
-    probability = f"CASE fold {by_fold} END AS probability"
-    log.info("Hit confidence on queries left out of training: %s", held_out_quality(labelled.selectExpr("correct", probability)))
-    return examples.selectExpr("hit_id", "query_id", "correct IS NOT NULL AS labelled", probability)
+    return examples.selectExpr("hit_id", "query_id", "correct", f"CASE fold {by_fold} END AS probability")
 
 
 def held_out_quality(scored: DataFrame) -> HeldOutQuality:
     """Measure `probability` against `correct`, from a histogram of `AUC_STEPS` rows."""
-    histogram = scored.groupBy(F.expr(f"int(probability * {AUC_STEPS}) AS step")).agg(
+    labelled = scored.where("correct IS NOT NULL")
+    histogram = labelled.groupBy(F.expr(f"int(probability * {AUC_STEPS}) AS step")).agg(
         F.expr("double(count_if(correct = 1)) AS right"),
         F.expr("double(count_if(correct = 0)) AS wrong"),
         F.expr("sum(pow(probability - correct, 2)) AS error"),

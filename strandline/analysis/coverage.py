@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from strandline.functions.dna import base_count
 from strandline.operators.index import SeedIndex
 from strandline.operators.intervals import cluster_positions, depth_intervals
-from strandline.runtime import materialize
+from strandline.runtime import broadcast_if_small, materialize
 from strandline.settings import DEFAULT_OPTIONS
 
 
@@ -63,7 +63,7 @@ def read_support(hits: DataFrame, targets: DataFrame) -> DataFrame:
 def repeat_regions(index: SeedIndex, max_occ: int = DEFAULT_OPTIONS.max_occ) -> DataFrame:
     """The stretches `tstart` to `tend` covered by seeds over the repeat limit, with `n_seeds` and `max_occ`."""
     k = index.scheme.k
-    repetitive = index.seeds.join(index.global_counts.where(f"occ_global > {max_occ}"), "hash")
+    repetitive = index.seeds.join(broadcast_if_small(index.global_counts.where(f"occ_global > {max_occ}")), "hash")
     positions = materialize(repetitive.select("target_id", "pos", "occ_global"))
     return (
         cluster_positions(positions, ["target_id"], "pos", k, "tstart")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandline.operators.index import SeedIndex
+from strandline.runtime import broadcast_if_small
 from strandline.settings import DEFAULT_OPTIONS
 
 
@@ -35,7 +36,7 @@ def describe_targets(index: SeedIndex, max_occ: int = DEFAULT_OPTIONS.max_occ) -
     """The index's targets with `n_seeds`, and `n_repetitive` of them over the repeat limit in their shard."""
     repetitive = index.repetitive_hashes(max_occ, per_shard=True).withColumn("is_repetitive", F.lit(True))
     counts = (
-        index.seeds.join(repetitive, ["hash", "shard_id"], "left")
+        index.seeds.join(broadcast_if_small(repetitive), ["hash", "shard_id"], "left")
         .groupBy("target_id")
         .agg(F.expr("count(*) AS n_seeds"), F.expr("count(is_repetitive) AS n_repetitive"))
     )

@@ -7,6 +7,7 @@ from strandline.analysis import coverage, index_reports
 from strandline.operators import chunking, index
 from strandline.plans import database, self_mapping
 from strandline.queries.inputs import Workspace
+from strandline.runtime import broadcast_if_small
 from strandline.sources import index_store
 from strandline.sources.tables import load_table
 
@@ -53,7 +54,7 @@ def filter_repetitive(spark: SparkSession, data_dir: str) -> DataFrame:
     too_frequent = built.repetitive_hashes().withColumn("kept_globally", F.lit(False))
     return (
         index.filter_repetitive(built, per_shard=True)
-        .join(too_frequent, "hash", "left")
+        .join(broadcast_if_small(too_frequent), "hash", "left")
         .selectExpr(*index.SEED_COLUMNS, "nvl(kept_globally, true) AS kept_globally")
     )
 

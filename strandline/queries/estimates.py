@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from strandline.analysis import composition, confidence, screening, similarity
 from strandline.operators.hits import sound_hits
 from strandline.queries.inputs import Workspace
+from strandline.runtime import materialize
 from strandline.sources.tables import load_table
 
 
@@ -44,13 +45,18 @@ def approx_identity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_hit_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each hit is at its query's true origin, learned from the control queries."""
     columns = ("query_id", "qlen", "qstart", "qend", "matchlen", "maplen", "cm", "s1")
-    hits = sound_hits(load_table(spark, data_dir, "chain_hits"), *columns)
-    return confidence.learn_hit_confidence(hits, load_table(spark, data_dir, "hit_labels"))
+    job = Workspace(spark, data_dir)
+    scored = confidence.learn_hit_confidence(sound_hits(job.table("chain_hits"), *columns), job.table("hit_labels"))
+    job.report("held_out_quality", confidence.held_out_quality(scored)._asdict())
+    return scored.selectExpr("hit_id", "query_id", "correct IS NOT NULL AS labelled", "probability")
 
 
 def learn_taxon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict taxa from base composition, to label the targets that lack one and question the others."""
-    return composition.predict_taxa(load_table(spark, data_dir, "ref_targets"))
+    job = Workspace(spark, data_dir)
+    predictions = materialize(composition.predict_taxa(job.table("ref_targets")))
+    job.report("held_out_quality", {"accuracy": composition.held_out_accuracy(predictions)})
+    return predictions
 
 
 def learn_composition_bins(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Opens a data folder's tables in the forms that the jobs need."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,7 @@ from strandline.operators.records import parse_fasta
 from strandline.runtime import scratch_path
 from strandline.settings import DEFAULT_SCHEME, SeedScheme
 from strandline.sources.archive import ID_OF_RESTORED_LINES, restore_files, restore_lines
+from strandline.sources.filesystem import write_json
 from strandline.sources.index_store import read_index, write_index
 from strandline.sources.sequences import read_fasta, read_fastq
 from strandline.sources.tables import load_table
@@ -32,6 +34,11 @@ class Workspace:
         """A path in the job's own folder."""
         return f"{self.folder}/{name}"
 
+    def report(self, name: str, figures: Mapping[str, object]) -> None:
+        """Log figures about the job, and store them as `<name>.json` in its folder."""
+        log.info("%s: %s", name, figures)
+        write_json(self.spark, self.path(f"{name}.json"), figures)
+
     def table(self, name: str) -> DataFrame:
         """One table of the data folder."""
         return load_table(self.spark, self.data_dir, name)

@@ -33,7 +33,7 @@ def stream_best_hit(spark: SparkSession, data_dir: str) -> DataFrame:
     job = Workspace(spark, data_dir)
     table = PartTable(spark, job.path("best_hits"))
     track_best_hits(job.stream("chain_hits"), table).awaitTermination()
-    return table.read_latest("query_id")
+    return table.read()
 
 
 def stream_target_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def stream_target_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     job = Workspace(spark, data_dir)
     table = PartTable(spark, job.path("target_counts"))
     track_target_counts(job.stream("chain_hits"), table).awaitTermination()
-    return table.read_latest("report_day", "target_id")
+    return table.read()
 
 
 def stream_run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,4 +50,4 @@ def stream_run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     table = PartTable(spark, job.path("run_progress"))
     chunks, shards = job.table("run_chunks"), job.table("index_shards")
     track_run_progress(job.stream("task_attempts"), chunks, shards, table).awaitTermination()
-    return table.read_latest("run_id")
+    return table.read()

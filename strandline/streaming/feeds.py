@@ -1,13 +1,15 @@
 """Stream sources, and the sink that all streaming jobs share."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from strandline.runtime import task_count
 from strandline.settings import require_at_least
+from strandline.sources.filesystem import child_names
 
 
 def watch_folder(
@@ -21,14 +23,13 @@ def watch_folder(
 def replay(rows: DataFrame, path: str, n_batches: int) -> DataFrame:
     """Stream a finished table in about `n_batches` batches, by way of the new folder `path`.
 
-    This backfills a streaming job from history. Rows are dealt out by position, not by value, so
+    This backfills a streaming job from history. Rows are dealt out in turn, so
     they arrive out of time order and copies of a row tend to arrive in different batches.
     """
     require_at_least(1, n_batches=n_batches)
     spark = rows.sparkSession
-    dealt = rows.withColumn("replay_batch", F.pmod(F.monotonically_increasing_id(), F.lit(n_batches)))
-    dealt.write.partitionBy("replay_batch").parquet(path)
-    return watch_folder(spark, f"{path}/replay_batch=*", rows.schema, max(rows.rdd.getNumPartitions(), 1))
+    rows.repartition(n_batches * math.ceil(task_count(spark) / n_batches)).write.parquet(path)
+    return watch_folder(spark, path, rows.schema, math.ceil(len(child_names(spark, path)) / n_batches))
 
 
 def start_job(

@@ -1,11 +1,11 @@
-"""Live summaries of hits and task attempts. Read each table with `PartTable.read_latest` and its key.
+"""Live summaries of hits and task attempts.
 
 Results may arrive any time later and any number of times, so these jobs use no watermark: their
 state holds one id per distinct row. Give them the RocksDB state store on a cluster. A batch writes
 only the rows that it changed.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +38,7 @@ def track_best_hits(hits: DataFrame, table: PartTable, interval: str | None = No
             "bigint(array_size(shards)) AS n_shards",
         )
     )
-    return _upsert_changes(summary, table, interval)
+    return _upsert_changes(summary, ["query_id"], table, interval)
 
 
 def track_target_counts(hits: DataFrame, table: PartTable, interval: str | None = None) -> StreamingQuery:
@@ -49,7 +49,7 @@ def track_target_counts(hits: DataFrame, table: PartTable, interval: str | None
         .groupBy("report_day", "target_id")
         .agg(F.expr("count(*) AS n_hits"), F.expr("sum(matchlen) AS matched_bases"), F.expr("max(s1) AS best_s1"))
     )
-    return _upsert_changes(summary, table, interval)
+    return _upsert_changes(summary, ["report_day", "target_id"], table, interval)
 
 
 def track_run_progress(
@@ -75,8 +75,10 @@ def track_run_progress(
         .groupBy("run_id")
         .agg(F.expr("count_if(failure IS NULL) AS n_done"), F.expr("count(failure) AS n_failed"))
     )
-    table.add(INITIAL_PART, with_plan(planned.selectExpr("run_id", "0L AS n_done", "0L AS n_failed")))
-    return _upsert_changes(counts, table, interval, with_plan)
+    unstarted = planned.selectExpr("run_id", "n_tasks", "0L AS n_done", "0L AS n_failed", "n_tasks = 0 AS complete")
+    table.create(unstarted.schema, ["run_id"])
+    table.add(INITIAL_PART, unstarted)
+    return _upsert_changes(counts, ["run_id"], table, interval, with_plan)
 
 
 def _new_sound_hits(hits: DataFrame, *columns: str) -> DataFrame:
@@ -85,9 +87,17 @@ def _new_sound_hits(hits: DataFrame, *columns: str) -> DataFrame:
 
 def _upsert_changes(
     summary: DataFrame,
+    key: Sequence[str],
     table: PartTable,
     interval: str | None,
     finish: Callable[[DataFrame], DataFrame] = lambda changed: changed,
 ) -> StreamingQuery:
-    table.create(finish(summary).schema)
-    return start_job(summary, table.path, lambda changed, batch_id: table.add(batch_id, finish(changed)), interval, "update")
+    def store(changed: DataFrame, batch_id: int) -> None:
+        if table.has(batch_id):
+            # The batch was stored just before a stop. It must still run, for Spark to save its state.
+            changed.write.format("noop").mode("append").save()
+        else:
+            table.upsert(batch_id, finish(changed))
+
+    table.create(finish(summary).schema, key)
+    return start_job(summary, table.path, store, interval, "update")

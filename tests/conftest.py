@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
+from strandline.queries.sql import statement
 from strandline.sources.tables import SCHEMAS
 from tests.odd_rows import write_with_odd_rows
 
@@ -81,3 +82,15 @@ def duck(data_dir):
     for name in SCHEMAS:
         connection.execute(f"CREATE TABLE {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
     return connection
+
+
+@pytest.fixture(scope="session")
+def sql_rows(duck):
+    """The result of a statement of `strandline.queries.sql` by name, as a list of dicts."""
+
+    def run(name):
+        result = duck.sql(statement(name))
+        columns = result.columns
+        return [dict(zip(columns, row, strict=True)) for row in result.fetchall()]
+
+    return run

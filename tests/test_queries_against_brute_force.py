@@ -8,22 +8,11 @@ from operator import itemgetter
 import pytest
 
 from strandline.queries import database, files, mapping, profiles, reads, stages, streams
-from strandline.queries.sql import statement
 from tests import brute_force
 from tests.brute_force import grouped, rank_key
 from tests.helpers import assert_same_rows
 
 
-@pytest.fixture(scope="module")
-def sql_rows(duck):
-    def run(name):
-        result = duck.sql(statement(name))
-        columns = result.columns
-        return [dict(zip(columns, row, strict=True)) for row in result.fetchall()]
-
-    return run
-
-
 @pytest.fixture(scope="module")
 def anchor_groups(table):
     return brute_force.anchor_groups(table("query_reads"), table("ref_targets"))
