@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandline.runtime import filter_by_keys, materialize
+from strandline.runtime import broadcast_if_small, filter_by_keys, materialize
 from strandline.settings import require_at_least
 
 # A target is a candidate for a query if it scores at least this share of the query's best.
@@ -43,9 +43,8 @@ def taxon_profile(hits: DataFrame, targets: DataFrame) -> DataFrame:
 def candidate_targets(hits: DataFrame, query: Sequence[str], min_percent: int = CANDIDATE_PERCENT) -> DataFrame:
     """The distinct pairs of `query` columns and `target_id` that score close to the query's best hit."""
     best = hits.groupBy(*query).agg(F.expr("max(s1) AS best"))
-    return (
-        hits.join(best, list(query)).where(f"100L * s1 >= {min_percent}L * best").select(*query, "target_id").distinct()
-    )
+    close = hits.join(broadcast_if_small(best), list(query)).where(f"100L * s1 >= {min_percent}L * best")
+    return close.select(*query, "target_id").distinct()
 
 
 def estimate_abundance(hits: DataFrame, iterations: int = 20, max_in_task: int = MAX_ROWS_IN_TASK) -> DataFrame:
@@ -65,7 +64,7 @@ def estimate_abundance(hits: DataFrame, iterations: int = 20, max_in_task: int =
         weights = _iterate_in_tasks(in_small, iterations).unionByName(_iterate_by_joins(in_large, iterations))
     weights = materialize(weights)
     sizes = weights.groupBy("batch").agg(F.expr("round(sum(expected)) AS sample_size"))
-    return weights.join(sizes, "batch").selectExpr(
+    return weights.join(broadcast_if_small(sizes), "batch").selectExpr(
         "batch.sample", "target_id", "n_queries", "expected", "expected / sample_size AS share"
     )
 
@@ -110,7 +109,7 @@ def _iterate_by_joins(classes: DataFrame, iterations: int) -> DataFrame:
     for _ in range(iterations):
         totals = weighted.groupBy("batch", "class_id").agg(F.expr("sum(expected) AS total"))
         weights = materialize(
-            weighted.join(totals, ["batch", "class_id"])
+            weighted.join(broadcast_if_small(totals), ["batch", "class_id"])
             .groupBy("batch", "target_id")
             .agg(F.expr("sum(size) AS n_queries"), F.expr("sum(size * expected / total) AS expected"))
         )

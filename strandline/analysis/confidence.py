@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandline.runtime import materialize, run_together
+from strandline.runtime import broadcast_if_small, materialize, run_together
 from strandline.settings import require_at_least
 
 # The share of a hit's query span that the query's best hit also covers.
@@ -59,7 +59,7 @@ def learn_hit_confidence(hits: DataFrame, labels: DataFrame, n_folds: int = 3) -
         F.expr("max(matchlen / maplen) AS best_identity"),
     )
     examples = materialize(
-        hits.join(rivals, "query_id")
+        hits.join(broadcast_if_small(rivals), "query_id")
         .join(labels.where("correct IN (0, 1)"), "hit_id", "left")
         .selectExpr(
             "hit_id",
@@ -91,6 +91,26 @@ def held_out_quality(scored: DataFrame) -> HeldOutQuality:
     return HeldOutQuality(*figures.first())
 
 
+def mapq_calibration(hits: DataFrame, labels: DataFrame, band_width: int = 10) -> DataFrame:
+    """How often labelled primary hits are wrong in each band of `mapq`, to choose a cutoff by evidence.
+
+    A band starts at `min_mapq` and has `n_hits` and `n_wrong`. `kept_share` and `error_rate` describe
+    the hits that remain if `min_mapq` is the cutoff.
+    """
+    from_cutoff = "OVER (ORDER BY min_mapq DESC)"
+    return (
+        hits.where("tp = 'P'")
+        .join(labels.where("correct IN (0, 1)"), "hit_id")
+        .groupBy(F.expr(f"int(mapq div {band_width} * {band_width}) AS min_mapq"))
+        .agg(F.expr("count(*) AS n_hits"), F.expr("count_if(correct = 0) AS n_wrong"))
+        .selectExpr(
+            "*",
+            f"sum(n_hits) {from_cutoff} / sum(n_hits) OVER () AS kept_share",
+            f"sum(n_wrong) {from_cutoff} / sum(n_hits) {from_cutoff} AS error_rate",
+        )
+    )
+
+
 def _fit(training: DataFrame) -> str:
     """Train on one fold's complement, and return the model as a SQL expression over the features."""
     n_right, n_wrong = training.selectExpr("count_if(correct = 1)", "count_if(correct = 0)").first()

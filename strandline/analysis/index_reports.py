@@ -41,3 +41,26 @@ def describe_targets(index: SeedIndex, max_occ: int = DEFAULT_OPTIONS.max_occ) -
         .agg(F.expr("count(*) AS n_seeds"), F.expr("count(is_repetitive) AS n_repetitive"))
     )
     return index.targets.join(counts, "target_id", "left").fillna(0, ["n_seeds", "n_repetitive"])
+
+
+def seed_spectrum(index: SeedIndex) -> DataFrame:
+    """What each repeat limit would keep and cost. One row per power of two, `max_occ`, that admits more seeds.
+
+    `n_hashes` and `n_seeds` are newly admitted at that limit, and `seed_share` is the share of all
+    seeds usable under it. `anchors_per_seed` is the number of anchors that an average seed of a read
+    from this database would then cause, which is what mapping time grows with.
+    """
+    up_to_limit, overall = "OVER (ORDER BY max_occ)", "OVER ()"
+    return (
+        index.seeds.groupBy("hash")
+        .agg(F.expr("count(*) AS occ"))
+        .groupBy(F.expr("if(occ = 1, 1, shiftleft(1L, length(bin(occ - 1)))) AS max_occ"))
+        .agg(F.expr("count(*) AS n_hashes"), F.expr("sum(occ) AS n_seeds"), F.expr("sum(pow(occ, 2)) AS n_pairs"))
+        .selectExpr(
+            "max_occ",
+            "n_hashes",
+            "n_seeds",
+            f"sum(n_seeds) {up_to_limit} / sum(n_seeds) {overall} AS seed_share",
+            f"sum(n_pairs) {up_to_limit} / sum(n_seeds) {overall} AS anchors_per_seed",
+        )
+    )

@@ -11,14 +11,14 @@ from strandline.functions.dna import code_letters
 from strandline.kernels.kmers import find_kmers
 from strandline.kernels.sketches import FrequentItems, smallest_hashes
 from strandline.operators.seeds import Findings, kmer_hashes, minimizers, scan_sequences, spread
-from strandline.runtime import materialize
+from strandline.runtime import broadcast_if_small, materialize
 from strandline.settings import DEFAULT_SCHEME, SeedScheme
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 HLL_LOG_REGISTERS = 14
 
-# The bit table that keeps unwanted k-mers from being shuffled has at most 2^24 words, or 128 MB.
-MAX_SIEVE_LOG_WORDS = 24
+# The bit table that keeps unwanted k-mers from being shuffled has at most 2^23 words, or 64 MB.
+MAX_SIEVE_LOG_WORDS = 23
 
 
 def distinct_kmers(targets: DataFrame, k: int = DEFAULT_SCHEME.k) -> DataFrame:
@@ -102,7 +102,7 @@ def target_containment(reads: DataFrame, targets: DataFrame, k: int = 21, sample
 
     seen = scan_sequences(spread(reads, "read_id"), [], sift, "hash bigint").distinct()
     return (
-        sampled.join(seen.withColumn("found", F.lit(1)).hint("merge"), "hash", "left")
+        sampled.join(broadcast_if_small(seen.withColumn("found", F.lit(1))), "hash", "left")
         .groupBy("target_id")
         .agg(F.expr("count(found) / count(*) AS containment"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strandline.kernels.sketches import EMPTY_BIN, minhash_signatures, signature_similarity
 from strandline.operators.seeds import Findings, scan_sequences, spread
-from strandline.runtime import materialize
+from strandline.runtime import broadcast_if_small, materialize
 from strandline.settings import DEFAULT_SCHEME
 
 # A pair is compared if a whole band agrees: at similarity 0.5 with probability 99.8%, at 0.05 with 0.06%.
@@ -51,7 +51,7 @@ def similar_targets(targets: DataFrame, min_similarity: float = 0.35, k: int = D
         .union(families.selectExpr("family", "family", "1D"))
         .join(members.toDF("left", "a", "shard_a"), "left")
         .transform(spread, "a")
-        .join(members.toDF("right", "b", "shard_b"), "right")
+        .join(broadcast_if_small(members.toDF("right", "b", "shard_b")), "right")
         .where("left != right OR a < b")
         .selectExpr("least(a, b) AS target_a", "greatest(a, b) AS target_b", "shard_a = shard_b AS same_shard", "similarity")
     )

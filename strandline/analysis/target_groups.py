@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from strandline.analysis.abundance import candidate_targets
 from strandline.operators.components import connected_components, label_groups
-from strandline.runtime import materialize
+from strandline.runtime import broadcast_if_small, materialize
 
 
 def target_groups(hits: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def target_groups(hits: DataFrame) -> DataFrame:
     """
     candidates = materialize(candidate_targets(hits, ["query_id"]))
     firsts = candidates.groupBy("query_id").agg(F.expr("min(target_id) AS first"), F.expr("count(*) AS n"))
-    contested = materialize(candidates.join(firsts.where("n > 1"), "query_id"))
+    contested = materialize(candidates.join(broadcast_if_small(firsts.where("n > 1")), "query_id"))
     quick_links = contested.groupBy("first", "target_id").count().where("count > 1").drop("count")
     known = materialize(connected_components(quick_links))
 
@@ -28,7 +28,7 @@ def target_groups(hits: DataFrame) -> DataFrame:
         .agg(F.expr("min(nvl(component, target_id)) != max(nvl(component, target_id)) AS is_open"))
         .where("is_open")
     )
-    other_links = _links_by_squares(contested.join(undecided, "query_id", "semi"))
+    other_links = _links_by_squares(contested.join(broadcast_if_small(undecided), "query_id", "semi"))
     return label_groups(hits.select("target_id").distinct(), known.union(other_links), "group_id", "group_size")
 
 
@@ -42,7 +42,7 @@ def _links_by_squares(candidates: DataFrame) -> DataFrame:
     candidates = materialize(candidates)
     popularity = candidates.groupBy("target_id").agg(F.expr("count(*) AS popularity"))
     edges = (
-        candidates.join(popularity.where("popularity > 1"), "target_id")
+        candidates.join(broadcast_if_small(popularity.where("popularity > 1")), "target_id")
         .selectExpr(f"struct(n AS degree, {query} AS node) AS q", f"struct(popularity AS degree, {target} AS node) AS t")
         .selectExpr("stack(2, q, t, t, q) AS (middle, neighbour)")
     )
@@ -57,7 +57,8 @@ def _links_by_squares(candidates: DataFrame) -> DataFrame:
     )
     paths = materialize(squares)
     ends = ["is_target", "corner", "opposite"]
-    closed = paths.groupBy(*ends).agg(F.expr("min(middle) AS hub"), F.expr("count(*) AS n_paths")).where("n_paths > 1")
+    counted = paths.groupBy(*ends).agg(F.expr("min(middle) AS hub"), F.expr("count(*) AS n_paths"))
+    closed = materialize(counted.where("n_paths > 1"))
     between_ends = closed.where("is_target").select("corner", "opposite")
     between_middles = paths.where("NOT is_target").join(closed, ends).select("hub", "middle")
     return between_ends.union(between_middles)

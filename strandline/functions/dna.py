@@ -1,5 +1,7 @@
 """DNA words as numbers: A, C, G and T are the base-4 digits 0 to 3, first letter most significant."""
 
+from itertools import product
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,7 +33,10 @@ def kmer_code(kmer: Column | str) -> Column:
 
 def code_letters(code: Column | str, k: int) -> Column:
     """The k upper-case letters that spell `code`."""
-    return F.translate(F.lpad(F.conv(code, 10, 4), k, "0"), "0123", "ACGT")
+    # A lookup spells four letters per byte; base conversion through text is several times slower.
+    spellings = F.split(F.lit(" ".join(map("".join, product("ACGT", repeat=4)))), " ")
+    code_bytes = (F.shiftright(code, shift).bitwiseAND(255).cast("int") for shift in reversed(range(0, 2 * k, 8)))
+    return F.right(F.concat(*(spellings[byte] for byte in code_bytes)), F.lit(k))
 
 
 def code_hash(code: Column, k: int) -> Column:

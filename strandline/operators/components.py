@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandline.runtime import materialize
+from strandline.runtime import broadcast_if_small, materialize
 
 # A graph is contracted until it has at most this many links, some tens of megabytes for one task.
 MAX_LINKS_IN_TASK = 2_000_000
@@ -27,7 +27,7 @@ def label_groups(nodes: DataFrame, links: DataFrame, id_name: str, size_name: st
     components = connected_components(links).withColumnRenamed("node", node)
     members = materialize(nodes.join(components, node, "left").selectExpr(node, f"nvl(component, {node}) AS component"))
     groups = members.groupBy("component").agg(F.min(node).alias(id_name), F.count("*").alias(size_name))
-    return members.join(groups, "component").drop("component")
+    return members.join(broadcast_if_small(groups), "component").drop("component")
 
 
 def _contract(links: DataFrame, max_in_task: int, depth: int) -> DataFrame:

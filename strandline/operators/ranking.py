@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandline.operators.running import number_rows
-from strandline.runtime import filter_by_keys, materialize, task_count, union_all
+from strandline.runtime import broadcast_if_small, filter_by_keys, materialize, task_count, union_all
 from strandline.settings import DEFAULT_OPTIONS, MappingOptions
 
 PLACE_ORDER = ("tname", "strand", "tstart", "qstart", "tend", "qend")
@@ -157,7 +157,7 @@ def _mark_in_passes(hits: DataFrame, by: Sequence[str], ties: Sequence[str], spa
             .selectExpr(*by, f"{_primaries('_spans')} AS _primaries")
         )
         judged = materialize(
-            open_spans.join(primaries, list(by))
+            open_spans.join(broadcast_if_small(primaries), list(by))
             .withColumn("_parent", F.expr(_parent("struct(qstart, qend)")))
             .drop("_primaries")
         )

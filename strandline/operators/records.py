@@ -3,11 +3,12 @@
 No step gathers a file in one task. The largest group is one record, which is one row afterwards.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandline.functions.text import seq_description, seq_name, without_trailing_cr
 from strandline.operators.running import fixed_blocks, number_rows, running
+from strandline.runtime import broadcast_if_small
 from strandline.settings import require_at_least
 
 FASTQ_LINES = 4
@@ -128,7 +129,8 @@ def header_names(lines: DataFrame) -> DataFrame:
         "file_id", "line_no", seq_name("line", keep_marker=True).alias("marked_name"), seq_name("line").alias("name")
     )
     counts = headers.groupBy("file_id", "name").agg(F.expr("count(*) AS n_same")).where("n_same > 1")
-    return headers.join(counts, ["file_id", "name"], "left").selectExpr(*headers.columns, "nvl(n_same, 1) AS n_same")
+    counted = headers.join(broadcast_if_small(counts), ["file_id", "name"], "left")
+    return counted.selectExpr(*headers.columns, "nvl(n_same, 1) AS n_same")
 
 
 def number_records(records: DataFrame, name: str) -> DataFrame:
@@ -146,5 +148,5 @@ def _without_cr(lines: DataFrame) -> DataFrame:
 
 
 def _as_records(records: DataFrame) -> DataFrame:
-    naming: list[Column] = [seq_name("header").alias("name"), seq_description("header").alias("description")]
+    naming = [seq_name("header").alias("name"), seq_description("header").alias("description")]
     return records.select("file_id", "record_no", *naming, "seq", "qual", "n_bytes", "status")

@@ -14,7 +14,7 @@ from strandline.operators.chaining import (
 )
 from strandline.operators.index import SeedIndex, filter_repetitive
 from strandline.operators.ranking import rank_hits
-from strandline.runtime import materialize
+from strandline.runtime import broadcast_if_small, materialize
 from strandline.settings import DEFAULT_OPTIONS, MappingOptions
 
 HIT_SCHEMA = (
@@ -30,12 +30,22 @@ class Mapper:
 
     With `per_shard`, each shard is searched as if no other existed: repeats, primaries and
     confidence are judged within the shard. All shards are still served by one join.
+
+    With `small_batches`, the reads' seeds are measured first and broadcast if they fit, so that
+    a few reads do not cause a shuffle of the whole index.
     """
 
-    def __init__(self, index: SeedIndex, options: MappingOptions = DEFAULT_OPTIONS, per_shard: bool = False):
+    def __init__(
+        self,
+        index: SeedIndex,
+        options: MappingOptions = DEFAULT_OPTIONS,
+        per_shard: bool = False,
+        small_batches: bool = False,
+    ):
         self.index = index
         self.options = options
         self.per_shard = per_shard
+        self.small_batches = small_batches
 
     @cached_property
     def usable_seeds(self) -> DataFrame:
@@ -44,7 +54,10 @@ class Mapper:
 
     def anchors(self, reads: DataFrame) -> DataFrame:
         """Every usable seed that a read shares with a target."""
-        return find_anchors(read_seeds(reads, self.index.scheme), self.usable_seeds, self.index.scheme.k)
+        seeds = read_seeds(reads, self.index.scheme)
+        if self.small_batches:
+            seeds = broadcast_if_small(seeds)
+        return find_anchors(seeds, self.usable_seeds, self.index.scheme.k)
 
     def chains(self, reads: DataFrame, waypoint_spacing: int | None = None) -> DataFrame:
         """One row per chain of anchors, as `summarize_chains` describes it."""

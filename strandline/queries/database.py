@@ -59,6 +59,11 @@ def filter_repetitive(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def seed_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many seeds each repeat limit keeps and how many anchors it causes, to choose the limit."""
+    return index_reports.seed_spectrum(index.build_index(load_table(spark, data_dir, "ref_targets")))
+
+
 def repeat_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of the database whose seeds are too frequent to map with."""
     return coverage.repeat_regions(index.build_index(load_table(spark, data_dir, "ref_targets")))

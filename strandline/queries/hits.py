@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strandline.analysis import confidence
 from strandline.functions import text
 from strandline.operators import hits, ranking
 from strandline.queries.inputs import Workspace
@@ -63,6 +64,12 @@ def mapping_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.mapping_quality(_marked(spark, data_dir, "cm")).select("hit_id", "query_id", "tp", "s1", "s2", "mapq")
 
 
+def mapq_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The control queries' true error rate at each confidence cutoff, and the share of hits that it keeps."""
+    scored = ranking.mapping_quality(_marked(spark, data_dir, "cm"))
+    return confidence.mapq_calibration(scored, load_table(spark, data_dir, "hit_labels"))
+
+
 def limit_secondaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """All primary hits, and each query's few near-best secondaries."""
     kept = ranking.limit_secondaries(_marked(spark, data_dir), ["query_id"])

@@ -47,5 +47,15 @@ def collect_run_output(spark: SparkSession, data_dir: str) -> DataFrame:
     return output
 
 
+def slow_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The attempts that took far longer than their chunk's size and their shard explain."""
+    return runs.slow_attempts(*_tables(spark, data_dir, "task_attempts", "run_chunks"))
+
+
+def audit_run_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every successful task's recorded output for lost lines and for retries that disagree."""
+    return runs.audit_output(*_tables(spark, data_dir, "task_attempts", "paf_lines"))
+
+
 def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [load_table(spark, data_dir, name) for name in names]

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Only rows of a few numbers are broadcast, so this is some tens of megabytes.
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 32 << 20
 
 Result = TypeVar("Result")
 
@@ -54,20 +53,24 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, *(int(spark.conf.get(name, None) or 1) for name in settings))
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute and count one side of a join. Up to `max_rows` are broadcast, and more are shuffled."""
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Compute and measure one side of a join. Up to `max_bytes` it is broadcast, and beyond that shuffled.
+
+    Use this to join an aggregate back to its rows. Spark splits a hot key's partition only in a join
+    that reads both sides straight from a shuffle, and an aggregate in the same stage prevents that.
+    """
     rows = materialize(rows)
-    return rows.hint("broadcast" if rows.count() <= max_rows else "merge")
+    return rows.hint("broadcast" if _measured_bytes(rows) <= max_bytes else "merge")
 
 
-def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Keep (`how="semi"`) or remove (`how="anti"`) the rows that match a row of `keys`.
 
-    The keys are counted first. Up to `max_rows` are broadcast, so that `rows` is not shuffled. More
-    are joined in a stage of their own, where Spark is free to split the partition of a hot key.
+    The keys are measured first. Up to `max_bytes` they are broadcast, so that `rows` is not shuffled.
+    More are joined in a stage of their own, where Spark is free to split the partition of a hot key.
     """
     keys = materialize(keys)
-    if keys.count() <= max_rows:
+    if _measured_bytes(keys) <= max_bytes:
         return rows.join(F.broadcast(keys), keys.columns, how)
     return materialize(rows.join(keys.hint("merge"), keys.columns, how))
 
@@ -77,8 +80,19 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
-    """Submit independent Spark actions at once, so that the tail of one leaves no cores idle."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+def run_together(spark: SparkSession, *actions: Callable[[], Result], at_once: int = 4) -> list[Result]:
+    """Run independent Spark actions side by side, so that the tail of one leaves no cores idle."""
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def _measured_bytes(rows: DataFrame) -> int:
+    """The size of `rows` in Spark's row format: a word per field, and the contents of the longer ones."""
+    contents = [
+        f"nvl(octet_length(to_json(`{name}`)), 0)" if "<" in data_type else f"nvl(octet_length(`{name}`), 0)"
+        for name, data_type in rows.dtypes
+        if data_type in ("string", "binary") or "<" in data_type
+    ]
+    per_row = " + ".join([f"{8 * (len(rows.columns) + 1)}L", *contents])
+    return rows.selectExpr(f"nvl(sum({per_row}), 0)").first()[0]

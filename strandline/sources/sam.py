@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from strandline import __version__
 from strandline.functions.dna import reverse_complement
 from strandline.functions.text import tsv_field
+from strandline.runtime import broadcast_if_small
 from strandline.sources.paf import read_lines
 
 # The flag bits of the SAM specification that single reads use.
@@ -63,7 +64,7 @@ def read_sam(spark: SparkSession, path: str) -> DataFrame:
 def _with_unique_names(catalog: DataFrame) -> DataFrame:
     named = catalog.withColumn("rname", F.regexp_replace("tname", _NOT_IN_RNAME, "_"))
     shared = named.groupBy("rname").count().where("count > 1")
-    return named.join(shared, "rname", "left").selectExpr(
+    return named.join(broadcast_if_small(shared), "rname", "left").selectExpr(
         "target_id", "tlen", "if(count IS NULL, rname, rname || '|' || target_id) AS rname"
     )
 

@@ -26,7 +26,7 @@ def map_read_stream(
     Each hit gets its read's columns `keep`. A read's hits depend on no other read, so the job needs
     no state and batch boundaries do not matter.
     """
-    mapper = Mapper(index, options)
+    mapper = Mapper(index, options, small_batches=True)
     schema = StructType([*reads.select("read_id", *keep).schema, *StructType.fromDDL(HIT_SCHEMA)])
     table.create(schema)
 

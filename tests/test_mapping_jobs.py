@@ -99,8 +99,9 @@ def test_a_stopped_run_resumes_with_only_the_unfinished_steps(spark, tmp_path, m
     searched = []
 
     def recording(reads, index, options):
-        searched.append(sorted(row.shard_id for row in index.targets.collect()))
-        return stop() if searched[-1] == [2, 3] and len(searched) < 3 else map_sharded(reads, index, options)
+        shards = sorted(row.shard_id for row in index.targets.collect())
+        searched.append(shards)
+        return stop() if shards == [2, 3] and searched.count(shards) == 1 else map_sharded(reads, index, options)
 
     monkeypatch.setattr(resumable, "map_sharded", recording)
     with pytest.raises(Stop):
@@ -147,6 +148,16 @@ def test_the_command_line_writes_one_paf_file_and_its_logs(spark, tmp_path, quer
         command_line.main(known)
 
 
+@pytest.mark.usefixtures("spark")
+def test_the_command_line_builds_a_database_and_ranks_across_its_shards(tmp_path, query_file):
+    fasta, output = tmp_path / "database.fasta", tmp_path / "out"
+    fasta.write_text("".join(f">{target['name']}\n{target['seq'] or ''}\n" for target in DATABASE))
+    database = ["-BUILD", str(fasta), "-D", str(tmp_path / "index"), "-ND", "3"]
+    command_line.main(["-I", query_file, "-NI", "5", *database, "-O", str(output), "-WHOLE"])
+    expected = map(brute_force.paf_line, brute_force.mapped(QUERIES, DATABASE))
+    assert sorted(text_under(output).splitlines()) == sorted(expected)
+
+
 def test_the_command_line_runs_the_users_own_command(spark, tmp_path, query_file):
     output = tmp_path / "out"
     command_line.main(
