@@ -82,7 +82,9 @@ def _candidate_classes(hits: DataFrame) -> DataFrame:
         .groupBy("batch", "digest")
         .agg(F.expr("min(query_id) AS query_id"), F.expr("count(*) AS size"))
     )
-    return candidates.join(classes, ["batch", "query_id"]).selectExpr("batch", "query_id AS class_id", "size", "target_id")
+    return candidates.join(classes, ["batch", "query_id"]).selectExpr(
+        "batch", "query_id AS class_id", "size", "target_id"
+    )
 
 
 def _iterate_in_tasks(classes: DataFrame, iterations: int) -> DataFrame:

@@ -70,7 +70,9 @@ def learn_hit_confidence(hits: DataFrame, labels: DataFrame, n_folds: int = 3) -
         )
     )
     labelled = materialize(examples.where("correct IS NOT NULL").hint("rebalance", "hit_id"))
-    models = run_together(hits.sparkSession, *(partial(_fit, labelled.where(f"fold != {fold}")) for fold in range(n_folds)))
+    models = run_together(
+        hits.sparkSession, *(partial(_fit, labelled.where(f"fold != {fold}")) for fold in range(n_folds))
+    )
     by_fold = " ".join(f"WHEN {fold} THEN {model}" for fold, model in enumerate(models))
     return examples.selectExpr("hit_id", "query_id", "correct", f"CASE fold {by_fold} END AS probability")
 

@@ -17,8 +17,9 @@ def contig_stats(lines: DataFrame) -> DataFrame:
     Lines are reduced to counts before any shuffle, and no sequence is assembled. The window sees
     one row per distinct length, and n bases allow only about the square root of 2n lengths.
     """
-    is_header = F.col("line").startswith(">")
-    counted_lines = lines.withColumn("bases", F.when(is_header, "").otherwise(without_trailing_cr(F.col("line")))).select(
+    line = F.col("line")
+    bases = F.when(line.startswith(">"), "").otherwise(without_trailing_cr(line))
+    counted_lines = lines.withColumn("bases", bases).select(
         "file_id",
         "line_no",
         F.expr("left(line, 1) AS line"),

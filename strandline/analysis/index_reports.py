@@ -27,7 +27,10 @@ def describe_shards(index: SeedIndex, shards: DataFrame) -> DataFrame:
         shards.join(targets, "shard_id", "left")
         .join(seeds, "shard_id", "left")
         .selectExpr(
-            "shard_id", *(f"nvl({name}, 0) AS {name}" for name in figures), f"{index.scheme.k} AS k", f"{index.scheme.w} AS w"
+            "shard_id",
+            *(f"nvl({name}, 0) AS {name}" for name in figures),
+            f"{index.scheme.k} AS k",
+            f"{index.scheme.w} AS w",
         )
     )
 

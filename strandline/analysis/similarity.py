@@ -33,7 +33,9 @@ def similar_targets(targets: DataFrame, min_similarity: float = 0.35, k: int = D
 
     @F.arrow_udf("double")
     def similarity(left: pa.Array, right: pa.Array) -> pa.Array:
-        matrices = (np.frombuffer(b"".join(side.to_pylist()), EMPTY_BIN.dtype).reshape(-1, _BINS) for side in (left, right))
+        matrices = (
+            np.frombuffer(b"".join(side.to_pylist()), EMPTY_BIN.dtype).reshape(-1, _BINS) for side in (left, right)
+        )
         return pa.array(signature_similarity(*matrices))
 
     signed = scan_sequences(spread(targets, "target_id"), ["target_id", "shard_id"], sign, "signature binary")
@@ -41,8 +43,8 @@ def similar_targets(targets: DataFrame, min_similarity: float = 0.35, k: int = D
     families = materialize(signed.select("family", "signature").dropDuplicates(["family"]))
     related = materialize(
         _families_sharing_a_band(families)
-        .join(families.toDF("left", "left_signature"), "left")
-        .join(families.toDF("right", "right_signature"), "right")
+        .join(families.toDF("left", "left_signature").hint("merge"), "left")
+        .join(families.toDF("right", "right_signature").hint("merge"), "right")
         .select("left", "right", similarity("left_signature", "right_signature").alias("similarity"))
     )
     members = signed.select("family", "target_id", "shard_id")
@@ -53,7 +55,9 @@ def similar_targets(targets: DataFrame, min_similarity: float = 0.35, k: int = D
         .transform(spread, "a")
         .join(broadcast_if_small(members.toDF("right", "b", "shard_b")), "right")
         .where("left != right OR a < b")
-        .selectExpr("least(a, b) AS target_a", "greatest(a, b) AS target_b", "shard_a = shard_b AS same_shard", "similarity")
+        .selectExpr(
+            "least(a, b) AS target_a", "greatest(a, b) AS target_b", "shard_a = shard_b AS same_shard", "similarity"
+        )
     )
 
 

@@ -43,7 +43,9 @@ def _links_by_squares(candidates: DataFrame) -> DataFrame:
     popularity = candidates.groupBy("target_id").agg(F.expr("count(*) AS popularity"))
     edges = (
         candidates.join(broadcast_if_small(popularity.where("popularity > 1")), "target_id")
-        .selectExpr(f"struct(n AS degree, {query} AS node) AS q", f"struct(popularity AS degree, {target} AS node) AS t")
+        .selectExpr(
+            f"struct(n AS degree, {query} AS node) AS q", f"struct(popularity AS degree, {target} AS node) AS t"
+        )
         .selectExpr("stack(2, q, t, t, q) AS (middle, neighbour)")
     )
     squares = (
@@ -52,7 +54,10 @@ def _links_by_squares(candidates: DataFrame) -> DataFrame:
         .join(edges.toDF("middle", "opposite"), "middle")
         .where("corner > opposite")
         .selectExpr(
-            "corner.node.is_target", "corner.node.id AS corner", "opposite.node.id AS opposite", "middle.node.id AS middle"
+            "corner.node.is_target",
+            "corner.node.id AS corner",
+            "opposite.node.id AS opposite",
+            "middle.node.id AS middle",
         )
     )
     paths = materialize(squares)

@@ -18,6 +18,9 @@ NO_PREDECESSOR = -1
 # Anchors whose steps are priced at a time. This keeps the step matrices in cache.
 SLAB_ANCHORS = 1024
 
+# One attempt at guessing a slab costs about as much as this many waves.
+WAVES_PER_GUESS = 64
+
 UNREACHABLE = np.int64(-(1 << 60))
 
 
@@ -38,13 +41,67 @@ class Chains(NamedTuple):
         return self.members[self.starts + self.sizes - 1]
 
 
+class _Slab(NamedTuple):
+    """Some anchors of a batch, and what each gains by following the anchors before it, the nearest last.
+
+    `score` belongs to the whole batch, and row i of `earlier_scores` is a view of the scores before anchor i.
+    """
+
+    anchors: np.ndarray
+    gain: np.ndarray
+    score: np.ndarray
+    earlier_scores: np.ndarray
+    alone: int
+
+    def solve_in_waves(self, waves: np.ndarray) -> np.ndarray:
+        """Score one wave of independent anchors after another, and return the predecessors."""
+        offers = self.gain.copy()
+        for low, high in pairwise([*waves.tolist(), len(self.anchors)]):
+            wave = self.anchors[low:high]
+            offers[low:high] += self.earlier_scores[wave]
+            self.score[wave] = offers[low:high].max(axis=1, initial=self.alone)
+        return self._best_of(offers)
+
+    def solve_by_guessing(self, attempts: int) -> np.ndarray | None:
+        """Guess all predecessors, score along them and correct the guesses, or give up with None.
+
+        Guesses that need no correction are the exact answer. Along a true match this takes two or
+        three attempts, however many waves there are.
+        """
+        pred = self._best_of(np.where(self.gain > UNREACHABLE, self.alone + 1, 0)) if attempts else None
+        for _ in range(attempts):
+            self.score[self.anchors] = self._scores_along(pred)
+            corrected = self._best_of(self.gain + self.earlier_scores[self.anchors])
+            if np.array_equal(corrected, pred):
+                return pred
+            pred = corrected
+        return None
+
+    def _best_of(self, offers: np.ndarray) -> np.ndarray:
+        """The nearest anchor with the highest offer, if that beats standing alone."""
+        back = 1 + offers[:, ::-1].argmax(axis=1)
+        return np.where(offers[np.arange(len(offers)), -back] > self.alone, self.anchors - back, NO_PREDECESSOR)
+
+    def _scores_along(self, pred: np.ndarray) -> np.ndarray:
+        """Add up the gains along the given predecessors by pointer doubling."""
+        n, linked = len(pred), pred != NO_PREDECESSOR
+        in_order = np.argsort(self.anchors)
+        parent = in_order[np.searchsorted(self.anchors, pred, sorter=in_order)]
+        inside = self.anchors[parent] == pred
+        step = self.gain[np.arange(n), (pred - self.anchors) * linked] + np.where(inside, 0, self.score[pred])
+        total, parent = np.append(np.where(linked, step, self.alone), 0), np.append(np.where(inside, parent, n), n)
+        for _ in range(n.bit_length()):
+            total, parent = total + total[parent], parent[parent]
+        return total[:n]
+
+
 def best_scores(
     x: np.ndarray, y: np.ndarray, rank: np.ndarray, k: int, max_gap: int, lookback: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The best score of a chain that ends at each anchor, and the index of the anchor before it.
 
     `rank` is an anchor's place in its group. An anchor depends only on lower ranks, so the anchors
-    of one rank are scored together across all groups.
+    of one rank in all groups are a wave that can be scored at once.
     """
     alone = POINTS_PER_BASE * k
     padded_score = np.full(lookback + len(x), alone, np.int64)
@@ -55,20 +112,17 @@ def best_scores(
 
     by_rank = np.argsort(rank, kind="stable")[np.count_nonzero(rank == 0) :]
     for begin in range(0, len(by_rank), SLAB_ANCHORS):
-        slab = by_rank[begin : begin + SLAB_ANCHORS]
-        width = min(lookback, rank[slab[-1]])
-        dx, dy = x[slab, None] - earlier_x[slab, -width:], y[slab, None] - earlier_y[slab, -width:]
+        anchors = by_rank[begin : begin + SLAB_ANCHORS]
+        width = min(lookback, rank[anchors[-1]])
+        dx, dy = x[anchors, None] - earlier_x[anchors, -width:], y[anchors, None] - earlier_y[anchors, -width:]
         short, long = np.minimum(dx, dy), np.maximum(dx, dy)
-        eligible = (short > 0) & (long <= max_gap) & (np.arange(width, 0, -1) <= rank[slab, None])
+        eligible = (short > 0) & (long <= max_gap) & (np.arange(width, 0, -1) <= rank[anchors, None])
         gain = POINTS_PER_BASE * np.minimum(short, k) - gap_cost.take(long - short, mode="clip")
-        offers = np.where(eligible, gain, UNREACHABLE)
-
-        for low, high in pairwise([*run_starts(rank[slab]).tolist(), len(slab)]):
-            wave, wave_offers = slab[low:high], offers[low:high]
-            wave_offers += earlier_scores[wave, -width:]
-            score[wave] = np.maximum.reduce(wave_offers, axis=1, initial=alone)
-        nearest_best = slab - 1 - offers[:, ::-1].argmax(axis=1)
-        pred[slab] = np.where(score[slab] > alone, nearest_best, NO_PREDECESSOR)
+
+        slab = _Slab(anchors, np.where(eligible, gain, UNREACHABLE), score, earlier_scores[:, -width:], alone)
+        waves = run_starts(rank[anchors])
+        guessed = slab.solve_by_guessing(attempts=len(waves) // WAVES_PER_GUESS)
+        pred[anchors] = slab.solve_in_waves(waves) if guessed is None else guessed
     return score, pred
 
 

@@ -36,7 +36,9 @@ def _contract(links: DataFrame, max_in_task: int, depth: int) -> DataFrame:
         return links.groupBy().applyInArrow(_finish, "node bigint, component bigint")
 
     neighbourhoods = links.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, near)")
-    leaders = materialize(neighbourhoods.groupBy("node").agg(F.expr(f"min_by(near, xxhash64({depth}, near)) AS leader")))
+    leaders = materialize(
+        neighbourhoods.groupBy("node").agg(F.expr(f"min_by(near, xxhash64({depth}, near)) AS leader"))
+    )
     merged = (
         links.join(leaders.toDF("a", "leader_a"), "a")
         .join(leaders.toDF("b", "leader_b"), "b")

@@ -36,7 +36,13 @@ def index_fasta_files(spark: SparkSession, data_dir: str, n_shards: int = 4) ->
     origins = database.index_records(job.fasta_files(), job.path("index"), n_shards)
     described = index_reports.describe_targets(index_store.read_index(spark, job.path("index")))
     return origins.join(described, "target_id").selectExpr(
-        "file_id", "record_no", "tname AS name", "tlen AS n_bases", "int(shard_id) AS new_shard", "n_seeds", "n_repetitive"
+        "file_id",
+        "record_no",
+        "tname AS name",
+        "tlen AS n_bases",
+        "int(shard_id) AS new_shard",
+        "n_seeds",
+        "n_repetitive",
     )
 
 

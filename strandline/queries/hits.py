@@ -16,7 +16,8 @@ def read_paf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the aligner's raw output lines, and set aside those that are no hits."""
     job = Workspace(spark, data_dir)
     _set_aside_stray_lines(job)
-    return paf.parse_paf(job.table("paf_lines").select("attempt_id", "line_no", "run_id", "shard_id", "line").distinct())
+    lines = job.table("paf_lines").select("attempt_id", "line_no", "run_id", "shard_id", "line")
+    return paf.parse_paf(lines.distinct())
 
 
 def write_paf(spark: SparkSession, data_dir: str, single_file: bool = False) -> DataFrame:
@@ -61,7 +62,8 @@ def mark_primary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mapping_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hit's confidence, from the gap between a primary and its best rival."""
-    return ranking.mapping_quality(_marked(spark, data_dir, "cm")).select("hit_id", "query_id", "tp", "s1", "s2", "mapq")
+    scored = ranking.mapping_quality(_marked(spark, data_dir, "cm"))
+    return scored.select("hit_id", "query_id", "tp", "s1", "s2", "mapq")
 
 
 def mapq_calibration(spark: SparkSession, data_dir: str) -> DataFrame:

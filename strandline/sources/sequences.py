@@ -1,9 +1,12 @@
 """Reads FASTA and FASTQ files as one row per record.
 
-A record is identified by `file_id` and `record_no`, because nothing makes names unique. `id_pattern`
-is explained in `sources.files`. Every reader takes `on_bad`, which says what happens to a record
-with a broken structure: 'fail' raises an error, 'drop' leaves it out, and 'keep' returns it with
-its `status`. With `rejects_path`, such records are also written to `<rejects_path>/records`.
+A record is identified by `file_id` and `record_no`, because nothing makes names unique. It also gets
+an arbitrary unique `read_id`, so that it can be mapped as it is. Files are read at once, into a
+checkpoint. `id_pattern` is explained in `sources.files`.
+
+`on_bad` says what happens to a record with a broken structure: 'fail' raises a ValueError, 'drop'
+leaves it out, and 'keep' returns it with its `status`. With `rejects_path`, such records are also
+written to `<rejects_path>/records`.
 """
 
 from typing import Literal, get_args
@@ -87,13 +90,13 @@ def read_sequences(
 def _screen(records: DataFrame, on_bad: OnBad, rejects_path: str | None) -> DataFrame:
     if on_bad not in get_args(OnBad):
         raise ValueError(f"on_bad must be one of {get_args(OnBad)}, not {on_bad!r}")
+    records = materialize(records.withColumn("read_id", F.monotonically_increasing_id()))
+    bad = records.where("status != 'ok'")
     if rejects_path:
-        records = materialize(records)
-        records.where("status != 'ok'").write.parquet(f"{rejects_path}/records")
-    if on_bad == "keep":
-        return records
-    complaint = "raise_error(format_string('Record %d of file %d is %s', record_no, file_id, status))"
-    return records.where(f"if(status = 'ok', true, {complaint if on_bad == 'fail' else 'false'})").drop("status")
+        bad.write.parquet(f"{rejects_path}/records")
+    if on_bad == "fail" and (example := bad.select("file_id", "record_no", "status").first()):
+        raise ValueError(f"Record {example.record_no} of file {example.file_id} is {example.status}")
+    return records if on_bad == "keep" else records.where("status = 'ok'").drop("status")
 
 
 def _screen_files(unreadable: DataFrame, on_bad: OnBad, rejects_path: str | None) -> None:

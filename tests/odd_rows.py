@@ -166,7 +166,9 @@ def _paf_lines() -> list[dict]:
         "\r",
         "",
     ]
-    return [{"attempt_id": -10, "run_id": -1, "shard_id": -7, "line_no": i, "line": line} for i, line in enumerate(lines)] * 2
+    return [
+        {"attempt_id": -10, "run_id": -1, "shard_id": -7, "line_no": i, "line": line} for i, line in enumerate(lines)
+    ] * 2
 
 
 def _hits() -> list[dict]:

@@ -19,7 +19,9 @@ from tests.helpers import TARGETS, random_dna, rows_of
 
 
 def words_by(rows, key, k):
-    return {value: [w for row in own for w in canonical_words(row["seq"], k)] for value, own in grouped(rows, key).items()}
+    return {
+        value: [w for row in own for w in canonical_words(row["seq"], k)] for value, own in grouped(rows, key).items()
+    }
 
 
 def word_sets_by(rows, key, k):
@@ -30,7 +32,9 @@ def test_distinct_kmers(spark, data_dir, table):
     words = words_by(table("ref_targets"), "shard_id", 15)
     words[None] = [word for own in words.values() for word in own]
     rows = estimates.approx_distinct_kmers(spark, data_dir).collect()
-    assert Counter((row.scope, row.shard_id) for row in rows) == {("all" if s is None else "shard", s): 1 for s in words}
+    assert Counter((row.scope, row.shard_id) for row in rows) == {
+        ("all" if s is None else "shard", s): 1 for s in words
+    }
     for row in rows:
         assert row.n_kmers == len(words[row.shard_id])
         assert row.n_distinct == pytest.approx(len(set(words[row.shard_id])), rel=0.05, abs=2)
@@ -57,14 +61,21 @@ def test_similar_targets(spark, data_dir, table):
 
 def test_copies_are_all_paired_however_short(spark):
     word = random_dna(15, 1)
-    rows = [(1, "a", 0, word), (2, "b", 0, word.lower() + "N"), (3, "c", 1, reverse_complement(word)), (4, "d", 0, ""), (5, "e", 0, "")]
+    rows = [
+        (1, "a", 0, word),
+        (2, "b", 0, word.lower() + "N"),
+        (3, "c", 1, reverse_complement(word)),
+        (4, "d", 0, ""),
+        (5, "e", 0, ""),
+    ]
     pairs = similar_targets(spark.createDataFrame(rows, TARGETS)).collect()
     assert sorted(map(tuple, pairs)) == [(1, 2, True, 1), (1, 3, False, 1), (2, 3, False, 1)]
 
 
 def test_shard_routing(spark, data_dir, table):
     def sharing(run):
-        shards, reads = word_sets_by(table("ref_targets"), "shard_id", run), word_sets_by(table("query_reads"), "read_id", run)
+        shards = word_sets_by(table("ref_targets"), "shard_id", run)
+        reads = word_sets_by(table("query_reads"), "read_id", run)
         return {(read, shard) for read in reads for shard in shards if not reads[read].isdisjoint(shards[shard])}
 
     assert sharing(40) <= set(map(tuple, estimates.approx_shard_routing(spark, data_dir).collect())) <= sharing(21)
@@ -91,7 +102,9 @@ def test_identity_quantiles(spark, data_dir, sql_rows):
 
 
 def test_hit_confidence_separates_right_from_wrong(spark, data_dir, sql_rows):
-    scored = estimates.learn_hit_confidence(spark, data_dir).join(load_table(spark, data_dir, "hit_labels"), "hit_id", "left")
+    scored = estimates.learn_hit_confidence(spark, data_dir).join(
+        load_table(spark, data_dir, "hit_labels"), "hit_id", "left"
+    )
     hits = scored.toPandas()
     assert sorted(hits.hit_id) == sorted(hit["hit_id"] for hit in sql_rows("sound_hits"))
     assert hits.probability.between(0, 1).all() and (hits.labelled == hits.correct.isin([0, 1])).all()
@@ -133,9 +146,12 @@ def test_a_target_is_never_predicted_from_its_own_label(spark):
     def biased(weights, seed):
         return "".join(random.Random(seed).choices("ACGT", weights, k=2000))
 
-    rows = [(1, "at", biased([4, 1, 1, 4], 1)), (2, "only one", biased([1, 4, 4, 1], 2)), (3, None, biased([1, 4, 4, 1], 3))]
+    rows = [
+        (1, "at", biased([4, 1, 1, 4], 1)), (2, "only one", biased([1, 4, 4, 1], 2)), (3, None, biased([1, 4, 4, 1], 3))
+    ]
     targets = spark.createDataFrame([*rows, (4, "short", "ACGT")], "target_id bigint, taxon string, seq string")
-    assert [row.predicted for row in predict_taxa(targets).orderBy("target_id").collect()] == ["only one", "at", "only one"]
+    predictions = predict_taxa(targets).orderBy("target_id").collect()
+    assert [row.predicted for row in predictions] == ["only one", "at", "only one"]
     assert [row.predicted for row in predict_taxa(targets.where("target_id = 1")).collect()] == [None]
 
 
@@ -165,5 +181,7 @@ def test_composition_bins_are_about_as_tight_as_the_best_of_many_runs(spark, tes
 
 
 def test_fewer_contigs_than_bins(spark):
-    contigs = spark.createDataFrame([(1, "A" * 1003), (2, "t" * 2000), (3, "A" * 1002), (4, None)], "id bigint, seq string")
+    contigs = spark.createDataFrame(
+        [(1, "A" * 1003), (2, "t" * 2000), (3, "A" * 1002), (4, None)], "id bigint, seq string"
+    )
     assert sorted(map(tuple, composition_bins(contigs, ["id"]).collect())) == [(1, 1000, 0), (2, 1997, 0)]

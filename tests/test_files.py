@@ -4,7 +4,6 @@ import gzip
 import io
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 
 from strandline.sources.chunk_files import write_fasta, write_fastq
 from strandline.sources.compressed import BLOCK_BYTES, DamagedGzipError, stage_compressed, unpack
@@ -39,7 +38,9 @@ def tiny_splits(configure):
 def test_line_numbers_do_not_depend_on_splits(spark, folder_of):
     lines = [random_dna(length, length) for length in [*range(90), 0, 3000, 0, 1]]
     folder = folder_of({name: end.join(lines).encode() for name, end in (("a", "\n"), ("b é;", "\r\n"), ("c/d", "\r"))})
-    expected = [{"file_id": file_id, "line_no": i, "line": line} for file_id in range(3) for i, line in enumerate(lines)]
+    expected = [
+        {"file_id": file_id, "line_no": i, "line": line} for file_id in range(3) for i, line in enumerate(lines)
+    ]
     assert_same_rows(number_lines(spark, folder), expected)
 
 
@@ -48,22 +49,27 @@ def test_line_numbers_do_not_depend_on_splits(spark, folder_of):
 def test_chunk_files_give_back_the_reads_in_order(spark, tmp_path, write, read):
     rows = [(7 * i, f"r{i % 3}", "x>y" if i % 2 else None, random_dna(i, i), "@" * i) for i in range(120)]
     reads = spark.createDataFrame(
-        [(-1, "lost", None, None, None), *rows[::-1]], "read_id bigint, name string, description string, seq string, qual string"
+        [(-1, "lost", None, None, None), *rows[::-1]],
+        "read_id bigint, name string, description string, seq string, qual string",
     )
     write(reads, str(tmp_path / "chunks"), 5, str(tmp_path / "rejects"))
     records = rows_of(read(spark, str(tmp_path / "chunks")).orderBy("file_id", "record_no"))
     assert [(r["name"], r["description"], r["seq"]) for r in records] == [row[1:4] for row in rows]
     assert len(list((tmp_path / "chunks").rglob("part-*"))) == 5
-    assert [(row.name, row.reason) for row in spark.read.parquet(str(tmp_path / "rejects")).collect()] == [("lost", "no_bases")]
+    assert [(row.name, row.reason) for row in spark.read.parquet(str(tmp_path / "rejects")).collect()] == [
+        ("lost", "no_bases")
+    ]
 
 
 def test_bad_records_fail_are_dropped_or_are_kept(spark, folder_of):
     folder = folder_of({"reads.fq": FASTQ + b"r3\nA\n+\nI\n@r4\nA\n"})
     kept = read_fastq(spark, folder, "keep").orderBy("record_no").collect()
-    assert [(r.qual, r.status) for r in kept] == [("@III", "ok"), ("+I", "ok"), ("I", "bad_header"), (None, "incomplete")]
+    assert [(r.qual, r.status) for r in kept] == [
+        ("@III", "ok"), ("+I", "ok"), ("I", "bad_header"), (None, "incomplete")
+    ]
     assert read_fastq(spark, folder, "drop").count() == 2
-    with pytest.raises(SparkRuntimeException, match="of file 0 is (bad_header|incomplete)"):
-        read_fastq(spark, folder).count()
+    with pytest.raises(ValueError, match="of file 0 is (bad_header|incomplete)"):
+        read_fastq(spark, folder)
 
 
 def test_mixed_files_are_read_by_ending_and_the_rest_set_aside(spark, tmp_path, folder_of):
@@ -100,7 +106,12 @@ def test_unpacking_yields_bounded_blocks():
 
 @pytest.mark.parametrize(
     "damage",
-    [lambda packed: b"", lambda packed: packed[:-1], lambda packed: packed + b"x", lambda packed: packed[:-8] + bytes(8)],
+    [
+        lambda packed: b"",
+        lambda packed: packed[:-1],
+        lambda packed: packed + b"x",
+        lambda packed: packed[:-8] + bytes(8),
+    ],
 )
 def test_damaged_gzip_is_noticed(damage):
     with pytest.raises(DamagedGzipError):

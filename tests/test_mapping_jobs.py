@@ -115,7 +115,9 @@ def test_a_stopped_run_resumes_with_only_the_unfinished_steps(spark, tmp_path, m
 
 def test_a_stopped_update_leaves_the_old_index_and_can_be_repeated(spark, tmp_path, monkeypatch):
     path, targets = str(tmp_path / "index"), spark.createDataFrame(DATABASE, TARGETS)
-    feed = [(1, 2, "delete", None, None, None), (2, 3, "upsert", "moved", 7, UNIQUE[:900]), (3, 1, "rename", "x", 0, "")]
+    feed = [
+        (1, 2, "delete", None, None, None), (2, 3, "upsert", "moved", 7, UNIQUE[:900]), (3, 1, "rename", "x", 0, "")
+    ]
     changes = spark.createDataFrame([(*change, NOON) for change in feed], SCHEMAS["target_changes"])
     write_index(targets, path)
     write_index(apply_changes(targets, changes), str(tmp_path / "rebuilt"))
@@ -161,9 +163,24 @@ def test_the_command_line_builds_a_database_and_ranks_across_its_shards(tmp_path
 def test_the_command_line_runs_the_users_own_command(spark, tmp_path, query_file):
     output = tmp_path / "out"
     command_line.main(
-        ["-I", query_file, "-NI", "2", "-D", "/db/nt", "-ND", "3", "-O", str(output), "-COMMAND", shlex.join(DRY_RUN.argv)]
+        [
+            "-I",
+            query_file,
+            "-NI",
+            "2",
+            "-D",
+            "/db/nt",
+            "-ND",
+            "3",
+            "-O",
+            str(output),
+            "-COMMAND",
+            shlex.join(DRY_RUN.argv),
+        ]
+    )
+    assert sorted(text_under(output).splitlines()) == sorted(
+        [f"{q['name']}\t{len(q['seq'] or '')}" for q in QUERIES] * 3
     )
-    assert sorted(text_under(output).splitlines()) == sorted([f"{q['name']}\t{len(q['seq'] or '')}" for q in QUERIES] * 3)
     logs = spark.read.parquet(f"{output}.logs/tasks").where("channel = 'stderr'").collect()
     assert {(row.log_name, row.line) for row in logs} == {
         (f"nt_{shard}_{chunk}.log", f"/db/nt_{shard}.mmi") for shard in range(3) for chunk in range(2)

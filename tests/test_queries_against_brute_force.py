@@ -245,7 +245,9 @@ def test_remap_after_update(spark, data_dir, table, candidates):
 
 
 def test_contig_read_depth(spark, data_dir, table, sql_rows):
-    contigs = [{**record, "target_id": (record["file_id"], record["record_no"])} for record in sql_rows("fasta_records")]
+    contigs = [
+        {**record, "target_id": (record["file_id"], record["record_no"])} for record in sql_rows("fasta_records")
+    ]
     by_contig = grouped(primaries(brute_force.mapped(table("query_reads"), contigs)), "target_id")
     for contig in contigs:
         hits, n_bases = by_contig[contig["target_id"]], len(contig["seq"])
@@ -293,8 +295,12 @@ def test_align_hit_bases(spark, data_dir, table, whole_hits):
     for hit in primaries(whole_hits):
         query = read_bases[hit["read_id"]][hit["qstart"] : hit["qend"]]
         target = target_bases[hit["target_id"]][hit["tstart"] : hit["tend"]]
-        distance = brute_force.edit_distance(brute_force.reverse_complement(query) if hit["strand"] == "-" else query, target)
-        expected.append({**hit, "edit_distance": distance, "base_identity": 1 - distance / max(len(query), len(target))})
+        distance = brute_force.edit_distance(
+            brute_force.reverse_complement(query) if hit["strand"] == "-" else query, target
+        )
+        expected.append(
+            {**hit, "edit_distance": distance, "base_identity": 1 - distance / max(len(query), len(target))}
+        )
     assert_same_rows(reads.align_hit_bases(spark, data_dir), expected)
 
 

@@ -58,13 +58,17 @@ def result(spark, tmp_path):
 @pytest.mark.parametrize("after_marking", [False, True])
 def test_best_hits(run_with_a_crash, result, after_marking):
     deliveries = [FIRST_HIT], [FIRST_HIT, LATE_HIT]
-    run_with_a_crash(lambda hits: track_best_hits(hits, result), SCHEMAS["chain_hits"], *deliveries, after_marking=after_marking)
+    run_with_a_crash(
+        lambda hits: track_best_hits(hits, result), SCHEMAS["chain_hits"], *deliveries, after_marking=after_marking
+    )
     assert [(r.hit_id, r.s1, r.n_hits, r.n_shards) for r in result.read().collect()] == [(2, 70, 2, 2)]
 
 
 def test_target_counts(run_with_a_crash, result):
     deliveries = [FIRST_HIT], [FIRST_HIT, LATE_HIT, {**FIRST_HIT, "hit_id": 3}]
-    run_with_a_crash(lambda hits: track_target_counts(hits, result), SCHEMAS["chain_hits"], *deliveries, after_marking=True)
+    run_with_a_crash(
+        lambda hits: track_target_counts(hits, result), SCHEMAS["chain_hits"], *deliveries, after_marking=True
+    )
     counts = {r.report_day: r.matched_bases for r in result.read().collect()}
     assert counts == {NOON.date(): 160, LATE_HIT["reported_at"].date(): 80}
 
@@ -86,15 +90,21 @@ def test_mapping(spark, run_with_a_crash, result):
     target = {"target_id": 1, "name": "t", "shard_id": 0, "seq": random_dna(900, 1)}
     reads = [{"read_id": i, "name": "r", "seq": target["seq"][300 * i :][:300]} for i in range(3)]
     index = build_index(spark.createDataFrame([target], TARGETS))
-    run_with_a_crash(lambda stream: map_read_stream(stream, index, result), READS, reads[:1], reads[1:], after_marking=True)
+    run_with_a_crash(
+        lambda stream: map_read_stream(stream, index, result), READS, reads[:1], reads[1:], after_marking=True
+    )
     assert_same_rows(result.read(), brute_force.mapped(reads, [target]))
 
 
 def test_a_newer_version_replaces_a_files_records(spark, tmp_path, run_with_a_crash):
     inbox, hour = FileInbox(spark, str(tmp_path / "inbox")), timedelta(hours=1)
     # The uploads, with their junk line and broken gzip, are made up for the test.
-    first = [(1, "a.fa", b">old\nAC", NOON), (2, "b.fa", b">kept\nAC", NOON), (3, "c.fa.gz", gzip.compress(b">gone"), NOON)]
-    second = [(4, "a.fa", b"junk\n>new\nA", NOON + hour), (5, "b.fa", b">late", NOON - hour), (6, "c.fa.gz", b"x", NOON)]
+    first = [
+        (1, "a.fa", b">old\nAC", NOON), (2, "b.fa", b">kept\nAC", NOON), (3, "c.fa.gz", gzip.compress(b">gone"), NOON)
+    ]
+    second = [
+        (4, "a.fa", b"junk\n>new\nA", NOON + hour), (5, "b.fa", b">late", NOON - hour), (6, "c.fa.gz", b"x", NOON)
+    ]
     run_with_a_crash(inbox.ingest, SCHEMAS["seq_files"], first, second, after_marking=True)
     assert sorted(record.name for record in inbox.records().collect()) == ["kept", "new"]
     assert [record.seq for record in inbox.bad_records().collect()] == ["junk"]
