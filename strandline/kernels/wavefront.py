@@ -88,6 +88,16 @@ def find_edits(queries: pa.Array, targets: pa.Array) -> Edits:
     return Edits(*edits[:, np.argsort(edits[0], kind="stable")])
 
 
+def best_prefixes(queries: pa.Array, targets: pa.Array, mismatch_penalty: int) -> np.ndarray:
+    """For pairs of equal length, the longest gapless prefix with the best score, at one point per match."""
+    query, target = _encode(queries, targets)
+    # Places past a pair's end read its separator, which is a mismatch.
+    at = query.starts[:, None] + np.minimum(np.arange(query.lengths.max()), query.lengths[:, None])
+    points = np.where(query.symbols[at] == target.symbols[at], 1, -mismatch_penalty)
+    scores = np.pad(points.cumsum(axis=1), ((0, 0), (1, 0)))
+    return points.shape[1] - scores[:, ::-1].argmax(axis=1)
+
+
 def _encode(queries: pa.Array, targets: pa.Array) -> tuple[_Side, _Side]:
     def side(sequences: pa.Array, stranger: int) -> _Side:
         letters, starts = concatenate(sequences)

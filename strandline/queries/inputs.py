@@ -11,7 +11,7 @@ from strandline.runtime import scratch_path
 from strandline.settings import DEFAULT_SCHEME, SeedScheme
 from strandline.sources.archive import ID_OF_RESTORED_LINES, restore_files, restore_lines
 from strandline.sources.filesystem import write_json
-from strandline.sources.index_store import read_index, write_index
+from strandline.sources.index_store import has_index, read_index, write_index
 from strandline.sources.sequences import read_fasta, read_fastq
 from strandline.sources.tables import load_table
 from strandline.streaming.feeds import replay
@@ -22,12 +22,15 @@ REPLAY_BATCHES = 3
 
 
 class Workspace:
-    """One job's view of a data folder, with a new folder in the shared one for everything that it writes."""
+    """One job's view of a data folder, with a folder of its own for everything that it writes.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    That is a new one in the shared folder, unless the `folder` of a stopped job is given to resume it.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, folder: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        self.folder = scratch_path(spark, "job")
+        self.folder = folder or scratch_path(spark, "job")
         log.info("This job writes to %s", self.folder)
 
     def path(self, name: str) -> str:
@@ -44,8 +47,9 @@ class Workspace:
         return load_table(self.spark, self.data_dir, name)
 
     def store_index(self, scheme: SeedScheme = DEFAULT_SCHEME) -> str:
-        """Build and store the index of `ref_targets`, and return its path."""
-        write_index(self.table("ref_targets"), self.path("index"), scheme)
+        """Build and store the index of `ref_targets` unless this job has done so, and return its path."""
+        if not has_index(self.spark, self.path("index")):
+            write_index(self.table("ref_targets"), self.path("index"), scheme)
         return self.path("index")
 
     def stored_index(self, scheme: SeedScheme = DEFAULT_SCHEME) -> SeedIndex:

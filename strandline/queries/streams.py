@@ -1,4 +1,7 @@
-"""The streaming jobs, run over a replay of a whole table. Each returns its result table once it has caught up."""
+"""The streaming jobs, run over a replay of a whole table.
+
+Each returns its result table once it has caught up. Given the `folder` of a stopped job, it resumes.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,9 +13,9 @@ from strandline.streaming.mapping import map_read_stream
 from strandline.streaming.summaries import track_best_hits, track_run_progress, track_target_counts
 
 
-def stream_map_reads(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_map_reads(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Map the reads batch by batch against one stored index."""
-    job = Workspace(spark, data_dir)
+    job = Workspace(spark, data_dir, folder)
     table = PartTable(spark, job.path("hits"))
     reads, index = run_together(spark, lambda: job.stream("query_reads"), job.stored_index)
     map_read_stream(reads, index, table, keep=["sample"]).awaitTermination()
@@ -20,33 +23,33 @@ def stream_map_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select("read_id", "sample", *place, "matchlen", "maplen", "mapq", "tp", "s1")
 
 
-def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Ingest the uploaded files batch by batch, and report what is stored for each path."""
-    job = Workspace(spark, data_dir)
+    job = Workspace(spark, data_dir, folder)
     inbox = FileInbox(spark, job.path("inbox"))
     inbox.ingest(job.stream("seq_files")).awaitTermination()
     return inbox.summary()
 
 
-def stream_best_hit(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_best_hit(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep each query's best hit current while the shards report."""
-    job = Workspace(spark, data_dir)
+    job = Workspace(spark, data_dir, folder)
     table = PartTable(spark, job.path("best_hits"))
     track_best_hits(job.stream("chain_hits"), table).awaitTermination()
     return table.read()
 
 
-def stream_target_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_target_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep the daily hits and matching bases per target current."""
-    job = Workspace(spark, data_dir)
+    job = Workspace(spark, data_dir, folder)
     table = PartTable(spark, job.path("target_counts"))
     track_target_counts(job.stream("chain_hits"), table).awaitTermination()
     return table.read()
 
 
-def stream_run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_run_progress(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep each run's progress current while task results arrive."""
-    job = Workspace(spark, data_dir)
+    job = Workspace(spark, data_dir, folder)
     table = PartTable(spark, job.path("run_progress"))
     chunks, shards = job.table("run_chunks"), job.table("index_shards")
     track_run_progress(job.stream("task_attempts"), chunks, shards, table).awaitTermination()

@@ -51,7 +51,7 @@ class IndexVersion:
 
 def write_index(targets: DataFrame, path: str, scheme: SeedScheme = DEFAULT_SCHEME) -> None:
     """Index `targets` (`target_id`, `name`, `shard_id`, `seq`) and store the result under `path`."""
-    if child_names(targets.sparkSession, f"{path}/versions"):
+    if has_index(targets.sparkSession, path):
         raise FileExistsError(f"{path} already holds an index")
     _store(path, 0, scheme, _seeds_by_shard(targets, scheme), target_catalog(targets), kept_shards={})
 
@@ -75,6 +75,11 @@ def replace_targets(path: str, target_ids: DataFrame, replacements: DataFrame) -
     _store(path, version.number + 1, version.scheme, seeds, catalog, kept_shards)
 
 
+def has_index(spark: SparkSession, path: str) -> bool:
+    """Whether a complete index is stored under `path`."""
+    return bool(child_names(spark, f"{path}/versions"))
+
+
 def current_version(spark: SparkSession, path: str) -> IndexVersion:
     """The newest complete version of the index under `path`."""
     names = child_names(spark, f"{path}/versions")

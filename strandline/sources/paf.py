@@ -45,7 +45,7 @@ def parse_paf(lines: DataFrame) -> DataFrame:
     A missing or malformed tag is null, and of a doubled tag the first counts. Tags without a column
     stay together in `other_tags`.
     """
-    known = ", ".join(f"'{prefix}'" for prefix, _, _ in PAF_TAGS.values())
+    known = "|".join(prefix for prefix, _, _ in PAF_TAGS.values())
     return (
         _with_fields(lines)
         .where("_is_hit")
@@ -53,7 +53,7 @@ def parse_paf(lines: DataFrame) -> DataFrame:
             *(column for column in lines.columns if column != "line"),
             *PAF_FIELDS,
             *(_tag_value(name) for name in PAF_TAGS),
-            rf"array_join(filter(_tags, tag -> left(tag, 5) NOT IN ({known})), '\t') AS other_tags",
+            rf"substr(regexp_replace(_tags, '\t(?:{known})[^\t]*', ''), 2) AS other_tags",
         )
     )
 
@@ -118,16 +118,17 @@ def _with_fields(lines: DataFrame) -> DataFrame:
         for position, (name, data_type) in enumerate(PAF_FIELDS.items())
     ]
     possible = f"qstart < qend AND qend <= qlen AND tstart < tend AND tend <= tlen AND mapq <= {UNKNOWN_MAPQ}"
+    after_fields = rf"substr(_text, length(substring_index(_text, '\t', {len(PAF_FIELDS)})) + 1)"
     # The generator splits each line once; as a projection, the split would be repeated in every filter term.
     return (
         lines.withColumn("_text", without_trailing_cr(F.col("line")))
         .selectExpr("*", r"explode(array(split(_text, '\t'))) AS _fields")
-        .selectExpr("*", *typed, f"slice(_fields, {len(PAF_FIELDS) + 1}, array_size(_fields)) AS _tags")
+        .selectExpr("*", *typed, f"{after_fields} AS _tags")
         .selectExpr("*", f"(_text RLIKE r'{_HIT_SHAPE}' AND {possible}) IS TRUE AS _is_hit")
     )
 
 
 def _tag_value(name: str) -> str:
     prefix, data_type, pattern = PAF_TAGS[name]
-    first = f"get(filter(_tags, tag -> startswith(tag, '{prefix}')), 0)"
-    return rf"CAST(regexp_substr({first}, r'(?<=\A{prefix}){pattern}\z') AS {data_type}) AS {name}"
+    first = rf"substring_index(split_part(_tags, '\t{prefix}', 2), '\t', 1)"
+    return rf"CAST(if({first} RLIKE r'\A{pattern}\z', {first}, NULL) AS {data_type}) AS {name}"

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from strandline.runtime import task_count
 from strandline.settings import require_at_least
-from strandline.sources.filesystem import child_names
+from strandline.sources.filesystem import child_names, draft_beside, exists, rename
 
 
 def watch_folder(
@@ -21,14 +21,17 @@ def watch_folder(
 
 
 def replay(rows: DataFrame, path: str, n_batches: int) -> DataFrame:
-    """Stream a finished table in about `n_batches` batches, by way of the new folder `path`.
+    """Stream a finished table in about `n_batches` batches, by way of a copy in `path` that is made once.
 
     This backfills a streaming job from history. Rows are dealt out in turn, so
     they arrive out of time order and copies of a row tend to arrive in different batches.
     """
     require_at_least(1, n_batches=n_batches)
     spark = rows.sparkSession
-    rows.repartition(n_batches * math.ceil(task_count(spark) / n_batches)).write.parquet(path)
+    if not exists(spark, path):
+        with draft_beside(spark, path) as draft:
+            rows.repartition(n_batches * math.ceil(task_count(spark) / n_batches)).write.parquet(draft)
+            rename(spark, draft, path)
     return watch_folder(spark, path, rows.schema, math.ceil(len(child_names(spark, path)) / n_batches))
 
 

@@ -10,20 +10,21 @@ from strandline.functions.text import split_lines
 from strandline.operators.records import parse_records
 from strandline.runtime import materialize
 from strandline.sources.compressed import gunzip
-from strandline.sources.parts import PartTable
+from strandline.sources.parts import MERGE_EVERY, PartTable
 from strandline.streaming.feeds import start_job
 
 
 class FileInbox:
     """The records of uploaded files (`file_id`, `path`, `content`, `modified_at`), stored under `path`.
 
-    A batch only appends: one row per version and that version's records. A newer version replaces
-    an older one by winning in `current_versions`, so a batch costs the same however much is stored,
-    and the order of arrival does not matter.
+    A batch appends one row per version and that version's records. A newer version replaces an older
+    one at once for every reader, whatever the order of arrival, yet a batch costs the same however
+    much is stored. Every `merge_every` batches, the records are rewritten without the replaced ones.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, merge_every: int = MERGE_EVERY):
         self.path = path
+        self.merge_every = merge_every
         self._versions = PartTable(spark, f"{path}/versions")
         self._records = PartTable(spark, f"{path}/records")
 
@@ -39,12 +40,7 @@ class FileInbox:
 
         The newest version wins even if its status is 'unknown_format' or 'unreadable' and not 'ok'.
         """
-        return (
-            self._versions.read()
-            .groupBy("path")
-            .agg(F.expr("max(struct(modified_at, file_id, status)) AS newest"), F.expr("count(*) AS n_versions"))
-            .select("path", "newest.file_id", "n_versions", "newest.status")
-        )
+        return _newest(self._versions.read())
 
     def records(self) -> DataFrame:
         """The good records of the current versions."""
@@ -72,14 +68,26 @@ class FileInbox:
 
     def _store_batch(self, files: DataFrame, batch_id: int) -> None:
         opened = materialize(_opened(files))
+        versions, records = opened.drop("text"), _records_of(opened)
+        if merge := (batch_id + 1) % self.merge_every == 0:
+            versions = versions.unionByName(self._versions.read())
+            records = records.unionByName(self._records.read()).join(_newest(versions), "file_id", "semi")
         # Records go first, so that a version is never current before its records can be read.
-        self._records.add(batch_id, _records_of(opened))
-        self._versions.add(batch_id, opened.drop("text"))
+        self._records.add(batch_id, records, replaces_earlier=merge)
+        self._versions.add(batch_id, versions, replaces_earlier=merge)
 
     def _good_records(self) -> DataFrame:
         return self._records.read().where("status = 'ok'").drop("status")
 
 
+def _newest(versions: DataFrame) -> DataFrame:
+    return (
+        versions.groupBy("path")
+        .agg(F.expr("max(struct(modified_at, file_id, status)) AS newest"), F.expr("count(*) AS n_versions"))
+        .select("path", "newest.file_id", "n_versions", "newest.status")
+    )
+
+
 def _opened(files: DataFrame) -> DataFrame:
     """Each version with its `format`, `status` and unpacked `text`. Only gzipped content enters Python."""
     unpacked = F.when(is_gzip("path"), gunzip(F.when(is_gzip("path"), F.col("content")))).otherwise(F.col("content"))

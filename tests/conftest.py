@@ -13,6 +13,9 @@ from strandline.queries.sql import statement
 from strandline.sources.tables import SCHEMAS
 from tests.odd_rows import write_with_odd_rows
 
+# Hundreds of tiny jobs gain nothing from the optimizing compiler, and would spend most of their time in it.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 def pytest_addoption(parser):
     parser.addoption("--data-dir", help="test the queries on this data folder as it is")
@@ -24,6 +27,8 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_START_JVM)
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from strandline.operators.index import build_index
+from strandline.queries.streams import stream_target_counts
 from strandline.sources import parts
 from strandline.sources.parts import PartTable
 from strandline.sources.tables import SCHEMAS
@@ -15,7 +16,7 @@ from strandline.streaming.ingest import FileInbox
 from strandline.streaming.mapping import map_read_stream
 from strandline.streaming.summaries import track_best_hits, track_run_progress, track_target_counts
 from tests import brute_force
-from tests.helpers import READS, TARGETS, assert_same_rows, random_dna
+from tests.helpers import READS, TARGETS, assert_same_rows, random_dna, rows_of
 from tests.odd_rows import NOON
 
 HIT = {"query_id": 1, "qname": "q", "qlen": 99, "qstart": 0, "qend": 90, "strand": "+", "target_id": 1, "tname": "t"}
@@ -96,8 +97,9 @@ def test_mapping(spark, run_with_a_crash, result):
     assert_same_rows(result.read(), brute_force.mapped(reads, [target]))
 
 
-def test_a_newer_version_replaces_a_files_records(spark, tmp_path, run_with_a_crash):
-    inbox, hour = FileInbox(spark, str(tmp_path / "inbox")), timedelta(hours=1)
+@pytest.mark.parametrize("merge_every", [2, 100])
+def test_a_newer_version_replaces_a_files_records(spark, tmp_path, run_with_a_crash, merge_every):
+    inbox, hour = FileInbox(spark, str(tmp_path / "inbox"), merge_every), timedelta(hours=1)
     # The uploads, with their junk line and broken gzip, are made up for the test.
     first = [
         (1, "a.fa", b">old\nAC", NOON), (2, "b.fa", b">kept\nAC", NOON), (3, "c.fa.gz", gzip.compress(b">gone"), NOON)
@@ -120,6 +122,17 @@ def test_a_replay_brings_every_row_once_in_several_batches(spark, tmp_path, n_pa
     assert sorted(row.id for batch in batches for row in batch) == list(range(20))
 
 
+def test_a_ready_made_job_that_is_started_again_repeats_nothing(spark, tmp_path, test_data):
+    def run():
+        return rows_of(
+            stream_target_counts(spark, str(test_data / "sf0.001"), str(tmp_path)).orderBy("report_day", "target_id")
+        )
+
+    first, files = run(), set(tmp_path.rglob("*.parquet"))
+    assert first and run() == first
+    assert set(tmp_path.rglob("*.parquet")) == files
+
+
 def test_a_table_can_be_read_before_its_first_part(spark, result):
     result.create(spark.range(0).schema)
     assert result.read().columns == ["id"] and result.read().isEmpty()
