@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandline.runtime import broadcast_if_small, filter_by_keys, materialize
+from strandline.runtime import broadcast_if_small, filter_by_keys, materialize, write_out
 from strandline.settings import require_at_least
 
 # A target is a candidate for a query if it scores at least this share of the query's best.
@@ -110,7 +110,7 @@ def _iterate_by_joins(classes: DataFrame, iterations: int) -> DataFrame:
     weighted = classes.withColumn("expected", F.lit(1.0))
     for _ in range(iterations):
         totals = weighted.groupBy("batch", "class_id").agg(F.expr("sum(expected) AS total"))
-        weights = materialize(
+        weights = write_out(
             weighted.join(broadcast_if_small(totals), ["batch", "class_id"])
             .groupBy("batch", "target_id")
             .agg(F.expr("sum(size) AS n_queries"), F.expr("sum(size * expected / total) AS expected"))

@@ -27,22 +27,19 @@ def assign_chunks(
     """
     require_at_least(1, n_chunks=n_chunks)
     filled_shares = f"CAST(bytes_before AS decimal(27)) * {n_chunks} div nullif(_total, 0)"
+    share = f"struct(struct({', '.join(by)}) AS owner, least({filled_shares}, {n_chunks - 1}) AS due)"
     placed = materialize(
         running(
             records, by, order, block, sums={"bytes_before": size, "_rank": "1"}, totals={"_total": size}
-        ).withColumn("_share", F.struct(*by, F.expr(f"least({filled_shares}, {n_chunks - 1}) AS due")))
+        ).withColumn("_share", F.expr(share))
     )
     # A record is at most one chunk further per record than any earlier one, and the last record
     # of each earlier share is the tightest such limit. There are at most n_chunks shares per group.
-    earlier_shares = (
-        Window.partitionBy(*(f"_share.{column}" for column in by))
-        .orderBy("_share.due")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier = Window.partitionBy("_share.owner").orderBy("_share.due").rowsBetween(Window.unboundedPreceding, -1)
     limits = (
         placed.groupBy("_share")
         .agg(F.expr("min(_share.due - _rank) AS _slack"))
-        .withColumn("_slack", F.min("_slack").over(earlier_shares))
+        .withColumn("_slack", F.min("_slack").over(earlier))
     )
     return placed.join(limits, "_share").selectExpr(
         *records.columns, "bytes_before", "int(least(_share.due, _rank, _rank + _slack)) AS chunk_no"

@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandline.runtime import broadcast_if_small, materialize
+from strandline.runtime import broadcast_if_small, materialize, write_out
 
 # A graph is contracted until it has at most this many links, some tens of megabytes for one task.
 MAX_LINKS_IN_TASK = 2_000_000
@@ -44,7 +44,7 @@ def _contract(links: DataFrame, max_in_task: int, depth: int) -> DataFrame:
         .join(leaders.toDF("b", "leader_b"), "b")
         .selectExpr("leader_a AS a", "leader_b AS b")
     )
-    components = _contract(merged, max_in_task, depth + 1).withColumnRenamed("node", "leader")
+    components = _contract(write_out(merged), max_in_task, depth + 1).withColumnRenamed("node", "leader")
     return leaders.join(components, "leader", "left").selectExpr("node", "nvl(component, leader) AS component")
 
 

@@ -10,18 +10,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strandline.operators.running import number_rows
-from strandline.runtime import broadcast_if_small, filter_by_keys, materialize, task_count, union_all
+from strandline.operators.running import fixed_blocks, number_rows, running
+from strandline.runtime import broadcast_if_small, filter_by_keys, materialize, task_count, union_all, write_out
 from strandline.settings import DEFAULT_OPTIONS, MappingOptions
 
 PLACE_ORDER = ("tname", "strand", "tstart", "qstart", "tend", "qend")
 TIE_BREAK = (*PLACE_ORDER, "target_id")
 
 # The most hits of one query that are judged in one task. Larger queries are judged in passes.
-MAX_HITS_IN_TASK = 10_000
+MAX_HITS_IN_TASK = 5_000
 
-# Spans judged per query and pass. Up to this number, Spark takes a group's top rows before the shuffle.
-SPANS_PER_PASS = 1_000
+# Spans judged per cell and pass. Spark takes a group's top rows before the shuffle for up to 1,000.
+SPANS_PER_PASS = 200
 
 
 def best_hits(hits: DataFrame, n: int, by: Sequence[str], ties: Sequence[str] = TIE_BREAK) -> DataFrame:
@@ -141,29 +141,56 @@ def _mark_in_one_pass(hits: DataFrame, by: Sequence[str], ties: Sequence[str]) -
 def _mark_in_passes(hits: DataFrame, by: Sequence[str], ties: Sequence[str], spans_per_pass: int) -> DataFrame:
     """Judge queries of any size, never holding more than `spans_per_pass` of a query's rows together.
 
-    Hits with the same query span have the same parent, so only distinct spans are judged. A pass
-    finds the primaries among the best open spans, which settles every span that they overlap.
+    Hits with the same query span have the same parent, so only distinct spans are judged, in cells
+    that cannot affect each other. A pass finds the primaries among each cell's best open spans, which
+    settles every span that they overlap. No span that stays open contains a primary's midpoint, so
+    these midpoints cut the cells further for the next pass.
     """
-    numbered = number_rows(hits.distinct().selectExpr("*", "-s1 AS _demerit"), by, ["_demerit", *ties], "_index")
+    distinct = hits.distinct().selectExpr("*", "-s1 AS _demerit")
+    numbered = number_rows(distinct, by, ["_demerit", *ties], "_index")
     ranked = materialize(numbered.selectExpr(*hits.columns, "int(_index + 1) AS rank"))
-    open_spans = ranked.groupBy(*by, "qstart", "qend").agg(F.expr("min(rank) AS rank"), F.expr("max(s1) AS s1"))
+    span, cell = [*by, "qstart", "qend"], [*by, "_cell"]
+    open_spans = _with_cells(ranked.groupBy(*span).agg(F.expr("min(rank) AS rank"), F.expr("max(s1) AS s1")), by)
+    nearest_midpoint_before = """aggregate(_primaries, _cell, (cut, found) ->
+        if(found.qstart + found.qend < qstart + qend, greatest(cut, found.qstart + found.qend), cut))"""
     settled = []
     while not open_spans.isEmpty():
         primaries = (
-            open_spans.withColumn("_place", F.row_number().over(Window.partitionBy(*by).orderBy("rank")))
+            open_spans.withColumn("_place", F.row_number().over(Window.partitionBy(*cell).orderBy("rank")))
             .where(f"_place <= {spans_per_pass}")
-            .groupBy(*by)
+            .groupBy(*cell)
             .agg(F.expr("sort_array(collect_list(struct(rank, qstart, qend, s1))) AS _spans"))
-            .selectExpr(*by, f"{_primaries('_spans')} AS _primaries")
+            .selectExpr(*cell, f"{_primaries('_spans')} AS _primaries")
         )
-        judged = materialize(
-            open_spans.join(broadcast_if_small(primaries), list(by))
+        judged = write_out(
+            open_spans.repartition(task_count(hits.sparkSession), *span)
+            .join(broadcast_if_small(primaries), cell)
             .withColumn("_parent", F.expr(_parent("struct(qstart, qend)")))
+            .withColumn("_cell", F.expr(f"if(_parent IS NULL, {nearest_midpoint_before}, NULL)"))
             .drop("_primaries")
         )
-        settled.append(judged.where("_parent IS NOT NULL").drop("rank", "s1"))
+        settled.append(judged.where("_parent IS NOT NULL").select(*span, "_parent"))
         open_spans = judged.where("_parent IS NULL").drop("_parent")
 
-    with_parent = materialize(ranked.join(union_all(settled), [*by, "qstart", "qend"]))
+    with_parent = materialize(ranked.join(union_all(settled), span))
     rivals = with_parent.groupBy(*by, F.expr("_parent.rank AS rank")).agg(F.expr(f"{_BEST_RIVAL} AS _rival"))
     return with_parent.join(rivals, [*by, "rank"], "left").selectExpr(*hits.columns, *_verdict("_rival"))
+
+
+def _with_cells(spans: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add `_cell`, so that spans in different cells never overlap by half.
+
+    Two spans do so exactly if the longer contains the other's midpoint. In midpoint order, a cell
+    therefore begins wherever no span reaches a midpoint on the other side. Positions are doubled
+    to keep midpoints whole, and a cell is named after its first one.
+    """
+    spans = materialize(spans.withColumn("_mid", F.expr("qstart + qend")))
+    forward, backward = ((by, [order], fixed_blocks(order)) for order in ("_mid", "-_mid"))
+    points = spans.groupBy(*by, "_mid").agg(F.expr("max(2 * qend) AS _end"), F.expr("min(2 * qstart) AS _start"))
+    points = materialize(running(points, *forward, maxima={"_previous": "_mid", "_earlier_end": "_end"}))
+    points = materialize(running(points, *backward, maxima={"_minus_later_start": "-_start"}))
+    opening = "if(_earlier_end < _mid AND least(_start, -_minus_later_start) > _previous, _mid, 0)"
+    cells = running(points, *forward, maxima={"_opened": opening}).selectExpr(
+        *by, "_mid", f"greatest(_opened, {opening}) AS _cell"
+    )
+    return write_out(spans.join(cells, [*by, "_mid"]).drop("_mid"))

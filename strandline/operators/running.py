@@ -53,9 +53,10 @@ def running(
     if block is None:
         block = "_range"
         rows = with_range_blocks(rows, [*by, *order], block)
-    rows = rows.withColumn("_block", F.struct(*by, F.expr(f"{block} AS number")))
+    # Structs compare equal even where their fields are null, so the join below keeps null groups.
+    rows = rows.withColumn("_block", F.expr(f"struct(struct({', '.join(by)}) AS owner, {block} AS number)"))
 
-    group = "PARTITION BY " + ", ".join(f"_block.{column}" for column in by) if by else ""
+    group = "PARTITION BY _block.owner"
     earlier_blocks = f"OVER ({group} ORDER BY _block.number {_EARLIER_ROWS})"
     carried = (
         rows.groupBy("_block")

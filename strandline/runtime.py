@@ -47,6 +47,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_out(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once, into a table in the shared folder. Use this for what a loop carries forward.
+
+    A checkpoint keeps Spark's size estimate, which every join multiplies. After a few dozen joins that
+    number has millions of digits and planning stalls. A table is sized by its files.
+    """
+    path = scratch_path(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a stage gets when its cost lies in computation, not in the size of its input."""
     settings = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")

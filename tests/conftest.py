@@ -13,6 +13,9 @@ from strandline.queries.sql import statement
 from strandline.sources.tables import SCHEMAS
 from tests.odd_rows import write_with_odd_rows
 
+# A failed task is tried again, as on a cluster.
+TASK_ATTEMPTS = 2
+
 # Hundreds of tiny jobs gain nothing from the optimizing compiler, and would spend most of their time in it.
 QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
@@ -24,7 +27,7 @@ def pytest_addoption(parser):
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master(f"local[*, {TASK_ATTEMPTS}]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", QUICK_START_JVM)
