@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandline.kernels.sketches import EMPTY_BIN, minhash_signatures, signature_similarity
+from strandline.kernels.sketches import EMPTY_BIN, minhash_signatures, shorten, signature_similarity
 from strandline.operators.seeds import Findings, scan_sequences, spread
 from strandline.runtime import broadcast_if_small, materialize
 from strandline.settings import DEFAULT_SCHEME
@@ -14,6 +14,7 @@ from strandline.settings import DEFAULT_SCHEME
 BANDS = 96
 BINS_PER_BAND = 4
 
+_BANDS_LOOKED_BACK = 4
 _BINS = BANDS * BINS_PER_BAND
 _BAND_BYTES = BINS_PER_BAND * EMPTY_BIN.nbytes
 
@@ -29,23 +30,22 @@ def similar_targets(targets: DataFrame, min_similarity: float = 0.35, k: int = D
     def sign(batch: pa.Array) -> Findings:
         signatures = minhash_signatures(batch, k, _BINS)
         row = np.flatnonzero((signatures != EMPTY_BIN).any(axis=1))
-        yield row, {"signature": pa.array([signature.tobytes() for signature in signatures[row]], pa.binary())}
+        yield row, {"signature": _as_binary(signatures[row]), "brief": _as_binary(shorten(signatures[row]))}
 
     @F.arrow_udf("double")
     def similarity(left: pa.Array, right: pa.Array) -> pa.Array:
-        matrices = (
-            np.frombuffer(b"".join(side.to_pylist()), EMPTY_BIN.dtype).reshape(-1, _BINS) for side in (left, right)
-        )
-        return pa.array(signature_similarity(*matrices))
+        return pa.array(signature_similarity(_as_matrix(left), _as_matrix(right)))
 
-    signed = scan_sequences(spread(targets, "target_id"), ["target_id", "shard_id"], sign, "signature binary")
+    schema = "signature binary, brief binary"
+    signed = scan_sequences(spread(targets, "target_id"), ["target_id", "shard_id"], sign, schema)
     signed = materialize(signed.withColumn("family", F.expr("unhex(md5(signature))")))
-    families = materialize(signed.select("family", "signature").dropDuplicates(["family"]))
+    families = materialize(signed.groupBy("family", "signature", "brief").agg(F.expr("min(target_id) AS head")))
+    briefs = broadcast_if_small(families.select("head", "family", "brief"))
     related = materialize(
-        _families_sharing_a_band(families)
-        .join(families.toDF("left", "left_signature").hint("merge"), "left")
-        .join(families.toDF("right", "right_signature").hint("merge"), "right")
-        .select("left", "right", similarity("left_signature", "right_signature").alias("similarity"))
+        _heads_sharing_a_band(families)
+        .join(briefs.toDF("left_head", "left", "left_brief"), "left_head")
+        .join(briefs.toDF("right_head", "right", "right_brief"), "right_head")
+        .select("left", "right", similarity("left_brief", "right_brief").alias("similarity"))
     )
     members = signed.select("family", "target_id", "shard_id")
     return (
@@ -61,17 +61,34 @@ def similar_targets(targets: DataFrame, min_similarity: float = 0.35, k: int = D
     )
 
 
-def _families_sharing_a_band(families: DataFrame) -> DataFrame:
+def _heads_sharing_a_band(families: DataFrame) -> DataFrame:
+    """The distinct pairs `left_head` < `right_head` whose signatures agree in a band that is not empty.
+
+    Near copies agree in most bands. A band leaves a pair to the bands just before it if they agree
+    too, which loses no pair and spares most of the duplicates.
+    """
+    band = f"substr(signature, i * {_BAND_BYTES} + 1, {_BAND_BYTES})"
+    empty = f"X'{EMPTY_BIN.tobytes().hex() * BINS_PER_BAND}'"
+    all_buckets = f"transform(sequence(0, {BANDS - 1}), i -> if({band} = {empty}, NULL, xxhash64(i, {band})))"
+    lags = range(1, _BANDS_LOOKED_BACK + 1)
     buckets = (
-        families.selectExpr("*", f"explode(sequence(0, {BANDS - 1})) AS band_no")
-        .selectExpr("family", "band_no", f"substr(signature, band_no * {_BAND_BYTES} + 1, {_BAND_BYTES}) AS band")
-        .where(F.col("band") != F.lit(EMPTY_BIN.tobytes() * BINS_PER_BAND))
-        .selectExpr("family", "xxhash64(band_no, band) AS bucket")
+        families.selectExpr("head", f"{all_buckets} AS buckets")
+        .selectExpr("*", "posexplode(buckets) AS (band_no, bucket)")
+        .selectExpr("head", "bucket", *(f"get(buckets, band_no - {lag}) AS before{lag}" for lag in lags))
     )
+    found_before = " OR ".join(f"l.before{lag} = r.before{lag}" for lag in lags)
     return (
-        buckets.toDF("left", "bucket")
-        .join(buckets.toDF("right", "bucket").hint("merge"), "bucket")
-        .where("left < right")
-        .select("left", "right")
+        buckets.alias("l")
+        .join(buckets.alias("r").hint("merge"), "bucket")
+        .where(f"l.head < r.head AND ({found_before}) IS NOT TRUE")
+        .selectExpr("l.head AS left_head", "r.head AS right_head")
         .distinct()
     )
+
+
+def _as_binary(matrix: np.ndarray) -> pa.Array:
+    return pa.array([row.tobytes() for row in matrix], pa.binary())
+
+
+def _as_matrix(briefs: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(briefs.to_pylist()), np.uint8).reshape(-1, _BINS)

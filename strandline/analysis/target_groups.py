@@ -12,24 +12,36 @@ def target_groups(hits: DataFrame) -> DataFrame:
     """Each hit target with its `group_id`, the smallest id in its group, and `group_size`.
 
     Two targets are linked if at least two queries have both as candidates, and a group is all that
-    links connect. A query's candidates are never paired up with each other. Most links are found by
-    pairing each with the query's first candidate only. A query whose candidates are then all
-    connected has nothing to add, and only the others go through an exact search.
+    links connect. Listing all pairs of a query's candidates would be quadratic in a repeat family.
+    Instead, most links are found by pairing each candidate with the query's first one only. An exact
+    search then looks for the rest, among the candidates that these links have left apart.
     """
     candidates = materialize(candidate_targets(hits, ["query_id"]))
     firsts = candidates.groupBy("query_id").agg(F.expr("min(target_id) AS first"), F.expr("count(*) AS n"))
     contested = materialize(candidates.join(broadcast_if_small(firsts.where("n > 1")), "query_id"))
     quick_links = contested.groupBy("first", "target_id").count().where("count > 1").drop("count")
     known = materialize(connected_components(quick_links))
+    other_links = _links_by_squares(_undecided(contested, known))
+    return label_groups(hits.select("target_id").distinct(), known.union(other_links), "group_id", "group_size")
+
 
-    undecided = (
-        contested.join(known.withColumnRenamed("node", "target_id"), "target_id", "left")
+def _undecided(candidates: DataFrame, known: DataFrame) -> DataFrame:
+    """The candidates of the queries that span several known components, with `in_largest` of these."""
+    placed = candidates.join(known.withColumnRenamed("node", "target_id"), "target_id", "left").withColumn(
+        "component", F.expr("nvl(component, target_id)")
+    )
+    spanning = (
+        placed.groupBy("query_id", "component")
+        .count()
         .groupBy("query_id")
-        .agg(F.expr("min(nvl(component, target_id)) != max(nvl(component, target_id)) AS is_open"))
-        .where("is_open")
+        .agg(F.expr("max_by(component, count) AS largest"), F.expr("count(*) AS n_components"))
+        .where("n_components > 1")
+    )
+    return materialize(
+        placed.join(broadcast_if_small(spanning), "query_id").selectExpr(
+            "query_id", "target_id", "n", "component = largest AS in_largest"
+        )
     )
-    other_links = _links_by_squares(contested.join(broadcast_if_small(undecided), "query_id", "semi"))
-    return label_groups(hits.select("target_id").distinct(), known.union(other_links), "group_id", "group_size")
 
 
 def _links_by_squares(candidates: DataFrame) -> DataFrame:
@@ -37,30 +49,26 @@ def _links_by_squares(candidates: DataFrame) -> DataFrame:
 
     Each cycle is found from its busiest corner as two paths corner - middle - opposite (Chiba and
     Nishizeki 1985). A busy query or target is then hardly ever a middle, whose neighbours get paired.
+    Two targets in a query's largest component are connected already, and are not paired at all.
     """
-    query, target = "struct(false AS is_target, query_id AS id)", "struct(true AS is_target, target_id AS id)"
-    candidates = materialize(candidates)
-    popularity = candidates.groupBy("target_id").agg(F.expr("count(*) AS popularity"))
-    edges = (
-        candidates.join(broadcast_if_small(popularity.where("popularity > 1")), "target_id")
-        .selectExpr(
-            f"struct(n AS degree, {query} AS node) AS q", f"struct(popularity AS degree, {target} AS node) AS t"
-        )
-        .selectExpr("stack(2, q, t, t, q) AS (middle, neighbour)")
+    query = "struct(n AS degree, false AS is_target, query_id AS id)"
+    target = "struct(popularity AS degree, true AS is_target, target_id AS id)"
+    popularity = candidates.groupBy("target_id").agg(F.expr("count(*) AS popularity")).where("popularity > 1")
+    edges = candidates.join(broadcast_if_small(popularity), "target_id").selectExpr(
+        f"stack(2, {query}, {target}, in_largest, {target}, {query}, false) AS (middle, neighbour, settled)"
     )
-    squares = (
-        edges.where("neighbour > middle")
-        .toDF("middle", "corner")
-        .join(edges.toDF("middle", "opposite"), "middle")
-        .where("corner > opposite")
-        .selectExpr(
-            "corner.node.is_target",
-            "corner.node.id AS corner",
-            "opposite.node.id AS opposite",
-            "middle.node.id AS middle",
+
+    def paths_between(corners: DataFrame, opposites: DataFrame) -> DataFrame:
+        return (
+            corners.where("neighbour > middle")
+            .selectExpr("middle", "neighbour AS corner")
+            .join(opposites.selectExpr("middle", "neighbour AS opposite"), "middle")
+            .where("corner > opposite")
+            .selectExpr("corner.is_target", "corner.id AS corner", "opposite.id AS opposite", "middle.id AS middle")
         )
-    )
-    paths = materialize(squares)
+
+    settled, unsettled = edges.where("settled"), edges.where("NOT settled")
+    paths = materialize(paths_between(unsettled, edges).union(paths_between(settled, unsettled)))
     ends = ["is_target", "corner", "opposite"]
     counted = paths.groupBy(*ends).agg(F.expr("min(middle) AS hub"), F.expr("count(*) AS n_paths"))
     closed = materialize(counted.where("n_paths > 1"))

@@ -22,10 +22,15 @@ def minhash_signatures(sequences: pa.Array, k: int, n_bins: int) -> np.ndarray:
     return signatures.reshape(-1, n_bins)
 
 
+def shorten(signatures: np.ndarray) -> np.ndarray:
+    """One byte per bin, 0 for an empty one. Chance agreement then adds at most 1/255 to a similarity."""
+    return np.where(signatures == EMPTY_BIN, 0, 1 + signatures % 255).astype(np.uint8)
+
+
 def signature_similarity(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Estimate the Jaccard similarity of each pair of rows: equal bins among those that either one fills."""
-    filled = np.minimum(left, right) != EMPTY_BIN
-    return (filled & (left == right)).sum(axis=1) / filled.sum(axis=1)
+    """Estimate Jaccard similarities from shortened signatures: equal bins among those that either one fills."""
+    filled = (left | right) != 0
+    return np.count_nonzero(filled & (left == right), axis=1) / np.count_nonzero(filled, axis=1)
 
 
 def smallest_hashes(sequences: pa.Array, k: int, n: int) -> tuple[np.ndarray, np.ndarray]:
