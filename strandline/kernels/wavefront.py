@@ -129,9 +129,10 @@ def _wavefronts(query: _Side, target: _Side) -> Iterator[tuple[np.ndarray, np.nd
 
 
 def _match_lengths(left: np.ndarray, right: np.ndarray, at_left: np.ndarray, at_right: np.ndarray) -> np.ndarray:
-    """How many symbols agree from each pair of positions. Most stop at once; the rest take growing strides."""
-    lengths = (left.take(at_left) == right.take(at_right)).astype(np.int32)
-    going, stride = np.flatnonzero(lengths), 8
+    """How many symbols agree from each pair of positions. Most stop within a word; the rest take strides."""
+    flipped_bits = _words(left)[at_left] ^ _words(right)[at_right]
+    lengths = (np.bitwise_count(~flipped_bits & (flipped_bits - 1)) >> 3).astype(np.int32)
+    going, stride = np.flatnonzero(flipped_bits == 0), 64
     while len(going):
         done = lengths[going]
         differs = (
@@ -143,3 +144,8 @@ def _match_lengths(left: np.ndarray, right: np.ndarray, at_left: np.ndarray, at_
         lengths[going] = done + np.where(unbroken, stride, first)
         going, stride = going[unbroken], min(4 * stride, MAX_STRIDE)
     return lengths
+
+
+def _words(symbols: np.ndarray) -> np.ndarray:
+    """A view with the eight symbols from each position as one number, the first in its lowest byte."""
+    return np.ndarray(len(symbols) - 7, "<u8", symbols, strides=(1,))

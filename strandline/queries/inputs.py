@@ -71,8 +71,8 @@ class Workspace:
         return read_fastq(self.spark, self.path("input"), "drop", self.path("rejects"), ID_OF_RESTORED_LINES)
 
     def restore(self, files: DataFrame) -> str:
-        """Restore rows of `seq_files` to a folder, and return its path."""
-        restore_files(files, self.path("input"))
+        """Restore rows of `seq_files` to a folder, setting aside those without content, and return its path."""
+        restore_files(files, self.path("input"), self.path("rejects/uploads"))
         return self.path("input")
 
     def stream(self, name: str) -> DataFrame:

@@ -3,10 +3,13 @@
 Each returns its result table once it has caught up. Given the `folder` of a stopped job, it resumes.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from strandline.queries.inputs import Workspace
-from strandline.runtime import run_together
+from strandline.runtime import run_together, task_count
 from strandline.sources.parts import PartTable
 from strandline.streaming.ingest import FileInbox
 from strandline.streaming.mapping import map_read_stream
@@ -35,7 +38,8 @@ def stream_best_hit(spark: SparkSession, data_dir: str, folder: str | None = Non
     """Keep each query's best hit current while the shards report."""
     job = Workspace(spark, data_dir, folder)
     table = PartTable(spark, job.path("best_hits"))
-    track_best_hits(job.stream("chain_hits"), table).awaitTermination()
+    with _state_sized_by_cores(spark):
+        track_best_hits(job.stream("chain_hits"), table).awaitTermination()
     return table.read()
 
 
@@ -43,7 +47,8 @@ def stream_target_counts(spark: SparkSession, data_dir: str, folder: str | None
     """Keep the daily hits and matching bases per target current."""
     job = Workspace(spark, data_dir, folder)
     table = PartTable(spark, job.path("target_counts"))
-    track_target_counts(job.stream("chain_hits"), table).awaitTermination()
+    with _state_sized_by_cores(spark):
+        track_target_counts(job.stream("chain_hits"), table).awaitTermination()
     return table.read()
 
 
@@ -52,5 +57,23 @@ def stream_run_progress(spark: SparkSession, data_dir: str, folder: str | None =
     job = Workspace(spark, data_dir, folder)
     table = PartTable(spark, job.path("run_progress"))
     chunks, shards = job.table("run_chunks"), job.table("index_shards")
-    track_run_progress(job.stream("task_attempts"), chunks, shards, table).awaitTermination()
+    with _state_sized_by_cores(spark):
+        track_run_progress(job.stream("task_attempts"), chunks, shards, table).awaitTermination()
     return table.read()
+
+
+@contextmanager
+def _state_sized_by_cores(spark: SparkSession) -> Iterator[None]:
+    """Unless the session says otherwise, give a replay one state store per core and not Spark's 200.
+
+    Every store is committed in every batch, and adaptive execution does not merge them.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    is_unset = spark.conf.get(setting, None) is None
+    if is_unset:
+        spark.conf.set(setting, task_count(spark))
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(setting)
