@@ -42,6 +42,7 @@ def composition_bins(
     profiles = word_profiles(contigs, key).where(f"n_kmers >= {min_words}")
     features = array_to_vector(F.expr("transform(counts, n -> n / n_kmers)")).alias("features")
     points = materialize(profiles.select(*key, "n_kmers", features).hint("rebalance", *key).sortWithinPartitions(*key))
+    # Spark's k-means fails without two different points.
     if points.select("features").distinct().limit(2).count() < 2:
         return points.select(*key, "n_kmers", F.lit(0).alias("bin"))
     trainers = [KMeans(k=n_bins, seed=seed, maxIter=50, tol=1e-6, predictionCol="bin") for seed in range(restarts)]

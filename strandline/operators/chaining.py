@@ -1,7 +1,7 @@
 """From shared seeds to candidate hits.
 
 An anchor is a seed that a read and a target share, and a chain is a run of anchors that rises on
-both. Spark joins the seeds and sorts the anchors of each read, target and strand; NumPy then steps
+both. Spark joins the seeds and groups the anchors by read, target and strand; NumPy then steps
 through many such groups at a time. A group's size depends on the length of one read and on the
 repeat limit, never on the size of the tables, so popular targets make no large groups.
 """

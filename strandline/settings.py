@@ -52,13 +52,9 @@ class MappingOptions:
     min_secondary_percent: int = 80
 
     def __post_init__(self) -> None:
-        require_at_least(
-            1, max_occ=self.max_occ, max_gap=self.max_gap, lookback=self.lookback, min_anchors=self.min_anchors
-        )
-        require_at_least(1, min_score=self.min_score)
-        require_at_least(
-            0, max_secondaries=self.max_secondaries, min_secondary_percent=self.min_secondary_percent
-        )
+        require_at_least(1, max_occ=self.max_occ, max_gap=self.max_gap, lookback=self.lookback)
+        require_at_least(1, min_anchors=self.min_anchors, min_score=self.min_score)
+        require_at_least(0, max_secondaries=self.max_secondaries, min_secondary_percent=self.min_secondary_percent)
 
 
 DEFAULT_SCHEME = SeedScheme()

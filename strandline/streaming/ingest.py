@@ -69,7 +69,8 @@ class FileInbox:
     def _store_batch(self, files: DataFrame, batch_id: int) -> None:
         opened = materialize(_opened(files))
         versions, records = opened.drop("text"), _records_of(opened)
-        if merge := (batch_id + 1) % self.merge_every == 0:
+        merge = (batch_id + 1) % self.merge_every == 0
+        if merge:
             versions = versions.unionByName(self._versions.read())
             records = records.unionByName(self._records.read()).join(_newest(versions), "file_id", "semi")
         # Records go first, so that a version is never current before its records can be read.
