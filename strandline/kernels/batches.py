@@ -40,3 +40,17 @@ def whole_groups(
         held.append(batch[cut:])
     if n_held:
         yield pa.concat_batches(held)
+
+
+def in_pieces(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
+    """Recut batches into ones of `n_rows` rows, and a last one of the rest."""
+    held: list[pa.RecordBatch] = []
+    room = n_rows
+    for batch in batches:
+        while len(batch) >= room:
+            yield pa.concat_batches([*held, batch[:room]])
+            held, batch, room = [], batch[room:], n_rows
+        held.append(batch)
+        room -= len(batch)
+    if room < n_rows:
+        yield pa.concat_batches(held)

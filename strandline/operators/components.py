@@ -1,24 +1,47 @@
 """Connected components of a graph of numeric ids."""
 
+from collections.abc import Iterator
+from functools import partial
+from itertools import count
+from math import ceil
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strandline.kernels.batches import in_pieces
 from strandline.runtime import broadcast_if_small, materialize, write_out
 
-# A graph is contracted until it has at most this many links, some tens of megabytes for one task.
-MAX_LINKS_IN_TASK = 2_000_000
+# A task contracts this many links at a time, in some tens of megabytes.
+LINKS_PER_PIECE = 250_000
 
 
-def connected_components(links: DataFrame, max_in_task: int = MAX_LINKS_IN_TASK) -> DataFrame:
+def connected_components(links: DataFrame, links_per_piece: int = LINKS_PER_PIECE) -> DataFrame:
     """Each linked `node` with a `component`, the id of some node that it is connected to.
 
-    `links` has two columns of ids. While the graph is large, every node merges into the neighbour
-    with the smallest hash. That shrinks long paths and busy hubs alike by a constant factor per pass,
-    with only aggregations and joins.
+    `links` has two columns of ids. Every task contracts the links that it holds to one root per component.
+    A node that got several roots links them, and those links are contracted in turn until none is left.
+    Roots are drawn anew in each pass, which shrinks long paths and busy hubs alike by a constant factor.
     """
-    return _contract(links.toDF("a", "b"), max_in_task, depth=0)
+    links = links.toDF("a", "b").selectExpr("bigint(a)", "bigint(b)").where("a != b")
+    passes = []
+    for seed in count():
+        contract = partial(_contract_pieces, links_per_piece=links_per_piece, seed=seed)
+        roots = write_out(links.mapInArrow(contract, "node bigint, root bigint"))
+        leaders = roots.groupBy("node").agg(F.min("root").alias("component"))
+        passes.append(leaders)
+        bridges = roots.join(leaders, "node").where("root != component").selectExpr("component AS a", "root AS b")
+        links = materialize(bridges.distinct())
+        if not (n_links := links.count()):
+            break
+        links = links.repartitionByRange(ceil(n_links / links_per_piece), "a", "b")
+
+    components = passes.pop()
+    for leaders in reversed(passes):
+        merged = leaders.join(components.toDF("component", "whole"), "component", "left")
+        components = merged.selectExpr("node", "nvl(whole, component) AS component")
+    return components
 
 
 def label_groups(nodes: DataFrame, links: DataFrame, id_name: str, size_name: str) -> DataFrame:
@@ -30,31 +53,24 @@ def label_groups(nodes: DataFrame, links: DataFrame, id_name: str, size_name: st
     return members.join(broadcast_if_small(groups), "component").drop("component")
 
 
-def _contract(links: DataFrame, max_in_task: int, depth: int) -> DataFrame:
-    links = materialize(links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-    if links.count() <= max_in_task:
-        return links.groupBy().applyInArrow(_finish, "node bigint, component bigint")
-
-    neighbourhoods = links.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, near)")
-    leaders = materialize(
-        neighbourhoods.groupBy("node").agg(F.expr(f"min_by(near, xxhash64({depth}, near)) AS leader"))
-    )
-    merged = (
-        links.join(leaders.toDF("a", "leader_a"), "a")
-        .join(leaders.toDF("b", "leader_b"), "b")
-        .selectExpr("leader_a AS a", "leader_b AS b")
-    )
-    components = _contract(write_out(merged), max_in_task, depth + 1).withColumnRenamed("node", "leader")
-    return leaders.join(components, "leader", "left").selectExpr("node", "nvl(component, leader) AS component")
-
+def contract_links(a: np.ndarray, b: np.ndarray, seed: int = 0) -> pa.RecordBatch:
+    """Each `node` of a few links with the `root` of its component, a member chosen at random.
 
-def _finish(links: pa.Table) -> pa.Table:
-    """Hook each root under its smallest linked root and flatten the trees, until no link joins two."""
-    nodes, ends = np.unique([links["a"].to_numpy(), links["b"].to_numpy()], return_inverse=True)
+    Every root is hooked under the first root that it is linked to, and the trees are flattened, until no
+    link joins two.
+    """
+    nodes, ends = np.unique([a, b], return_inverse=True)
+    order = np.random.default_rng([seed, int(nodes.view(np.uint64).sum())]).permutation(len(nodes))
+    nodes, ends = nodes[order], np.argsort(order)[ends]
     root = np.arange(len(nodes))
     while (ends := ends[:, ends[0] != ends[1]]).size:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
         while not np.array_equal(above := root[root], root):
             root = above
         ends = root[ends]
-    return pa.table({"node": nodes, "component": nodes[root]})
+    return pa.record_batch({"node": nodes, "root": nodes[root]})
+
+
+def _contract_pieces(batches: Iterator[pa.RecordBatch], links_per_piece: int, seed: int) -> Iterator[pa.RecordBatch]:
+    for piece in in_pieces(batches, links_per_piece):
+        yield contract_links(piece["a"].to_numpy(), piece["b"].to_numpy(), seed)
