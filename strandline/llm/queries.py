@@ -5,11 +5,15 @@ from pyspark.sql import functions as F
 
 from strandline.llm.corpus import load_table, select_documents, with_findings
 from strandline.llm.decontamination import find_contamination
+from strandline.llm.html_extraction import extract_main_text
+from strandline.llm.license_scan import scan_licenses
 from strandline.llm.line_dedup import dedup_lines
 from strandline.llm.mixing import cycled_weights, plan_mix
+from strandline.llm.near_dedup import find_near_duplicates
 from strandline.llm.quality_classifier import fit_quality_model, score_quality
 from strandline.llm.quality_rules import judge_documents
 from strandline.llm.secret_scan import find_secrets
+from strandline.llm.substring_dedup import dedup_substrings
 
 # A fifth of the documents. Their labels are never learned from, so they can measure the classifier.
 HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
@@ -33,6 +37,16 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence family that each document declares, or `unknown`."""
+    return scan_licenses(load_table(spark, data_dir, "documents"))
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that an earlier one has, and which ones have them."""
+    return dedup_substrings(load_table(spark, data_dir, "documents"))
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text statistics and verdict. The documents labelled as good are the trusted text."""
     docs = load_table(spark, data_dir, "documents")
@@ -69,6 +83,11 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one that stays."""
+    return find_near_duplicates(load_table(spark, data_dir, "documents")).drop("doc")
+
+
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score from a model that has not seen the held-out labels."""
     docs = load_table(spark, data_dir, "documents")
@@ -81,6 +100,12 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_lines(load_table(spark, data_dir, "documents")).drop("removed_lines")
 
 
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    texts = extract_main_text(load_table(spark, data_dir, "pages"))
+    return texts.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix in which the sources weigh 1, 2 and 3 in turn."""
     docs = load_table(spark, data_dir, "documents")
