@@ -58,10 +58,11 @@ def find_contamination(
     probe = partial(_probe, sieve=build_sieve(prefixes.select("shingle")), sizes=sizes, reach=window_words - 1)
     probes = materialize(texts.mapInArrow(probe, _PROBES))
     occurrences = materialize(_verify(probes.join(prefixes, "shingle")))
+    # Spark sizes windows by the far smaller items that they come from, and would broadcast them.
     items = (
         occurrences.select("doc", "words")
         .distinct()
-        .join(item_windows.select("words", "item_id"), "words")
+        .join(item_windows.select("words", "item_id").hint("merge"), "words")
         .groupBy("doc")
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )

@@ -40,10 +40,11 @@ def extract_main_text(pages: DataFrame, stop_words: Set[str] = STOP_WORDS) -> Da
     read whole. Every input row gives one row, also if it repeats or its id or address is null; an empty table
     gives none. Other columns are ignored.
     """
-    unlinked = f"filter(blocks, block -> block.link_chars <= {MAX_LINK_DENSITY} * block.n_chars)"
+    has_own_words = f"block.link_chars <= {MAX_LINK_DENSITY} * block.n_chars OR block.prose AND block.zone > {PAGE}"
+    best_zone = F.expr(f"array_max(filter(blocks, block -> {has_own_words}).zone)")
     return (
         pages.select("page_id", "url", _measured_blocks(F.col("html"), stop_words).alias("blocks"))
-        .withColumn("zone", F.explode(F.array(F.expr(f"array_max({unlinked}.zone)"))))
+        .withColumn("zone", F.explode(F.array(best_zone)))
         .withColumn("blocks", F.expr("filter(blocks, block -> block.zone = zone)"))
         .withColumn("marked", F.col("zone") != PAGE)
         .withColumn("labels", F.array_join(F.transform("blocks", _first_label), ""))

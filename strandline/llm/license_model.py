@@ -8,6 +8,8 @@ from itertools import pairwise, product
 
 import numpy as np
 
+from strandline.kernels.batches import run_starts
+
 UNKNOWN = "unknown"
 
 # The usual wordings by which a work declares its licence, and the openings of the short licences themselves.
@@ -102,7 +104,7 @@ LOOKALIKES = (
 FILLERS = frozenset("a all and any are as by for in into is of or the this to with".split())
 
 VARIANTS_PER_TEMPLATE = 60
-STEPS = 300
+STEPS = 600
 L1_PENALTY = 1e-4
 
 
@@ -145,9 +147,9 @@ def fit_license_model(vocabulary: Vocabulary, background: Iterable[Sequence[int]
     families = [UNKNOWN, *dict.fromkeys(family for family, _ in vocabulary.templates)]
     examples = [*_variants(vocabulary, rng), *((UNKNOWN, features) for features in background)]
     rng.shuffle(examples)
-    inputs = np.zeros((len(examples), len(vocabulary.features)), np.float32)
+    inputs = np.zeros((len(examples), len(vocabulary.features)), bool)
     for row, (_, features) in enumerate(examples):
-        inputs[row, features] = 1
+        inputs[row, features] = True
     labels = np.array([families.index(family) for family, _ in examples])
 
     held = len(examples) // 4
@@ -184,14 +186,20 @@ def _variants(vocabulary: Vocabulary, rng: random.Random) -> Iterator[tuple[str,
 
 def _regress(inputs: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Minimise log loss plus an L1 penalty by accelerated proximal gradient steps, which leave most weights at 0."""
-    inputs = np.column_stack([inputs, np.ones(len(inputs), np.float32)])
-    weights = ahead = np.zeros((inputs.shape[1], targets.shape[1]), np.float32)
-    rate = 1.0
+    present = np.column_stack([inputs, np.ones(len(inputs), bool)])
+    # The present features are listed once by example and once by feature, so that both products are sums of runs.
+    examples, features = np.nonzero(present)
+    by_feature = np.argsort(features, kind="stable")
+    used, feature_starts = np.unique(features[by_feature], return_index=True)
+    example_starts, examples = run_starts(examples), examples[by_feature]
+    weights = ahead = np.zeros((targets.shape[1], present.shape[1]), np.float32)
     for step in range(STEPS):
-        moved = ahead - rate * inputs.T @ (_softmax(inputs @ ahead) - targets) / len(inputs)
-        moved[:-1] -= np.clip(moved[:-1], -rate * L1_PENALTY, rate * L1_PENALTY)
+        errors = _softmax(np.add.reduceat(ahead.take(features, axis=1), example_starts, axis=1).T) - targets
+        moved = ahead.copy()
+        moved[:, used] -= np.add.reduceat(errors.T.take(examples, axis=1), feature_starts, axis=1) / len(inputs)
+        moved[:, :-1] -= np.clip(moved[:, :-1], -L1_PENALTY, L1_PENALTY)
         weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
-    return weights[:-1], weights[-1]
+    return weights[:, :-1].T, weights[:, -1]
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
