@@ -74,8 +74,8 @@ def route_to_shards(reads: DataFrame, targets: DataFrame, sure_run: int = 40, k:
     shard however often it occurs, so repeats do not multiply the join.
     """
     scheme = SeedScheme(k, sure_run - k + 1)
-    offered = minimizers(spread(targets, "target_id"), ["shard_id"], scheme).select("hash", "shard_id").distinct()
-    wanted = minimizers(spread(reads, "read_id"), ["read_id"], scheme)
+    offered = minimizers(targets, ["target_id", "shard_id"], scheme).select("hash", "shard_id").distinct()
+    wanted = minimizers(reads, ["read_id"], scheme)
     return wanted.join(offered.hint("merge"), "hash").select("read_id", "shard_id").distinct()
 
 

@@ -20,6 +20,11 @@ def base_count(seq: Column | str) -> Column:
     return F.coalesce(F.length(seq), F.lit(0)).cast("long")
 
 
+def tiles_of(seq: Column | str, n_bases: int) -> Column:
+    """`seq` as an array of consecutive pieces of `n_bases`, and a last one of the rest."""
+    return F.regexp_extract_all(seq, F.lit(f"(?s).{{1,{n_bases}}}"), 0)
+
+
 def letter_count(seq: Column | str, letters: str) -> Column:
     """How many characters of `seq` are among `letters`, in either case."""
     return F.length(F.regexp_replace(seq, f"[^{letters.upper()}{letters.lower()}]+", ""))

@@ -1,22 +1,17 @@
-"""Exact edit distance and edits for many pairs of sequences at once, by diagonal transition.
+"""Exact edit distance for many pairs of sequences at once, by diagonal transition.
 
 For each cost, a wavefront holds the furthest query offset that can be reached on every diagonal
 (Ukkonen 1985). Work grows with the length plus the square of the distance, not with the product of
 the lengths. Case is ignored, and a letter other than ACGT matches nothing.
 """
 
-from collections.abc import Iterator
 from itertools import count
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from strandline.kernels.kmers import DIGIT_OF_BYTE, NOT_A_BASE, concatenate
-
-SUBSTITUTION, INSERTION, DELETION = range(3)
-QUERY_STEP, TARGET_STEP = np.array([1, 1, 0]), np.array([1, 0, 1])
+from strandline.kernels.affine import encode
 
 # The most bases compared in one go when following a match.
 MAX_STRIDE = 256
@@ -24,108 +19,38 @@ MAX_STRIDE = 256
 UNREACHED = -(1 << 30)
 
 
-class Edits(NamedTuple):
-    """One entry per edited base, sorted by pair and position. Offsets are those just before the edit."""
-
-    pair: np.ndarray
-    kind: np.ndarray
-    query_offset: np.ndarray
-    target_offset: np.ndarray
-
-
-class _Side(NamedTuple):
-    """The sequences of one side, end to end, with a symbol between and around them that never matches."""
-
-    symbols: np.ndarray
-    starts: np.ndarray
-    lengths: np.ndarray
-
+def edit_distances(queries: pa.Array, targets: pa.Array, at_most: np.ndarray | None = None) -> np.ndarray:
+    """The fewest substitutions, insertions and deletions that turn each target into its query.
 
-def edit_distances(queries: pa.Array, targets: pa.Array) -> np.ndarray:
-    """The fewest substitutions, insertions and deletions that turn each target into its query."""
-    distances = np.zeros(len(queries), np.int64)
-    for cost, (open_pairs, _) in enumerate(_wavefronts(*_encode(queries, targets))):
-        distances[open_pairs] = cost
-    return distances
-
-
-def find_edits(queries: pa.Array, targets: pa.Array) -> Edits:
-    """A shortest list of edits for each pair, with gaps kept in one piece and as far left as possible.
-
-    All wavefronts are kept, so memory grows with the sum of the squared distances.
+    `at_most` holds the edits of any known alignments. A diagonal from which the last one cannot be reached
+    within them is not followed, which changes no result.
     """
-    query, target = _encode(queries, targets)
-    fronts = list(_wavefronts(query, target))
-    query_backwards, target_backwards = query.symbols[::-1].copy(), target.symbols[::-1].copy()
-    i, j, kind = query.lengths.copy(), target.lengths.copy(), np.full(len(queries), SUBSTITUTION)
-
-    def affordable(pairs: np.ndarray, step: np.ndarray | int, cost: int) -> np.ndarray:
-        """Whether the cell one `step` back can be reached with `cost` edits."""
-        open_pairs, front = fronts[cost]
-        back_i, back_j = i[pairs] - QUERY_STEP[step], j[pairs] - TARGET_STEP[step]
-        diagonal = back_j - back_i
-        furthest = front[np.searchsorted(open_pairs, pairs), np.clip(diagonal + cost, 0, 2 * cost)]
-        return (np.minimum(back_i, back_j) >= 0) & (np.abs(diagonal) <= cost) & (furthest >= back_i)
-
-    found = [np.empty((4, 0), np.int64)]
-    for cost in range(len(fronts) - 2, -1, -1):
-        pairs, _ = fronts[cost + 1]
-        free = pairs[(kind[pairs] == SUBSTITUTION) | ~affordable(pairs, kind[pairs], cost)]
-        matched = _match_lengths(
-            query_backwards,
-            target_backwards,
-            len(query_backwards) - query.starts[free] - i[free],
-            len(target_backwards) - target.starts[free] - j[free],
-        )
-        i[free] -= matched
-        j[free] -= matched
-        choices = [SUBSTITUTION, INSERTION]
-        kind[free] = np.select([affordable(free, step, cost) for step in choices], choices, DELETION)
-        i[pairs] -= QUERY_STEP[kind[pairs]]
-        j[pairs] -= TARGET_STEP[kind[pairs]]
-        found.append(np.stack([pairs, kind[pairs], i[pairs], j[pairs]]))
-    edits = np.concatenate(found[::-1], axis=1)
-    return Edits(*edits[:, np.argsort(edits[0], kind="stable")])
-
-
-def best_prefixes(queries: pa.Array, targets: pa.Array, mismatch_penalty: int) -> np.ndarray:
-    """For pairs of equal length, the longest gapless prefix with the best score, at one point per match."""
-    query, target = _encode(queries, targets)
-    # Places past a pair's end read its separator, which is a mismatch.
-    at = query.starts[:, None] + np.minimum(np.arange(query.lengths.max()), query.lengths[:, None])
-    points = np.where(query.symbols[at] == target.symbols[at], 1, -mismatch_penalty)
-    scores = np.pad(points.cumsum(axis=1), ((0, 0), (1, 0)))
-    return points.shape[1] - scores[:, ::-1].argmax(axis=1)
-
-
-def _encode(queries: pa.Array, targets: pa.Array) -> tuple[_Side, _Side]:
-    def side(sequences: pa.Array, stranger: int) -> _Side:
-        letters, starts = concatenate(sequences)
-        symbols = np.where(DIGIT_OF_BYTE == NOT_A_BASE, stranger, DIGIT_OF_BYTE)[np.pad(letters, MAX_STRIDE)]
-        return _Side(symbols, starts[:-1] + MAX_STRIDE, np.diff(starts) - 1)
-
-    return side(queries, NOT_A_BASE), side(targets, NOT_A_BASE + 1)
-
-
-def _wavefronts(query: _Side, target: _Side) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each cost, the pairs that need at least that many edits and their diagonals -cost to cost."""
-    pairs = np.arange(len(query.starts))
+    query, target = encode(queries, targets)
+    query_symbols, target_symbols = (np.pad(side.symbols, (0, MAX_STRIDE), "edge") for side in (query, target))
+    at_most = np.maximum(query.lengths, target.lengths) if at_most is None else at_most
+    distances = np.zeros(len(queries), np.int64)
+    pairs, low = np.arange(len(queries)), 0
     front = np.zeros((len(pairs), 1), np.int32)
     for cost in count():
+        distances[pairs] = cost
         n, m = query.lengths[pairs], target.lengths[pairs]
+        diagonals = low + np.arange(front.shape[1])
         at_query = (np.minimum(front, n[:, None]) + query.starts[pairs, None]).ravel()
-        at_target = (np.minimum(front + np.arange(-cost, cost + 1), m[:, None]) + target.starts[pairs, None]).ravel()
-        front += _match_lengths(query.symbols, target.symbols, at_query, at_target).reshape(front.shape)
-        yield pairs, front
+        at_target = (np.minimum(front + diagonals, m[:, None]) + target.starts[pairs, None]).ravel()
+        front += _match_lengths(query_symbols, target_symbols, at_query, at_target).reshape(front.shape)
 
-        on_last_diagonal = front[np.arange(len(pairs)), np.clip(m - n + cost, 0, 2 * cost)]
-        unfinished = (np.abs(m - n) > cost) | (on_last_diagonal < n)
+        last = m - n - low
+        on_last_diagonal = front[np.arange(len(pairs)), np.clip(last, 0, len(diagonals) - 1)]
+        unfinished = (last < 0) | (last >= len(diagonals)) | (on_last_diagonal < n)
         if not unfinished.any():
-            return
-        pairs = pairs[unfinished]
-        padded = np.full((len(pairs), 2 * cost + 5), UNREACHED, np.int32)
+            return distances
+        pairs, last = pairs[unfinished], last[unfinished] + 1
+        padded = np.full((len(pairs), len(diagonals) + 4), UNREACHED, np.int32)
         padded[:, 2:-2] = front[unfinished]
         front = np.maximum(np.maximum(padded[:, 1:-1], padded[:, 2:]) + 1, padded[:, :-2])
+        spare = at_most[pairs] - cost - 1
+        first = max((last - spare).min(), 0)
+        front, low = front[:, first : (last + spare).max() + 1], low - 1 + first
 
 
 def _match_lengths(left: np.ndarray, right: np.ndarray, at_left: np.ndarray, at_right: np.ndarray) -> np.ndarray:

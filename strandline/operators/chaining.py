@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from strandline.functions.dna import base_count
 from strandline.kernels.batches import group_starts, rank_in_runs, whole_groups
 from strandline.kernels.chains import NO_PREDECESSOR, Chains, best_scores, chain_lengths, split_chains
-from strandline.operators.seeds import minimizers, spread
 from strandline.runtime import task_count
-from strandline.settings import DEFAULT_OPTIONS, MappingOptions, SeedScheme
+from strandline.settings import DEFAULT_OPTIONS, MappingOptions
 
 GROUP = ["read_id", "target_id", "rev"]
 
@@ -43,11 +42,6 @@ class _Scored(NamedTuple):
         return pa.record_batch({**{key: self.batch[key].take(anchors) for key in GROUP}, **columns})
 
 
-def read_seeds(reads: DataFrame, scheme: SeedScheme) -> DataFrame:
-    """The numbered seeds of `reads` (`read_id`, `seq`), as `find_anchors` takes them."""
-    return minimizers(spread(reads, "read_id"), ["read_id"], scheme, numbered=True)
-
-
 def find_anchors(query_seeds: DataFrame, target_seeds: DataFrame, k: int, where: str = "true") -> DataFrame:
     """Match seeds by hash, on both strands: `read_id`, `target_id`, `rev`, `x`, `y`, `seed_no`.
 
@@ -109,13 +103,13 @@ def extract_chains(anchors: DataFrame, k: int, options: MappingOptions = DEFAULT
 
 
 def summarize_chains(
-    anchors: DataFrame, k: int, options: MappingOptions = DEFAULT_OPTIONS, waypoint_spacing: int | None = None
+    anchors: DataFrame, k: int, options: MappingOptions = DEFAULT_OPTIONS, with_pieces: bool = False
 ) -> DataFrame:
     """The chains of `extract_chains` as one row each, so that their anchors never leave the task.
 
     `ystart` and `yend` are the query span on the matching strand, `cm` counts the anchors and
-    `n_seeds` all the read's seeds in that span. With `waypoint_spacing`, `waypoints` lists the
-    (x, y) of a chain's first anchor in each stretch of that many bases after the first stretch.
+    `n_seeds` all the read's seeds in that span. `with_pieces` adds `pieces`, the stretches
+    between its anchors that no seed matches, as half-open spans of x and y.
     """
 
     def report(scored: _Scored) -> pa.RecordBatch:
@@ -135,16 +129,14 @@ def summarize_chains(
             s1=chains.s1.astype(np.int32),
             n_seeds=np.abs(seed_no[last] - seed_no[first]).astype(np.int64) + 1,
         )
-        if waypoint_spacing:
-            return summary.append_column("waypoints", _waypoints(chains, x, y, waypoint_spacing))
-        return summary
+        return summary.append_column("pieces", _unmatched_pieces(chains, x, y, k)) if with_pieces else summary
 
     schema = (
         "ystart bigint, yend bigint, tstart bigint, tend bigint, matchlen bigint, maplen bigint, "
         "cm int, s1 int, n_seeds bigint"
     )
-    if waypoint_spacing:
-        schema += ", waypoints array<struct<x: bigint, y: bigint>>"
+    if with_pieces:
+        schema += ", pieces array<struct<x: bigint, x_end: bigint, y: bigint, y_end: bigint>>"
     return _score_groups(anchors.select(*GROUP, "x", "y", "seed_no"), k, options, report, schema)
 
 
@@ -189,9 +181,13 @@ def _score_groups(
     )
 
 
-def _waypoints(chains: Chains, x: np.ndarray, y: np.ndarray, spacing: int) -> pa.Array:
-    x, y = x[chains.members], y[chains.members]
-    travelled = x + y - np.repeat((x + y)[chains.starts], chains.sizes)
-    picked = np.flatnonzero(np.diff(travelled // (2 * spacing), prepend=0) > 0)
-    offsets = np.append(np.searchsorted(picked, chains.starts), len(picked))
-    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([x[picked], y[picked]], ["x", "y"]))
+def _unmatched_pieces(chains: Chains, x: np.ndarray, y: np.ndarray, k: int) -> pa.Array:
+    x, y = x[chains.members] + 1, y[chains.members] + 1
+    dx, dy = np.diff(x, prepend=0), np.diff(y, prepend=0)
+    matched = np.minimum(np.minimum(dx, dy), k)
+    is_open = np.maximum(dx, dy) > matched
+    is_open[chains.starts] = False
+    at = np.flatnonzero(is_open)
+    spans = [x[at - 1], (x - matched)[at], y[at - 1], (y - matched)[at]]
+    offsets = np.append(np.searchsorted(at, chains.starts), len(at))
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(spans, ["x", "x_end", "y", "y_end"]))

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandline.functions.dna import base_count
-from strandline.operators.seeds import minimizers, spread
-from strandline.runtime import filter_by_keys, materialize
+from strandline.operators.seeds import seeding_tiles, spread, tile_minimizers
+from strandline.runtime import filter_by_keys, materialize, task_count
 from strandline.settings import DEFAULT_OPTIONS, DEFAULT_SCHEME, SeedScheme
 
 SEED_COLUMNS = ("target_id", "pos", "hash", "rev", "shard_id")
 
+MAX_FILTER_CELLS = 1 << 21
+
 
 @dataclass(frozen=True)
 class SeedIndex:
@@ -55,7 +57,11 @@ def build_index(targets: DataFrame, scheme: SeedScheme = DEFAULT_SCHEME) -> Seed
 
     To keep an index for later runs, use `sources.index_store.write_index`.
     """
-    seeds = materialize(target_seeds(spread(targets, "target_id"), scheme))
+    return index_of_seeds(materialize(target_seeds(targets, scheme)), targets, scheme)
+
+
+def index_of_seeds(seeds: DataFrame, targets: DataFrame, scheme: SeedScheme = DEFAULT_SCHEME) -> SeedIndex:
+    """The index of `targets` whose `target_seeds` are at hand."""
     return SeedIndex(seeds, target_catalog(targets), count_per_shard(seeds), count_globally(seeds), scheme)
 
 
@@ -66,9 +72,29 @@ def filter_repetitive(
     return filter_by_keys(index.seeds, index.repetitive_hashes(max_occ, per_shard), "anti")
 
 
-def target_seeds(targets: DataFrame, scheme: SeedScheme) -> DataFrame:
-    """The `seeds` table of an index."""
-    return minimizers(targets, ["target_id", "shard_id"], scheme).select(*SEED_COLUMNS)
+def screen_by_hashes(seeds: DataFrame, wanted: DataFrame, n_bases: int) -> DataFrame:
+    """Drop, without a shuffle, most `seeds` whose hash is not among the `wanted` seeds of `n_bases` bases.
+
+    A Bloom filter is broadcast as a table of at most `MAX_FILTER_CELLS` longs. It never drops a wanted hash.
+    """
+    n_cells = min(n_bases // 16 + 1, MAX_FILTER_CELLS)
+    cell = F.expr(f"pmod(xxhash64(hash), {n_cells}) AS _cell")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64(hash), {field}) & 63))" for field in (46, 52, 58))
+    cells = wanted.groupBy(cell).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return seeds.select("*", cell).join(F.broadcast(cells), "_cell").where(f"_bits | {bits} = _bits").select(*seeds.columns)
+
+
+def target_seeds(targets: DataFrame, scheme: SeedScheme = DEFAULT_SCHEME, in_shard_order: bool = False) -> DataFrame:
+    """The `seeds` table of an index. Long targets are seeded in tiles, by many tasks.
+
+    `in_shard_order` deals the tiles out in ranges, which gives each task few shards and so few files to write.
+    """
+    tiles = seeding_tiles(targets.select("target_id", "shard_id", "seq"), scheme)
+    if in_shard_order:
+        tiles = tiles.repartitionByRange(task_count(tiles.sparkSession), "shard_id", "target_id", "tile_no")
+    else:
+        tiles = spread(tiles, "target_id", "tile_no")
+    return tile_minimizers(tiles, ["target_id", "shard_id"], scheme).select(*SEED_COLUMNS)
 
 
 def target_catalog(targets: DataFrame) -> DataFrame:

@@ -7,12 +7,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandline.functions.dna import code_hash, code_letters
+from strandline.functions.dna import code_hash, code_letters, tiles_of
 from strandline.kernels.batches import rank_in_runs, run_starts
 from strandline.kernels.kmers import find_kmers
-from strandline.runtime import task_count
+from strandline.runtime import broadcast_if_small, task_count
 from strandline.settings import DEFAULT_SCHEME, SeedScheme
 
+SEEDING_TILE_BASES = 1 << 18
+
 # For each output row, the index of the sequence that it comes from; and the new columns.
 Findings = Iterator[tuple[np.ndarray, Mapping[str, np.ndarray | pa.Array]]]
 
@@ -38,31 +40,77 @@ def scan_sequences(
     return narrow.mapInArrow(scan_batches, ", ".join([*kept_fields, schema]))
 
 
-def minimizers(
-    sequences: DataFrame, keep: Sequence[str], scheme: SeedScheme = DEFAULT_SCHEME, numbered: bool = False
-) -> DataFrame:
+def measure_lengths(sequences: DataFrame) -> tuple[int, int]:
+    """The bytes in all of `seq`, and in the longest."""
+    return tuple(sequences.selectExpr("nvl(sum(octet_length(seq)), 0)", "nvl(max(octet_length(seq)), 0)").first())
+
+
+def minimizers(sequences: DataFrame, keep: Sequence[str], scheme: SeedScheme = DEFAULT_SCHEME) -> DataFrame:
     """One row per seed of each `seq`: the columns `keep`, then `pos`, `hash` and `rev`.
 
     A seed is a k-mer whose hash is the smallest, ties included, among `w` consecutive valid k-mers.
-    Both strands give the same hashes. With `numbered`, `seed_no` counts a sequence's seeds from 0
-    and `seq_len` is its length. Nothing is shuffled.
+    Both strands give the same hashes. A long sequence is seeded in tiles, by many tasks.
     """
+    return tile_minimizers(spread(seeding_tiles(sequences.select(*keep, "seq"), scheme), *keep, "tile_no"), keep, scheme)
 
-    def scan(batch: pa.Array) -> Findings:
-        seen = np.zeros(len(batch), np.int64)
-        for seeds in find_kmers(batch, scheme.k, scheme.w):
-            found = {"pos": seeds.pos, "hash": seeds.hash, "rev": seeds.rev}
-            if numbered:
-                seed_no = seen[seeds.row] + rank_in_runs(run_starts(seeds.row), len(seeds.row))
-                seen += np.bincount(seeds.row, minlength=len(batch))
-                found["seed_no"] = seed_no.astype(np.int32)
-            yield seeds.row, found
-
-    schema = "pos bigint, hash bigint, rev boolean"
-    if numbered:
-        with_length = sequences.withColumn("seq_len", F.length("seq"))
-        return scan_sequences(with_length, [*keep, "seq_len"], scan, f"{schema}, seed_no int")
-    return scan_sequences(sequences, keep, scan, schema)
+
+def read_seeds(reads: DataFrame, scheme: SeedScheme, longest: int | None = None) -> DataFrame:
+    """The `minimizers` of `reads` (`read_id`, `seq`), with the read's `seq_len` and a `seed_no` that counts from 0.
+
+    Pass the length of the `longest` read if it is known. If that is one tile, no offsets need to be joined.
+    """
+    tiles = spread(seeding_tiles(reads.selectExpr("read_id", "length(seq) AS seq_len", "seq"), scheme), "read_id", "tile_no")
+    if (measure_lengths(reads)[1] if longest is None else longest) <= SEEDING_TILE_BASES:
+        return tile_minimizers(tiles, ["read_id", "seq_len"], scheme, numbered=True)
+    key = ["read_id", "tile_no"]
+    offsets = (
+        tile_minimizers(tiles.where(F.col("seq_len") > SEEDING_TILE_BASES), key, scheme)
+        .groupBy(*key)
+        .count()
+        .selectExpr(*key, "int(sum(count) OVER (PARTITION BY read_id ORDER BY tile_no) - count) AS earlier")
+    )
+    return (
+        tile_minimizers(tiles, [*key, "seq_len"], scheme, numbered=True)
+        .join(broadcast_if_small(offsets), key, "left")
+        .selectExpr("read_id", "seq_len", "pos", "hash", "rev", "seed_no + nvl(earlier, 0) AS seed_no")
+    )
+
+
+def seeding_tiles(sequences: DataFrame, scheme: SeedScheme) -> DataFrame:
+    """Cut `seq` into tiles, numbered by `tile_no`, with the margins that make each one's seeds those of the whole."""
+    length = F.octet_length("seq")
+    parts = F.when(length <= SEEDING_TILE_BASES, F.array("seq")).otherwise(tiles_of("seq", SEEDING_TILE_BASES))
+    before = f"right(get(_parts, tile_no - 1), {scheme.w - 1})"
+    after = f"left(get(_parts, tile_no + 1), {scheme.k + scheme.w - 2})"
+    return (
+        sequences.withColumn("_parts", parts)
+        .selectExpr("* EXCEPT (seq)", "posexplode_outer(_parts) AS (tile_no, _part)")
+        .where("tile_no IS NOT NULL")
+        .selectExpr("* EXCEPT (_parts, _part)", f"concat_ws('', {before}, _part, {after}) AS seq")
+    )
+
+
+def tile_minimizers(tiles: DataFrame, keep: Sequence[str], scheme: SeedScheme, numbered: bool = False) -> DataFrame:
+    """The `minimizers` of `seeding_tiles`, without a shuffle. With `numbered`, `seed_no` counts a tile's from 0."""
+    keep, width = list(keep), SEEDING_TILE_BASES
+
+    def scan_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tile_no = batch["_tile_no"].to_numpy()
+            margin, seen = np.where(tile_no > 0, scheme.w - 1, 0), np.zeros(len(batch), np.int64)
+            for seeds in find_kmers(batch["seq"], scheme.k, scheme.w):
+                in_tile = seeds.pos - margin[seeds.row]
+                own = (in_tile >= 0) & (in_tile < width)
+                row = seeds.row[own]
+                found = {"pos": tile_no[row] * width + in_tile[own], "hash": seeds.hash[own], "rev": seeds.rev[own]}
+                if numbered:
+                    found["seed_no"] = (seen[row] + rank_in_runs(run_starts(row), len(row))).astype(np.int32)
+                    seen += np.bincount(row, minlength=len(batch))
+                yield pa.record_batch({**{name: batch[name].take(row) for name in keep}, **found})
+
+    narrow = tiles.selectExpr(*keep, "bigint(tile_no) AS _tile_no", "seq")
+    fields = [*map(" ".join, narrow.dtypes[:-2]), "pos bigint, hash bigint, rev boolean", *["seed_no int"] * numbered]
+    return narrow.mapInArrow(scan_batches, ", ".join(fields))
 
 
 def kmer_hashes(sequences: DataFrame, keep: Sequence[str], k: int) -> DataFrame:

@@ -5,16 +5,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from strandline.operators.chaining import (
-    chains_to_hits,
-    estimate_divergence,
-    find_anchors,
-    read_seeds,
-    summarize_chains,
-)
-from strandline.operators.index import SeedIndex, filter_repetitive
+from strandline.operators.chaining import chains_to_hits, estimate_divergence, find_anchors, summarize_chains
+from strandline.operators.index import SeedIndex, filter_repetitive, screen_by_hashes
 from strandline.operators.ranking import rank_hits
-from strandline.runtime import broadcast_if_small, materialize
+from strandline.operators.seeds import measure_lengths, read_seeds
+from strandline.runtime import materialize, run_together
 from strandline.settings import DEFAULT_OPTIONS, MappingOptions
 
 HIT_SCHEMA = (
@@ -24,6 +19,10 @@ HIT_SCHEMA = (
 )
 HIT_COLUMNS = tuple(field.split()[0] for field in HIT_SCHEMA.split(","))
 
+# Screening the index pays while the reads are a small share of the database, and do not fill the filter.
+MAX_SCREENING_SHARE = 0.5
+MAX_SCREENING_BASES = 200_000_000
+
 
 class Mapper:
     """Maps any number of tables of reads (`read_id`, `name`, `seq`) to one index.
@@ -31,46 +30,48 @@ class Mapper:
     With `per_shard`, each shard is searched as if no other existed: repeats, primaries and
     confidence are judged within the shard. All shards are still served by one join.
 
-    With `small_batches`, the reads' seeds are measured first and broadcast if they fit, so that
-    a few reads do not cause a shuffle of the whole index.
+    The reads are measured first. If they are few, the index is screened by their hashes before the join,
+    so that only the rows that can match are shuffled.
     """
 
-    def __init__(
-        self,
-        index: SeedIndex,
-        options: MappingOptions = DEFAULT_OPTIONS,
-        per_shard: bool = False,
-        small_batches: bool = False,
-    ):
+    def __init__(self, index: SeedIndex, options: MappingOptions = DEFAULT_OPTIONS, per_shard: bool = False):
         self.index = index
         self.options = options
         self.per_shard = per_shard
-        self.small_batches = small_batches
 
     @cached_property
     def usable_seeds(self) -> DataFrame:
         """The index's seeds without the repetitive ones."""
         return filter_repetitive(self.index, self.options.max_occ, self.per_shard)
 
+    @cached_property
+    def target_bases(self) -> int:
+        """The size of the database."""
+        return self.index.targets.selectExpr("nvl(sum(tlen), 0)").first()[0]
+
     def anchors(self, reads: DataFrame) -> DataFrame:
         """Every usable seed that a read shares with a target."""
-        seeds = read_seeds(reads, self.index.scheme)
-        if self.small_batches:
-            seeds = broadcast_if_small(seeds)
-        return find_anchors(seeds, self.usable_seeds, self.index.scheme.k)
-
-    def chains(self, reads: DataFrame, waypoint_spacing: int | None = None) -> DataFrame:
+        (n_bases, longest), target_bases, target_seeds = run_together(
+            reads.sparkSession, lambda: measure_lengths(reads), lambda: self.target_bases, lambda: self.usable_seeds
+        )
+        seeds = read_seeds(reads, self.index.scheme, longest)
+        if n_bases <= min(MAX_SCREENING_BASES, target_bases * MAX_SCREENING_SHARE):
+            seeds = materialize(seeds)
+            target_seeds = screen_by_hashes(target_seeds, seeds, n_bases)
+        return find_anchors(seeds, target_seeds, self.index.scheme.k)
+
+    def chains(self, reads: DataFrame, with_pieces: bool = False) -> DataFrame:
         """One row per chain of anchors, as `summarize_chains` describes it."""
-        return summarize_chains(self.anchors(reads), self.index.scheme.k, self.options, waypoint_spacing)
+        return summarize_chains(self.anchors(reads), self.index.scheme.k, self.options, with_pieces)
 
-    def candidates(self, reads: DataFrame, keep: Sequence[str] = (), waypoint_spacing: int | None = None) -> DataFrame:
+    def candidates(self, reads: DataFrame, keep: Sequence[str] = (), with_pieces: bool = False) -> DataFrame:
         """Every chain as a hit, unranked and without limit, with its read's columns `keep`."""
-        return chains_to_hits(self.chains(reads, waypoint_spacing), reads, self.index.targets, keep)
+        return chains_to_hits(self.chains(reads, with_pieces), reads, self.index.targets, keep)
 
-    def hits(self, reads: DataFrame, keep: Sequence[str] = (), waypoint_spacing: int | None = None) -> DataFrame:
+    def hits(self, reads: DataFrame, keep: Sequence[str] = (), with_pieces: bool = False) -> DataFrame:
         """The reported hits, with `read_id`, `keep`, `HIT_COLUMNS` and the working columns of the ranking."""
         query = ["read_id", "shard_id"] if self.per_shard else ["read_id"]
-        ranked = rank_hits(materialize(self.candidates(reads, keep, waypoint_spacing)), query, options=self.options)
+        ranked = rank_hits(materialize(self.candidates(reads, keep, with_pieces)), query, options=self.options)
         return estimate_divergence(ranked, self.index.scheme.k)
 
 

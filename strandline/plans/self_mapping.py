@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strandline.operators.chaining import chains_to_hits, find_anchors, read_seeds, summarize_chains
+from strandline.operators.chaining import chains_to_hits, find_anchors, summarize_chains
 from strandline.operators.components import label_groups
 from strandline.operators.index import count_globally, target_catalog
 from strandline.operators.intervals import query_coverage
 from strandline.operators.ranking import best_hits
+from strandline.operators.seeds import read_seeds
 from strandline.runtime import filter_by_keys, materialize
 from strandline.settings import DEFAULT_OPTIONS, DEFAULT_SCHEME, MappingOptions, SeedScheme
 

@@ -1,14 +1,16 @@
 """What mapping says about the reads: reports, overlaps, base-level alignments, variants and consensus."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from strandline.analysis import assembly, assembly_quality
 from strandline.analysis.coverage import read_support
 from strandline.functions.dna import base_count
-from strandline.operators.alignment import HIT_KEY, measure_edit_distance
+from strandline.operators.alignment import ALIGNED_SPANS, HIT_KEY, measure_edit_distance
 from strandline.operators.index import build_index
-from strandline.plans import base_level, mapping_reports, self_mapping
+from strandline.plans import base_level, mapping_reports, polishing, self_mapping
 from strandline.plans.database import apply_changes, records_as_targets
-from strandline.plans.mapping import map_sequences
+from strandline.plans.mapping import Mapper, map_sequences
 from strandline.queries.inputs import Workspace
 from strandline.runtime import materialize, run_together
 from strandline.sources.chunk_files import write_fasta
@@ -62,10 +64,39 @@ def overlap_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return self_mapping.overlap_clusters(load_table(spark, data_dir, "query_reads"))
 
 
+def assemble_reads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assemble the reads into draft contigs along their mutually best overlaps, and write these as FASTA."""
+    job = Workspace(spark, data_dir)
+    reads = job.table("query_reads")
+    contigs = materialize(assembly.assemble_reads(reads, self_mapping.read_overlaps(reads)))
+    titles = ("contig_id AS read_id", "'contig_' || contig_id AS name", "'reads=' || n_reads AS description")
+    write_fasta(contigs.selectExpr(*titles, "seq"), job.path("contigs"))
+    return contigs
+
+
+def evaluate_assemblies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge each FASTA file as an assembly: what aligns, what it recovers, duplication, misassemblies and NA50."""
+    job = Workspace(spark, data_dir)
+    contigs, index = run_together(
+        spark,
+        lambda: materialize(job.contigs().withColumn("read_id", F.monotonically_increasing_id())),
+        lambda: build_index(job.table("ref_targets")),
+    )
+    primaries = materialize(Mapper(index).hits(contigs, keep=["file_id"]).where("tp = 'P'"))
+    return assembly_quality.evaluate_assemblies(contigs, primaries)
+
+
+def extend_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hit extended past its outer seeds, with its CIGAR and its number of edits."""
+    reads, targets = _reads_and_targets(spark, data_dir)
+    aligned = base_level.align_reads(reads, targets, build_index(targets))
+    return aligned.select(*HIT_KEY, "tp", "mapq", *ALIGNED_SPANS, "cigar", "n_edits")
+
+
 def align_hit_bases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact edit distance and identity of every primary hit."""
     reads, targets = _reads_and_targets(spark, data_dir)
-    primaries = map_sequences(reads, build_index(targets)).where("tp = 'P'").select(*HIT_KEY)
+    primaries = map_sequences(reads, build_index(targets)).where("tp = 'P'").select(*HIT_KEY, "matchlen", "maplen")
     return measure_edit_distance(materialize(primaries), reads, targets)
 
 
@@ -85,7 +116,7 @@ def call_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def polish_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct the targets to their reads' consensus, repeating until nothing changes."""
-    return base_level.polish_targets(*_reads_and_targets(spark, data_dir))
+    return polishing.polish_targets(*_reads_and_targets(spark, data_dir))
 
 
 def _reads_and_targets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -4,6 +4,7 @@
     <path>/data/<batch>/targets/
     <path>/data/<batch>/shard_counts/
     <path>/data/<batch>/global_counts/
+    <path>/data/<batch>/applied_changes/
     <path>/versions/<number>.json
 
 A version file holds k and w and says which batch has each shard. It is written last, and nothing
@@ -17,7 +18,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from strandline.operators.index import SeedIndex, count_globally, count_per_shard, target_catalog, target_seeds
-from strandline.runtime import filter_by_keys, run_together, task_count, union_all
+from strandline.runtime import filter_by_keys, run_together, union_all
 from strandline.settings import DEFAULT_SCHEME, SeedScheme
 from strandline.sources.filesystem import child_names, exists, read_json, write_json
 
@@ -27,6 +28,7 @@ _SHARDED_SCHEMAS = {
     "shard_counts": "hash bigint, occ_shard bigint, shard_id bigint",
 }
 _GLOBAL_COUNTS_SCHEMA = "hash bigint, occ_global bigint"
+_APPLIED_SCHEMA = "target_id bigint, changed_at timestamp_ntz, change_id bigint"
 
 
 @dataclass(frozen=True)
@@ -53,26 +55,38 @@ def write_index(targets: DataFrame, path: str, scheme: SeedScheme = DEFAULT_SCHE
     """Index `targets` (`target_id`, `name`, `shard_id`, `seq`) and store the result under `path`."""
     if has_index(targets.sparkSession, path):
         raise FileExistsError(f"{path} already holds an index")
-    _store(path, 0, scheme, _seeds_by_shard(targets, scheme), target_catalog(targets), kept_shards={})
+    seeds = target_seeds(targets, scheme, in_shard_order=True)
+    _store(path, 0, scheme, seeds, target_catalog(targets), kept_shards={}, applied=None)
 
 
-def replace_targets(path: str, target_ids: DataFrame, replacements: DataFrame) -> None:
-    """Store a new version in which the targets `target_ids` are gone and `replacements` are added.
+def replace_targets(path: str, changes: DataFrame, replacements: DataFrame) -> None:
+    """Store a new version without the targets of `changes`, with `replacements`, and with a note of the changes.
 
     Only the replacements are seeded, and only the shards that lose or gain a target are rewritten.
-    Every replacement's id must be in `target_ids`.
+    Every replacement's id must be in `changes`, which has the columns of `applied_changes`.
     """
-    spark = target_ids.sparkSession
+    spark, target_ids = changes.sparkSession, changes.select("target_id")
     version = current_version(spark, path)
     losing = read_index(spark, path, version=version).targets.join(target_ids, "target_id", "semi")
     shards = losing.select("shard_id").union(replacements.select("shard_id")).distinct()
     touched = {row.shard_id for row in shards.collect()}
 
     old = read_index(spark, path, touched, version)
-    seeds = filter_by_keys(old.seeds, target_ids, "anti").unionByName(_seeds_by_shard(replacements, version.scheme))
+    new_seeds = target_seeds(replacements, version.scheme, in_shard_order=True)
+    seeds = filter_by_keys(old.seeds, target_ids, "anti").unionByName(new_seeds)
     catalog = old.targets.join(target_ids, "target_id", "anti").unionByName(target_catalog(replacements))
     kept_shards = _restrict(version.shards_by_batch, set(version.shard_ids) - touched)
-    _store(path, version.number + 1, version.scheme, seeds, catalog, kept_shards)
+    earlier = applied_changes(spark, path)
+    applied = earlier.join(target_ids, "target_id", "anti").union(changes.select(*earlier.columns).to(earlier.schema))
+    _store(path, version.number + 1, version.scheme, seeds, catalog, kept_shards, applied)
+
+
+def applied_changes(spark: SparkSession, path: str) -> DataFrame:
+    """The `changed_at` and `change_id` of the last change to each `target_id`, also if it deleted the target."""
+    version = current_version(spark, path)
+    if version.number == 0:
+        return spark.createDataFrame([], _APPLIED_SCHEMA)
+    return spark.read.schema(_APPLIED_SCHEMA).parquet(f"{path}/data/{version.batch}/applied_changes")
 
 
 def has_index(spark: SparkSession, path: str) -> bool:
@@ -116,12 +130,6 @@ def read_index(
     )
 
 
-def _seeds_by_shard(targets: DataFrame, scheme: SeedScheme) -> DataFrame:
-    # Ranges spread a large shard over many tasks, yet give each task few shards and so few files.
-    ranges = targets.repartitionByRange(task_count(targets.sparkSession), "shard_id", "target_id")
-    return target_seeds(ranges, scheme)
-
-
 def _store(
     path: str,
     number: int,
@@ -129,6 +137,7 @@ def _store(
     seeds: DataFrame,
     catalog: DataFrame,
     kept_shards: dict[str, list[int]],
+    applied: DataFrame | None,
 ) -> None:
     spark = seeds.sparkSession
     batch = uuid.uuid4().hex
@@ -151,6 +160,8 @@ def _store(
         lambda: _write_sorted_by_shard(count_per_shard(new_seeds), f"{folder}/shard_counts"),
         lambda: count_globally(all_seeds).write.parquet(f"{folder}/global_counts"),
     )
+    if applied is not None:
+        applied.write.parquet(f"{folder}/applied_changes")
     write_json(spark, f"{path}/versions/{number:08d}.json", asdict(version))
 
 

@@ -39,7 +39,7 @@ _MAX_QNAME_LENGTH = 254
 def write_sam(alignments: DataFrame, reads: DataFrame, catalog: DataFrame, path: str) -> None:
     """Write a new folder of text files that, joined in name order, are one SAM file.
 
-    `alignments` are ranked hits with `cigar` and `nm`. A read's best hit is soft-clipped and carries
+    `alignments` are ranked hits with `cigar` and `n_edits`. A read's best hit is soft-clipped and carries
     the whole read. Its other primaries are supplementary and hard-clipped, and secondaries carry no
     bases. A read without hits gets an unmapped line. Since names may repeat, the tag `zi` holds the
     `read_id`, and targets that share a name get `|<target_id>` appended.
@@ -102,7 +102,7 @@ def _alignment_lines(alignments: DataFrame, reads: DataFrame) -> DataFrame:
         "upper(seq)",
         "qual",
     ]
-    tags = ["'NM:i:' || nm", "'tp:A:' || tp", "'cm:i:' || cm", "'s1:i:' || s1", "'s2:i:' || s2", "'zi:Z:' || read_id"]
+    tags = ["'NM:i:' || n_edits", "'tp:A:' || tp", "'cm:i:' || cm", "'s1:i:' || s1", "'s2:i:' || s2", "'zi:Z:' || read_id"]
     values = [f"nvl(nullif(string({field}), ''), '*')" for field in fields]
     return (
         printable.join(alignments, "read_id", "left")

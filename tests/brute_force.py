@@ -144,6 +144,7 @@ def candidates(reads: list[dict], targets: list[dict], k: int = 15, w: int = 10,
                     "matchlen": k + sum(min(dx, dy, k) for dx, dy in steps),
                     "maplen": k + sum(max(dx, dy) for dx, dy in steps),
                     "cm": len(path),
+                    "path": path,
                     "s1": s1,
                     "n_seeds": n_seeds,
                     "dv": round(math.log(n_seeds / len(path)) / k, 4),
@@ -208,6 +209,111 @@ def edit_distance(left: str, right: str) -> int:
     return int(row[-1])
 
 
+def is_match(left: str, right: str) -> bool:
+    return left.upper() == right.upper() and left in "ACGTacgt"
+
+
+def alignment_table(query: str, target: str, floor: float = -math.inf) -> dict[tuple[int, int], dict[str, float]]:
+    """The best score of each pair of prefixes by the kind of its last column, over paths that stay above `floor`."""
+    table, dead = {(0, 0): {"M": 0, "D": -math.inf, "I": -math.inf}}, dict.fromkeys("MDI", -math.inf)
+    alive = [0]
+    for i in range(len(query) + 1):
+        j, last, alive = alive[0], alive[-1], []
+        while j <= len(target) and (j <= last + 1 or alive[-1:] == [j - 1]):
+            corner, left, above = (table.get(cell, dead) for cell in ((i - 1, j - 1), (i, j - 1), (i - 1, j)))
+            cell = table.get((i, j)) or {
+                "M": max(corner.values()) + (1 if i and j and is_match(query[i - 1], target[j - 1]) else -2),
+                "D": max(max(left.values()) - 3, left["D"] - 1),
+                "I": max(max(above.values()) - 3, above["I"] - 1),
+            }
+            if max(cell.values()) >= floor:
+                table[i, j] = cell
+                alive.append(j)
+            j += 1
+        if not alive:
+            break
+    return table
+
+
+def best_extension(query: str, target: str) -> tuple[int, int]:
+    table = alignment_table(query, target, floor=-30)
+    return min(table, key=lambda cell: (-max(table[cell].values()), cell))
+
+
+@cache
+def best_columns(query: str, target: str) -> str:
+    """The best alignment from end to end, with '=' for a match and 'X', 'D' and 'I' for edits."""
+    table, i, j, kind, columns = alignment_table(query, target), len(query), len(target), "M", []
+    while i or j:
+        scores = {name: score + 2 * (name == kind != "M") for name, score in table[i, j].items()}
+        kind = max("MDI", key=scores.get)
+        i, j = i - (kind != "D"), j - (kind != "I")
+        columns.append(kind if kind != "M" else "X="[is_match(query[i], target[j])])
+    return "".join(reversed(columns))
+
+
+def extended(hit: dict, read: str, target: str, k: int = 15) -> dict:
+    """A hit of `candidates` with its extended spans, CIGAR and number of edits."""
+    plain = re.sub("[^ACGTacgt]", "N", read).upper()
+    query = reverse_complement(plain) if hit["strand"] == "-" else plain
+    cuts = [(hit["path"][0][0] + 1 - k, hit["path"][0][1] + 1 - k), *((x + 1, y + 1) for x, y in hit["path"])]
+    (x, y), (x_end, y_end) = cuts[0], cuts[-1]
+    before, after = best_extension(query[:y][::-1], target[:x][::-1]), best_extension(query[y_end:], target[x_end:])
+    cuts = [(x - before[1], y - before[0]), *cuts, (x_end + after[1], y_end + after[0])]
+    columns = "".join(best_columns(query[a[1] : b[1]], target[a[0] : b[0]]) for a, b in pairwise(cuts))
+    span = sorted(len(query) - y if hit["strand"] == "-" else y for _, y in (cuts[0], cuts[-1]))
+    return {
+        **hit,
+        "aln_qstart": span[0],
+        "aln_qend": span[1],
+        "aln_tstart": cuts[0][0],
+        "aln_tend": cuts[-1][0],
+        "cigar": "".join(f"{len(run)}{run[0]}" for run in re.findall("M+|D+|I+", re.sub("[=X]", "M", columns))),
+        "n_edits": len(columns) - columns.count("="),
+    }
+
+
+def assembled(reads: list[dict], overlaps: list[dict]) -> list[dict]:
+    """Contigs by walking mutually best overlaps. An end is a read's id with whether it is its tail."""
+    bases = {read["read_id"]: re.sub("[^ACGTacgt]", "N", read["seq"] or "").upper() for read in reads}
+    dropped, offers = set(), defaultdict(list)
+    for hit in overlaps:
+        a, b, flipped = hit["read_a"], hit["read_b"], hit["strand"] == "-"
+        a_left, a_right = (hit["qstart"], len(bases[a]) - hit["qend"])[:: -1 if flipped else 1]
+        b_left, b_right = hit["tstart"], len(bases[b]) - hit["tend"]
+        if hit["s1"] < 200 or min(a_left, b_left) > 100 or min(a_right, b_right) > 100:
+            continue
+        if b_left <= a_left and b_right <= a_right:
+            dropped.add(b)
+        elif a_left <= b_left and a_right <= b_right:
+            dropped.add(a)
+        elif a_right < b_right:
+            offers[a, not flipped].append((-hit["s1"], (b, False), b_right - a_right))
+            offers[b, False].append((-hit["s1"], (a, not flipped), a_left - b_left))
+        else:
+            offers[a, flipped].append((-hit["s1"], (b, True), b_left - a_left))
+            offers[b, True].append((-hit["s1"], (a, flipped), a_right - b_right))
+    left = {end: [offer for offer in own if dropped.isdisjoint((end[0], offer[1][0]))] for end, own in offers.items()}
+    picks = {end: min(own)[1:] for end, own in left.items() if own}
+    links = {end: pick for end, pick in picks.items() if picks[pick[0]][0] == end}
+    for read_id, group in components(bases, ((end[0], pick[0][0]) for end, pick in links.items())).items():
+        if read_id == min(group) and all((member, tail) in links for member in group for tail in (False, True)):
+            other_end, _ = links.pop(min((read_id, False), (read_id, True), key=links.get))
+            del links[other_end]
+
+    contigs = []
+    for first, at_tail in links:
+        if (first, not at_tail) not in links:
+            seq, n_reads, end = bases[first] if at_tail else reverse_complement(bases[first]), 1, (first, at_tail)
+            while end in links:
+                (read_id, backwards), n_added = links[end]
+                seq += (reverse_complement(bases[read_id]) if backwards else bases[read_id])[-n_added:]
+                n_reads, end = n_reads + 1, (read_id, not backwards)
+            if first < end[0]:
+                contigs.append({"contig_id": first, "n_reads": n_reads, "seq": seq})
+    return contigs
+
+
 def components(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, set[int]]:
     group_of = {node: {node} for node in nodes}
     for a, b in links:

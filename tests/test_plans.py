@@ -5,12 +5,15 @@ from types import SimpleNamespace
 
 import pytest
 
+from strandline.operators import seeds
 from strandline.operators.index import build_index
 from strandline.operators.ranking import best_hits
+from strandline.plans import mapping
 from strandline.plans.mapping import Mapper
 from strandline.runtime import CHECKPOINT_SETTING, shared_folder
 from strandline.sources.tables import load_table
-from tests.helpers import TARGETS, random_dna
+from tests import brute_force
+from tests.helpers import READS, TARGETS, assert_same_rows, mutated, random_dna
 
 
 @pytest.fixture
@@ -33,9 +36,26 @@ def test_chaining_shuffles_only_bases_seeds_and_anchors(spark, data_dir, index,
     assert "ReadSchema: struct<read_id:bigint,seq:string>" in plan
 
 
-def test_a_small_batch_does_not_shuffle_the_index(spark, index, plan_of):
-    reads = spark.range(3).selectExpr("id AS read_id", "repeat('ACG', 20) AS seq")
-    assert "Exchange hashpartitioning" not in plan_of(Mapper(index, small_batches=True).anchors(reads))
+def test_a_few_reads_send_only_the_index_rows_that_can_match_to_the_join(spark, monkeypatch):
+    genome, joined = random_dna(200_000, "genome"), []
+    index = build_index(spark.createDataFrame([(1, "t", 0, genome)], TARGETS))
+    monkeypatch.setattr(mapping, "find_anchors", lambda seeds, target_seeds, k: joined.extend([seeds, target_seeds]))
+    Mapper(index).anchors(spark.createDataFrame([(1, "r", genome[5000:6000])], READS))
+    wanted, offered = ({row.hash for row in side.collect()} for side in joined)
+    assert wanted <= offered and len(offered) < index.seeds.count() / 50
+
+
+def test_a_long_contig_is_seeded_by_many_tasks_with_the_same_result(spark, monkeypatch):
+    monkeypatch.setattr(seeds, "SEEDING_TILE_BASES", 100)
+    genome = random_dna(2000, 1) + "é" + "A" * 90 + random_dna(1905, 2)
+    targets = [{"target_id": 1, "name": "t", "shard_id": 0, "seq": genome}]
+    reads = [{"read_id": n, "name": "r", "seq": seq} for n, seq in enumerate([mutated(genome, 0.02, 1), genome[:99], ""])]
+    frame = spark.createDataFrame(targets, TARGETS)
+    found = seeds.minimizers(frame, ["target_id"]).selectExpr("pos", "hash", "rev", "spark_partition_id()").collect()
+    assert sorted(row[:3] for row in found) == sorted(brute_force.seeds(genome))
+    assert len({row[3] for row in found}) > 4
+    hits = mapping.map_sequences(spark.createDataFrame(reads, READS), build_index(frame))
+    assert_same_rows(hits, brute_force.mapped(reads, targets))
 
 
 def test_the_partition_of_a_hot_seed_is_split(spark, configure, index, plan_of):
