@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandline.functions.dna import base_count
-from strandline.operators.running import number_rows, running
-from strandline.runtime import materialize
+from strandline.operators.running import running
+from strandline.runtime import broadcast_if_small, materialize
 from strandline.settings import require_at_least
 
 
@@ -60,10 +60,6 @@ def shard_targets(targets: DataFrame, n_shards: int) -> DataFrame:
 def pair_chunks(chunks: DataFrame, shards: DataFrame) -> DataFrame:
     """List the tasks of a run: each chunk with each shard once, with the columns of both.
 
-    Every chunk is fanned out over the shard numbers and joined to the shard with that number, so
-    neither side has to fit in memory.
+    The product is the result itself. The list of shards is broadcast if it measures small, as it nearly always does.
     """
-    numbered = number_rows(shards, [], ["shard_id"], "_shard_no")
-    n_shards = shards.count()
-    fanned_out = chunks.withColumn("_shard_no", F.expr(f"explode(sequence(0L, {max(n_shards - 1, 0)}L))"))
-    return fanned_out.join(numbered, "_shard_no").drop("_shard_no")
+    return chunks.crossJoin(broadcast_if_small(shards))

@@ -13,6 +13,10 @@ from strandline.settings import require_at_least
 
 FASTQ_LINES = 4
 
+# A record's status, from its `header` and `qual`.
+FASTA_STATUS = "if(header IS NULL, 'bad_header', 'ok')"
+FASTQ_STATUS = "CASE WHEN qual IS NULL THEN 'incomplete' WHEN startswith(header, '@') THEN 'ok' ELSE 'bad_header' END"
+
 _IS_FASTA_HEADER = "startswith(line, '>')"
 
 
@@ -61,9 +65,7 @@ def parse_fasta(lines: DataFrame) -> DataFrame:
             F.expr("sum(octet_length(line) + 1) AS n_bytes"),
         )
     )
-    return _as_records(
-        records.selectExpr("*", "string(NULL) AS qual", "if(header IS NULL, 'bad_header', 'ok') AS status")
-    )
+    return with_names(records.selectExpr("*", "string(NULL) AS qual", f"{FASTA_STATUS} AS status"))
 
 
 def parse_fastq(lines: DataFrame) -> DataFrame:
@@ -79,18 +81,14 @@ def parse_fastq(lines: DataFrame) -> DataFrame:
         "line1 AS seq",
         "line3 AS qual",
         f"{sizes} AS n_bytes",
-        """CASE WHEN line3 IS NULL THEN 'incomplete'
-                WHEN NOT startswith(line0, '@') THEN 'bad_header'
-                ELSE 'ok' END AS status""",
     )
-    return _as_records(records)
+    return with_names(records.withColumn("status", F.expr(FASTQ_STATUS)))
 
 
-def parse_records(lines: DataFrame) -> DataFrame:
-    """Parse lines that carry their file's `format`, 'fasta' or 'fastq', and keep that column."""
-    fasta = parse_fasta(lines.where("format = 'fasta'")).withColumn("format", F.lit("fasta"))
-    fastq = parse_fastq(lines.where("format = 'fastq'")).withColumn("format", F.lit("fastq"))
-    return fasta.unionByName(fastq)
+def with_names(records: DataFrame, *keep: str) -> DataFrame:
+    """The columns of `parse_fasta` and then `keep`, from records that have a whole `header`."""
+    naming = [seq_name("header").alias("name"), seq_description("header").alias("description")]
+    return records.select("file_id", "record_no", *naming, "seq", "qual", "n_bytes", "status", *keep)
 
 
 def validate_records(framed: DataFrame) -> DataFrame:
@@ -145,8 +143,3 @@ def _with_fixed_record_no(lines: DataFrame, n: int) -> DataFrame:
 
 def _without_cr(lines: DataFrame) -> DataFrame:
     return lines.select("file_id", "line_no", without_trailing_cr(F.col("line")).alias("line"))
-
-
-def _as_records(records: DataFrame) -> DataFrame:
-    naming = [seq_name("header").alias("name"), seq_description("header").alias("description")]
-    return records.select("file_id", "record_no", *naming, "seq", "qual", "n_bytes", "status")

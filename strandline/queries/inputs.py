@@ -2,15 +2,16 @@
 
 import logging
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strandline.operators.index import SeedIndex
 from strandline.operators.records import parse_fasta
-from strandline.runtime import scratch_path
+from strandline.runtime import run_together, scratch_path
 from strandline.settings import DEFAULT_SCHEME, SeedScheme
 from strandline.sources.archive import ID_OF_RESTORED_LINES, restore_files, restore_lines
-from strandline.sources.filesystem import write_json
+from strandline.sources.filesystem import write_json, write_once
 from strandline.sources.index_store import has_index, read_index, write_index
 from strandline.sources.sequences import read_fasta, read_fastq
 from strandline.sources.tables import load_table
@@ -65,14 +66,20 @@ class Workspace:
         restore_lines(self.table("fasta_lines"), self.path("input"))
         return read_fasta(self.spark, self.path("input"), "drop", self.path("rejects"), ID_OF_RESTORED_LINES)
 
-    def fastq_files(self) -> DataFrame:
+    def fastq_files(self, with_qualities: bool = True) -> DataFrame:
         """Restore the files of `fastq_lines` to a folder and read their records, setting bad ones aside."""
         restore_lines(self.table("fastq_lines"), self.path("input"))
-        return read_fastq(self.spark, self.path("input"), "drop", self.path("rejects"), ID_OF_RESTORED_LINES)
+        folder, rejects = self.path("input"), self.path("rejects")
+        return read_fastq(self.spark, folder, "drop", rejects, ID_OF_RESTORED_LINES, with_qualities)
 
     def restore(self, files: DataFrame) -> str:
         """Restore rows of `seq_files` to a folder, setting aside those without content, and return its path."""
-        restore_files(files, self.path("input"), self.path("rejects/uploads"))
+        missing = files.where("nvl(length(content), 0) = 0").selectExpr("file_id", "path", "'no_content' AS reason")
+        run_together(
+            self.spark,
+            lambda: write_once(self.spark, self.path("input"), partial(restore_files, files)),
+            lambda: write_once(self.spark, self.path("rejects/uploads"), missing.write.parquet),
+        )
         return self.path("input")
 
     def stream(self, name: str) -> DataFrame:

@@ -3,13 +3,10 @@
 Each returns its result table once it has caught up. Given the `folder` of a stopped job, it resumes.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 
 from strandline.queries.inputs import Workspace
-from strandline.runtime import run_together, task_count
+from strandline.runtime import run_together, scratch_path, task_count
 from strandline.sources.parts import PartTable
 from strandline.streaming.ingest import FileInbox
 from strandline.streaming.mapping import map_read_stream
@@ -36,44 +33,37 @@ def stream_ingest_files(spark: SparkSession, data_dir: str, folder: str | None =
 
 def stream_best_hit(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep each query's best hit current while the shards report."""
-    job = Workspace(spark, data_dir, folder)
-    table = PartTable(spark, job.path("best_hits"))
-    with _state_sized_by_cores(spark):
-        track_best_hits(job.stream("chain_hits"), table).awaitTermination()
-    return table.read()
+    job = Workspace(_own_session(spark), data_dir, folder or scratch_path(spark, "job"))
+    table = PartTable(job.spark, job.path("best_hits"))
+    track_best_hits(job.stream("chain_hits"), table).awaitTermination()
+    return PartTable(spark, table.path).read()
 
 
 def stream_target_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep the daily hits and matching bases per target current."""
-    job = Workspace(spark, data_dir, folder)
-    table = PartTable(spark, job.path("target_counts"))
-    with _state_sized_by_cores(spark):
-        track_target_counts(job.stream("chain_hits"), table).awaitTermination()
-    return table.read()
+    job = Workspace(_own_session(spark), data_dir, folder or scratch_path(spark, "job"))
+    table = PartTable(job.spark, job.path("target_counts"))
+    track_target_counts(job.stream("chain_hits"), table).awaitTermination()
+    return PartTable(spark, table.path).read()
 
 
 def stream_run_progress(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep each run's progress current while task results arrive."""
-    job = Workspace(spark, data_dir, folder)
-    table = PartTable(spark, job.path("run_progress"))
+    job = Workspace(_own_session(spark), data_dir, folder or scratch_path(spark, "job"))
+    table = PartTable(job.spark, job.path("run_progress"))
     chunks, shards = job.table("run_chunks"), job.table("index_shards")
-    with _state_sized_by_cores(spark):
-        track_run_progress(job.stream("task_attempts"), chunks, shards, table).awaitTermination()
-    return table.read()
+    track_run_progress(job.stream("task_attempts"), chunks, shards, table).awaitTermination()
+    return PartTable(spark, table.path).read()
 
 
-@contextmanager
-def _state_sized_by_cores(spark: SparkSession) -> Iterator[None]:
-    """Unless the session says otherwise, give a replay one state store per core and not Spark's 200.
+def _own_session(spark: SparkSession) -> SparkSession:
+    """A session with the settings of `spark`, whose state settings disturb no other work.
 
-    Every store is committed in every batch, and adaptive execution does not merge them.
+    Unless those say otherwise it has one state store per core and not Spark's 200, because every store is
+    committed in every batch and adaptive execution does not merge them.
     """
-    setting = "spark.sql.shuffle.partitions"
-    is_unset = spark.conf.get(setting, None) is None
-    if is_unset:
-        spark.conf.set(setting, task_count(spark))
-    try:
-        yield
-    finally:
-        if is_unset:
-            spark.conf.unset(setting)
+    session = spark.newSession()
+    for name, value in {"spark.sql.shuffle.partitions": task_count(spark), **spark.conf.getAll}.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from strandline.runtime import run_together, task_count
+from strandline.runtime import task_count
 from strandline.sources.files import id_in_folder, name_with_id
 from strandline.sources.filesystem import create_folder, create_in_task
 
@@ -13,11 +13,11 @@ from strandline.sources.filesystem import create_folder, create_in_task
 ID_OF_RESTORED_LINES = id_in_folder("file_id")
 
 
-def restore_files(files: DataFrame, destination: str, rejects_path: str) -> None:
+def restore_files(files: DataFrame, destination: str) -> None:
     """Write each row (`file_id`, `path`, `content`) as a file in the new folder `destination`.
 
     A file's name starts with its id and keeps its ending; read the folder with `ID_IN_NAME`.
-    Rows whose content is missing or empty give no file, and are listed in the table `rejects_path`.
+    Rows whose content is missing or empty give no file.
     """
     spark = files.sparkSession
     folder = create_folder(spark, destination)
@@ -31,8 +31,7 @@ def restore_files(files: DataFrame, destination: str, rejects_path: str) -> None
 
     named = files.where("length(content) > 0").select(name_with_id("path").alias("name"), "content")
     written = named.repartition(task_count(spark), "name").mapInArrow(write_batches, "name string")
-    missing = files.where("nvl(length(content), 0) = 0").selectExpr("file_id", "path", "'no_content' AS reason")
-    run_together(spark, written.write.format("noop").mode("append").save, lambda: missing.write.parquet(rejects_path))
+    written.write.format("noop").mode("append").save()
 
 
 def restore_lines(lines: DataFrame, destination: str) -> None:

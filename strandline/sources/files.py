@@ -5,14 +5,17 @@ Files are told apart by a `file_id`. By default it is the file's place in path o
 share a number are the parts of one file, in name order.
 """
 
-from collections.abc import Sequence
+import re
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandline.functions.paths import file_name
-from strandline.operators.running import number_rows
-from strandline.runtime import broadcast_if_small, materialize
+from strandline.runtime import write_out
+from strandline.sources.filesystem import qualified, walk
+from strandline.sources.splits import Split, scan_splits
 
 # Captures the id in a name made by `name_with_id`.
 ID_IN_NAME = r"/(-?\d+)_[^/]*$"
@@ -20,8 +23,8 @@ ID_IN_NAME = r"/(-?\d+)_[^/]*$"
 # Keeps generated names under the 255 bytes that file systems allow.
 MAX_NAME_LENGTH = 200
 
-# Lines carry a hash of their file's path, because the path is often longer than the line.
-_SOURCE = "xxhash64(_metadata.file_path) AS source"
+# What Spark, Hadoop and this library leave beside data: success markers, checksums and unfinished writes.
+_BOOKKEEPING = re.compile(r"/_SUCCESS$|/\.[^/]*\.crc$|/_temporary/|/\.draft-[0-9a-f]{32}")
 
 
 def id_in_folder(column: str) -> str:
@@ -36,51 +39,25 @@ def name_with_id(path: Column | str) -> Column:
 
 
 def list_files(spark: SparkSession, path: str, id_pattern: str | None = None) -> DataFrame:
-    """`file_id`, `path` and the `source` key of every non-empty file under `path`. No file is opened."""
-    files = _reader(spark).format("binaryFile").load(path).selectExpr("path", _SOURCE)
-    if id_pattern is None:
-        return number_rows(files, [], ["path"], "file_id")
-    return files.withColumn("file_id", F.regexp_extract("path", id_pattern, 1).cast("long"))
+    """`file_id`, `path`, `n_bytes` and `is_last_part` of every file under `path`, empty and hidden ones too."""
+    top = qualified(spark, path)
+    sizes = {top + suffix: size for suffix, size in walk(spark, path) if not _BOOKKEEPING.search(suffix)}
+    ids = {name: int(re.search(id_pattern, name)[1]) if id_pattern else n for n, name in enumerate(sorted(sizes))}
+    last_parts = {ids[name]: name for name in sorted(ids, key=len)}
+    rows = [(file_id, name, sizes[name], name == last_parts[file_id]) for name, file_id in ids.items()]
+    kind = pa.struct({"file_id": pa.int64(), "path": pa.string(), "n_bytes": pa.int64(), "is_last_part": pa.bool_()})
+    return spark.createDataFrame(pa.Table.from_struct_array(pa.array(rows, kind)))
 
 
-def scan_text(spark: SparkSession, path: str, **options: str | None) -> DataFrame:
-    """The lines under `path`, each with its file's `source` key and the `split_start` of the piece that held it.
-
-    Bytes that are not UTF-8 become U+FFFD, and a byte order mark is skipped. `options` go to Spark's text reader.
-    """
-    text = _reader(spark).text(path, **options)
-    return text.selectExpr(_SOURCE, "_metadata.file_block_start AS split_start", "make_valid_utf8(value) AS line")
-
-
-def number_scanned_lines(scanned: DataFrame, files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Turn `scan_text` rows into `file_id`, `line_no` and `line`, with the columns `keep` of their listed file.
-
-    A line's number is its place in its split plus the lines of the file's earlier splits. Only one
-    row per split is sorted for this, so a huge file is numbered by as many tasks as read it.
-    """
-    # A second scan might split the files differently, for instance after executors were lost.
-    lines = materialize(scanned.withColumn("ordinal", F.monotonically_increasing_id()))
-    lines_so_far = "sum(n_lines) OVER (PARTITION BY file_id ORDER BY length(path), path, split_start)"
-    shifts = (
-        lines.groupBy("source", "split_start")
-        .agg(F.expr("max(ordinal) AS last_ordinal"), F.expr("count(*) AS n_lines"))
-        .join(files, "source")
-        .selectExpr("source", "split_start", "file_id", *keep, f"{lines_so_far} - 1 - last_ordinal AS shift")
-    )
-    return lines.join(broadcast_if_small(shifts), ["source", "split_start"]).selectExpr(
-        "file_id", "ordinal + shift AS line_no", "line", *keep
-    )
-
-
-def number_lines(
-    spark: SparkSession, path: str, id_pattern: str | None = None, line_sep: str | None = None
-) -> DataFrame:
+def number_lines(spark: SparkSession, path: str, id_pattern: str | None = None) -> DataFrame:
     """Read the text files under `path` as `file_id`, `line_no` from 0, and `line` without its end.
 
-    Lines end at `line_sep`, or without one at LF, CRLF or CR.
+    Lines end at LF, CRLF or CR. No line is shuffled, and a huge file is numbered by as many tasks as read it.
     """
-    return number_scanned_lines(scan_text(spark, path, lineSep=line_sep), list_files(spark, path, id_pattern))
 
+    def number(split: Split, lines: pa.Array) -> pa.RecordBatch:
+        file_id, line_no = np.full(len(lines), split["file_id"]), split["before"] + np.arange(len(lines))
+        return pa.record_batch({"file_id": file_id, "line_no": line_no, "line": lines})
 
-def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.option("recursiveFileLookup", True)
+    files, schema = list_files(spark, path, id_pattern), "file_id bigint, line_no bigint, line string"
+    return write_out(scan_splits(files, lambda split, lines: len(lines), number, schema, lone_cr=True))

@@ -7,7 +7,7 @@ use Arrow's, so they must be given fully qualified paths.
 import json
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
@@ -71,6 +71,23 @@ def draft_beside(spark: SparkSession, path: str) -> Iterator[str]:
         filesystem.delete(location, True)
 
 
+def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Unless `path` exists, let `write` fill a draft and give that its name, so it appears whole or not at all."""
+    if not exists(spark, path):
+        with draft_beside(spark, path) as draft:
+            write(draft)
+            rename(spark, draft, path)
+
+
+def pin_settings(spark: SparkSession, folder: str, settings: Any) -> None:
+    """Store a run's settings in its `folder`, or check that they are the ones that it was started with."""
+    path = f"{folder}/settings.json"
+    if not exists(spark, path):
+        write_json(spark, path, settings)
+    elif read_json(spark, path) != settings:
+        raise ValueError(f"{folder} was started with other input or other settings")
+
+
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Write a small new JSON file, which appears whole or not at all."""
     with draft_beside(spark, path) as draft:
@@ -98,10 +115,18 @@ def mounted_path(path: str) -> str | None:
     return "/" + path.removeprefix("file:").lstrip("/") if path.startswith("file:") else None
 
 
+def walk(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
+    """The size of every file at or under `path`, after its name as a suffix of the qualified `path`."""
+    filesystem, location = _arrow(qualified(spark, path))
+    top = filesystem.get_file_info(location)
+    entries = [top] if top.is_file else filesystem.get_file_info(pyarrow.fs.FileSelector(location, recursive=True))
+    return ((entry.path.removeprefix(top.path), entry.size) for entry in entries if entry.is_file)
+
+
 def open_in_task(path: str) -> pa.NativeFile:
     """Open a qualified path for reading, without decompressing it."""
     filesystem, location = _arrow(path)
-    return filesystem.open_input_stream(location, compression=None)
+    return filesystem.open_input_file(location)
 
 
 @contextmanager

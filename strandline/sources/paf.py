@@ -63,6 +63,11 @@ def stray_lines(lines: DataFrame) -> DataFrame:
     return _with_fields(lines).where("NOT _is_hit AND _text != ''").select(*lines.columns)
 
 
+def is_cut_short(line: str) -> str:
+    """SQL for whether the column `line` is neither blank nor twelve fields followed by whole tags."""
+    return rf"{line} NOT RLIKE r'\A(?:(?:[^\t]*\t){{11}}[0-9]+(?:\t[^\t:]+:[^\t:]:[^\t]+)*+)?\r?\z'"
+
+
 def read_paf(spark: SparkSession, path: str) -> DataFrame:
     """Read the hits in the PAF text under `path`."""
     return parse_paf(read_lines(spark, path))

@@ -2,28 +2,31 @@
 
 A record is identified by `file_id` and `record_no`, because nothing makes names unique. It also gets
 an arbitrary unique `read_id`, so that it can be mapped as it is. Files are read at once, into a
-checkpoint. `id_pattern` is explained in `sources.files`.
+table in the shared folder. `id_pattern` is explained in `sources.files`.
 
 `on_bad` says what happens to a record with a broken structure: 'fail' raises a ValueError, 'drop'
 leaves it out, and 'keep' returns it with its `status`. With `rejects_path`, such records are also
 written to `<rejects_path>/records`.
+
+Gzipped files are first unpacked into the shared folder. A file with damaged gzip or an unknown ending is an
+error if `on_bad` is 'fail'. Otherwise it gives no records, and is listed in `<rejects_path>/files`.
 """
 
 from typing import Literal, get_args
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strandline.functions.paths import FASTA_ENDINGS, FASTQ_ENDINGS, is_gzip, sequence_format
-from strandline.operators.records import number_records, parse_fasta, parse_fastq, parse_records
-from strandline.runtime import materialize, run_together, scratch_path
+from strandline.functions.paths import is_gzip, sequence_format
+from strandline.operators.records import number_records
+from strandline.runtime import run_together, scratch_path
 from strandline.sources.compressed import stage_compressed
-from strandline.sources.files import ID_IN_NAME, list_files, number_lines, number_scanned_lines, scan_text
+from strandline.sources.files import ID_IN_NAME, list_files
+from strandline.sources.filesystem import draft_beside, exists, rename
+from strandline.sources.framing import frame_files
 
 OnBad = Literal["fail", "drop", "keep"]
 
-_PLAIN_FILES = f"*.{{{','.join(FASTA_ENDINGS + FASTQ_ENDINGS)}}}"
-
 
 def read_fasta(
     spark: SparkSession,
@@ -32,8 +35,8 @@ def read_fasta(
     rejects_path: str | None = None,
     id_pattern: str | None = None,
 ) -> DataFrame:
-    """Read all files under `path` as FASTA, wrapped or not, with the columns of `parse_fasta`."""
-    return _screen(parse_fasta(number_lines(spark, path, id_pattern, "\n")), on_bad, rejects_path)
+    """Read all files under `path` as FASTA, wrapped or not, with the columns of `frame_files`."""
+    return _read(list_files(spark, path, id_pattern), F.lit("fasta"), on_bad, rejects_path, lone_cr=False)
 
 
 def read_fastq(
@@ -42,9 +45,11 @@ def read_fastq(
     on_bad: OnBad = "fail",
     rejects_path: str | None = None,
     id_pattern: str | None = None,
+    with_qualities: bool = True,
 ) -> DataFrame:
-    """Read all files under `path` as four-line FASTQ, with the columns of `parse_fastq`."""
-    return _screen(parse_fastq(number_lines(spark, path, id_pattern, "\n")), on_bad, rejects_path)
+    """Read all files under `path` as four-line FASTQ, with the columns of `frame_files`."""
+    files = list_files(spark, path, id_pattern)
+    return _read(files, F.lit("fastq"), on_bad, rejects_path, lone_cr=False, with_qualities=with_qualities)
 
 
 def read_records(
@@ -53,27 +58,11 @@ def read_records(
     on_bad: OnBad = "fail",
     rejects_path: str | None = None,
     id_pattern: str | None = None,
+    with_qualities: bool = True,
 ) -> DataFrame:
-    """Read a mix of FASTA, FASTQ and gzipped files, each by its ending, and add its `format`.
-
-    Gzipped files are first unpacked into the shared folder. A file with an unknown ending or damaged
-    gzip is an error if `on_bad` is 'fail'. Otherwise it gives no records at all, and is listed with
-    the reason in `<rejects_path>/files`.
-    """
-    files = materialize(list_files(spark, path, id_pattern).withColumn("format", sequence_format("path")))
-    staging = scratch_path(spark, "unpacked")
-    staged = stage_compressed(files.where(is_gzip("path")), staging)
-    unknown = files.where("format IS NULL").selectExpr("file_id", "path", "'unknown_format' AS reason")
-    damaged = staged.where("status != 'ok'").selectExpr("file_id", "path", "'damaged_gzip' AS reason")
-
-    scanned = scan_text(spark, path, pathGlobFilter=_PLAIN_FILES).union(scan_text(spark, staging))
-    copies = list_files(spark, staging, ID_IN_NAME).join(files.select("file_id", "format"), "file_id")
-    lines, _ = run_together(
-        spark,
-        lambda: number_scanned_lines(scanned, files.unionByName(copies), keep=["format"]),
-        lambda: _screen_files(unknown.union(damaged), on_bad, rejects_path),
-    )
-    return _screen(parse_records(lines), on_bad, rejects_path)
+    """Read a mix of FASTA, FASTQ and gzipped files, each by its ending. A lone CR ends a line too."""
+    files = list_files(spark, path, id_pattern)
+    return _read(files, sequence_format("path"), on_bad, rejects_path, with_qualities=with_qualities)
 
 
 def read_sequences(
@@ -87,10 +76,34 @@ def read_sequences(
     return number_records(read_records(spark, path, on_bad, rejects_path, id_pattern), "seq_id")
 
 
-def _screen(records: DataFrame, on_bad: OnBad, rejects_path: str | None) -> DataFrame:
+def read_good_sequences(spark: SparkSession, path: str, rejects_path: str, id_pattern: str | None = None) -> DataFrame:
+    """`read_sequences` for jobs that may be started again: what is set aside appears whole, and only once."""
+    with draft_beside(spark, rejects_path) as draft:
+        records = read_sequences(spark, path, "drop", draft, id_pattern)
+        if not exists(spark, rejects_path):
+            rename(spark, draft, rejects_path)
+    return records
+
+
+def _read(files: DataFrame, file_format: Column, on_bad: OnBad, rejects_path: str | None, **framing: bool) -> DataFrame:
     if on_bad not in get_args(OnBad):
         raise ValueError(f"on_bad must be one of {get_args(OnBad)}, not {on_bad!r}")
-    records = materialize(records.withColumn("read_id", F.monotonically_increasing_id()))
+    spark, files = files.sparkSession, files.withColumn("format", file_format)
+    packed, plain = files.where(is_gzip("path")), files.where(~is_gzip("path")).where("format IS NOT NULL")
+    unreadable = files.where("format IS NULL").selectExpr("file_id", "path", "'unknown_format' AS reason")
+    if not packed.isEmpty():
+        staging = scratch_path(spark, "unpacked")
+        damaged = stage_compressed(packed, staging).where("status != 'ok'")
+        unreadable = unreadable.union(damaged.selectExpr("file_id", "path", "'damaged_gzip'"))
+        copies = list_files(spark, staging, ID_IN_NAME).join(packed.select("file_id", "format"), "file_id")
+        plain = plain.unionByName(copies)
+    records, _ = run_together(
+        spark, lambda: frame_files(plain, **framing), lambda: _screen_files(unreadable, on_bad, rejects_path)
+    )
+    return _screen(records, on_bad, rejects_path)
+
+
+def _screen(records: DataFrame, on_bad: OnBad, rejects_path: str | None) -> DataFrame:
     bad = records.where("status != 'ok'")
     if rejects_path:
         bad.write.parquet(f"{rejects_path}/records")

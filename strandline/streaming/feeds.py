@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from strandline.runtime import task_count
 from strandline.settings import require_at_least
-from strandline.sources.filesystem import child_names, draft_beside, exists, rename
+from strandline.sources.filesystem import child_names, write_once
 
 
 def watch_folder(
@@ -28,10 +28,7 @@ def replay(rows: DataFrame, path: str, n_batches: int) -> DataFrame:
     """
     require_at_least(1, n_batches=n_batches)
     spark = rows.sparkSession
-    if not exists(spark, path):
-        with draft_beside(spark, path) as draft:
-            rows.repartition(n_batches * math.ceil(task_count(spark) / n_batches)).write.parquet(draft)
-            rename(spark, draft, path)
+    write_once(spark, path, rows.repartition(n_batches * math.ceil(task_count(spark) / n_batches)).write.parquet)
     return watch_folder(spark, path, rows.schema, math.ceil(len(child_names(spark, path)) / n_batches))
 
 

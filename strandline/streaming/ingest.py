@@ -3,16 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from strandline.functions.dna import base_count
 from strandline.functions.paths import is_gzip, sequence_format
-from strandline.functions.text import split_lines
-from strandline.operators.records import parse_records
-from strandline.runtime import materialize
-from strandline.sources.compressed import gunzip
+from strandline.runtime import materialize, run_together
+from strandline.sources.archive import restore_files
+from strandline.sources.compressed import stage_compressed
+from strandline.sources.files import ID_IN_NAME, list_files
+from strandline.sources.filesystem import draft_beside
+from strandline.sources.framing import frame_files
 from strandline.sources.parts import MERGE_EVERY, PartTable
 from strandline.streaming.feeds import start_job
 
+_VERSIONS = "file_id bigint, path string, modified_at timestamp_ntz, format string, status string"
+_RECORDS = (
+    "file_id bigint, record_no bigint, name string, description string, seq string, qual string, n_bytes bigint, "
+    "status string, format string"
+)
+
 
 class FileInbox:
     """The records of uploaded files (`file_id`, `path`, `content`, `modified_at`), stored under `path`.
@@ -30,9 +39,8 @@ class FileInbox:
 
     def ingest(self, files: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start storing a stream of files."""
-        nothing = _opened(files.sparkSession.createDataFrame([], files.schema))
-        self._records.create(_records_of(nothing).schema)
-        self._versions.create(nothing.drop("text").schema)
+        self._records.create(StructType.fromDDL(_RECORDS))
+        self._versions.create(StructType.fromDDL(_VERSIONS))
         return start_job(files, self.path, self._store_batch, interval)
 
     def current_versions(self) -> DataFrame:
@@ -67,8 +75,8 @@ class FileInbox:
         )
 
     def _store_batch(self, files: DataFrame, batch_id: int) -> None:
-        opened = materialize(_opened(files))
-        versions, records = opened.drop("text"), _records_of(opened)
+        with draft_beside(files.sparkSession, f"{self.path}/unpacked") as folder:
+            versions, records = _read_uploads(files, folder)
         merge = (batch_id + 1) % self.merge_every == 0
         if merge:
             versions = versions.unionByName(self._versions.read())
@@ -89,23 +97,22 @@ def _newest(versions: DataFrame) -> DataFrame:
     )
 
 
-def _opened(files: DataFrame) -> DataFrame:
-    """Each version with its `format`, `status` and unpacked `text`. Only gzipped content enters Python."""
-    unpacked = F.when(is_gzip("path"), gunzip(F.when(is_gzip("path"), F.col("content")))).otherwise(F.col("content"))
-    return files.select(
-        "file_id",
-        "path",
-        "modified_at",
-        sequence_format("path").alias("format"),
-        F.make_valid_utf8(unpacked.cast("string")).alias("text"),
-    ).selectExpr(
-        "*",
-        "CASE WHEN format IS NULL THEN 'unknown_format' WHEN text IS NULL THEN 'unreadable' ELSE 'ok' END AS status",
+def _read_uploads(files: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The versions with their status, and their records. Files are unpacked into `folder` and read in splits."""
+    spark, files = files.sparkSession, files.withColumn("format", sequence_format("path"))
+    readable = files.where("format IS NOT NULL AND content IS NOT NULL")
+    _, staged = run_together(
+        spark,
+        lambda: restore_files(readable.where(~is_gzip("path")), f"{folder}/plain"),
+        lambda: stage_compressed(readable.where(is_gzip("path")), f"{folder}/gzip"),
     )
-
-
-def _records_of(opened: DataFrame) -> DataFrame:
-    lines = opened.where("status = 'ok'").select(
-        "file_id", "format", F.posexplode(split_lines("text")).alias("line_no", "line")
+    status = """CASE WHEN format IS NULL THEN 'unknown_format'
+                     WHEN is_missing OR status = 'damaged' THEN 'unreadable'
+                     ELSE 'ok' END AS status"""
+    versions = materialize(
+        files.selectExpr("file_id", "path", "modified_at", "format", "content IS NULL AS is_missing")
+        .join(staged.select("file_id", "status"), "file_id", "left")
+        .selectExpr("file_id", "path", "CAST(modified_at AS timestamp_ntz)", "format", status)
     )
-    return parse_records(lines)
+    copies = list_files(spark, folder, ID_IN_NAME).join(versions.select("file_id", "format"), "file_id")
+    return versions, frame_files(copies).drop("read_id")

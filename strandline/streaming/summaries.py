@@ -1,8 +1,8 @@
 """Live summaries of hits and task attempts.
 
 Results may arrive any time later and any number of times, so these jobs use no watermark: their
-state holds one id per distinct row. Give them the RocksDB state store on a cluster. A batch writes
-only the rows that it changed.
+state holds one id per distinct row. So they choose the RocksDB state store for their session, unless it
+names another. A batch writes only the rows that it changed.
 """
 
 from collections.abc import Callable, Sequence
@@ -19,6 +19,14 @@ from strandline.streaming.feeds import start_job
 # The part that holds a table's rows from before the first batch, which is number 0.
 INITIAL_PART = -1
 
+# State lives off the heap, and a batch uploads only its changes.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def track_best_hits(hits: DataFrame, table: PartTable, interval: str | None = None) -> StreamingQuery:
     """Keep, by `query_id`, the best sound hit so far, with `n_hits` and the `n_shards` that reported one."""
@@ -99,5 +107,8 @@ def _upsert_changes(
         else:
             table.upsert(batch_id, finish(changed))
 
+    settings = summary.sparkSession.conf
+    for name, value in STATE_SETTINGS.items():
+        settings.set(name, settings.get(name, value))
     table.create(finish(summary).schema, key)
     return start_job(summary, table.path, store, interval, "update")

@@ -1,15 +1,19 @@
 """Reading and writing real files. All contents, the broken ones too, are made up for the tests."""
 
+import codecs
 import gzip
 import io
+import random
 
 import pytest
 
+from strandline.sources import splits
 from strandline.sources.chunk_files import write_fasta, write_fastq
 from strandline.sources.compressed import BLOCK_BYTES, DamagedGzipError, stage_compressed, unpack
 from strandline.sources.files import list_files, number_lines
 from strandline.sources.paf import read_paf, stray_lines, write_paf
 from strandline.sources.sequences import read_fasta, read_fastq, read_sequences
+from tests.brute_force import file_records, text_lines
 from tests.helpers import assert_same_rows, random_dna, rows_of, text_under
 
 FASTA = b">a first\nACGT\nAC\n>b\nGG\n"
@@ -97,6 +101,30 @@ def test_mixed_files_are_read_by_ending_and_the_rest_set_aside(spark, tmp_path,
         read_sequences(spark, f"{folder}/notes.txt")
 
 
+def test_every_file_of_a_folder_is_read_or_set_aside(spark, tmp_path, folder_of):
+    files = {".a.fq": FASTQ, "_b.fa": FASTA, "c.fq.gz": b"", "d.fa": b"", "e.txt": b"", "_SUCCESS": b"", ".d.fa.crc": b"?"}
+    folder, rejects = folder_of(files), str(tmp_path / "rejects")
+    records = read_sequences(spark, folder, "drop", rejects).orderBy("seq_id").collect()
+    assert [record.name for record in records] == ["r1", "r2", "a", "b"]
+    reasons = {row.file_id: row.reason for row in spark.read.parquet(f"{rejects}/files").collect()}
+    assert reasons == {2: "damaged_gzip", 4: "unknown_format"}
+
+
+@pytest.mark.parametrize("split_bytes", [1, 7, 1000])
+def test_records_are_the_same_wherever_splits_cut_them(spark, monkeypatch, folder_of, split_bytes):
+    monkeypatch.setattr(splits, "MAX_SPLIT_BYTES", split_bytes)
+    monkeypatch.setattr(splits, "SEARCH_BYTES", 2)
+    rng, parts = random.Random(4), [b">", b"@", b"\n", b"\n>", b"\n@", b"\r\n", b"\r", b"AC", b" ", "é".encode(), b"\xff"]
+    files = {f"{n:02}.f{'aq'[n % 2]}": b"".join(rng.choices(parts, k=10 * n)) for n in range(20)}
+    files |= {"20.fa": codecs.BOM_UTF8 + FASTA, "21.fq": codecs.BOM_UTF8 + FASTQ, "22.fa": codecs.BOM_UTF8}
+    uploads = [{"file_id": n, "path": path, "content": content} for n, (path, content) in enumerate(files.items())]
+    records = read_sequences(spark, folder_of(files), "drop").drop("seq_id", "read_id", "n_bytes")
+    assert_same_rows(records, [record for upload in uploads for record in file_records(upload)])
+    assert sorted(number_lines(spark, folder_of(files)).collect()) == [
+        (file_id, *line) for file_id, content in enumerate(files.values()) for line in enumerate(text_lines(content))
+    ]
+
+
 def test_unpacking_yields_bounded_blocks():
     plain = b"A" * (3 * BLOCK_BYTES) + random_dna(5 * BLOCK_BYTES, 1).encode()
     blocks = list(unpack(io.BytesIO(gzip.compress(plain, 1) + gzip.compress(b"A" * BLOCK_BYTES))))

@@ -2,14 +2,18 @@
 
 import json
 import shlex
+from datetime import timedelta
+from itertools import chain, count
 
 import pytest
 
+from strandline.operators.index import build_index
 from strandline.operators.ranking import merge_shard_hits
 from strandline.plans import command_line, resumable
 from strandline.plans.database import apply_changes, update_index
 from strandline.plans.external_mapping import DRY_RUN
-from strandline.plans.mapping import map_sequences, map_sharded
+from strandline.plans.mapping import Mapper, map_sequences, map_sharded
+from strandline.queries import runs
 from strandline.settings import MappingOptions
 from strandline.sources import index_store
 from strandline.sources.index_store import current_version, read_index, write_index
@@ -95,22 +99,58 @@ def test_a_shard_is_read_without_the_others(spark, index_path):
         write_index(spark.createDataFrame([], TARGETS), index_path)
 
 
-def test_a_stopped_run_resumes_with_only_the_unfinished_steps(spark, tmp_path, monkeypatch, reads, index_path):
-    searched = []
+@pytest.fixture
+def mapped_chunks(monkeypatch):
+    """The read ids of each chunk that gets mapped. The third and fourth attempt crash."""
+    attempts, finished, find_hits = count(), [], Mapper.hits
+
+    def recording(mapper, reads):
+        if next(attempts) in (2, 3):
+            raise Stop
+        finished.append([row.read_id for row in reads.collect()])
+        return find_hits(mapper, reads)
 
-    def recording(reads, index, options):
-        shards = sorted(row.shard_id for row in index.targets.collect())
-        searched.append(shards)
-        return stop() if shards == [2, 3] and searched.count(shards) == 1 else map_sharded(reads, index, options)
+    monkeypatch.setattr(Mapper, "hits", recording)
+    return finished
 
-    monkeypatch.setattr(resumable, "map_sharded", recording)
+
+def test_a_run_stopped_halfway_maps_only_the_other_half(tmp_path, reads, index_path, mapped_chunks):
     with pytest.raises(Stop):
-        resumable.map_resumably(reads, index_path, str(tmp_path), shards_per_step=2)
-    hits = resumable.map_resumably(reads, index_path, str(tmp_path), shards_per_step=2)
-    assert sorted(searched) == [[0, 1], [2, 3], [2, 3]]
+        resumable.map_resumably(reads, index_path, str(tmp_path), n_chunks=4)
+    assert len(mapped_chunks) == 2
+    hits = resumable.map_resumably(reads, index_path, str(tmp_path), n_chunks=4)
+    assert sorted(chain(*mapped_chunks)) == [query["read_id"] for query in QUERIES]
     assert_same_rows(hits, brute_force.mapped_per_shard(QUERIES, DATABASE))
     with pytest.raises(ValueError, match="other settings"):
-        resumable.map_resumably(reads, index_path, str(tmp_path), 2, MappingOptions(max_occ=5))
+        resumable.map_resumably(reads, index_path, str(tmp_path), 4, MappingOptions(max_occ=5))
+
+
+@pytest.mark.usefixtures("spark")
+def test_the_same_options_go_on_after_a_stop(tmp_path, query_file, index_path, mapped_chunks):
+    output = tmp_path / "out"
+    options = ["-I", query_file, "-NI", "4", "-D", index_path, "-ND", "4", "-O", str(output)]
+    with pytest.raises(Stop):
+        command_line.main(options)
+    assert not output.exists()
+    command_line.main(options)
+    assert sorted(chain(*mapped_chunks)) == list(range(len(QUERIES)))
+    expected = map(brute_force.paf_line, brute_force.mapped_per_shard(QUERIES, DATABASE))
+    assert sorted(text_under(output).splitlines()) == sorted(expected)
+    assert json.loads((tmp_path / "out.logs" / "summary.json").read_text())["n_tasks"] == 2 * 4
+
+
+@pytest.mark.parametrize("direction", [1, -1])
+def test_feeds_may_come_in_any_order_and_twice(spark, tmp_path, direction):
+    path, rejects, targets = str(tmp_path / "index"), str(tmp_path / "rejects"), spark.createDataFrame(DATABASE, TARGETS)
+    later = NOON + timedelta(hours=1)
+    older = [(9, 1, "upsert", "a", 0, SHARED, NOON), (8, 2, "delete", None, None, None, NOON), (7, 3, "?", *[None] * 3, NOON)]
+    newer = [(1, 1, "delete", None, None, None, later), (2, 2, "upsert", "b", 5, UNIQUE[:500], later), older[2]]
+    write_index(targets, path)
+    for feed in [older, newer][::direction] + [older]:
+        update_index(spark.createDataFrame(feed, SCHEMAS["target_changes"]), path, rejects)
+    expected = build_index(apply_changes(targets, spark.createDataFrame(older + newer, SCHEMAS["target_changes"])))
+    assert_same_rows(read_index(spark, path).entries(), expected.entries())
+    assert [row.change_id for row in spark.read.parquet(rejects).collect()] == [7]
 
 
 def test_a_stopped_update_leaves_the_old_index_and_can_be_repeated(spark, tmp_path, monkeypatch):
@@ -145,7 +185,7 @@ def test_the_command_line_writes_one_paf_file_and_its_logs(spark, tmp_path, quer
     assert sorted(output.read_text().splitlines()) == sorted(map(brute_force.paf_line, expected))
     assert json.loads((tmp_path / "logs" / "run 1-summary.json").read_text())["n_tasks"] == 2
     tasks = spark.read.parquet(f"{logs}tasks").orderBy("shard_id").collect()
-    assert [(task.shard_id, task.n_queries, task.n_hits) for task in tasks] == [(0, 6, 4), (1, 6, 1)]
+    assert [(task.shard_id, task.n_records, task.n_hits) for task in tasks] == [(0, 6, 4), (1, 6, 1)]
     with pytest.raises(FileExistsError):
         command_line.main(known)
 
@@ -187,6 +227,27 @@ def test_the_command_line_runs_the_users_own_command(spark, tmp_path, query_file
     }
 
 
+def test_an_external_run_keeps_qualities_and_retries_only_failed_tasks(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.fa").write_text(">contig\nACGT\n")
+    (tmp_path / "in" / "b.fq").write_text("@read\nGG\n+\nI#\n")
+    output, mended = tmp_path / "out", tmp_path / "mended"
+    script = f'[ "$1" = db_1.mmi ] && [ ! -e {mended} ] && echo half && exit 7; cat "$2" "$2"'
+    options = ["-I", str(tmp_path / "in"), "-NI", "1", "-D", "db", "-ND", "2", "-O", str(output)]
+    options += ["-COMMAND", shlex.join(["sh", "-c", script, "aligner"])]
+    with pytest.raises(RuntimeError, match="2 tasks failed"):
+        command_line.main(options)
+    assert [task.state for task in runs.pending_tasks(spark, f"{output}.logs/run").collect()] == ["failed"] * 2
+
+    mended.touch()
+    command_line.main(options)
+    assert sorted(text_under(output).split()) == sorted(">contig ACGT @read GG + I#".split() * 4)
+    [total] = runs.run_summary(spark, f"{output}.logs/run").where("scope = 'run'").collect()
+    assert (total.n_tasks, total.n_attempts, total.n_failed, total.n_lines) == (4, 6, 2, 26)
+    assert json.loads((tmp_path / "out.logs" / "summary.json").read_text())["wall_ms"] == total.wall_ms > 0
+    assert_same_rows(runs.worker_summary(spark, f"{output}.logs/run"), spark.read.parquet(f"{output}.logs/workers"))
+
+
 @pytest.mark.parametrize("flaw", [["-NI", "0"], ["-ND", "-2"], ["-NI", "many"], ["-O"], ["-I", ""]])
 def test_bad_options_are_rejected(flaw):
     with pytest.raises(SystemExit):

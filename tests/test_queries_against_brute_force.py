@@ -3,6 +3,7 @@
 import hashlib
 import re
 from collections import Counter
+from itertools import accumulate, pairwise, product
 from operator import itemgetter
 
 import pytest
@@ -58,6 +59,22 @@ def hits_of_records(records, targets):
     return [{**hit, "file_id": hit["read_id"][0], "record_no": hit["read_id"][1]} for hit in hits]
 
 
+def written(record):
+    title = " ".join(part for part in (record["name"], record["description"]) if part is not None)
+    lines = [f">{title}", record["seq"]] if record["qual"] is None else [f"@{title}", record["seq"], "+", record["qual"]]
+    return "".join(f"{line}\n" for line in lines).encode()
+
+
+def chunked(records, n_chunks):
+    total, filled, chunks = sum(len(written(record)) for record in records), 0, []
+    for record in records:
+        if filled * n_chunks >= total * len(chunks):
+            chunks.append([])
+        chunks[-1].append(record)
+        filled += len(written(record))
+    return chunks
+
+
 def anchor_row(key, anchors, i):
     return dict(zip(("read_id", "target_id", "rev", "i", "x", "y"), (*key, i, *anchors[i]), strict=True))
 
@@ -134,6 +151,31 @@ def test_run_external_aligner(spark, data_dir, table, sql_rows):
     assert result.where("(elapsed_ms >= 0) IS TRUE").count() == result.where("channel = 'status'").count()
 
 
+def test_resume_file_mapping(spark, data_dir, table):
+    records = uploaded_records(table("seq_files"))
+    hits = grouped(hits_of_records(records, table("ref_targets")), "file_id", "record_no", "shard_id")
+    expected, first = [], 0
+    for chunk_no, chunk in enumerate(chunked(records, 8)):
+        sizes = {"first_seq_id": first, "n_records": len(chunk), "n_bytes": len(b"".join(map(written, chunk)))}
+        for shard in table("index_shards"):
+            counts = [len(hits.get((r["file_id"], r["record_no"], shard["shard_id"]), [])) for r in chunk]
+            expected.append({"chunk_no": chunk_no, **shard, **sizes, "n_mapped": sum(map(bool, counts)), "n_hits": sum(counts)})
+        first += len(chunk)
+    assert_same_rows(mapping.resume_file_mapping(spark, data_dir), expected)
+
+
+def test_external_run_report(spark, data_dir, table):
+    failing, expected = min(shard["shard_path"] for shard in table("index_shards")), []
+    for name, records in grouped(uploaded_records(table("seq_files")), "format").items():
+        for (chunk_no, chunk), shard in product(enumerate(chunked(records, 4)), table("index_shards")):
+            text, task = b"".join(map(written, chunk)), {"format": name, "chunk_no": chunk_no, **shard}
+            success = {"exit_code": 0, "chunk_lines": text.count(b"\n"), "chunk_bytes": len(text)}
+            failures = [{"exit_code": 1, "chunk_lines": None, "chunk_bytes": None}] * (shard["shard_path"] == failing)
+            expected += [{**task, "start_no": n, **outcome} for n, outcome in enumerate([*failures, success], 1)]
+    report = mapping.external_run_report(spark, data_dir)
+    assert_same_rows(report.where("worker != '' AND started_at <= ended_at").drop("worker", "started_at", "ended_at"), expected)
+
+
 def test_read_sequences(spark, data_dir, table):
     expected = [{**record, "seq_id": i} for i, record in enumerate(uploaded_records(table("seq_files")))]
     assert_same_rows(files.read_sequences(spark, data_dir), expected)
@@ -288,6 +330,50 @@ def test_redundant_targets(spark, data_dir, table):
     assert_same_rows(database.redundant_targets(spark, data_dir), expected)
 
 
+def test_assemble_reads(spark, data_dir, table, overlaps):
+    expected = brute_force.assembled(table("query_reads"), overlaps)
+    assert expected
+    assert_same_rows(reads.assemble_reads(spark, data_dir), expected)
+
+
+def test_evaluate_assemblies(spark, data_dir, table, sql_rows):
+    def is_break(left, right):
+        target_gap = right["tstart"] - left["tend"] if left["strand"] == "+" else left["tstart"] - right["tend"]
+        same_line = (left["target_id"], left["strand"]) == (right["target_id"], right["strand"])
+        return not same_line or abs(target_gap - (right["qstart"] - left["qend"])) >= 50
+
+    contigs = [{**r, "read_id": (r["file_id"], r["record_no"]), "sample": r["file_id"]} for r in sql_rows("fasta_records")]
+    hits_by_file, expected = grouped(primaries(brute_force.mapped(contigs, table("ref_targets"))), "sample"), []
+    for file_id, own in grouped(contigs, "file_id").items():
+        hits, n_bases = sorted(hits_by_file.get(file_id, []), key=itemgetter("qstart")), sum(len(r["seq"]) for r in own)
+        by_contig = grouped(hits, "read_id").values()
+        aligned = sum(map(covered, by_contig))
+        on_targets = len({(hit["target_id"], pos) for hit in hits for pos in range(hit["tstart"], hit["tend"])})
+        lengths = sorted((hit["qend"] - hit["qstart"] for hit in hits), reverse=True)
+        expected.append(
+            {
+                "file_id": file_id,
+                "n_contigs": len(own),
+                "n_bases": n_bases,
+                "n_unaligned": len(own) - len(by_contig),
+                "aligned_bases": aligned,
+                "covered_bases": on_targets,
+                "recovered_share": on_targets / sum({h["target_id"]: h["tlen"] for h in hits}.values()) if hits else None,
+                "duplication": aligned / on_targets if hits else None,
+                "n_misassemblies": sum(is_break(*pair) for pieces in by_contig for pair in pairwise(pieces)),
+                "na50": next((n for n, so_far in zip(lengths, accumulate(lengths), strict=True) if 2 * so_far >= n_bases), None),
+            }
+        )
+    assert_same_rows(reads.evaluate_assemblies(spark, data_dir), expected)
+
+
+def test_extend_alignments(spark, data_dir, table, whole_hits):
+    read_bases = {read["read_id"]: read["seq"] for read in table("query_reads")}
+    target_bases = {target["target_id"]: target["seq"] for target in table("ref_targets")}
+    expected = [brute_force.extended(hit, read_bases[hit["read_id"]], target_bases[hit["target_id"]]) for hit in whole_hits]
+    assert_same_rows(reads.extend_alignments(spark, data_dir), expected)
+
+
 def test_align_hit_bases(spark, data_dir, table, whole_hits):
     read_bases = {read["read_id"]: read["seq"] for read in table("query_reads")}
     target_bases = {target["target_id"]: target["seq"] for target in table("ref_targets")}
