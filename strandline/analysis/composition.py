@@ -1,25 +1,32 @@
 """Learns from base composition: the frequencies of four-letter words, which differ between organisms."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandline.functions.dna import letter_count
+from strandline.kernels.batches import in_pieces
 from strandline.kernels.sketches import word_counts
 from strandline.operators.seeds import Findings, scan_sequences, spread
-from strandline.runtime import broadcast_if_small, materialize, run_together
+from strandline.runtime import materialize, run_together
 
 WORD_LENGTH = 4
 
 # The number of words of four letters when each is counted with its reverse complement.
 N_WORDS = 136
 
+# The model is broadcast in blocks of about this many taxa, some 20 MB, and so many targets meet a block at once.
+TAXA_PER_BLOCK = 16_384
+TARGETS_PER_PRODUCT = 256
+
 
 def word_profiles(sequences: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The columns `keep`, the `counts` of each sequence's `N_WORDS` words, and their sum `n_kmers`."""
@@ -50,34 +57,57 @@ def composition_bins(
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
 
 
-def predict_taxa(targets: DataFrame, min_bases: int = 500) -> DataFrame:
+def predict_taxa(targets: DataFrame, min_bases: int = 500, taxa_per_block: int = TAXA_PER_BLOCK) -> DataFrame:
     """Predict the taxon of every target with at least `min_bases` ACGT letters: `target_id`, `taxon`, `predicted`.
 
     The model is multinomial naive Bayes over words, with add-one smoothing. It consists of sums, so
     a labelled target's own counts can be taken out again: each target is judged by exactly the model
     of all the others. A prediction that disagrees with a label is therefore a reason to check it.
+    Profiles are scored by matrix product, in one pass per block of the model. Ties go to the last name.
     """
     usable = spread(targets.where(letter_count("seq", "ACGT") >= min_bases), "target_id")
     profiles = materialize(word_profiles(usable, ["target_id", "taxon"]))
-    words = profiles.selectExpr("target_id", "taxon", "n_kmers", "posexplode(counts) AS (word, n)")
-    model = (
-        words.where("taxon IS NOT NULL")
-        .groupBy(F.expr("taxon AS candidate"), "word")
-        .agg(F.expr("sum(n) AS seen"), F.expr("sum(n_kmers) AS seen_in_all"), F.expr("count(*) AS examples"))
-    )
-    own = "int(taxon <=> candidate)"
-    frequency = f"(seen - {own} * n + 1) / (seen_in_all - {own} * n_kmers + {N_WORDS})"
-    best = (
-        words.join(broadcast_if_small(model), "word")
-        .where(f"examples > {own}")
-        .groupBy("target_id", "candidate")
-        .agg(F.expr(f"sum(n * ln({frequency})) AS likelihood"))
-        .groupBy("target_id")
-        .agg(F.expr("max(struct(likelihood, candidate)).candidate AS predicted"))
+    model = materialize(
+        profiles.where("taxon IS NOT NULL")
+        .selectExpr("taxon", "posexplode(counts) AS (word, n)")
+        .groupBy("taxon", "word")
+        .agg(F.sum("n").alias("n"), F.count("*").alias("examples"))
+        .groupBy("taxon", "examples")
+        .agg(F.expr("sort_array(collect_list(struct(word, n))).n AS counts"))
     )
-    return profiles.select("target_id", "taxon").join(best, "target_id", "left")
+    n_blocks = model.count() // taxa_per_block + 1
+    best = profiles.selectExpr("target_id", "taxon", "counts", "string(NULL) AS predicted", "double('-inf') AS likelihood")
+    for number in range(n_blocks):
+        block = model.where(f"pmod(hash(taxon), {n_blocks}) = {number}").toArrow().sort_by([("taxon", "descending")])
+        if len(block):
+            improve = partial(_improve_predictions, block=targets.sparkSession.sparkContext.broadcast(block))
+            best = materialize(best.mapInArrow(improve, best.schema))
+    return best.select("target_id", "taxon", "predicted")
 
 
 def held_out_accuracy(predictions: DataFrame) -> float | None:
     """The share of labelled targets that `predict_taxa` got right, or None without any."""
     return predictions.selectExpr("avg(int(predicted = taxon))").first()[0]
+
+
+def _improve_predictions(batches: Iterator[pa.RecordBatch], block: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Replace each target's prediction where a taxon of `block` explains it better."""
+    taxa, examples = block.value["taxon"].combine_chunks(), block.value["examples"].to_numpy()
+    seen = block.value["counts"].combine_chunks().flatten().to_numpy().reshape(-1, N_WORDS)
+    log_frequencies = _log_frequencies(seen)
+    for batch in in_pieces(batches, TARGETS_PER_PRODUCT):
+        counts = batch["counts"].flatten().to_numpy().reshape(-1, N_WORDS)
+        scores = counts @ log_frequencies.T
+        own = pc.index_in(batch["taxon"], taxa).fill_null(-1).to_numpy()
+        rows, own = np.flatnonzero(own >= 0), own[own >= 0]
+        by_others = (counts[rows] * _log_frequencies(seen[own] - counts[rows])).sum(axis=1)
+        scores[rows, own] = np.where(examples[own] > 1, by_others, -np.inf)
+
+        highest, candidate, so_far = scores.max(axis=1), taxa.take(scores.argmax(axis=1)), batch["likelihood"].to_numpy()
+        wins_tie = pc.greater(candidate, batch["predicted"]).fill_null(False).to_numpy(zero_copy_only=False)
+        predicted = pc.if_else((highest > so_far) | (highest == so_far) & wins_tie, candidate, batch["predicted"])
+        yield pa.record_batch([*batch.columns[:3], predicted, np.maximum(highest, so_far)], schema=batch.schema)
+
+
+def _log_frequencies(counts: np.ndarray) -> np.ndarray:
+    return np.log((counts + 1) / (counts.sum(axis=1, keepdims=True) + N_WORDS))

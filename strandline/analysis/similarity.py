@@ -7,13 +7,22 @@ from pyspark.sql import functions as F
 
 from strandline.kernels.sketches import EMPTY_BIN, minhash_signatures, shorten, signature_similarity
 from strandline.operators.seeds import Findings, scan_sequences, spread
-from strandline.runtime import broadcast_if_small, materialize
+from strandline.runtime import broadcast_if_small, filter_by_keys, materialize
 from strandline.settings import DEFAULT_SCHEME
 
 # A pair is compared if a whole band agrees: at similarity 0.5 with probability 99.8%, at 0.05 with 0.06%.
 BANDS = 96
 BINS_PER_BAND = 4
 
+# A bucket, or a value of one bin, is crowded if more targets than this have it.
+CROWD = 16
+
+# A target in a crowded bucket is told from the others there by further bands if at most this share of its bins
+# is crowded. It can then only be similar to another through bins that are not, and at similarity 0.5 some band
+# with such a bin still agrees with probability 99%. Targets that merely share a repeat are thus not all paired.
+MAX_CROWDED_SHARE = 0.35
+SUBDIVIDING_BANDS = 4
+
 _BANDS_LOOKED_BACK = 4
 _BINS = BANDS * BINS_PER_BAND
 _BAND_BYTES = BINS_PER_BAND * EMPTY_BIN.nbytes
@@ -42,7 +51,7 @@ def similar_targets(targets: DataFrame, min_similarity: float = 0.35, k: int = D
     families = materialize(signed.groupBy("family", "signature", "brief").agg(F.expr("min(target_id) AS head")))
     briefs = broadcast_if_small(families.select("head", "family", "brief"))
     related = materialize(
-        _heads_sharing_a_band(families)
+        candidate_pairs(families)
         .join(briefs.toDF("left_head", "left", "left_brief"), "left_head")
         .join(briefs.toDF("right_head", "right", "right_brief"), "right_head")
         .select("left", "right", similarity("left_brief", "right_brief").alias("similarity"))
@@ -61,18 +70,17 @@ def similar_targets(targets: DataFrame, min_similarity: float = 0.35, k: int = D
     )
 
 
-def _heads_sharing_a_band(families: DataFrame) -> DataFrame:
+def candidate_pairs(families: DataFrame) -> DataFrame:
     """The distinct pairs `left_head` < `right_head` whose signatures agree in a band that is not empty.
 
     Near copies agree in most bands. A band leaves a pair to the bands just before it if they agree
     too, which loses no pair and spares most of the duplicates.
     """
-    band = f"substr(signature, i * {_BAND_BYTES} + 1, {_BAND_BYTES})"
-    empty = f"X'{EMPTY_BIN.tobytes().hex() * BINS_PER_BAND}'"
-    all_buckets = f"transform(sequence(0, {BANDS - 1}), i -> if({band} = {empty}, NULL, xxhash64(i, {band})))"
+    n_bands = f"if(array_contains(subdivided, i), {SUBDIVIDING_BANDS}, 1)"
     lags = range(1, _BANDS_LOOKED_BACK + 1)
     buckets = (
-        families.selectExpr("head", f"{all_buckets} AS buckets")
+        families.join(broadcast_if_small(_subdivided_bands(families)), "head", "left")
+        .selectExpr("head", f"{_buckets(n_bands)} AS buckets")
         .selectExpr("*", "posexplode(buckets) AS (band_no, bucket)")
         .selectExpr("head", "bucket", *(f"get(buckets, band_no - {lag}) AS before{lag}" for lag in lags))
     )
@@ -86,6 +94,34 @@ def _heads_sharing_a_band(families: DataFrame) -> DataFrame:
     )
 
 
+def _buckets(n_bands: str) -> str:
+    """SQL for a signature's bucket in each band `i`, by that band and the next ones; null if the band is empty."""
+    empty = f"X'{EMPTY_BIN.tobytes().hex() * BINS_PER_BAND}'"
+    start, width = f"i * {_BAND_BYTES} + 1", f"{n_bands} * {_BAND_BYTES}"
+    wrapped = f"substr(signature, 1, {start} - 1 + {width} - {BANDS * _BAND_BYTES})"
+    bucket = f"xxhash64(i, substr(signature, {start}, {width}), {wrapped})"
+    return f"transform(sequence(0, {BANDS - 1}), i -> if(substr(signature, {start}, {_BAND_BYTES}) = {empty}, NULL, {bucket}))"
+
+
+def _subdivided_bands(families: DataFrame) -> DataFrame:
+    """For each `head` with few crowded bins, the bands in which its bucket is crowded and so gets `subdivided`."""
+
+    def crowded(rows: DataFrame) -> DataFrame:
+        return filter_by_keys(rows, rows.groupBy("key").count().where(F.col("count") > CROWD).select("key"), "semi")
+
+    buckets = families.selectExpr("head", f"posexplode({_buckets('1')}) AS (band_no, key)").where("key IS NOT NULL")
+    members = materialize(crowded(buckets).groupBy("head").agg(F.collect_list("band_no").alias("subdivided")))
+    bins = (
+        families.join(members, "head", "semi")
+        .selectExpr("head", "signature", f"explode(sequence(0, {_BINS - 1})) AS bin")
+        .withColumn("value", F.expr(f"substr(signature, bin * {EMPTY_BIN.nbytes} + 1, {EMPTY_BIN.nbytes})"))
+        .where(F.col("value") != F.lit(EMPTY_BIN.tobytes()))
+        .selectExpr("head", "xxhash64(bin, value) AS key")
+    )
+    counts = bins.groupBy("head").agg(F.count("*").alias("n_bins")).join(crowded(bins).groupBy("head").count(), "head")
+    return members.join(counts.where(f"count <= {MAX_CROWDED_SHARE} * n_bins"), "head", "semi")
+
+
 def _as_binary(matrix: np.ndarray) -> pa.Array:
     return pa.array([row.tobytes() for row in matrix], pa.binary())
 

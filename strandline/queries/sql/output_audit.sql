@@ -4,6 +4,8 @@ WITH outputs AS (
   FROM (SELECT DISTINCT * FROM paf_lines) GROUP BY attempt_id)
 SELECT run_id, chunk_id, shard_id, count(*) AS n_successes, coalesce(max(len(lines)), 0) AS n_lines,
        CASE WHEN bool_or(has_gaps) THEN 'missing_lines'
+            WHEN bool_or(NOT regexp_full_match(lines[-1], '(([^\t]*\t){11}[0-9]+(\t[^\t:]+:[^\t:]:[^\t]+)*)?\r?'))
+              THEN 'cut_short'
             WHEN count(DISTINCT coalesce(lines, [])) > 1 THEN 'disagreeing'
             WHEN n_lines = 0 THEN 'silent'
             ELSE 'ok' END AS status

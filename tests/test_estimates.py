@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from strandline.analysis import similarity
 from strandline.analysis.composition import composition_bins, held_out_accuracy, predict_taxa
 from strandline.analysis.confidence import held_out_quality, learn_hit_confidence
 from strandline.analysis.similarity import similar_targets
@@ -15,7 +16,7 @@ from strandline.queries import estimates
 from strandline.queries.inputs import Workspace
 from strandline.sources.tables import load_table
 from tests.brute_force import canonical_words, grouped, reverse_complement
-from tests.helpers import TARGETS, random_dna, rows_of
+from tests.helpers import TARGETS, assert_same_rows, mutated, random_dna, rows_of
 
 
 def words_by(rows, key, k):
@@ -185,3 +186,29 @@ def test_fewer_contigs_than_bins(spark):
         [(1, "A" * 1003), (2, "t" * 2000), (3, "A" * 1002), (4, None)], "id bigint, seq string"
     )
     assert sorted(map(tuple, composition_bins(contigs, ["id"]).collect())) == [(1, 1000, 0), (2, 1997, 0)]
+
+
+def test_targets_that_only_share_a_repeat_make_candidates_in_proportion(spark, monkeypatch):
+    repeat, find_pairs, n_candidates = random_dna(300, "repeat"), similarity.candidate_pairs, []
+
+    def counting(families):
+        n_candidates.append((pairs := find_pairs(families)).count())
+        return pairs
+
+    monkeypatch.setattr(similarity, "candidate_pairs", counting)
+    for n_targets in (1000, 4000):
+        rows = [(n, "t", 0, repeat + random_dna(900, n)) for n in range(n_targets)]
+        rows += [(-n, "relative", 0, rows[n][3][:840] + random_dna(360, -n)) for n in range(1, 201)]
+        found = {(row.target_a, row.target_b) for row in similar_targets(spark.createDataFrame(rows, TARGETS)).collect()}
+        assert found <= {(-n, n) for n in range(1, 201)} and len(found) >= 0.97 * 200
+    assert n_candidates[1] <= 4 * n_candidates[0]
+
+
+def test_a_large_family_of_relatives_keeps_its_pairs(spark):
+    rows = [(n, "t", 0, mutated(random_dna(3000, "ancestor"), 0.01, n)) for n in range(100)]
+    assert similar_targets(spark.createDataFrame(rows, TARGETS)).count() >= 0.99 * 100 * 99 / 2
+
+
+def test_taxa_are_the_same_whatever_the_size_of_the_models_blocks(spark, data_dir):
+    targets = load_table(spark, data_dir, "ref_targets")
+    assert_same_rows(predict_taxa(targets, taxa_per_block=3), predict_taxa(targets))
