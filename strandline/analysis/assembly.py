@@ -16,7 +16,8 @@ def assemble_reads(reads: DataFrame, overlaps: DataFrame, min_score: int = 200,
     its best overlap, and mutual picks are links; a ring is opened at its smallest pair. A contig is its first
     read and then what each next one adds, in upper case and with N for any odd letter.
     """
-    steps = materialize(_open_rings(materialize(_mutual_picks(_end_overlaps(reads, overlaps, min_score, max_overhang)))))
+    links = materialize(_mutual_picks(_end_overlaps(reads, overlaps, min_score, max_overhang)))
+    steps = materialize(_open_rings(links))
     bases = F.upper(F.regexp_replace("seq", "[^ACGTacgt]", "N"))
     oriented = F.when(F.col("place.reversed"), reverse_complement(bases)).otherwise(bases)
     added = F.right(oriented, F.expr("int(nvl(place.n_added, length(seq)))")).alias("bases")
@@ -80,7 +81,8 @@ def _mutual_picks(end_overlaps: DataFrame) -> DataFrame:
 
 def _open_rings(steps: DataFrame) -> DataFrame:
     """Take the smallest link out of every component in which all reads have two."""
-    members = steps.groupBy(F.expr("read_id AS node")).agg(F.count("*").alias("degree"), F.min("partner").alias("partner"))
+    by_read = steps.groupBy(F.expr("read_id AS node"))
+    members = by_read.agg(F.count("*").alias("degree"), F.min("partner").alias("partner"))
     cuts = (
         members.join(connected_components(steps.where("read_id < partner").select("read_id", "partner")), "node")
         .groupBy("component")
@@ -108,5 +110,7 @@ def _walks(steps: DataFrame) -> DataFrame:
     while walks.where("NOT done").count():
         earlier = walks.selectExpr("visit AS origin", "origin AS further", "distance AS more", "done")
         jumped = walks.drop("done").join(earlier, "origin")
-        walks = write_out(jumped.selectExpr("visit", "further AS origin", "distance + more AS distance", "n_added", "done"))
+        walks = write_out(
+            jumped.selectExpr("visit", "further AS origin", "distance + more AS distance", "n_added", "done")
+        )
     return walks

@@ -76,7 +76,8 @@ def predict_taxa(targets: DataFrame, min_bases: int = 500, taxa_per_block: int =
         .agg(F.expr("sort_array(collect_list(struct(word, n))).n AS counts"))
     )
     n_blocks = model.count() // taxa_per_block + 1
-    best = profiles.selectExpr("target_id", "taxon", "counts", "string(NULL) AS predicted", "double('-inf') AS likelihood")
+    no_prediction = ("string(NULL) AS predicted", "double('-inf') AS likelihood")
+    best = profiles.selectExpr("target_id", "taxon", "counts", *no_prediction)
     for number in range(n_blocks):
         block = model.where(f"pmod(hash(taxon), {n_blocks}) = {number}").toArrow().sort_by([("taxon", "descending")])
         if len(block):
@@ -103,7 +104,8 @@ def _improve_predictions(batches: Iterator[pa.RecordBatch], block: Broadcast) ->
         by_others = (counts[rows] * _log_frequencies(seen[own] - counts[rows])).sum(axis=1)
         scores[rows, own] = np.where(examples[own] > 1, by_others, -np.inf)
 
-        highest, candidate, so_far = scores.max(axis=1), taxa.take(scores.argmax(axis=1)), batch["likelihood"].to_numpy()
+        highest, so_far = scores.max(axis=1), batch["likelihood"].to_numpy()
+        candidate = taxa.take(scores.argmax(axis=1))
         wins_tie = pc.greater(candidate, batch["predicted"]).fill_null(False).to_numpy(zero_copy_only=False)
         predicted = pc.if_else((highest > so_far) | (highest == so_far) & wins_tie, candidate, batch["predicted"])
         yield pa.record_batch([*batch.columns[:3], predicted, np.maximum(highest, so_far)], schema=batch.schema)

@@ -100,7 +100,8 @@ def _buckets(n_bands: str) -> str:
     start, width = f"i * {_BAND_BYTES} + 1", f"{n_bands} * {_BAND_BYTES}"
     wrapped = f"substr(signature, 1, {start} - 1 + {width} - {BANDS * _BAND_BYTES})"
     bucket = f"xxhash64(i, substr(signature, {start}, {width}), {wrapped})"
-    return f"transform(sequence(0, {BANDS - 1}), i -> if(substr(signature, {start}, {_BAND_BYTES}) = {empty}, NULL, {bucket}))"
+    is_empty = f"substr(signature, {start}, {_BAND_BYTES}) = {empty}"
+    return f"transform(sequence(0, {BANDS - 1}), i -> if({is_empty}, NULL, {bucket}))"
 
 
 def _subdivided_bands(families: DataFrame) -> DataFrame:

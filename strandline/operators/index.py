@@ -81,7 +81,8 @@ def screen_by_hashes(seeds: DataFrame, wanted: DataFrame, n_bases: int) -> DataF
     cell = F.expr(f"pmod(xxhash64(hash), {n_cells}) AS _cell")
     bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64(hash), {field}) & 63))" for field in (46, 52, 58))
     cells = wanted.groupBy(cell).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    return seeds.select("*", cell).join(F.broadcast(cells), "_cell").where(f"_bits | {bits} = _bits").select(*seeds.columns)
+    looked_up = seeds.select("*", cell).join(F.broadcast(cells), "_cell")
+    return looked_up.where(f"_bits | {bits} = _bits").select(*seeds.columns)
 
 
 def target_seeds(targets: DataFrame, scheme: SeedScheme = DEFAULT_SCHEME, in_shard_order: bool = False) -> DataFrame:

@@ -51,7 +51,8 @@ def minimizers(sequences: DataFrame, keep: Sequence[str], scheme: SeedScheme = D
     A seed is a k-mer whose hash is the smallest, ties included, among `w` consecutive valid k-mers.
     Both strands give the same hashes. A long sequence is seeded in tiles, by many tasks.
     """
-    return tile_minimizers(spread(seeding_tiles(sequences.select(*keep, "seq"), scheme), *keep, "tile_no"), keep, scheme)
+    tiles = seeding_tiles(sequences.select(*keep, "seq"), scheme)
+    return tile_minimizers(spread(tiles, *keep, "tile_no"), keep, scheme)
 
 
 def read_seeds(reads: DataFrame, scheme: SeedScheme, longest: int | None = None) -> DataFrame:
@@ -59,7 +60,8 @@ def read_seeds(reads: DataFrame, scheme: SeedScheme, longest: int | None = None)
 
     Pass the length of the `longest` read if it is known. If that is one tile, no offsets need to be joined.
     """
-    tiles = spread(seeding_tiles(reads.selectExpr("read_id", "length(seq) AS seq_len", "seq"), scheme), "read_id", "tile_no")
+    measured = reads.selectExpr("read_id", "length(seq) AS seq_len", "seq")
+    tiles = spread(seeding_tiles(measured, scheme), "read_id", "tile_no")
     if (measure_lengths(reads)[1] if longest is None else longest) <= SEEDING_TILE_BASES:
         return tile_minimizers(tiles, ["read_id", "seq_len"], scheme, numbered=True)
     key = ["read_id", "tile_no"]

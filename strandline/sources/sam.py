@@ -102,7 +102,8 @@ def _alignment_lines(alignments: DataFrame, reads: DataFrame) -> DataFrame:
         "upper(seq)",
         "qual",
     ]
-    tags = ["'NM:i:' || n_edits", "'tp:A:' || tp", "'cm:i:' || cm", "'s1:i:' || s1", "'s2:i:' || s2", "'zi:Z:' || read_id"]
+    values = {"NM:i": "n_edits", "tp:A": "tp", "cm:i": "cm", "s1:i": "s1", "s2:i": "s2", "zi:Z": "read_id"}
+    tags = [f"'{tag}:' || {column}" for tag, column in values.items()]
     values = [f"nvl(nullif(string({field}), ''), '*')" for field in fields]
     return (
         printable.join(alignments, "read_id", "left")

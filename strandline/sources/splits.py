@@ -56,7 +56,8 @@ def scan_splits(
     return (
         files.where("n_bytes > 0")
         .withColumn("start", F.expr(f"explode(sequence(0L, n_bytes - 1, {size}))"))
-        .selectExpr("*", f"least(start + {size}, n_bytes) AS end", f"is_last_part AND start + {size} >= n_bytes AS is_last")
+        .withColumn("end", F.expr(f"least(start + {size}, n_bytes)"))
+        .withColumn("is_last", F.expr("is_last_part AND end = n_bytes"))
         .repartition(n_tasks)
         .withColumn("n", count_splits(F.struct("*")))
         .selectExpr("*", f"sum(n) {in_order} - n AS before", f"row_number() {in_order} - 1 AS split_no")

@@ -199,7 +199,7 @@ def test_targets_that_only_share_a_repeat_make_candidates_in_proportion(spark, m
     for n_targets in (1000, 4000):
         rows = [(n, "t", 0, repeat + random_dna(900, n)) for n in range(n_targets)]
         rows += [(-n, "relative", 0, rows[n][3][:840] + random_dna(360, -n)) for n in range(1, 201)]
-        found = {(row.target_a, row.target_b) for row in similar_targets(spark.createDataFrame(rows, TARGETS)).collect()}
+        found = {row[:2] for row in similar_targets(spark.createDataFrame(rows, TARGETS)).collect()}
         assert found <= {(-n, n) for n in range(1, 201)} and len(found) >= 0.97 * 200
     assert n_candidates[1] <= 4 * n_candidates[0]
 

@@ -102,7 +102,8 @@ def test_mixed_files_are_read_by_ending_and_the_rest_set_aside(spark, tmp_path,
 
 
 def test_every_file_of_a_folder_is_read_or_set_aside(spark, tmp_path, folder_of):
-    files = {".a.fq": FASTQ, "_b.fa": FASTA, "c.fq.gz": b"", "d.fa": b"", "e.txt": b"", "_SUCCESS": b"", ".d.fa.crc": b"?"}
+    files = {".a.fq": FASTQ, "_b.fa": FASTA, "c.fq.gz": b"", "d.fa": b"", "e.txt": b""}
+    files |= {"_SUCCESS": b"", ".d.fa.crc": b"?"}
     folder, rejects = folder_of(files), str(tmp_path / "rejects")
     records = read_sequences(spark, folder, "drop", rejects).orderBy("seq_id").collect()
     assert [record.name for record in records] == ["r1", "r2", "a", "b"]
@@ -114,7 +115,8 @@ def test_every_file_of_a_folder_is_read_or_set_aside(spark, tmp_path, folder_of)
 def test_records_are_the_same_wherever_splits_cut_them(spark, monkeypatch, folder_of, split_bytes):
     monkeypatch.setattr(splits, "MAX_SPLIT_BYTES", split_bytes)
     monkeypatch.setattr(splits, "SEARCH_BYTES", 2)
-    rng, parts = random.Random(4), [b">", b"@", b"\n", b"\n>", b"\n@", b"\r\n", b"\r", b"AC", b" ", "é".encode(), b"\xff"]
+    rng = random.Random(4)
+    parts = [b">", b"@", b"\n", b"\n>", b"\n@", b"\r\n", b"\r", b"AC", b" ", "é".encode(), b"\xff"]
     files = {f"{n:02}.f{'aq'[n % 2]}": b"".join(rng.choices(parts, k=10 * n)) for n in range(20)}
     files |= {"20.fa": codecs.BOM_UTF8 + FASTA, "21.fq": codecs.BOM_UTF8 + FASTQ, "22.fa": codecs.BOM_UTF8}
     uploads = [{"file_id": n, "path": path, "content": content} for n, (path, content) in enumerate(files.items())]

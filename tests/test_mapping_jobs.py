@@ -141,10 +141,12 @@ def test_the_same_options_go_on_after_a_stop(tmp_path, query_file, index_path, m
 
 @pytest.mark.parametrize("direction", [1, -1])
 def test_feeds_may_come_in_any_order_and_twice(spark, tmp_path, direction):
-    path, rejects, targets = str(tmp_path / "index"), str(tmp_path / "rejects"), spark.createDataFrame(DATABASE, TARGETS)
+    path, rejects = str(tmp_path / "index"), str(tmp_path / "rejects")
+    targets = spark.createDataFrame(DATABASE, TARGETS)
     later = NOON + timedelta(hours=1)
-    older = [(9, 1, "upsert", "a", 0, SHARED, NOON), (8, 2, "delete", None, None, None, NOON), (7, 3, "?", *[None] * 3, NOON)]
-    newer = [(1, 1, "delete", None, None, None, later), (2, 2, "upsert", "b", 5, UNIQUE[:500], later), older[2]]
+    unusable = (7, 3, "rename", None, None, None, NOON)
+    older = [(9, 1, "upsert", "a", 0, SHARED, NOON), (8, 2, "delete", None, None, None, NOON), unusable]
+    newer = [(1, 1, "delete", None, None, None, later), (2, 2, "upsert", "b", 5, UNIQUE[:500], later), unusable]
     write_index(targets, path)
     for feed in [older, newer][::direction] + [older]:
         update_index(spark.createDataFrame(feed, SCHEMAS["target_changes"]), path, rejects)

@@ -49,7 +49,8 @@ def test_a_long_contig_is_seeded_by_many_tasks_with_the_same_result(spark, monke
     monkeypatch.setattr(seeds, "SEEDING_TILE_BASES", 100)
     genome = random_dna(2000, 1) + "é" + "A" * 90 + random_dna(1905, 2)
     targets = [{"target_id": 1, "name": "t", "shard_id": 0, "seq": genome}]
-    reads = [{"read_id": n, "name": "r", "seq": seq} for n, seq in enumerate([mutated(genome, 0.02, 1), genome[:99], ""])]
+    read_bases = [mutated(genome, 0.02, 1), genome[:99], ""]
+    reads = [{"read_id": n, "name": "r", "seq": seq} for n, seq in enumerate(read_bases)]
     frame = spark.createDataFrame(targets, TARGETS)
     found = seeds.minimizers(frame, ["target_id"]).selectExpr("pos", "hash", "rev", "spark_partition_id()").collect()
     assert sorted(row[:3] for row in found) == sorted(brute_force.seeds(genome))

@@ -61,7 +61,8 @@ def hits_of_records(records, targets):
 
 def written(record):
     title = " ".join(part for part in (record["name"], record["description"]) if part is not None)
-    lines = [f">{title}", record["seq"]] if record["qual"] is None else [f"@{title}", record["seq"], "+", record["qual"]]
+    seq, qual = record["seq"], record["qual"]
+    lines = [f">{title}", seq] if qual is None else [f"@{title}", seq, "+", qual]
     return "".join(f"{line}\n" for line in lines).encode()
 
 
@@ -159,7 +160,8 @@ def test_resume_file_mapping(spark, data_dir, table):
         sizes = {"first_seq_id": first, "n_records": len(chunk), "n_bytes": len(b"".join(map(written, chunk)))}
         for shard in table("index_shards"):
             counts = [len(hits.get((r["file_id"], r["record_no"], shard["shard_id"]), [])) for r in chunk]
-            expected.append({"chunk_no": chunk_no, **shard, **sizes, "n_mapped": sum(map(bool, counts)), "n_hits": sum(counts)})
+            found = {"n_mapped": sum(map(bool, counts)), "n_hits": sum(counts)}
+            expected.append({"chunk_no": chunk_no, **shard, **sizes, **found})
         first += len(chunk)
     assert_same_rows(mapping.resume_file_mapping(spark, data_dir), expected)
 
@@ -173,7 +175,8 @@ def test_external_run_report(spark, data_dir, table):
             failures = [{"exit_code": 1, "chunk_lines": None, "chunk_bytes": None}] * (shard["shard_path"] == failing)
             expected += [{**task, "start_no": n, **outcome} for n, outcome in enumerate([*failures, success], 1)]
     report = mapping.external_run_report(spark, data_dir)
-    assert_same_rows(report.where("worker != '' AND started_at <= ended_at").drop("worker", "started_at", "ended_at"), expected)
+    timed = report.where("worker != '' AND started_at <= ended_at")
+    assert_same_rows(timed.drop("worker", "started_at", "ended_at"), expected)
 
 
 def test_read_sequences(spark, data_dir, table):
@@ -342,7 +345,8 @@ def test_evaluate_assemblies(spark, data_dir, table, sql_rows):
         same_line = (left["target_id"], left["strand"]) == (right["target_id"], right["strand"])
         return not same_line or abs(target_gap - (right["qstart"] - left["qend"])) >= 50
 
-    contigs = [{**r, "read_id": (r["file_id"], r["record_no"]), "sample": r["file_id"]} for r in sql_rows("fasta_records")]
+    records = sql_rows("fasta_records")
+    contigs = [{**r, "read_id": (r["file_id"], r["record_no"]), "sample": r["file_id"]} for r in records]
     hits_by_file, expected = grouped(primaries(brute_force.mapped(contigs, table("ref_targets"))), "sample"), []
     for file_id, own in grouped(contigs, "file_id").items():
         hits, n_bases = sorted(hits_by_file.get(file_id, []), key=itemgetter("qstart")), sum(len(r["seq"]) for r in own)
@@ -350,6 +354,8 @@ def test_evaluate_assemblies(spark, data_dir, table, sql_rows):
         aligned = sum(map(covered, by_contig))
         on_targets = len({(hit["target_id"], pos) for hit in hits for pos in range(hit["tstart"], hit["tend"])})
         lengths = sorted((hit["qend"] - hit["qstart"] for hit in hits), reverse=True)
+        filling = zip(lengths, accumulate(lengths), strict=True)
+        target_bases = sum({hit["target_id"]: hit["tlen"] for hit in hits}.values())
         expected.append(
             {
                 "file_id": file_id,
@@ -358,10 +364,10 @@ def test_evaluate_assemblies(spark, data_dir, table, sql_rows):
                 "n_unaligned": len(own) - len(by_contig),
                 "aligned_bases": aligned,
                 "covered_bases": on_targets,
-                "recovered_share": on_targets / sum({h["target_id"]: h["tlen"] for h in hits}.values()) if hits else None,
+                "recovered_share": on_targets / target_bases if hits else None,
                 "duplication": aligned / on_targets if hits else None,
                 "n_misassemblies": sum(is_break(*pair) for pieces in by_contig for pair in pairwise(pieces)),
-                "na50": next((n for n, so_far in zip(lengths, accumulate(lengths), strict=True) if 2 * so_far >= n_bases), None),
+                "na50": next((length for length, so_far in filling if 2 * so_far >= n_bases), None),
             }
         )
     assert_same_rows(reads.evaluate_assemblies(spark, data_dir), expected)
@@ -370,7 +376,9 @@ def test_evaluate_assemblies(spark, data_dir, table, sql_rows):
 def test_extend_alignments(spark, data_dir, table, whole_hits):
     read_bases = {read["read_id"]: read["seq"] for read in table("query_reads")}
     target_bases = {target["target_id"]: target["seq"] for target in table("ref_targets")}
-    expected = [brute_force.extended(hit, read_bases[hit["read_id"]], target_bases[hit["target_id"]]) for hit in whole_hits]
+    expected = [
+        brute_force.extended(hit, read_bases[hit["read_id"]], target_bases[hit["target_id"]]) for hit in whole_hits
+    ]
     assert_same_rows(reads.extend_alignments(spark, data_dir), expected)
 
 

@@ -31,7 +31,8 @@ def test_the_audit_reports_gaps_cut_lines_and_retries_that_disagree(spark):
     }
     tries = [(10 * chunk + n, chunk, lines) for chunk, (_, own) in outputs.items() for n, lines in enumerate(own)]
     attempts = [attempt(attempt_id, chunk) for attempt_id, chunk, _ in tries] + [attempt(99, 0, exit_code=1)]
-    printed = [(attempt_id, 1, 0, *line) for attempt_id, _, lines in [*tries, (99, 0, {4: "q"})] for line in lines.items()]
+    printed = [(attempt_id, 1, 0, *line) for attempt_id, _, lines in tries for line in lines.items()]
+    printed.append((99, 1, 0, 4, "q"))
     audit = audit_output(
         spark.createDataFrame(attempts * 2, SCHEMAS["task_attempts"]),
         spark.createDataFrame(printed * 2, SCHEMAS["paf_lines"]),
@@ -43,7 +44,8 @@ def test_the_audit_reports_gaps_cut_lines_and_retries_that_disagree(spark):
 
 def test_an_attempt_is_slow_only_for_its_chunks_size_and_its_shard(spark):
     chunks = [(chunk_id, 1, "c", n_bytes, None, NOON) for chunk_id, n_bytes in enumerate([100, 100, 800])]
-    attempts = [attempt(0, 0, 1), attempt(1, 1, 11), attempt(2, 2, 8), attempt(3, 0, 50, shard_id=1), attempt(4, 0, 99, 1)]
+    attempts = [attempt(0, 0, 1), attempt(1, 1, 11), attempt(2, 2, 8)]
+    attempts += [attempt(3, 0, 50, shard_id=1), attempt(4, 0, 99, exit_code=1)]
     slow = slow_attempts(
         spark.createDataFrame(attempts, SCHEMAS["task_attempts"]), spark.createDataFrame(chunks, SCHEMAS["run_chunks"])
     )
@@ -52,12 +54,14 @@ def test_an_attempt_is_slow_only_for_its_chunks_size_and_its_shard(spark):
 
 def test_calibration_counts_the_labelled_primaries_from_each_cutoff_up(spark):
     rows = [(60, "P", 1), (60, "P", 1), (15, "P", 0), (10, "P", 1), (0, "P", 0), (0, "S", 0), (60, "P", None)]
-    frame = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], "hit_id long, mapq int, tp string, correct int")
+    schema = "hit_id bigint, mapq int, tp string, correct int"
+    frame = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], schema)
     bands = mapq_calibration(frame.drop("correct"), frame.select("hit_id", "correct"), band_width=10)
     assert sorted(bands.collect()) == [(0, 1, 1, 1.0, 0.4), (10, 2, 1, 0.8, 0.25), (60, 2, 0, 0.4, 0.0)]
 
 
 def test_the_spectrum_shows_what_each_repeat_limit_keeps_and_costs(spark):
-    seeds = spark.createDataFrame([(value, 0) for value in [1, 2, 3, 3, *[4] * 3, *[5] * 3]], "hash long, shard_id long")
+    hashes = [1, 2, 3, 3, 4, 4, 4, 5, 5, 5]
+    seeds = spark.createDataFrame([(value, 0) for value in hashes], "hash bigint, shard_id bigint")
     spectrum = sorted(seed_spectrum(index_of_seeds(seeds, spark.createDataFrame([], TARGETS))).collect())
     assert spectrum == [pytest.approx(row) for row in [(1, 2, 2, 0.2, 0.2), (2, 1, 2, 0.4, 0.6), (4, 2, 6, 1.0, 2.4)]]
