@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandline.kernels.batches import in_pieces
-from strandline.runtime import broadcast_if_small, materialize, write_out
+from strandline.runtime import broadcast_if_small, materialize
 
 # A task contracts this many links at a time, in some tens of megabytes.
 LINKS_PER_PIECE = 250_000
@@ -21,21 +21,20 @@ def connected_components(links: DataFrame, links_per_piece: int = LINKS_PER_PIEC
     """Each linked `node` with a `component`, the id of some node that it is connected to.
 
     `links` has two columns of ids. Every task contracts the links that it holds to one root per component.
-    A node that got several roots links them, and those links are contracted in turn until none is left.
+    A node gets one root per piece at most and links them, and those links are contracted in turn until none is left.
     Roots are drawn anew in each pass, which shrinks long paths and busy hubs alike by a constant factor.
     """
     links = links.toDF("a", "b").selectExpr("bigint(a)", "bigint(b)").where("a != b")
-    passes = []
+    passes, n_pieces = [], None
     for seed in count():
         contract = partial(_contract_pieces, links_per_piece=links_per_piece, seed=seed)
-        roots = write_out(links.mapInArrow(contract, "node bigint, root bigint"))
-        leaders = roots.groupBy("node").agg(F.min("root").alias("component"))
-        passes.append(leaders)
-        bridges = roots.join(leaders, "node").where("root != component").selectExpr("component AS a", "root AS b")
-        links = materialize(bridges.distinct())
-        if not (n_links := links.count()):
+        found = links.mapInArrow(contract, "node bigint, root bigint")
+        roots = materialize(found.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots")))
+        passes.append(roots.selectExpr("node", "roots[0] AS component"))
+        links = roots.selectExpr("roots[0] AS a", "explode(slice(roots, 2, array_size(roots))) AS b")
+        if n_pieces == 1 or not (n_pieces := ceil(links.count() / links_per_piece)):
             break
-        links = links.repartitionByRange(ceil(n_links / links_per_piece), "a", "b")
+        links = links.repartitionByRange(n_pieces, "a", "b") if n_pieces > 1 else links.coalesce(1)
 
     components = passes.pop()
     for leaders in reversed(passes):
