@@ -194,11 +194,10 @@ def _descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _label(sketches: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
     """Name each component by its smallest id, and hand that to every row whose set is one of its nodes."""
-    members = materialize(
-        nodes.join(components, "node", "left").selectExpr("high", "low", "first_id", "nvl(component, node) AS component")
-    )
-    names = members.groupBy("component").agg(F.min("first_id").alias("name"))
-    named = materialize(members.join(materialize(names), "component").select("high", "low", "name"))
+    members = nodes.join(components, "node", "left").withColumn("component", F.nvl("component", "node"))
+    # Stored first, the names come straight from a shuffle, where Spark can split a huge component's partition.
+    names = materialize(members.groupBy("component").agg(F.min("first_id").alias("name")))
+    named = members.join(names, "component").select("high", "low", "name")
     return sketches.join(named, ["high", "low"], "left").selectExpr(
         "doc.doc_id",
         "n_shingles",
