@@ -53,7 +53,7 @@ def slow_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_run_output(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every successful task's recorded output for lost lines and for retries that disagree."""
+    """Check every successful task's recorded output for gaps, a cut last line and retries that disagree."""
     return runs.audit_output(*_tables(spark, data_dir, "task_attempts", "paf_lines"))
 
 
