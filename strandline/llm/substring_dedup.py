@@ -124,7 +124,8 @@ def _with_first_place(places: DataFrame, among: DataFrame) -> DataFrame:
         .where("first.doc_id < last_id")
         .selectExpr("hash", "first.doc_id AS source_id", "first.position AS source_position")
     )
-    return places.join(broadcast_if_small(firsts), "hash").where("source_id < doc_id").drop("hash")
+    # Stored first, both sides come straight from a shuffle, where Spark can split the partition of a hot hash.
+    return places.join(materialize(firsts).hint("merge"), "hash").where("source_id < doc_id").drop("hash")
 
 
 def _anchors(texts: DataFrame) -> DataFrame:
