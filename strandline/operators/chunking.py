@@ -4,12 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from strandline.functions.dna import base_count
-from strandline.operators.running import running
-from strandline.runtime import broadcast_if_small, materialize
+from strandline.operators.running import number_rows, running
+from strandline.runtime import materialize
 from strandline.settings import require_at_least
 
+MAX_LISTED_SHARDS = 10_000
+
 
 def assign_chunks(
     records: DataFrame,
@@ -57,9 +60,14 @@ def shard_targets(targets: DataFrame, n_shards: int) -> DataFrame:
     )
 
 
-def pair_chunks(chunks: DataFrame, shards: DataFrame) -> DataFrame:
+def pair_chunks(chunks: DataFrame, shards: DataFrame, max_listed: int = MAX_LISTED_SHARDS) -> DataFrame:
     """List the tasks of a run: each chunk with each shard once, with the columns of both.
 
-    The product is the result itself. The list of shards is broadcast if it measures small, as it nearly always does.
+    Up to `max_listed` shards become a constant that every chunk is expanded by, without a shuffle. With more,
+    every chunk is fanned out over the shard numbers and joined to the shard with that number.
     """
-    return chunks.crossJoin(broadcast_if_small(shards))
+    listed = [row[0] for row in shards.select(F.to_json(F.struct("*"))).take(max_listed + 1)]
+    if len(listed) <= max_listed:
+        return chunks.select("*", F.inline(F.from_json(F.lit(f"[{','.join(listed)}]"), ArrayType(shards.schema))))
+    fanned_out = chunks.withColumn("_shard_no", F.expr(f"explode(sequence(0L, {shards.count() - 1}L))"))
+    return fanned_out.join(number_rows(shards, [], ["shard_id"], "_shard_no"), "_shard_no").drop("_shard_no")

@@ -28,7 +28,8 @@ def connected_components(links: DataFrame, links_per_piece: int = LINKS_PER_PIEC
     passes, n_pieces = [], None
     for seed in count():
         contract = partial(_contract_pieces, links_per_piece=links_per_piece, seed=seed)
-        found = links.mapInArrow(contract, "node bigint, root bigint")
+        # Sorted, a task that is run again cuts the same pieces and so names the same roots.
+        found = links.sortWithinPartitions("a", "b").mapInArrow(contract, "node bigint, root bigint")
         roots = materialize(found.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots")))
         passes.append(roots.selectExpr("node", "roots[0] AS component"))
         links = roots.selectExpr("roots[0] AS a", "explode(slice(roots, 2, array_size(roots))) AS b")
