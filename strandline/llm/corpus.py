@@ -26,20 +26,22 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def keyed_rows(docs: DataFrame, key: str) -> DataFrame:
+    """Every row as a struct `row` beside its `key` as `doc`. That keeps the caller's columns apart from ours."""
+    return docs.select(F.struct("*").alias("row"), F.expr(key).alias("doc"))
+
+
 def with_findings(docs: DataFrame, findings: DataFrame, key: str = DOC_KEY) -> DataFrame:
-    """Every row of `docs` as a struct `row`, beside the columns of the `findings` whose `doc` is its `key`.
+    """The `keyed_rows` of `docs` with the columns of their `findings`, which are null where there is none.
 
-    They are null where there is none. Wrapping keeps the caller's columns apart from ours, whatever
-    their names. The texts are shuffled only if the findings measure too much to be broadcast.
+    The texts are shuffled only if the findings measure too much to be broadcast.
     """
-    rows = docs.select(F.struct("*").alias("row"), F.expr(key).alias("doc"))
-    return rows.join(broadcast_if_small(findings), "doc", "left")
+    return keyed_rows(docs, key).join(broadcast_if_small(findings), "doc", "left")
 
 
 def select_documents(docs: DataFrame, keys: DataFrame, how: str, key: str = DOC_KEY) -> DataFrame:
     """Keep (`how="semi"`) or remove (`how="anti"`) the rows whose `key` is in the one column of `keys`."""
-    rows = docs.select(F.struct("*").alias("row"), F.expr(key).alias("doc"))
-    return rows.join(broadcast_if_small(keys.toDF("doc")), "doc", how).select("row.*")
+    return keyed_rows(docs, key).join(broadcast_if_small(keys.toDF("doc")), "doc", how).select("row.*")
 
 
 def one_row_per(docs: DataFrame, key: str) -> DataFrame:
@@ -48,7 +50,7 @@ def one_row_per(docs: DataFrame, key: str) -> DataFrame:
     repeated = broadcast_if_small(counts.where("count > 1 AND doc IS NOT NULL").select("doc"))
     if repeated.isEmpty():
         return docs
-    rows = docs.select(F.struct("*").alias("row"), F.expr(key).alias("doc"))
+    rows = keyed_rows(docs, key)
     chosen = rows.join(repeated, "doc", "semi").groupBy("doc").agg(F.expr("min_by(row, md5(to_json(row))) AS row"))
     return rows.join(repeated, "doc", "anti").unionByName(chosen).select("row.*")
 

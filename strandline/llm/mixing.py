@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandline.llm.corpus import one_row_per, with_findings, with_text
+from strandline.llm.corpus import keyed_rows, one_row_per, with_text
 from strandline.llm.words import SPACED_WORD
 from strandline.operators.running import number_rows, running
 from strandline.runtime import broadcast_if_small, materialize
@@ -88,7 +88,7 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     copies = mix.pieces.groupBy("doc", "epoch").agg(
         F.min("shard").alias("shard"), F.max("end").alias("taken"), F.max("size").alias("size")
     )
-    rows = with_findings(one_row_per(docs, _KEY), copies, _KEY).where("epoch IS NOT NULL")
+    rows = keyed_rows(one_row_per(docs, _KEY), _KEY).join(copies, "doc")
     row = F.col("row")
     for name in ("epoch", "shard", "taken"):
         row = row.withField(name, F.col(name))
