@@ -77,7 +77,7 @@ def screen_by_hashes(seeds: DataFrame, wanted: DataFrame, n_bases: int) -> DataF
 
     A Bloom filter is broadcast as a table of at most `MAX_FILTER_CELLS` longs. It never drops a wanted hash.
     """
-    n_cells = min(n_bases // 16 + 1, MAX_FILTER_CELLS)
+    n_cells = min(1 << (n_bases // 16).bit_length(), MAX_FILTER_CELLS)
     cell = F.expr(f"pmod(xxhash64(hash), {n_cells}) AS _cell")
     bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64(hash), {field}) & 63))" for field in (46, 52, 58))
     cells = wanted.groupBy(cell).agg(F.expr(f"bit_or({bits}) AS _bits"))

@@ -20,7 +20,7 @@ HIT_SCHEMA = (
 HIT_COLUMNS = tuple(field.split()[0] for field in HIT_SCHEMA.split(","))
 
 # Screening the index pays while the reads are a small share of the database, and do not fill the filter.
-MAX_SCREENING_SHARE = 0.5
+MAX_SCREENING_SHARE = 0.1
 MAX_SCREENING_BASES = 200_000_000
 
 

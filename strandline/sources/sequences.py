@@ -95,8 +95,9 @@ def _read(files: DataFrame, file_format: Column, on_bad: OnBad, rejects_path: st
         staging = scratch_path(spark, "unpacked")
         damaged = stage_compressed(packed, staging).where("status != 'ok'")
         unreadable = unreadable.union(damaged.selectExpr("file_id", "path", "'damaged_gzip'"))
-        copies = list_files(spark, staging, ID_IN_NAME).join(packed.select("file_id", "format"), "file_id")
-        plain = plain.unionByName(copies)
+        copies = list_files(spark, staging, ID_IN_NAME)
+        # A copy's name has lost the `.gz` that made it FASTQ unless it says otherwise.
+        plain = plain.unionByName(copies.withColumn("format", F.coalesce(file_format, F.lit("fastq"))))
     records, _ = run_together(
         spark, lambda: frame_files(plain, **framing), lambda: _screen_files(unreadable, on_bad, rejects_path)
     )

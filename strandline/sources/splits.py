@@ -52,18 +52,19 @@ def scan_splits(
                     yield parse(split, lines)
 
     size, n_tasks = _split_bytes(files.sparkSession), task_count(files.sparkSession)
-    in_order = "OVER (PARTITION BY file_id ORDER BY length(path), path, start)"
-    return (
+    splits = (
         files.where("n_bytes > 0")
         .withColumn("start", F.expr(f"explode(sequence(0L, n_bytes - 1, {size}))"))
         .withColumn("end", F.expr(f"least(start + {size}, n_bytes)"))
         .withColumn("is_last", F.expr("is_last_part AND end = n_bytes"))
-        .repartition(n_tasks)
-        .withColumn("n", count_splits(F.struct("*")))
-        .selectExpr("*", f"sum(n) {in_order} - n AS before", f"row_number() {in_order} - 1 AS split_no")
-        .repartition(n_tasks)
-        .mapInArrow(parse_splits, schema)
     )
+    if files.where(f"n_bytes > {size} OR NOT is_last_part").isEmpty():
+        splits = splits.selectExpr("*", "0L AS before", "0 AS split_no")
+    else:
+        in_order = "OVER (PARTITION BY file_id ORDER BY length(path), path, start)"
+        counted = splits.repartition(n_tasks).withColumn("n", count_splits(F.struct("*")))
+        splits = counted.selectExpr("*", f"sum(n) {in_order} - n AS before", f"row_number() {in_order} - 1 AS split_no")
+    return splits.repartition(n_tasks).mapInArrow(parse_splits, schema)
 
 
 def _split_bytes(spark: SparkSession) -> int:
