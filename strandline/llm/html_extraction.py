@@ -29,6 +29,8 @@ STOP_WORDS = frozenset(
     """.split()
 )
 
+_BLOCK = "text string, link_chars int, zone int, prose boolean, n_chars int, stop_density double"
+
 
 def extract_main_text(pages: DataFrame, stop_words: Set[str] = STOP_WORDS) -> DataFrame:
     """For every row of `pages`: `page_id`, `url`, the main `text` of its `html`, and that text's `blocks`.
@@ -68,7 +70,7 @@ def _measured_blocks(html: Column, stop_words: Set[str]) -> Column:
         words = text.lower().split()
         return sum(map(stop_words.__contains__, words)) / len(words)
 
-    @F.arrow_udf("array<struct<text string, link_chars int, zone int, prose boolean, n_chars int, stop_density double>>")
+    @F.arrow_udf(f"array<struct<{_BLOCK}>>")
     def measure_blocks(pages: pa.Array) -> pa.Array:
         measured = (
             [(*block, len(block.text), stop_density(block.text)) for block in split_blocks(page.as_py() or "")]

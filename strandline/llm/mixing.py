@@ -153,7 +153,7 @@ def _pieces(placed: DataFrame, block_words: int) -> DataFrame:
         placed.where("taken > 0")
         .withColumn("epoch", F.expr("explode(sequence(0L, (taken - 1) div size))"))
         .selectExpr("*", "epoch * source_size + offset AS first", "least(size, taken - epoch * size) AS length")
-        .withColumn("block", F.expr(f"explode(sequence(first div {block_words}, (first + length - 1) div {block_words}))"))
+        .selectExpr("*", f"explode(sequence(first div {block_words}, (first + length - 1) div {block_words})) AS block")
         .selectExpr(
             "pool",
             "block",

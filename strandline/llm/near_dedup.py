@@ -35,6 +35,8 @@ LEAF_SIZE = 8
 # A region with more nodes is dealt over several tasks.
 REGION_PART = 4096
 
+_SKETCHES = f"doc {DOC_KEY_TYPE}, n_shingles bigint, high bigint, low bigint, signature array<bigint>"
+
 
 def find_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_SIMILARITY_PERCENT
@@ -57,9 +59,7 @@ def find_near_duplicates(
     spark = docs.sparkSession
     texts = docs.selectExpr(f"{DOC_KEY} AS doc", "text")
     sketch = partial(_sketch, shingle_words=shingle_words, n_trees=tree_count(min_percent))
-    sketches = materialize(
-        texts.mapInArrow(sketch, f"doc {DOC_KEY_TYPE}, n_shingles bigint, high bigint, low bigint, signature array<bigint>")
-    )
+    sketches = materialize(texts.mapInArrow(sketch, _SKETCHES))
     nodes = materialize(
         sketches.where("n_shingles > 0")
         .groupBy("high", "low")
@@ -75,11 +75,8 @@ def find_near_duplicates(
         .mapInArrow(partial(_list_shingles, shingle_words=shingle_words), "node bigint, shingles array<bigint>")
         .dropDuplicates(["node"])
     )
-    confirmed = (
-        candidates.join(sets.toDF("a", "left"), "a")
-        .join(sets.toDF("b", "right"), "b")
-        .where(f"{100 + min_percent}L * size(array_intersect(left, right)) >= {min_percent}L * (size(left) + size(right))")
-    )
+    similar = f"{100 + min_percent}L * size(array_intersect(x, y)) >= {min_percent}L * (size(x) + size(y))"
+    confirmed = candidates.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").where(similar)
     components, crowds = run_together(
         spark,
         lambda: materialize(connected_components(confirmed.select("a", "b"))),

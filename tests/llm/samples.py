@@ -66,7 +66,8 @@ def as_frame(spark: SparkSession, rows: Iterable[Document]) -> DataFrame:
 
 
 def stored(folder: str, table: str, *columns: str) -> list[tuple]:
-    return list(zip(*pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pydict().values(), strict=True))
+    values = pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pydict().values()
+    return list(zip(*values, strict=True))
 
 
 def bag(frame: DataFrame, *columns: str) -> Counter:

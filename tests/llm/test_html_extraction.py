@@ -24,7 +24,7 @@ CASES = [
     (None, ""),
     ("", ""),
     ("<nav>Menu</nav><footer>Foot", ""),
-    ("<article><h1>A &amp; B</h1><p>x&lt;y&#33; <b>bo</b>ld<br>next\n\t line&nbsp;end", "A & B x<y! bold next line end"),
+    ("<article><h1>A &amp; B</h1><p>x&lt;y&#33; <b>bo</b>ld<br>new\n\t line&nbsp;end", "A & B x<y! bold new line end"),
     ('<title>T</title><script>a="</p><article>"</script><style>p{}</style><article>1 < 2<!-- <p>no -->', "1 < 2"),
     ('<article><p title="a>b">One</p><div class="ad-slot">Buy</div><P>Two<span hidden>x</span></article>', "One Two"),
     (f"<article><p>Body</p>{LINKS}<form><p>Mail</form></article><div>{GOOD}</div>", "Body"),

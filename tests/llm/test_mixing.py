@@ -21,7 +21,7 @@ def expected_targets(docs):
     full = {}
     while True:
         level = (sizes.total() - sum(full.values())) / sum(weights[name] for name in weights if name not in full)
-        over = {name: 3 * sizes[name] for name in weights if name not in full and level * weights[name] > 3 * sizes[name]}
+        over = {name: 3 * sizes[name] for name in weights.keys() - full if level * weights[name] > 3 * sizes[name]}
         if not over:
             return {name: level * weight for name, weight in weights.items()} | full
         full |= over

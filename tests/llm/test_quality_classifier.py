@@ -61,7 +61,8 @@ def test_held_out_accuracy_without_held_out_labels(spark, corpus_dir, tmp_path):
     quality = dict(stored(corpus_dir, "labels", "doc_id", "quality"))
     assert all(row.held_out == (crc32(str(row.doc_id).encode()) % 5 == 0) for row in scores)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in scores if row.held_out and quality.get(row.doc_id) == label]) > 0.9
+        held_out = [row for row in scores if row.held_out and quality.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in held_out]) > 0.9
 
     docs, labels = (spark.read.parquet(f"{corpus_dir}/{name}.parquet") for name in ("documents", "labels"))
     flipped = labels.withColumn("quality", F.expr(f"if({queries.HELD_OUT}, 1 - quality, quality)"))
