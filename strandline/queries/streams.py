@@ -6,7 +6,7 @@ Each returns its result table once it has caught up. Given the `folder` of a sto
 from pyspark.sql import DataFrame, SparkSession
 
 from strandline.queries.inputs import Workspace
-from strandline.runtime import run_together, scratch_path, task_count
+from strandline.runtime import own_session, run_together, scratch_path, task_count
 from strandline.sources.parts import PartTable
 from strandline.streaming.ingest import FileInbox
 from strandline.streaming.mapping import map_read_stream
@@ -33,7 +33,7 @@ def stream_ingest_files(spark: SparkSession, data_dir: str, folder: str | None =
 
 def stream_best_hit(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep each query's best hit current while the shards report."""
-    job = Workspace(_own_session(spark), data_dir, folder or scratch_path(spark, "job"))
+    job = Workspace(_state_session(spark), data_dir, folder or scratch_path(spark, "job"))
     table = PartTable(job.spark, job.path("best_hits"))
     track_best_hits(job.stream("chain_hits"), table).awaitTermination()
     return PartTable(spark, table.path).read()
@@ -41,7 +41,7 @@ def stream_best_hit(spark: SparkSession, data_dir: str, folder: str | None = Non
 
 def stream_target_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep the daily hits and matching bases per target current."""
-    job = Workspace(_own_session(spark), data_dir, folder or scratch_path(spark, "job"))
+    job = Workspace(_state_session(spark), data_dir, folder or scratch_path(spark, "job"))
     table = PartTable(job.spark, job.path("target_counts"))
     track_target_counts(job.stream("chain_hits"), table).awaitTermination()
     return PartTable(spark, table.path).read()
@@ -49,21 +49,17 @@ def stream_target_counts(spark: SparkSession, data_dir: str, folder: str | None
 
 def stream_run_progress(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep each run's progress current while task results arrive."""
-    job = Workspace(_own_session(spark), data_dir, folder or scratch_path(spark, "job"))
+    job = Workspace(_state_session(spark), data_dir, folder or scratch_path(spark, "job"))
     table = PartTable(job.spark, job.path("run_progress"))
     chunks, shards = job.table("run_chunks"), job.table("index_shards")
     track_run_progress(job.stream("task_attempts"), chunks, shards, table).awaitTermination()
     return PartTable(spark, table.path).read()
 
 
-def _own_session(spark: SparkSession) -> SparkSession:
+def _state_session(spark: SparkSession) -> SparkSession:
     """A session with the settings of `spark`, whose state settings disturb no other work.
 
     Unless those say otherwise it has one state store per core and not Spark's 200, because every store is
     committed in every batch and adaptive execution does not merge them.
     """
-    session = spark.newSession()
-    for name, value in {"spark.sql.shuffle.partitions": task_count(spark), **spark.conf.getAll}.items():
-        if session.conf.isModifiable(name):
-            session.conf.set(name, value)
-    return session
+    return own_session(spark, {"spark.sql.shuffle.partitions": task_count(spark)})

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import TypeVar
@@ -58,6 +58,25 @@ def write_out(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def own_session(spark: SparkSession, defaults: Mapping[str, str | int]) -> SparkSession:
+    """A new session with the settings of `spark`, and `defaults` where it has none. They disturb no other work."""
+    session = spark.newSession()
+    for name, value in {**defaults, **spark.conf.getAll}.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session
+
+
+def with_defaults(rows: DataFrame, defaults: Mapping[str, str | int]) -> DataFrame:
+    """`rows` in an `own_session`, so that `defaults` hold for all that is computed from them and nothing else."""
+    spark, view = rows.sparkSession, f"strandline_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return own_session(spark, defaults).table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a stage gets when its cost lies in computation, not in the size of its input."""
     settings = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
