@@ -3,7 +3,8 @@
 An anchor is a seed that a read and a target share, and a chain is a run of anchors that rises on
 both. Spark joins the seeds and groups the anchors by read, target and strand; NumPy then steps
 through many such groups at a time. A group's size depends on the length of one read and on the
-repeat limit, never on the size of the tables, so popular targets make no large groups.
+repeat limit, never on the size of the tables, so popular targets make no large groups. Those of
+a long read can be divided further by `cut_at_gaps`.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from strandline.functions.dna import base_count
 from strandline.kernels.batches import group_starts, rank_in_runs, whole_groups
 from strandline.kernels.chains import NO_PREDECESSOR, Chains, best_scores, chain_lengths, split_chains
-from strandline.runtime import task_count
+from strandline.runtime import broadcast_if_small, materialize, task_count
 from strandline.settings import DEFAULT_OPTIONS, MappingOptions
 
 GROUP = ["read_id", "target_id", "rev"]
@@ -27,7 +28,7 @@ BATCH_ANCHORS = 500_000
 
 
 class _Scored(NamedTuple):
-    """Whole groups of anchors with their scores. `pred` indexes the batch and `rank` the group."""
+    """Whole groups of anchors, or parts of them, with their scores. `pred` indexes the batch and `rank` the group."""
 
     batch: pa.RecordBatch
     rank: np.ndarray
@@ -61,6 +62,26 @@ def find_anchors(query_seeds: DataFrame, target_seeds: DataFrame, k: int, where:
     )
 
 
+def cut_at_gaps(anchors: DataFrame, max_gap: int) -> DataFrame:
+    """Divide groups wherever `x` jumps by more than `max_gap`, which no chain can cross.
+
+    Adds `offset`, the number of a group's anchors that lie before a part. The functions that score anchors then
+    deal the parts to different tasks, with the same result as long as their own `max_gap` is no larger.
+    """
+    binned = materialize(anchors).withColumn("bin", F.expr(f"x div {max_gap}"))
+    place = [*GROUP, "bin"]
+    in_order = f"OVER (PARTITION BY {', '.join(GROUP)} ORDER BY bin)"
+    after_gap = f"low - lag(high) {in_order} > {max_gap}"
+    offsets = (
+        binned.groupBy(*place)
+        .agg(F.min("x").alias("low"), F.max("x").alias("high"), F.count("*").alias("n"))
+        .selectExpr(*place, f"if({after_gap}, sum(n) {in_order} - n, 0) AS offset")
+        .selectExpr(*place, f"max(offset) {in_order} AS offset")
+        .where("offset > 0")
+    )
+    return binned.join(broadcast_if_small(offsets), place, "left").drop("bin").fillna(0, "offset")
+
+
 def score_anchors(anchors: DataFrame, k: int, options: MappingOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Give each anchor the best score of a chain that ends there.
 
@@ -77,7 +98,7 @@ def score_anchors(anchors: DataFrame, k: int, options: MappingOptions = DEFAULT_
         )
 
     schema = "i int, x bigint, y bigint, f bigint, pred int"
-    return _score_groups(anchors.select(*GROUP, "x", "y"), k, options, report, schema)
+    return _score_groups(anchors, ["x", "y"], k, options, report, schema)
 
 
 def extract_chains(anchors: DataFrame, k: int, options: MappingOptions = DEFAULT_OPTIONS) -> DataFrame:
@@ -99,7 +120,7 @@ def extract_chains(anchors: DataFrame, k: int, options: MappingOptions = DEFAULT
         )
 
     schema = "i int, x bigint, y bigint, chain_id int, s1 int"
-    return _score_groups(anchors.select(*GROUP, "x", "y"), k, options, report, schema)
+    return _score_groups(anchors, ["x", "y"], k, options, report, schema)
 
 
 def summarize_chains(
@@ -137,7 +158,7 @@ def summarize_chains(
     )
     if with_pieces:
         schema += ", pieces array<struct<x: bigint, x_end: bigint, y: bigint, y_end: bigint>>"
-    return _score_groups(anchors.select(*GROUP, "x", "y", "seed_no"), k, options, report, schema)
+    return _score_groups(anchors, ["x", "y", "seed_no"], k, options, report, schema)
 
 
 def chains_to_hits(
@@ -163,20 +184,30 @@ def estimate_divergence(hits: DataFrame, k: int) -> DataFrame:
 
 
 def _score_groups(
-    anchors: DataFrame, k: int, options: MappingOptions, report: Callable[[_Scored], pa.RecordBatch], schema: str
+    anchors: DataFrame,
+    columns: Sequence[str],
+    k: int,
+    options: MappingOptions,
+    report: Callable[[_Scored], pa.RecordBatch],
+    schema: str,
 ) -> DataFrame:
+    is_cut = "offset" in anchors.columns
+    part = [*GROUP, "offset"] if is_cut else GROUP
+    # Spark radix-sorts a single number several times faster, but a batch then holds all of a read's groups.
+    batch_key = part if is_cut else ["read_id"]
+
     def score_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for unsorted in whole_groups(batches, ["read_id"], BATCH_ANCHORS):
-            batch = unsorted.sort_by([(column, "ascending") for column in (*GROUP, "x", "y")])
+        for unsorted in whole_groups(batches, batch_key, BATCH_ANCHORS):
+            batch = unsorted.sort_by([(column, "ascending") for column in (*part, "x", "y")])
             x, y = (batch[axis].cast(pa.int32()).to_numpy() for axis in ("x", "y"))
-            rank = rank_in_runs(group_starts(batch, GROUP), len(batch))
+            rank = rank_in_runs(group_starts(batch, part), len(batch))
             score, pred = best_scores(x, y, rank, k, options.max_gap, options.lookback)
-            yield report(_Scored(batch, rank, score, pred))
+            yield report(_Scored(batch, rank + batch["offset"].to_numpy() if is_cut else rank, score, pred))
 
-    # Spark radix-sorts a single number several times faster than it compares five columns.
     return (
-        anchors.repartition(task_count(anchors.sparkSession), *GROUP)
-        .sortWithinPartitions("read_id")
+        anchors.select(*part, *columns)
+        .repartition(task_count(anchors.sparkSession), *part)
+        .sortWithinPartitions(*batch_key)
         .mapInArrow(score_partition, f"read_id bigint, target_id bigint, rev boolean, {schema}")
     )
 

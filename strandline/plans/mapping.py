@@ -4,8 +4,15 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-
-from strandline.operators.chaining import chains_to_hits, estimate_divergence, find_anchors, summarize_chains
+from pyspark.sql import functions as F
+
+from strandline.operators.chaining import (
+    chains_to_hits,
+    cut_at_gaps,
+    estimate_divergence,
+    find_anchors,
+    summarize_chains,
+)
 from strandline.operators.index import SeedIndex, filter_repetitive, screen_by_hashes
 from strandline.operators.ranking import rank_hits
 from strandline.operators.seeds import measure_lengths, read_seeds
@@ -23,6 +30,9 @@ HIT_COLUMNS = tuple(field.split()[0] for field in HIT_SCHEMA.split(","))
 MAX_SCREENING_SHARE = 0.1
 MAX_SCREENING_BASES = 200_000_000
 
+# A longer read can have so many anchors on one target that dividing them is worth another pass.
+LONG_READ_BASES = 1 << 18
+
 
 class Mapper:
     """Maps any number of tables of reads (`read_id`, `name`, `seq`) to one index.
@@ -50,15 +60,15 @@ class Mapper:
         return self.index.targets.selectExpr("nvl(sum(tlen), 0)").first()[0]
 
     def anchors(self, reads: DataFrame) -> DataFrame:
-        """Every usable seed that a read shares with a target."""
-        (n_bases, longest), target_bases, target_seeds = run_together(
+        """Every usable seed that a read shares with a target. Those of long reads are divided by `cut_at_gaps`."""
+        (n_bases, longest), *_ = run_together(
             reads.sparkSession, lambda: measure_lengths(reads), lambda: self.target_bases, lambda: self.usable_seeds
         )
-        seeds = read_seeds(reads, self.index.scheme, longest)
-        if n_bases <= min(MAX_SCREENING_BASES, target_bases * MAX_SCREENING_SHARE):
-            seeds = materialize(seeds)
-            target_seeds = screen_by_hashes(target_seeds, seeds, n_bases)
-        return find_anchors(seeds, target_seeds, self.index.scheme.k)
+        if longest <= LONG_READ_BASES:
+            return self._join_seeds(reads, n_bases, longest)
+        is_long = F.octet_length("seq") > LONG_READ_BASES
+        long, short = (self._join_seeds(part, *measure_lengths(part)) for part in map(reads.where, (is_long, ~is_long)))
+        return cut_at_gaps(long, self.options.max_gap).unionByName(short.withColumn("offset", F.lit(0)))
 
     def chains(self, reads: DataFrame, with_pieces: bool = False) -> DataFrame:
         """One row per chain of anchors, as `summarize_chains` describes it."""
@@ -74,6 +84,13 @@ class Mapper:
         ranked = rank_hits(materialize(self.candidates(reads, keep, with_pieces)), query, options=self.options)
         return estimate_divergence(ranked, self.index.scheme.k)
 
+    def _join_seeds(self, reads: DataFrame, n_bases: int, longest: int) -> DataFrame:
+        seeds, target_seeds = read_seeds(reads, self.index.scheme, longest), self.usable_seeds
+        if n_bases <= min(MAX_SCREENING_BASES, self.target_bases * MAX_SCREENING_SHARE):
+            seeds = materialize(seeds)
+            target_seeds = screen_by_hashes(target_seeds, seeds, n_bases)
+        return find_anchors(seeds, target_seeds, self.index.scheme.k)
+
 
 def map_sequences(reads: DataFrame, index: SeedIndex, options: MappingOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Map reads to the database as a whole. How it is sharded changes only `shard_id`."""

@@ -10,7 +10,7 @@ from strandline.operators.index import build_index
 from strandline.operators.ranking import best_hits
 from strandline.plans import mapping
 from strandline.plans.mapping import Mapper
-from strandline.runtime import CHECKPOINT_SETTING, shared_folder
+from strandline.runtime import CHECKPOINT_SETTING, shared_folder, with_defaults
 from strandline.sources.tables import load_table
 from tests import brute_force
 from tests.helpers import READS, TARGETS, assert_same_rows, mutated, random_dna
@@ -59,6 +59,28 @@ def test_a_long_contig_is_seeded_by_many_tasks_with_the_same_result(spark, monke
     assert_same_rows(hits, brute_force.mapped(reads, targets))
 
 
+@pytest.mark.parametrize("n_reads", [1, 3], ids=["alone", "beside short ones"])
+def test_a_long_read_is_chained_in_parts_with_the_same_hits(spark, monkeypatch, n_reads):
+    monkeypatch.setattr(mapping, "LONG_READ_BASES", 500)
+    genome = random_dna(20_000, "genome")
+    targets = [{"target_id": 1, "name": "t", "shard_id": 0, "seq": genome}]
+    read_bases = [genome[:400] + genome[4000:4400] + genome[12_000:12_400] + genome[-400:], genome[700:1200], None]
+    reads = [{"read_id": n, "name": "r", "seq": seq} for n, seq in enumerate(read_bases[:n_reads])]
+    frame, index = spark.createDataFrame(reads, READS), build_index(spark.createDataFrame(targets, TARGETS))
+    assert Mapper(index).anchors(frame).where("NOT rev").select("offset").distinct().count() == 3
+    assert_same_rows(mapping.map_sequences(frame, index), brute_force.mapped(reads, targets))
+
+
+def test_defaults_hold_for_derived_rows_only_and_yield_to_the_session(spark):
+    unset, chosen = "spark.sql.execution.arrow.maxRecordsPerBatch", "spark.sql.shuffle.partitions"
+    before = spark.conf.getAll
+    rows = with_defaults(spark.range(10, numPartitions=1), {unset: 4, chosen: 99})
+    firsts = rows.mapInArrow(lambda batches: (batch[:1] for batch in batches), rows.schema)
+    assert [row.id for row in firsts.collect()] == [0, 4, 8]
+    assert rows.sparkSession.conf.get(chosen) == before[chosen]
+    assert spark.conf.getAll == before and not spark.catalog.listTables("global_temp", "strandline_*")
+
+
 def test_the_partition_of_a_hot_seed_is_split(spark, configure, index, plan_of):
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
