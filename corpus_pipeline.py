@@ -19,15 +19,15 @@ from strandline.llm.mixing import cycled_weights, mixed_documents, plan_mix
 from strandline.llm.near_dedup import drop_near_duplicates
 from strandline.llm.quality_classifier import fit_quality_model, keep_good_documents
 from strandline.llm.queries import training_labels
-from strandline.runtime import write_out
+from strandline.runtime import with_defaults, write_out
 
 # Texts reach Python in batches that are held several times outside the executor's heap. Spark's own hold 64 MB.
-BATCH_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier fitted on the labels rejects."""
-    _prefer_small_batches(spark)
+    docs = with_defaults(docs, SMALL_BATCHES)
     return keep_good_documents(docs, fit_quality_model(docs, training_labels(spark, sf_dir)))
 
 
@@ -38,14 +38,13 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    _prefer_small_batches(spark)
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(with_defaults(docs, SMALL_BATCHES))
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more is benchmark text."""
-    _prefer_small_batches(spark)
-    return decontaminate(docs, load_table(spark, sf_dir, "benchmark"))
+    docs = with_defaults(docs, SMALL_BATCHES)
+    return decontaminate(docs, load_table(docs.sparkSession, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,8 +67,3 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = write_out(stage(spark, docs, sf_dir))
     return docs
-
-
-def _prefer_small_batches(spark: SparkSession) -> None:
-    """Set the batch size unless the session has one of its own. It changes no result."""
-    spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, BATCH_SIZE))
