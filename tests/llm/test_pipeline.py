@@ -34,9 +34,10 @@ def test_each_stage_removes_its_own_kind_and_carries_odd_rows(spark, odd_rows, t
     assert {row.epoch for row in mixed.collect()} == {0, 1, 2}
 
 
-def test_empty_tables_give_an_empty_mix(spark, tmp_path):
+def test_empty_tables_give_an_empty_mix_and_the_session_keeps_its_settings(spark, tmp_path):
     for name, schema in SCHEMAS.items():
         spark.createDataFrame([], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
     mixed = corpus_pipeline.run(spark, str(tmp_path))
+    assert not corpus_pipeline.SMALL_BATCHES.keys() & spark.conf.getAll.keys()
     assert mixed.columns == ["doc_id", "text", "lang", "source", "n_chars", "epoch", "shard", "taken"]
     assert mixed.isEmpty()
