@@ -3,6 +3,9 @@
 Every window of an item is a set of positioned shingles. A stretch of a document that holds enough of them
 must hold one of the window's rarest few, its prefix. So only prefix shingles are joined, pairs that cannot
 fit by length or position are dropped, and the rest are verified word for word.
+
+Windows that belong to the same items share a key, their `owners`. A document meets those items once, however
+many of the windows it holds, so a long preamble of a whole benchmark costs no more than one window of it.
 """
 
 from collections.abc import Iterator, Sequence
@@ -24,6 +27,9 @@ WINDOW_WORDS = 13
 SHINGLE_WORDS = 5
 MIN_HIT_PERCENT = 5
 
+# A 128-bit digest of a set of items, which is aggregated without gathering them.
+_OWNERS = "struct(bit_xor(xxhash64(1, item_id)) AS high, bit_xor(xxhash64(2, item_id)) AS low) AS owners"
+
 _PROBES = f"doc {DOC_KEY_TYPE}, n_words bigint, position bigint, shingle bigint, lead bigint, context binary"
 
 
@@ -52,17 +58,19 @@ def find_contamination(
         raise ValueError("containment_percent must lie in 1..100")
     texts = docs.selectExpr(f"{DOC_KEY} AS doc", "text")
     item_windows = materialize(_item_windows(benchmark, window_words))
-    sizes = [row.size for row in item_windows.select("size").distinct().collect()]
-    prefixes = broadcast_if_small(_prefixes(item_windows, texts, sizes, containment_percent))
+    windows = materialize(item_windows.groupBy("words", "size", "shingles").agg(F.expr(_OWNERS)))
+    sizes = [row.size for row in windows.select("size").distinct().collect()]
+    prefixes = broadcast_if_small(_prefixes(windows, texts, sizes, containment_percent))
 
     probe = partial(_probe, sieve=build_sieve(prefixes.select("shingle")), sizes=sizes, reach=window_words - 1)
     probes = materialize(texts.mapInArrow(probe, _PROBES))
     occurrences = materialize(_verify(probes.join(prefixes, "shingle")))
     # Spark sizes windows by the far smaller items that they come from, and would broadcast them.
+    owned = item_windows.select("words", "item_id").join(windows.select("words", "owners").hint("merge"), "words")
     items = (
-        occurrences.select("doc", "words")
+        occurrences.select("doc", "owners")
         .distinct()
-        .join(item_windows.select("words", "item_id").hint("merge"), "words")
+        .join(materialize(owned.select("owners", "item_id").distinct()).hint("merge"), "owners")
         .groupBy("doc")
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
@@ -116,18 +124,15 @@ def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     )
 
 
-def _prefixes(item_windows: DataFrame, texts: DataFrame, sizes: Sequence[int], containment_percent: int) -> DataFrame:
+def _prefixes(windows: DataFrame, texts: DataFrame, sizes: Sequence[int], containment_percent: int) -> DataFrame:
     """For each distinct window, so many of its rarest shingles in the corpus that an occurrence must hold one."""
-    shingles = (
-        item_windows.drop("item_id")
-        .distinct()
-        .selectExpr(
-            "words",
-            "size",
-            "size(shingles) AS n_shingles",
-            f"(size(shingles) * {containment_percent} + 99) div 100 AS needed",
-            "posexplode(shingles) AS (offset, shingle)",
-        )
+    shingles = windows.selectExpr(
+        "words",
+        "owners",
+        "size",
+        "size(shingles) AS n_shingles",
+        f"(size(shingles) * {containment_percent} + 99) div 100 AS needed",
+        "posexplode(shingles) AS (offset, shingle)",
     )
     count = partial(_count_shingles, sieve=build_sieve(shingles.select("shingle").distinct()), sizes=sizes)
     counts = texts.select("text").mapInArrow(count, "shingle bigint, frequency bigint")
@@ -136,7 +141,7 @@ def _prefixes(item_windows: DataFrame, texts: DataFrame, sizes: Sequence[int], c
         shingles.join(frequencies, "shingle", "left")
         .withColumn("rank", F.expr("row_number() OVER (PARTITION BY words ORDER BY frequency, shingle, offset)"))
         .where("rank <= n_shingles - needed + 1 AND frequency IS NOT NULL")
-        .select("shingle", "offset", "words", "size", "n_shingles", "needed")
+        .select("shingle", "offset", "words", "owners", "size", "n_shingles", "needed")
     )
 
 
@@ -183,5 +188,5 @@ def _verify(candidates: DataFrame) -> DataFrame:
         .where("size(words) <= n_words AND start >= 0 AND end <= n_words")
         .withColumn("stretch", F.slice(context, F.expr("int(lead - offset + 1)"), F.size("words")))
         .where(f"stretch = words OR (needed < n_shingles AND {in_place} >= needed)")
-        .select("doc", "start", "end", "words")
+        .select("doc", "start", "end", "owners")
     )

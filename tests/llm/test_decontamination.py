@@ -53,6 +53,17 @@ def test_hits_equal_brute_force_on_odd_rows(spark, odd_rows, like_a_cluster):
     assert {row.doc_id: row.spans for row in found}[1] == [(50, 80)]
 
 
+def test_a_preamble_of_many_items_in_a_third_of_the_documents(spark, like_a_cluster):
+    preamble, hint = prose(200, "preamble"), prose(20, "hint")
+    items = [(n, f"{preamble} {hint * (n % 2)} {prose(15, ('item', n))}") for n in range(300)]
+    leaks = [preamble, preamble, hint, "", "", prose(15, ("item", 8))]
+    docs = [(n, f"{prose(30, n)} {leaks[n % 6]}", "a") for n in range(120)]
+    found = find_contamination(as_frame(spark, docs), spark.createDataFrame(items, ITEMS)).collect()
+    rows = Counter((row.doc_id, row.n_words, row.n_hit, tuple(row.item_ids), row.contaminated) for row in found)
+    assert rows == Counter(brute_force(docs, items))
+    assert {len(row.item_ids) for row in found} == {0, 1, 150, 300}
+
+
 def test_the_query_equals_brute_force(spark, corpus_dir):
     expected = Counter(
         (doc_id, n_words, n_hit, len(items), sha256(",".join(sorted(map(str, items))).encode()).hexdigest(), bad)
