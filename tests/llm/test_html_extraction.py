@@ -41,6 +41,11 @@ CASES = [
 ]
 
 
+def article_text(html):
+    article = html[html.index("<article>") : html.index("</article>")]
+    return " ".join(unescape(re.sub("<[^>]*>", " ", article)).split())
+
+
 def test_block_rules_on_marked_unmarked_and_odd_pages(spark):
     rows = [(n, f"u{n}", html, text) for n, (html, text) in enumerate(CASES)]
     rows += [rows[3], (None, None, *CASES[3])]
@@ -52,12 +57,20 @@ def test_block_rules_on_marked_unmarked_and_odd_pages(spark):
 def test_the_query_returns_each_article(spark, corpus_dir):
     expected = Counter()
     for page_id, url, html in stored(corpus_dir, "pages", "page_id", "url", "html"):
-        article = html[html.index("<article>") : html.index("</article>")]
-        text = " ".join(unescape(re.sub("<[^>]*>", " ", article)).split())
+        text = article_text(html)
         expected[page_id, url, text, len(text)] += 1
     assert bag(queries.html_extraction(spark, corpus_dir)) == expected
 
 
+def test_block_rules_alone_find_the_articles_once_all_marks_are_erased(spark, corpus_dir):
+    pages = stored(corpus_dir, "pages", "page_id", "url", "html")
+    marks = re.compile(r"(</?)(?:article|aside|div|footer|header|main|nav|section)\b[^>]*")
+    unmarked = spark.createDataFrame([(page_id, url, marks.sub(r"\1div", html)) for page_id, url, html in pages], PAGES)
+    found = Counter((row.page_id, word) for row in extract_main_text(unmarked).collect() for word in row.text.split())
+    expected = Counter((page_id, word) for page_id, _, html in pages for word in article_text(html).split())
+    assert expected <= found and expected.total() > 0.99 * found.total()
+
+
 @given(st.lists(st.sampled_from(["<", ">", "</", "p", "li", "a href=", '"', "<!--", "&", " x ", "<b>", "</p>", "/>"])))
 def test_any_markup_gives_trimmed_blocks(parts):
     assert all(block.text and block.text == block.text.strip() for block in split_blocks("".join(parts)))
