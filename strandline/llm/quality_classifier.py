@@ -93,16 +93,18 @@ def fit_quality_model(
             draws.append(draw)
             room -= size
     fitting = docs.sparkSession.createDataFrame(pa.table({"draw": pa.array(draws, pa.int64())}))
-    sample = bags.join(F.broadcast(fitting), "draw").dropDuplicates(["draw"]).toArrow().sort_by("draw")
+    features, sizes, targets = _collect_sample(bags.join(F.broadcast(fitting), "draw").dropDuplicates(["draw"]))
+    # Arrow would keep the transfer's buffers for as long as the application runs.
+    pa.default_memory_pool().release_unused()
 
-    features = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, _N_FEATURES)
     centre, scale = np.zeros(_N_FEATURES, np.float32), np.ones(_N_FEATURES, np.float32)
     if len(features):
         centre = features.mean(axis=0)
         # Word buckets stay small, so that weight decay lets them count only where many labels agree.
         scale[:_N_SHAPE_FEATURES] = features[:, :_N_SHAPE_FEATURES].std(axis=0) + 0.05
-    weights = attention.fit((features - centre) / scale, sample["size"].to_numpy(), sample["label"].to_numpy(), seed)
-    return QualityModel(weights, centre, scale)
+    features -= centre
+    features /= scale
+    return QualityModel(attention.fit(features, sizes, targets, seed), centre, scale)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:
@@ -159,6 +161,15 @@ def encode_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.column_stack(columns).astype(np.float32), sizes
 
 
+def _collect_sample(bags: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features, sizes and labels of a bounded sample, in the order of `draw`. The features are copied once."""
+    sample = bags.toArrow()
+    order = np.argsort(sample["draw"].to_numpy())
+    parts = (sample["features"][row].values.to_numpy() for row in order.tolist())
+    features = np.concatenate([np.empty(0, np.float32), *parts]).reshape(-1, _N_FEATURES)
+    return features, sample["size"].to_numpy()[order], sample["label"].to_numpy()[order]
+
+
 def _encode_bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         features, sizes = encode_passages(batch["text"])
