@@ -3,7 +3,8 @@
 Seeds are the minimizers of a text's word k-mers. Each is joined to its first occurrence in the corpus, so a
 passage in a million documents makes a million matches, not their square. A pair's matches are chained, and
 each chain is aligned on the few tiles of words that it touches. Where seeds are shared but no passage came
-of it, as when earlier documents each hold a part, an exact search has the last word.
+of it, as when earlier documents each hold a part, an exact search follows. That settles most copies cheaply.
+In the words still left, every k-mer is then compared with all its earlier occurrences (`fuzzy_search`).
 """
 
 from collections.abc import Iterator
@@ -20,9 +21,10 @@ from pyspark.sql import functions as F
 from strandline.kernels.batches import run_starts, whole_groups
 from strandline.llm.collinear import align_chain, chain_runs
 from strandline.llm.corpus import merge_spans, select_documents, with_findings
+from strandline.llm.fuzzy_search import fuzzy_passages
 from strandline.llm.sieve import build_sieve, sift
 from strandline.llm.words import Words, expand, lists, slices, window_hashes
-from strandline.runtime import broadcast_if_small, materialize
+from strandline.runtime import broadcast_if_small, materialize, with_defaults
 
 MIN_PASSAGE_WORDS = 50
 MAX_EDIT_PERCENT = 20
@@ -33,6 +35,9 @@ SEED_WINDOW = 12
 
 TILE_WORDS = 128
 
+# Each step's result is stored, so Spark can free its shuffle files at once instead of keeping all to the end.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _PASSAGE_COLUMNS = ["doc_id", "source_id", "start", "end", "source_start", "source_end", "edits"]
 _PLACES = "hash bigint, doc_id bigint, position int"
 
@@ -44,7 +49,7 @@ def find_repeated_passages(
 
     Words lie between white space and are compared with A-Z in lower case. A passage has at least `min_words`,
     and differs from its source in at most `max_edit_percent` of them. Every exact repeat is found, at worst
-    short of `SEED_WINDOW` - 1 words at an end; a fuzzy one needs two intact seeds.
+    short of `SEED_WINDOW` - 1 words at an end; a fuzzy one needs one intact k-mer, whoever else has it.
 
     Returns `doc_id`, `source_id`, `start`, `end`, `source_start`, `source_end` (word positions, half-open) and
     `edits`. A document's passages may overlap. Repeats inside one document are not passages.
@@ -55,7 +60,7 @@ def find_repeated_passages(
     """
     if min_words < SEED_WORDS + SEED_WINDOW - 1:
         raise ValueError(f"min_words must be at least {SEED_WORDS + SEED_WINDOW - 1}")
-    texts = _identified_texts(docs)
+    texts = _identified_texts(with_defaults(docs.select("doc_id", "text"), FREE_SHUFFLES))
     chained = materialize(
         _anchors(texts)
         .repartition("doc_id")
@@ -72,7 +77,9 @@ def find_repeated_passages(
         .distinct()
     )
     unexplained = _unexplained(chained.where("source_id IS NULL"), aligned, min_words)
-    return aligned.unionByName(_exact_passages(unexplained, texts, min_words))
+    found = aligned.unionByName(materialize(_exact_passages(unexplained, texts, min_words)))
+    covered = merge_spans(found.selectExpr("doc_id AS doc", "start", "end")).selectExpr("doc AS doc_id", "spans")
+    return found.unionByName(_outermost(fuzzy_passages(texts, covered, SEED_WORDS, min_words, max_edit_percent)))
 
 
 def dedup_substrings(docs: DataFrame, **options: int) -> DataFrame:
@@ -111,6 +118,13 @@ def _identified_texts(docs: DataFrame) -> DataFrame:
     return select_documents(texts, repeated, "anti", key="doc_id").union(alike.where("alike").drop("alike"))
 
 
+def _outermost(passages: DataFrame) -> DataFrame:
+    """The passages that lie inside no other."""
+    before = "PARTITION BY doc_id ORDER BY start, end DESC, edits, source_id, source_start, source_end"
+    reached = F.expr(f"max(end) OVER ({before} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)")
+    return materialize(passages).withColumn("reached", reached).where("end > nvl(reached, 0)").drop("reached")
+
+
 def _places(batch: pa.RecordBatch, words: Words, at: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
     doc_id, position = batch["doc_id"].take(words.owner[at]), words.position[at].astype(np.int32)
     return pa.record_batch({"hash": hashes.view(np.int64), "doc_id": doc_id, "position": position})

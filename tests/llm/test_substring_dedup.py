@@ -104,6 +104,15 @@ def test_fuzzy_passages_are_found_with_their_edits(spark):
         assert row.start >= 40 and least <= row.edits <= least + 3
 
 
+def test_a_fuzzy_copy_is_found_when_its_seeds_first_occur_elsewhere(spark):
+    # The copy's wrong word is made up for the test.
+    passage = words(70, "split")
+    parts = [[*words(9, n), *part] for n, part in enumerate([passage[:45], passage[25:]] * 20)]
+    texts = [*parts, passage, [*passage[:35], "changed", *passage[36:]]]
+    found = find_repeated_passages(as_frame(spark, [(n, " ".join(text), "a") for n, text in enumerate(texts)]))
+    assert [tuple(row) for row in found.collect()] == [(41, 40, 0, 70, 0, 70, 1)]
+
+
 def test_the_query_removes_every_exact_repeat_and_spares_clean_documents(spark, corpus_dir):
     docs = stored(corpus_dir, "documents", "doc_id", "text")
     exact, faint = repeated_positions(docs, 50), repeated_positions(docs, 6)
