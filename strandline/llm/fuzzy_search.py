@@ -38,6 +38,11 @@ _FIELDS = ["doc_id", "source_id", "start", "end", "source_start", "source_end",
 _NO_END = 10_000
 
 
+def intact_words(min_words: int, max_edit_percent: int) -> int:
+    """How many words in a row every passage shares with its source: e edits leave at most e + 1 runs."""
+    return max(min(n // (n * max_edit_percent // 100 + 1) for n in range(min_words, min_words + 100)), 1)
+
+
 def fuzzy_passages(
     texts: DataFrame, covered: DataFrame, seed_words: int, min_words: int, max_edit_percent: int
 ) -> DataFrame:
@@ -308,6 +313,17 @@ def _align(text: np.ndarray, source: np.ndarray, k: int, min_words: int, percent
     return pair, -n_left, k + n_right, -source_left, k + source_right, edits
 
 
+def best_extensions(text: np.ndarray, source: np.ndarray, band: int, allowed: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For rows of words padded with 0: how many of `text` and of `source` align best from their starts, and the edits.
+
+    `allowed` holds the most edits for each number of words and each row.
+    """
+    edits = _least_edits(text, source, band)
+    scores = np.where(edits <= allowed, np.arange(len(edits))[:, None] - 2 * edits, -_NO_END)
+    n = len(edits) - 1 - scores[::-1].argmax(axis=0)
+    return n, _source_words(text, source, band, n), edits[n, np.arange(len(n))]
+
+
 def _unmatched_words(text: np.ndarray, source: np.ndarray, band: int) -> np.ndarray:
     """A cheap lower bound on `_least_edits`: a word that the source has nowhere near takes an edit."""
     text, source = text.T.copy(), np.pad(source.T.copy(), ((band, band), (0, 0)))

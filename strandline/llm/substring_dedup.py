@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from strandline.kernels.batches import run_starts, whole_groups
 from strandline.llm.collinear import align_chain, chain_runs
 from strandline.llm.corpus import merge_spans, select_documents, with_findings
-from strandline.llm.fuzzy_search import fuzzy_passages
+from strandline.llm.fuzzy_search import best_extensions, fuzzy_passages, intact_words
 from strandline.llm.sieve import build_sieve, sift
 from strandline.llm.words import Words, expand, lists, slices, window_hashes
 from strandline.runtime import broadcast_if_small, materialize, with_defaults
@@ -49,7 +49,8 @@ def find_repeated_passages(
 
     Words lie between white space and are compared with A-Z in lower case. A passage has at least `min_words`,
     and differs from its source in at most `max_edit_percent` of them. Every exact repeat is found, at worst
-    short of `SEED_WINDOW` - 1 words at an end; a fuzzy one needs one intact k-mer, whoever else has it.
+    short of `SEED_WINDOW` - 1 words at an end. A fuzzy one begins and ends with equal words. No such passage of
+    `min_words` is left whole, wherever its edits lie; a longer one can be if each `min_words` of it falls short.
 
     Returns `doc_id`, `source_id`, `start`, `end`, `source_start`, `source_end` (word positions, half-open) and
     `edits`. A document's passages may overlap. Repeats inside one document are not passages.
@@ -60,6 +61,7 @@ def find_repeated_passages(
     """
     if min_words < SEED_WORDS + SEED_WINDOW - 1:
         raise ValueError(f"min_words must be at least {SEED_WORDS + SEED_WINDOW - 1}")
+    seed_words = intact_words(min_words, max_edit_percent)
     texts = _identified_texts(with_defaults(docs.select("doc_id", "text"), FREE_SHUFFLES))
     chained = materialize(
         _anchors(texts)
@@ -79,7 +81,7 @@ def find_repeated_passages(
     unexplained = _unexplained(chained.where("source_id IS NULL"), aligned, min_words)
     found = aligned.unionByName(materialize(_exact_passages(unexplained, texts, min_words)))
     covered = merge_spans(found.selectExpr("doc_id AS doc", "start", "end")).selectExpr("doc AS doc_id", "spans")
-    return found.unionByName(_outermost(fuzzy_passages(texts, covered, SEED_WORDS, min_words, max_edit_percent)))
+    return found.unionByName(_outermost(fuzzy_passages(texts, covered, seed_words, min_words, max_edit_percent)))
 
 
 def dedup_substrings(docs: DataFrame, **options: int) -> DataFrame:
@@ -243,14 +245,34 @@ def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _align(batches: Iterator[pa.RecordBatch], min_words: int, max_edit_percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        passages = []
+        passages, flanks = [], []
         chains = batch.select(["doc_id", "source_id", "text_offset", "source_offset", "runs"]).to_pydict().values()
         for text, source, doc_id, source_id, x0, y0, runs in zip(batch["text"], batch["source"], *chains, strict=True):
             excerpts = text.values.to_numpy().tolist(), source.values.to_numpy().tolist()
             for x, x_end, y, y_end, edits in align_chain(*excerpts, [(x - x0, y - y0, n) for x, y, n in runs]):
                 if x_end - x >= min_words and 100 * edits <= max_edit_percent * (x_end - x):
                     passages.append((doc_id, source_id, x0 + x, x0 + x_end, y0 + y, y0 + y_end, edits))
-        yield pa.record_batch(list(np.array(passages, np.int64).reshape(-1, 7).T), _PASSAGE_COLUMNS)
+                    flanks += [_flanks(text, x, x_end, min_words), _flanks(source, y, y_end, min_words)]
+        columns = np.array(passages, np.int64).reshape(-1, 7).T
+        _, _, start, end, source_start, source_end, edits = columns
+        flanks = np.array(flanks, np.int32).reshape(-1, 2, 2, min_words)
+        # A chain's alignment stops where edits crowd. The passage goes on as long as equal words outweigh them.
+        for side, (sign, edge, source_edge) in enumerate([(-1, start, source_start), (1, end, source_end)]):
+            allowed = max_edit_percent * (end - start + np.arange(min_words + 1)[:, None]) // 100 - edits
+            band = min_words * max_edit_percent // 100
+            n, n_source, more = best_extensions(flanks[:, 0, side], flanks[:, 1, side], band, allowed)
+            edge += sign * n
+            source_edge += sign * n_source
+            edits += more
+        yield pa.record_batch(list(columns), _PASSAGE_COLUMNS)
+
+
+def _flanks(excerpt: pa.ListScalar, start: int, end: int, n: int) -> np.ndarray:
+    """The `n` words before a span, backwards, and those after it, padded with 0."""
+    words, flanks = excerpt.values.to_numpy(), np.zeros((2, n), np.int32)
+    for flank, part in zip(flanks, (words[:start][::-1][:n], words[end : end + n]), strict=True):
+        flank[: len(part)] = part
+    return flanks
 
 
 def _unexplained(stretches: DataFrame, passages: DataFrame, min_words: int) -> DataFrame:

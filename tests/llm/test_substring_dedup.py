@@ -1,5 +1,7 @@
+import random
 import re
 from collections import Counter
+from itertools import product
 
 import pytest
 from hypothesis import given
@@ -113,6 +115,24 @@ def test_a_fuzzy_copy_is_found_when_its_seeds_first_occur_elsewhere(spark):
     assert [tuple(row) for row in found.collect()] == [(41, 40, 0, 70, 0, 70, 1)]
 
 
+def test_short_passages_are_found_up_to_the_edit_limit(spark):
+    # The edits are made up for the test: words replaced, added and dropped, evenly in trial 0 and else at random.
+    docs, sizes = [], {}
+    for n, (size, percent, trial) in enumerate(product((50, 60, 100), (10, 15, 20), range(40))):
+        rng, copy, n_edits = random.Random(n), words(size, n), size * percent // 100
+        spread = [size * (edit + 1) // (n_edits + 1) for edit in range(n_edits)]
+        source = list(copy)
+        for at in rng.sample(range(1, size - 1), n_edits) if trial else spread:
+            source[at] = rng.choice(["other", f"other {copy[at]}", ""]) if trial % 2 else "other"
+        docs.append((n, " ".join([*words(70, (n, "a")), *source, *words(trial, (n, "b"))]), "a"))
+        docs.append((1000 + n, " ".join([*words(30, (n, "c")), *copy, *words(30, (n, "d"))]), "a"))
+        sizes[1000 + n] = size
+    removed = {row.doc_id: positions(row.spans) for row in dedup_substrings(as_frame(spark, docs)).collect()}
+    assert {doc_id for doc_id, cut in removed.items() if cut} == sizes.keys()
+    assert all(removed[doc_id] <= set(range(30, 30 + size)) for doc_id, size in sizes.items())
+    assert sum(map(len, removed.values())) > 0.98 * sum(sizes.values())
+
+
 def test_the_query_removes_every_exact_repeat_and_spares_clean_documents(spark, corpus_dir):
     docs = stored(corpus_dir, "documents", "doc_id", "text")
     exact, faint = repeated_positions(docs, 50), repeated_positions(docs, 6)
