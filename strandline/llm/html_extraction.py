@@ -35,7 +35,8 @@ _BLOCK = "text string, link_chars int, zone int, prose boolean, n_chars int, sto
 def extract_main_text(pages: DataFrame, stop_words: Set[str] = STOP_WORDS) -> DataFrame:
     """For every row of `pages`: `page_id`, `url`, the main `text` of its `html`, and that text's `blocks`.
 
-    Where a page marks its article, only blocks in there compete, and the marks count as good neighbours.
+    Where a page marks its article, the marks count as good neighbours of the blocks in there. The other blocks
+    are judged by the rules for an unmarked page, so a story survives beside a marked teaser.
     The text is the good blocks in page order, joined by one space.
 
     Null or empty HTML, or a page of furniture alone, gives an empty text. Pages of any length and depth are
@@ -44,14 +45,21 @@ def extract_main_text(pages: DataFrame, stop_words: Set[str] = STOP_WORDS) -> Da
     """
     has_own_words = f"block.link_chars <= {MAX_LINK_DENSITY} * block.n_chars OR block.prose AND block.zone > {PAGE}"
     best_zone = F.expr(f"array_max(filter(blocks, block -> {has_own_words}).zone)")
+    near_good_chars = "aggregate(filter(pairs, pair -> pair.outside = 'n').blocks.n_chars, 0L, (sum, n) -> sum + n)"
+    marked_chars = "aggregate(filter(blocks, block -> block.zone = mark).n_chars, 0L, (sum, n) -> sum + n)"
+    nothing_better = F.expr(f"NOT array_contains(outside, 'g') AND {near_good_chars} > {marked_chars}")
+    is_good = "if(pair.blocks.zone = mark, pair.inside, pair.outside) = 'g'"
     return (
         pages.select("page_id", "url", _measured_blocks(F.col("html"), stop_words).alias("blocks"))
         .withColumn("zone", F.explode(F.array(best_zone)))
-        .withColumn("blocks", F.expr("filter(blocks, block -> block.zone = zone)"))
-        .withColumn("marked", F.col("zone") != PAGE)
-        .withColumn("labels", F.array_join(F.transform("blocks", _first_label), ""))
-        .withColumn("labels", F.split(_inherit(F.col("labels"), F.col("marked")), ""))
-        .withColumn("blocks", F.expr("filter(arrays_zip(blocks, labels), pair -> pair.labels = 'g').blocks.text"))
+        .withColumn("blocks", F.expr(f"filter(blocks, block -> block.zone >= least(zone, {PAGE}))"))
+        .withColumn("mark", F.expr(f"nullif(zone, {PAGE})"))
+        .withColumn("inside", F.transform("blocks", lambda block: _first_label(block, marked=True)))
+        .withColumn("outside", F.transform("blocks", lambda block: _first_label(block, marked=False)))
+        .withColumn("pairs", F.arrays_zip("blocks", "outside"))
+        .withColumn("inside", _inherit(F.array_join("inside", ""), edge="g", lenient=F.lit(True)))
+        .withColumn("outside", _inherit(F.array_join("outside", ""), edge="b", lenient=nothing_better))
+        .withColumn("blocks", F.expr(f"filter(arrays_zip(blocks, inside, outside), pair -> {is_good}).blocks.text"))
         .select("page_id", "url", F.array_join("blocks", " ").alias("text"), "blocks")
     )
 
@@ -81,28 +89,34 @@ def _measured_blocks(html: Column, stop_words: Set[str]) -> Column:
     return measure_blocks(html)
 
 
-def _first_label(block: Column) -> Column:
-    """A block's label from its own measures. Inside a marked article, doubt never makes a block bad."""
-    marked = F.col("marked")
+def _first_label(block: Column, marked: bool) -> Column:
+    """A block's label from its own measures, as one of the `marked` article or as one of the rest of the page.
+
+    A block of the other part is `s`, which sways no neighbour. Inside the article, doubt never makes a block bad.
+    Outside it, a lesser mark such as `<main>` makes a near-good block good.
+    """
+    in_article = block.zone.eqNullSafe(F.col("mark"))
+    linked = F.when((in_article | (block.zone > PAGE)) & block.prose, "s").otherwise("b")
+    near_good = F.when(block.zone > PAGE, "g").otherwise("n")
     return (
-        F.when(block.link_chars > MAX_LINK_DENSITY * block.n_chars, F.when(marked & block.prose, "s").otherwise("b"))
+        F.when(in_article != marked, "s")
+        .when(block.link_chars > MAX_LINK_DENSITY * block.n_chars, linked)
         .when((block.n_chars >= LONG_CHARS) & (block.stop_density >= HIGH_STOP_DENSITY), "g")
-        .when(~marked & block.text.contains("©"), "b")
-        .when(block.prose | (block.n_chars >= SHORT_CHARS) & (block.stop_density >= LOW_STOP_DENSITY), "n")
-        .when(marked | (block.n_chars < SHORT_CHARS), "s")
+        .when(~in_article & block.text.contains("©"), "b")
+        .when(block.prose | (block.n_chars >= SHORT_CHARS) & (block.stop_density >= LOW_STOP_DENSITY), near_good)
+        .when(in_article | (block.n_chars < SHORT_CHARS), "s")
         .otherwise("b")
     )
 
 
-def _inherit(labels: Column, marked: Column) -> Column:
-    """Decide every `n` and `s` in a string of labels.
+def _inherit(labels: Column, edge: str, lenient: Column) -> Column:
+    """Decide every `n` and `s` in a string of labels, and return them as an array.
 
     They are good between two good blocks and bad between two bad ones. Between a good and a bad one, the
     near-good block nearest to the bad one is the last that is good. The page's edges are bad and an article's
-    are good. In an article, and on a page without any good block, near-good is good enough.
+    are good. Near-good is good enough where `lenient`: in an article, and where a page has nothing better.
     """
-    promoted = F.when(marked | ~labels.contains("g"), F.translate(labels, "n", "g")).otherwise(labels)
-    edge = F.when(marked, "g").otherwise("b")
+    promoted = F.when(lenient, F.translate(labels, "n", "g")).otherwise(labels)
 
     def decide(stretch: Column) -> Column:
         trailing = F.length(F.ltrim(stretch, F.lit("s")))
@@ -110,5 +124,5 @@ def _inherit(labels: Column, marked: Column) -> Column:
         runs = (("b", F.length(stretch) - trailing), ("g", good), ("b", trailing - good))
         return F.concat(*(F.repeat(F.lit(label), count) for label, count in runs))
 
-    decided = F.array_join(F.transform(F.split(F.concat(edge, promoted, edge), "b"), decide), "b")
-    return F.substring(decided, 2, F.length(labels))
+    decided = F.array_join(F.transform(F.split(F.concat(F.lit(edge), promoted, F.lit(edge)), "b"), decide), "b")
+    return F.split(F.substring(decided, 2, F.length(labels)), "")

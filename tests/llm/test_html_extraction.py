@@ -27,7 +27,7 @@ CASES = [
     ("<article><h1>A &amp; B</h1><p>x&lt;y&#33; <b>bo</b>ld<br>new\n\t line&nbsp;end", "A & B x<y! bold new line end"),
     ('<title>T</title><script>a="</p><article>"</script><style>p{}</style><article>1 < 2<!-- <p>no -->', "1 < 2"),
     ('<article><p title="a>b">One</p><div class="ad-slot">Buy</div><P>Two<span hidden>x</span></article>', "One Two"),
-    (f"<article><p>Body</p>{LINKS}<form><p>Mail</form></article><div>{GOOD}</div>", "Body"),
+    (f"<article><p>Body</p>{LINKS}<form><p>Mail</form></article><div>{GOOD}</div>", f"Body {GOOD}"),
     (f'<article>Body</article><section id="comments"><article><p>{GOOD}</article></section>', "Body"),
     ("<header><h1>Site</h1></header><article><header><h1>Title</h1>by me</header>Body</article>", "Title Body"),
     ('<article><p class="notice">Cookies<p>See <a href="/r">the whole long report</a>', "See the whole long report"),
@@ -54,6 +54,19 @@ def test_block_rules_on_marked_unmarked_and_odd_pages(spark):
     assert found == Counter((page_id, url, text) for page_id, url, _, text in rows)
 
 
+def test_a_story_survives_beside_a_marked_teaser(spark):
+    teaser = "<article><p>Read next</p></article>"
+    cases = [
+        (f"<main><h1>Title</h1><p>{GOOD}</p></main>{teaser}", f"Title {GOOD} Read next"),
+        (f"<main><p>Brief.</p>{teaser}<div>{KEYWORDS}</div></main>", "Brief. Read next"),
+        (f"{teaser}{LINKS}<div>{GOOD}</div><div>{NEAR}</div><div>Top</div>", f"Read next {GOOD} {NEAR}"),
+        (f"<div><p>{NEAR}</p><p>{NEAR}</p></div>{LINKS}{teaser}", f"{NEAR} {NEAR} Read next"),
+        (f"<p>Welcome</p><article><p>{GOOD}</p></article><div>{NEAR}</div>", GOOD),
+    ]
+    pages = spark.createDataFrame([(n, "u", html) for n, (html, _) in enumerate(cases)], PAGES)
+    assert [row.text for row in sorted(extract_main_text(pages).collect())] == [text for _, text in cases]
+
+
 def test_the_query_returns_each_article(spark, corpus_dir):
     expected = Counter()
     for page_id, url, html in stored(corpus_dir, "pages", "page_id", "url", "html"):
