@@ -3,13 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strandline.llm.collocations import find_collocations, top_collocations
 from strandline.llm.corpus import load_table, select_documents, with_findings
 from strandline.llm.decontamination import find_contamination
+from strandline.llm.fill_in_middle import fill_in_middle, restored_text
 from strandline.llm.html_extraction import extract_main_text
 from strandline.llm.license_scan import scan_licenses
 from strandline.llm.line_dedup import dedup_lines
 from strandline.llm.mixing import cycled_weights, plan_mix
 from strandline.llm.near_dedup import find_near_duplicates
+from strandline.llm.pii import find_pii, fit_pii_model
+from strandline.llm.pii_candidates import KINDS
+from strandline.llm.pii_examples import plant_examples
 from strandline.llm.quality_classifier import fit_quality_model, score_quality
 from strandline.llm.quality_rules import judge_documents
 from strandline.llm.secret_scan import find_secrets
@@ -110,3 +115,49 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix in which the sources weigh 1, 2 and 3 in turn."""
     docs = load_table(spark, data_dir, "documents")
     return plan_mix(docs, cycled_weights(docs)).documents.select("doc.doc_id", "size", "source_size", "target", "taken")
+
+
+def pii_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data as `kind:start:end`, from a model that learns on examples set into the corpus."""
+    docs = load_table(spark, data_dir, "documents")
+
+    def listed(condition: str) -> str:
+        span = f"struct(start, array_position(array{KINDS}, kind), concat_ws(':', kind, start, end) AS label)"
+        return f"array_join(sort_array(collect_list({span}) FILTER (WHERE {condition})).label, ',')"
+
+    counts = {f"n_{kind}": f"base AND kind = '{kind}'" for kind in ("email", "ip", "card", "phone")}
+    summaries = (
+        find_pii(docs, fit_pii_model(plant_examples(docs)))
+        .groupBy("doc")
+        .agg(
+            *(F.expr(f"count_if({condition}) AS {name}") for name, condition in counts.items()),
+            F.expr("count_if(NOT base) AS n_added"),
+            F.expr(f"{listed('base')} AS base_spans"),
+            F.expr(f"{listed('true')} AS spans"),
+        )
+    )
+    return (
+        with_findings(docs, summaries)
+        .fillna({**dict.fromkeys([*counts, "n_added"], 0), "base_spans": "", "spans": ""})
+        .select("row.doc_id", *counts, F.sha2("base_spans", 256).alias("base_sha256"), "spans", "n_added")
+    )
+
+
+def collocations(spark: SparkSession, data_dir: str, n: int = 2000) -> DataFrame:
+    """Each language's strongest phrases, with the counts of the phrase (`a`), its two parts and all words (`n`)."""
+    top = top_collocations(find_collocations(load_table(spark, data_dir, "documents")), n)
+    counts = ("count AS a", "left_count AS l", "right_count AS r", "total_words AS n")
+    return top.selectExpr("lang", "bigint(rank) AS rank", "phrase", *counts, "score")
+
+
+def infilling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document is cut for filling in the middle, with digests of the output and of the text it restores."""
+    return fill_in_middle(load_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
