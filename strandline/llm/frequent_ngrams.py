@@ -3,7 +3,8 @@
 The first pass deals 4-byte fingerprints of all n-grams to hash partitions, each of which merges them into one
 Misra-Gries summary (Agarwal et al., "Mergeable summaries", PODS 2012). With more counters than its mass divided
 by the threshold, a summary undercounts by less than the threshold, so every frequent n-gram survives. N-grams that
-share a fingerprint only raise its count. The second pass counts the survivors by their words.
+share a fingerprint only raise its count. The second pass counts the survivors by their words, and the same hash
+partitions add these counts up.
 """
 
 from collections.abc import Iterable, Iterator
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from strandline.kernels.batches import run_starts
 from strandline.llm.sieve import build_sieve, sift
-from strandline.llm.words import Words, byte_classes, mix, slices
+from strandline.llm.words import Words, byte_classes, lists, mix, slices
 from strandline.runtime import materialize, task_count
 from strandline.settings import require_at_least
 
@@ -34,12 +35,16 @@ TEXT_BYTES_PER_PARTITION = 1 << 26
 BLOCK_NGRAMS = 1 << 21
 BLOCK_WORDS = 1 << 20
 
+# The counts of phrases that a task gathers before it adds up the equal ones.
+BLOCK_COUNTS = 1 << 19
+
 # Counters beyond the guaranteeing number tighten the error bound, so that fewer rare n-grams reach the second pass.
 SPARE_CAPACITY = 4
 
 _PIECE_ENDS, _WORDS = byte_classes(PIECE_END), byte_classes(WORD)
 _BLOCKS = "part int, mass bigint, singles binary, repeats binary"
 _COUNTS = "lang string, phrase string, n_words int, count bigint"
+_COUNT_BLOCKS = f"part int, counts array<struct<key bigint, {_COUNTS}>>"
 
 
 class Summary(NamedTuple):
@@ -75,32 +80,38 @@ def count_frequent_ngrams(docs: DataFrame, min_count: int, max_words: int) -> Da
     def survivors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _surviving_keys(batches, min_count)
 
-    surviving = (
+    surviving = materialize(
         texts.select("salt", "text")
         .mapInArrow(partial(_fingerprint_blocks, n_parts=n_parts, max_words=max_words), _BLOCKS)
         .repartitionById(n_parts, "part")
         .withColumn("mass", F.expr("sum(mass) OVER (PARTITION BY part)"))
         .groupBy("part")
-        .applyInArrow(survivors, "key bigint")
+        .applyInArrow(survivors, "part int, key bigint, mixed bigint")
     )
-    sieve = build_sieve(materialize(surviving))
+    count = partial(_count_blocks, sieve=build_sieve(surviving.select("mixed")), n_parts=n_parts, max_words=max_words)
     return materialize(
-        texts.mapInArrow(partial(_count_survivors, sieve=sieve, n_parts=n_parts, max_words=max_words), _COUNTS)
-        .groupBy("lang", "phrase", "n_words")
-        .agg(F.sum("count").alias("count"))
-        .where(f"count >= {min_count} OR n_words = 0")
+        texts.mapInArrow(count, _COUNT_BLOCKS)
+        .unionByName(surviving.drop("mixed"), allowMissingColumns=True)
+        .repartitionById(n_parts, "part")
+        .sortWithinPartitions(F.isnull("key"))
+        .mapInArrow(partial(_total_counts, min_count=min_count), _COUNTS)
     )
 
 
+def _keys(hashes: np.ndarray, n_parts: int) -> np.ndarray:
+    """An n-gram's partition above its 32-bit fingerprint."""
+    return ((hashes >> 32) * np.uint64(n_parts) >> 32 << 32) | (hashes & 0xFFFFFFFF)
+
+
 def _ngram_keys(batch: pa.RecordBatch, words: Words, n_parts: int, max_words: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """For 1 to `max_words` words, each n-gram's first word and key: its partition above a 32-bit fingerprint."""
+    """For 1 to `max_words` words, each n-gram's first word and key."""
     opens_piece = np.zeros(len(words.starts) + 1, bool)
     opens_piece[np.searchsorted(words.starts, np.flatnonzero(words.classify(_PIECE_ENDS)))] = True
     opens_piece[words.bounds] = True
     firsts, hashes = np.arange(len(words.starts)), batch["salt"].to_numpy().view(np.uint64)[words.owner]
     for n in range(1, max_words + 1):
         hashes = mix(hashes + words.hashes[firsts + n - 1])
-        yield firsts, ((hashes >> 32) * np.uint64(n_parts) >> 32 << 32) | (hashes & 0xFFFFFFFF)
+        yield firsts, _keys(hashes, n_parts)
         goes_on = ~opens_piece[firsts + n]
         firsts, hashes = firsts[goes_on], hashes[goes_on]
 
@@ -156,24 +167,60 @@ def _surviving_keys(batches: Iterable[pa.RecordBatch], min_count: int) -> pa.Rec
             n_held = len(held[0].keys)
     summary = merge_summaries(held, capacity)
     fingerprints = summary.keys[summary.counts + summary.error >= min_count].astype(np.uint64)
-    return pa.record_batch({"key": mix(fingerprints | np.uint64(block["part"].as_py() << 32)).view(np.int64)})
+    keys = (fingerprints | np.uint64(block["part"].as_py() << 32)).view(np.int64)
+    parts = pa.repeat(block["part"], len(keys))
+    return pa.record_batch({"part": parts, "key": keys, "mixed": mix(keys).view(np.int64)})
 
 
-def _count_survivors(
+def _count_blocks(
     batches: Iterable[pa.RecordBatch], sieve: Broadcast, n_parts: int, max_words: int
 ) -> Iterator[pa.RecordBatch]:
+    """The exact counts of the n-grams that pass the sieve, as a list for each partition."""
+    words = _gathered((_words_with_reach(batch, sieve, n_parts, max_words) for batch in slices(batches)), BLOCK_WORDS)
+    counts = (counts for block in words for counts in _count_by_text(block, n_parts, max_words))
+    for block in _gathered(counts, BLOCK_COUNTS):
+        block = _added_up(block).sort_by("key")
+        parts = (block["key"].to_numpy() >> 32).astype(np.int32)
+        firsts = run_starts(parts)
+        sizes = np.diff(firsts, append=len(block))
+        yield pa.record_batch({"part": parts[firsts], "counts": lists(sizes, block.to_struct_array().combine_chunks())})
+
+
+def _total_counts(batches: Iterable[pa.RecordBatch], min_count: int) -> Iterator[pa.RecordBatch]:
+    """Add up the counts of a partition's survivors, whose keys come first. So the summary's capacity bounds memory."""
+    survivors, held, n_settled = np.empty(0, np.int64), [], 0
+    for batch in batches:
+        survivors = np.append(survivors, batch["key"].drop_null().to_numpy())
+        counts = pa.RecordBatch.from_struct_array(batch["counts"].flatten())
+        is_total = pc.equal(counts["n_words"], 0)
+        held.append(pa.table(counts.filter(pc.or_(pc.is_in(counts["key"], pa.array(survivors)), is_total))))
+        if sum(map(len, held)) > 2 * n_settled + BLOCK_COUNTS:
+            held = [_added_up(pa.concat_tables(held))]
+            n_settled = len(held[0])
+    if held:
+        is_frequent = (pc.field("count") >= min_count) | (pc.field("n_words") == 0)
+        yield from _added_up(pa.concat_tables(held)).filter(is_frequent).drop_columns("key").to_batches()
+
+
+def _gathered(batches: Iterable[pa.RecordBatch], min_rows: int) -> Iterator[pa.Table]:
     held: list[pa.RecordBatch] = []
-    for batch in slices(batches):
-        held.append(_words_with_reach(batch, sieve, n_parts, max_words))
-        if sum(map(len, held)) >= BLOCK_WORDS:
-            yield from _count_by_text(held, max_words)
+    for batch in filter(len, batches):
+        held.append(batch)
+        if sum(map(len, held)) >= min_rows:
+            yield pa.Table.from_batches(held)
             held = []
-    if any(map(len, held)):
-        yield from _count_by_text(held, max_words)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _added_up(counts: pa.Table) -> pa.Table:
+    phrase = ["key", "lang", "phrase", "n_words"]
+    sums = counts.group_by(phrase, use_threads=False).aggregate([("count", "sum")])
+    return sums.select([*phrase, "count_sum"]).rename_columns([*phrase, "count"])
 
 
 def _words_with_reach(batch: pa.RecordBatch, sieve: Broadcast, n_parts: int, max_words: int) -> pa.RecordBatch:
-    """Each `word` with its `lang` and its `reach`, the length of the longest survivor that begins there.
+    """Each `word` and its `lang`, their hashes, and its `reach`: the length of the longest survivor from there on.
 
     The parts of a frequent n-gram are frequent too. Asking that of every part keeps even a crowded sieve tight.
     """
@@ -188,14 +235,16 @@ def _words_with_reach(batch: pa.RecordBatch, sieve: Broadcast, n_parts: int, max
         {
             "lang": batch["lang"].dictionary_encode().take(words.owner),
             "word": with_gaps.take(np.arange(0, len(with_gaps), 2)).cast(pa.string()),
+            "salt": batch["salt"].to_numpy().view(np.uint64)[words.owner],
+            "hash": words.hashes,
             "reach": reach[:-1],
         }
     )
 
 
-def _count_by_text(held: list[pa.RecordBatch], max_words: int) -> Iterator[pa.RecordBatch]:
+def _count_by_text(held: pa.Table, n_parts: int, max_words: int) -> Iterator[pa.RecordBatch]:
     """Count without trusting a hash: an n-gram is numbered by the number of its first n - 1 words and its last word."""
-    [block] = pa.Table.from_batches([batch for batch in held if len(batch)]).combine_chunks().to_batches()
+    [block] = held.combine_chunks().to_batches()
     words, langs, reach = block["word"].dictionary_encode(), block["lang"], block["reach"].to_numpy()
     word_no, firsts = words.indices.to_numpy(), np.arange(len(block))
     codes = langs.indices.to_numpy().astype(np.int64)
@@ -205,8 +254,12 @@ def _count_by_text(held: list[pa.RecordBatch], max_words: int) -> Iterator[pa.Re
         example = np.empty(len(numbered.dictionary), np.int64)
         example[number] = firsts
         parts = [block["word"].take(example + place) for place in range(n)] or [pa.repeat("", len(example))]
+        hashes = block["salt"].to_numpy()[example]
+        for place in range(n):
+            hashes = mix(hashes + block["hash"].to_numpy()[example + place])
         yield pa.record_batch(
             {
+                "key": _keys(hashes, n_parts).view(np.int64),
                 "lang": langs.take(example).cast(pa.string()),
                 "phrase": pc.binary_join_element_wise(*parts, " "),
                 "n_words": np.full(len(example), n, np.int32),

@@ -73,7 +73,7 @@ def test_ranks_equal_brute_force_on_odd_rows(frame, docs, like_a_cluster, fragme
 
 @pytest.mark.parametrize(("spare", "cells"), [(1, sieve.MAX_CELLS), (4, 1)], ids=["fewest counters", "full sieve"])
 def test_counts_are_exact_however_little_memory_there_is(monkeypatch, frame, docs, spare, cells):
-    for name, value in (("SPARE_CAPACITY", spare), ("BLOCK_NGRAMS", 1), ("BLOCK_WORDS", 1)):
+    for name, value in (("SPARE_CAPACITY", spare), ("BLOCK_NGRAMS", 1), ("BLOCK_WORDS", 1), ("BLOCK_COUNTS", 1)):
         monkeypatch.setattr(frequent_ngrams, name, value)
     monkeypatch.setattr(sieve, "MAX_CELLS", cells)
     assert bag(count_frequent_ngrams(frame, 9, 3)) == Counter(
