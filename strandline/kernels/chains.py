@@ -4,6 +4,7 @@ The arrays hold one group after another, each sorted by x and then y. Scores are
 of a base, so results are the same on every machine.
 """
 
+from collections.abc import Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -96,21 +97,26 @@ class _Slab(NamedTuple):
 
 
 def best_scores(
-    x: np.ndarray, y: np.ndarray, rank: np.ndarray, k: int, max_gap: int, lookback: int
+    x: np.ndarray, y: np.ndarray, rank: np.ndarray, k: int, max_gap: int, lookback: int, given: Sequence[int] = ()
 ) -> tuple[np.ndarray, np.ndarray]:
     """The best score of a chain that ends at each anchor, and the index of the anchor before it.
 
     `rank` is an anchor's place in its group. An anchor depends only on lower ranks, so the anchors
     of one rank in all groups are a wave that can be scored at once.
+
+    A single group can go on from earlier work: its first anchors then have the scores `given`, and no predecessor.
     """
     alone = POINTS_PER_BASE * k
+    if max(x.max(initial=0), y.max(initial=0)) <= np.iinfo(np.int32).max:
+        x, y = x.astype(np.int32), y.astype(np.int32)
     padded_score = np.full(lookback + len(x), alone, np.int64)
     score, earlier_scores = padded_score[lookback:], sliding_window_view(padded_score, lookback)
     earlier_x, earlier_y = (sliding_window_view(np.pad(axis, (lookback, 0)), lookback) for axis in (x, y))
     pred = np.full(len(x), NO_PREDECESSOR)
     gap_cost = _gap_costs(k, max_gap)
 
-    by_rank = np.argsort(rank, kind="stable")[np.count_nonzero(rank == 0) :]
+    score[: len(given)] = given
+    by_rank = np.argsort(rank, kind="stable")[max(np.count_nonzero(rank == 0), len(given)) :]
     for begin in range(0, len(by_rank), SLAB_ANCHORS):
         anchors = by_rank[begin : begin + SLAB_ANCHORS]
         width = min(lookback, rank[anchors[-1]])
@@ -131,7 +137,7 @@ def split_chains(score: np.ndarray, pred: np.ndarray, min_anchors: int, min_scor
 
     A chain that runs into a better one stops there and keeps only the score that it adds.
     """
-    end = _best_descendant(score, pred)
+    end = best_descendant(score, pred)
     members = np.argsort(end, kind="stable")
     starts = run_starts(end[members])
     sizes = np.diff(starts, append=len(members))
@@ -150,13 +156,7 @@ def chain_lengths(chains: Chains, x: np.ndarray, y: np.ndarray, k: int) -> tuple
     return np.add.reduceat(matched, chains.starts), np.add.reduceat(spanned, chains.starts)
 
 
-def _gap_costs(k: int, max_gap: int) -> np.ndarray:
-    """The cost of changing diagonal by 0 to `max_gap` bases: k * d + 50 * floor(log2(d))."""
-    drift = np.arange(max_gap + 1, dtype=np.int32)
-    return k * drift + POINTS_PER_BASE // 2 * np.maximum(np.frexp(drift)[1] - 1, 0)
-
-
-def _best_descendant(score: np.ndarray, pred: np.ndarray) -> np.ndarray:
+def best_descendant(score: np.ndarray, pred: np.ndarray) -> np.ndarray:
     """For each anchor, the best one (by score, then index) whose predecessors lead through it.
 
     That anchor's chain reaches it first. Pointer doubling finds it in log(longest chain) passes.
@@ -172,3 +172,9 @@ def _best_descendant(score: np.ndarray, pred: np.ndarray) -> np.ndarray:
         ancestor[climbing] = ancestor[above]
         climbing = climbing[ancestor[climbing] != NO_PREDECESSOR]
     return by_merit[merit]
+
+
+def _gap_costs(k: int, max_gap: int) -> np.ndarray:
+    """The cost of changing diagonal by 0 to `max_gap` bases: k * d + 50 * floor(log2(d))."""
+    drift = np.arange(max_gap + 1, dtype=np.int32)
+    return k * drift + POINTS_PER_BASE // 2 * np.maximum(np.frexp(drift)[1] - 1, 0)

@@ -4,7 +4,8 @@ An anchor is a seed that a read and a target share, and a chain is a run of anch
 both. Spark joins the seeds and groups the anchors by read, target and strand; NumPy then steps
 through many such groups at a time. A group's size depends on the length of one read and on the
 repeat limit, never on the size of the tables, so popular targets make no large groups. Those of
-a long read can be divided further by `cut_at_gaps`.
+a long read can be divided further by `cut_at_gaps`, and what is still too large for one task is
+chained in blocks (`chain_blocks`).
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -15,10 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandline.functions.dna import base_count
 from strandline.kernels.batches import group_starts, rank_in_runs, whole_groups
-from strandline.kernels.chains import NO_PREDECESSOR, Chains, best_scores, chain_lengths, split_chains
-from strandline.runtime import broadcast_if_small, materialize, task_count
+from strandline.kernels.chains import NO_PREDECESSOR, POINTS_PER_BASE, Chains, best_scores, chain_lengths, split_chains
+from strandline.operators.chain_blocks import link_anchors
+from strandline.operators.tiles import one_row_each
+from strandline.runtime import broadcast_if_small, materialize, task_count, worker_name
 from strandline.settings import DEFAULT_OPTIONS, MappingOptions
 
 GROUP = ["read_id", "target_id", "rev"]
@@ -26,6 +28,16 @@ GROUP = ["read_id", "target_id", "rev"]
 # Anchors scored together. More groups per batch mean fewer, wider NumPy calls.
 BATCH_ANCHORS = 500_000
 
+# A longer unbroken run is chained in blocks, which is about four times the work but is shared by many tasks.
+MAX_RUN_ANCHORS = 1 << 20
+
+_SUMMARY = (
+    "ystart bigint, yend bigint, tstart bigint, tend bigint, matchlen bigint, maplen bigint, "
+    "cm int, s1 int, n_seeds bigint"
+)
+_PIECES = "pieces array<struct<x: bigint, x_end: bigint, y: bigint, y_end: bigint>>"
+_TALLY = "tally struct<n_anchors: bigint, worker: string>"
+
 
 class _Scored(NamedTuple):
     """Whole groups of anchors, or parts of them, with their scores. `pred` indexes the batch and `rank` the group."""
@@ -44,7 +56,7 @@ class _Scored(NamedTuple):
 
 
 def find_anchors(query_seeds: DataFrame, target_seeds: DataFrame, k: int, where: str = "true") -> DataFrame:
-    """Match seeds by hash, on both strands: `read_id`, `target_id`, `rev`, `x`, `y`, `seed_no`.
+    """Match seeds by hash, on both strands: `read_id`, `target_id`, `rev`, `x`, `y`, `seed_no`, and any `shard_id`.
 
     `x` is the seed's last base on the target and `y` its last base on the read, which is counted
     on the read's reverse complement if `rev`. So both rise along a true match. `where` is a SQL
@@ -59,6 +71,7 @@ def find_anchors(query_seeds: DataFrame, target_seeds: DataFrame, k: int, where:
         f"tpos + {k - 1} AS x",
         f"if(rev = trev, pos + {k - 1}, seq_len - 1 - pos) AS y",
         "seed_no",
+        *{"shard_id"}.intersection(targets.columns),
     )
 
 
@@ -66,20 +79,29 @@ def cut_at_gaps(anchors: DataFrame, max_gap: int) -> DataFrame:
     """Divide groups wherever `x` jumps by more than `max_gap`, which no chain can cross.
 
     Adds `offset`, the number of a group's anchors that lie before a part. The functions that score anchors then
-    deal the parts to different tasks, with the same result as long as their own `max_gap` is no larger.
+    deal the parts to different tasks, with the same result as long as their own `max_gap` is no larger. A part with
+    over `MAX_RUN_ANCHORS` is marked to be chained `in_blocks`.
     """
     binned = materialize(anchors).withColumn("bin", F.expr(f"x div {max_gap}"))
     place = [*GROUP, "bin"]
     in_order = f"OVER (PARTITION BY {', '.join(GROUP)} ORDER BY bin)"
+    in_part = f"OVER (PARTITION BY {', '.join(GROUP)}, offset)"
     after_gap = f"low - lag(high) {in_order} > {max_gap}"
     offsets = (
         binned.groupBy(*place)
         .agg(F.min("x").alias("low"), F.max("x").alias("high"), F.count("*").alias("n"))
-        .selectExpr(*place, f"if({after_gap}, sum(n) {in_order} - n, 0) AS offset")
-        .selectExpr(*place, f"max(offset) {in_order} AS offset")
-        .where("offset > 0")
+        .selectExpr(*place, "n", f"if({after_gap}, sum(n) {in_order} - n, 0) AS offset")
+        .selectExpr(*place, "n", f"max(offset) {in_order} AS offset")
+        .selectExpr(*place, "offset", f"sum(n) {in_part} > {MAX_RUN_ANCHORS} AS in_blocks")
+        .where("offset > 0 OR in_blocks")
     )
-    return binned.join(broadcast_if_small(offsets), place, "left").drop("bin").fillna(0, "offset")
+    return binned.join(broadcast_if_small(offsets), place, "left").drop("bin").fillna({"offset": 0, "in_blocks": False})
+
+
+def with_long_reads(anchors: DataFrame, of_long_reads: DataFrame, max_gap: int) -> DataFrame:
+    """The `anchors` of short reads as they are, together with those `of_long_reads` after `cut_at_gaps`."""
+    uncut = anchors.selectExpr("*", "0L AS offset", "false AS in_blocks")
+    return cut_at_gaps(of_long_reads, max_gap).unionByName(uncut)
 
 
 def score_anchors(anchors: DataFrame, k: int, options: MappingOptions = DEFAULT_OPTIONS) -> DataFrame:
@@ -98,7 +120,7 @@ def score_anchors(anchors: DataFrame, k: int, options: MappingOptions = DEFAULT_
         )
 
     schema = "i int, x bigint, y bigint, f bigint, pred int"
-    return _score_groups(anchors, ["x", "y"], k, options, report, schema)
+    return _score_groups(anchors, ["x", "y"], k, options, schema, report, of_links=lambda links: links)
 
 
 def extract_chains(anchors: DataFrame, k: int, options: MappingOptions = DEFAULT_OPTIONS) -> DataFrame:
@@ -119,18 +141,29 @@ def extract_chains(anchors: DataFrame, k: int, options: MappingOptions = DEFAULT
             s1=np.repeat(chains.s1.astype(np.int32), chains.sizes),
         )
 
+    def of_links(links: DataFrame) -> DataFrame:
+        links = materialize(links)
+        return links.join(broadcast_if_small(_strong_chains(links, options)), [*GROUP, "chain_id"])
+
     schema = "i int, x bigint, y bigint, chain_id int, s1 int"
-    return _score_groups(anchors, ["x", "y"], k, options, report, schema)
+    return _score_groups(anchors, ["x", "y"], k, options, schema, report, of_links)
 
 
 def summarize_chains(
-    anchors: DataFrame, k: int, options: MappingOptions = DEFAULT_OPTIONS, with_pieces: bool = False
+    anchors: DataFrame,
+    k: int,
+    options: MappingOptions = DEFAULT_OPTIONS,
+    with_pieces: bool = False,
+    with_tallies: bool = False,
 ) -> DataFrame:
     """The chains of `extract_chains` as one row each, so that their anchors never leave the task.
 
     `ystart` and `yend` are the query span on the matching strand, `cm` counts the anchors and
     `n_seeds` all the read's seeds in that span. `with_pieces` adds `pieces`, the stretches
     between its anchors that no seed matches, as half-open spans of x and y.
+
+    `with_tallies` adds rows that are no chains, but have a `tally` of the `n_anchors` that one `worker` chained in
+    their target's shard. As rows, and unlike Spark's own metrics, they stay exact when a stage is run again.
     """
 
     def report(scored: _Scored) -> pa.RecordBatch:
@@ -150,15 +183,20 @@ def summarize_chains(
             s1=chains.s1.astype(np.int32),
             n_seeds=np.abs(seed_no[last] - seed_no[first]).astype(np.int64) + 1,
         )
-        return summary.append_column("pieces", _unmatched_pieces(chains, x, y, k)) if with_pieces else summary
+        if with_pieces:
+            summary = summary.append_column("pieces", _unmatched_pieces(chains, x, y, k))
+        return _with_tallies(summary, scored) if with_tallies else summary
 
-    schema = (
-        "ystart bigint, yend bigint, tstart bigint, tend bigint, matchlen bigint, maplen bigint, "
-        "cm int, s1 int, n_seeds bigint"
-    )
-    if with_pieces:
-        schema += ", pieces array<struct<x: bigint, x_end: bigint, y: bigint, y_end: bigint>>"
-    return _score_groups(anchors, ["x", "y", "seed_no"], k, options, report, schema)
+    def of_links(links: DataFrame) -> DataFrame:
+        summaries = _summarize_links(links, k, options)
+        if not with_tallies:
+            return summaries
+        tally = F.expr("struct(count(*) AS n_anchors, string(NULL) AS worker) AS tally")
+        return summaries.unionByName(anchors.where("in_blocks").groupBy(*GROUP).agg(tally), allowMissingColumns=True)
+
+    columns = ["x", "y", "seed_no", *["shard_id"] * with_tallies]
+    schema = ", ".join([_SUMMARY, *[_PIECES] * with_pieces, *[_TALLY] * with_tallies])
+    return _score_groups(anchors, columns, k, options, schema, report, of_links)
 
 
 def chains_to_hits(
@@ -168,7 +206,7 @@ def chains_to_hits(
 
     A hit gets its read's `qname`, `qlen` and columns `keep`, and its target's row of `catalog`.
     """
-    queries = reads.select("read_id", *keep, F.expr("name AS qname"), base_count("seq").alias("qlen"))
+    queries = one_row_each(reads).selectExpr("read_id", *keep, "name AS qname", "seq_len AS qlen")
     named = chains if catalog is None else chains.join(catalog, "target_id")
     return named.join(queries, "read_id").selectExpr(
         "* EXCEPT (rev, ystart, yend)",
@@ -188,9 +226,11 @@ def _score_groups(
     columns: Sequence[str],
     k: int,
     options: MappingOptions,
-    report: Callable[[_Scored], pa.RecordBatch],
     schema: str,
+    report: Callable[[_Scored], pa.RecordBatch],
+    of_links: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
+    """The rows that `report` makes of whole groups or parts, and `of_links` of those that are chained in blocks."""
     is_cut = "offset" in anchors.columns
     part = [*GROUP, "offset"] if is_cut else GROUP
     # Spark radix-sorts a single number several times faster, but a batch then holds all of a read's groups.
@@ -199,17 +239,54 @@ def _score_groups(
     def score_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for unsorted in whole_groups(batches, batch_key, BATCH_ANCHORS):
             batch = unsorted.sort_by([(column, "ascending") for column in (*part, "x", "y")])
-            x, y = (batch[axis].cast(pa.int32()).to_numpy() for axis in ("x", "y"))
+            x, y = (batch[axis].to_numpy() for axis in ("x", "y"))
             rank = rank_in_runs(group_starts(batch, part), len(batch))
             score, pred = best_scores(x, y, rank, k, options.max_gap, options.lookback)
             yield report(_Scored(batch, rank + batch["offset"].to_numpy() if is_cut else rank, score, pred))
 
-    return (
-        anchors.select(*part, *columns)
+    reported = (
+        anchors.where("NOT in_blocks" if is_cut else "true")
+        .select(*part, *columns)
         .repartition(task_count(anchors.sparkSession), *part)
         .sortWithinPartitions(*batch_key)
         .mapInArrow(score_partition, f"read_id bigint, target_id bigint, rev boolean, {schema}")
     )
+    if not is_cut or (long_runs := anchors.where("in_blocks").select(*part, *columns)).isEmpty():
+        return reported
+    return reported.union(of_links(link_anchors(long_runs, k, options)).select(*reported.columns))
+
+
+def _strong_chains(links: DataFrame, options: MappingOptions, *figures: str) -> DataFrame:
+    """The chains of `link_anchors` that are kept, with `cm`, `s1` and these aggregates over their anchors."""
+    size_and_score = ("int(count(*)) AS cm", f"int(sum(gain) div {POINTS_PER_BASE}) AS s1")
+    chains = links.groupBy(*GROUP, "chain_id").agg(*map(F.expr, (*size_and_score, *figures)))
+    return chains.where(f"cm >= {options.min_anchors} AND s1 >= {options.min_score}")
+
+
+def _summarize_links(links: DataFrame, k: int, options: MappingOptions) -> DataFrame:
+    """`summarize_chains` as an aggregation. The step to a chain's first anchor comes from another chain, if any."""
+    piece = "struct(x - dx + 1 AS x, x - matched + 1 AS x_end, y - dy + 1 AS y, y - matched + 1 AS y_end)"
+    chains = _strong_chains(
+        links.selectExpr("*", f"least(dx, dy, {k}) AS matched", "greatest(dx, dy) AS spanned"),
+        options,
+        f"min(y) - {k - 1} AS ystart",
+        "max(y) + 1 AS yend",
+        f"min(x) - {k - 1} AS tstart",
+        "max(x) + 1 AS tend",
+        f"{k} + sum(matched) - min_by(matched, i) AS matchlen",
+        f"{k} + sum(spanned) - min_by(spanned, i) AS maplen",
+        "max(seed_no) - min(seed_no) + 1L AS n_seeds",
+        f"sort_array(collect_list({piece}) FILTER (WHERE spanned > matched)) AS pieces",
+    )
+    return chains.withColumn("pieces", F.expr(f"filter(pieces, piece -> piece.x >= tstart + {k})"))
+
+
+def _with_tallies(summary: pa.RecordBatch, scored: _Scored) -> pa.RecordBatch:
+    """A shard's tally goes under the read and the target of one of its anchors, so every later join keeps it once."""
+    _, firsts, counts = np.unique(scored.batch["shard_id"].to_numpy(), return_index=True, return_counts=True)
+    tallies = pa.StructArray.from_arrays([counts, pa.repeat(worker_name(), len(counts))], ["n_anchors", "worker"])
+    both = map(pa.table, (summary, scored.rows(firsts, tally=tallies)))
+    return pa.concat_batches(pa.concat_tables(both, promote_options="default").to_batches())
 
 
 def _unmatched_pieces(chains: Chains, x: np.ndarray, y: np.ndarray, k: int) -> pa.Array:

@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandline.functions.dna import base_count
-from strandline.operators.seeds import seeding_tiles, spread, tile_minimizers
-from strandline.runtime import filter_by_keys, materialize, task_count
+from strandline.operators.seeds import minimizers
+from strandline.operators.tiles import one_row_each
+from strandline.runtime import filter_by_keys, materialize
 from strandline.settings import DEFAULT_OPTIONS, DEFAULT_SCHEME, SeedScheme
 
 SEED_COLUMNS = ("target_id", "pos", "hash", "rev", "shard_id")
@@ -20,8 +20,8 @@ MAX_FILTER_CELLS = 1 << 21
 class SeedIndex:
     """The tables of an index.
 
-    Counts are kept apart from the seeds, and only for hashes that occur more than once. So seeds
-    are written without a shuffle, and a change in one shard leaves the other shards' rows alone.
+    Counts are kept apart from the seeds, so that a change in one shard leaves the other shards' rows alone.
+    They list only the hashes that occur more than once.
 
     Attributes:
         seeds: `target_id`, `pos`, `hash`, `rev`, `shard_id`.
@@ -51,9 +51,17 @@ class SeedIndex:
             return self.shard_counts.where(f"occ_shard > {max_occ}").select("hash", "shard_id")
         return self.global_counts.where(f"occ_global > {max_occ}").select("hash")
 
+    def n_bases(self) -> int:
+        """The length of all targets together."""
+        return self.targets.selectExpr("nvl(sum(tlen), 0)").first()[0]
+
+    def rare_seeds_in_buckets(self, max_occ: int, per_shard: bool) -> DataFrame | None:
+        """`filter_repetitive` as rows that a join by hash need not shuffle, or None if they are not stored so."""
+        return None
+
 
 def build_index(targets: DataFrame, scheme: SeedScheme = DEFAULT_SCHEME) -> SeedIndex:
-    """Index `targets` (`target_id`, `name`, `shard_id`, `seq`) for use within this application.
+    """Index whole or tiled `targets` (`target_id`, `name`, `shard_id`) for use within this application.
 
     To keep an index for later runs, use `sources.index_store.write_index`.
     """
@@ -85,22 +93,14 @@ def screen_by_hashes(seeds: DataFrame, wanted: DataFrame, n_bases: int) -> DataF
     return looked_up.where(f"_bits | {bits} = _bits").select(*seeds.columns)
 
 
-def target_seeds(targets: DataFrame, scheme: SeedScheme = DEFAULT_SCHEME, in_shard_order: bool = False) -> DataFrame:
-    """The `seeds` table of an index. Long targets are seeded in tiles, by many tasks.
-
-    `in_shard_order` deals the tiles out in ranges, which gives each task few shards and so few files to write.
-    """
-    tiles = seeding_tiles(targets.select("target_id", "shard_id", "seq"), scheme)
-    if in_shard_order:
-        tiles = tiles.repartitionByRange(task_count(tiles.sparkSession), "shard_id", "target_id", "tile_no")
-    else:
-        tiles = spread(tiles, "target_id", "tile_no")
-    return tile_minimizers(tiles, ["target_id", "shard_id"], scheme).select(*SEED_COLUMNS)
+def target_seeds(targets: DataFrame, scheme: SeedScheme = DEFAULT_SCHEME) -> DataFrame:
+    """The `seeds` table of an index. Long targets are seeded in tiles, by many tasks."""
+    return minimizers(targets, ["target_id", "shard_id"], scheme).select(*SEED_COLUMNS)
 
 
 def target_catalog(targets: DataFrame) -> DataFrame:
     """The `targets` table of an index."""
-    return targets.select("target_id", F.expr("name AS tname"), base_count("seq").alias("tlen"), "shard_id")
+    return one_row_each(targets).selectExpr("target_id", "name AS tname", "seq_len AS tlen", "shard_id")
 
 
 def count_per_shard(seeds: DataFrame) -> DataFrame:
@@ -113,6 +113,20 @@ def count_globally(seeds: DataFrame) -> DataFrame:
     return _count_repeats(seeds, ["hash"], "occ_global")
 
 
+def count_deltas(added: DataFrame, removed: DataFrame | None = None) -> DataFrame:
+    """Each `hash` whose count moves when these seeds are added and removed, and the signed `delta`."""
+    signed = added.selectExpr("hash", "1 AS sign")
+    if removed is not None:
+        signed = signed.union(removed.selectExpr("hash", "-1 AS sign"))
+    return signed.groupBy("hash").agg(F.sum("sign").alias("delta")).where("delta != 0")
+
+
+def apply_deltas(counts: DataFrame, deltas: DataFrame) -> DataFrame:
+    """Move `occ_global` by `count_deltas`, and add the `delta` or 0. `counts` must list single hashes too."""
+    moved = {"occ_global": F.expr("nvl(occ_global, 0) + nvl(delta, 0)"), "delta": F.expr("nvl(delta, 0)")}
+    return counts.join(deltas, "hash", "full").withColumns(moved)
+
+
 def _count_repeats(seeds: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     # An aggregation combines the rows of a hot hash before the shuffle; a window would not.
     return seeds.groupBy(*keys).agg(F.expr(f"count(*) AS {name}")).where(f"{name} > 1")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from strandline.functions.dna import code_hash, code_letters, tiles_of
 from strandline.kernels.batches import rank_in_runs, run_starts
 from strandline.kernels.kmers import find_kmers
+from strandline.operators.tiles import base_columns, cut_tiles, is_tiled, joined_bases, length_bound, tile_part
 from strandline.runtime import broadcast_if_small, task_count
 from strandline.settings import DEFAULT_SCHEME, SeedScheme
 
@@ -41,27 +42,35 @@ def scan_sequences(
 
 
 def measure_lengths(sequences: DataFrame) -> tuple[int, int]:
-    """The bytes in all of `seq`, and in the longest."""
-    return tuple(sequences.selectExpr("nvl(sum(octet_length(seq)), 0)", "nvl(max(octet_length(seq)), 0)").first())
+    """The `length_bound` of all sequences together, and of the longest."""
+    firsts = sequences.where("tile_start = 0") if is_tiled(sequences) else sequences
+    lengths = firsts.select(length_bound(sequences).alias("n"))
+    return tuple(lengths.selectExpr("nvl(sum(n), 0)", "nvl(max(n), 0)").first())
 
 
 def minimizers(sequences: DataFrame, keep: Sequence[str], scheme: SeedScheme = DEFAULT_SCHEME) -> DataFrame:
-    """One row per seed of each `seq`: the columns `keep`, then `pos`, `hash` and `rev`.
+    """One row per seed of whole or tiled sequences: the identifying columns `keep`, then `pos`, `hash` and `rev`.
 
     A seed is a k-mer whose hash is the smallest, ties included, among `w` consecutive valid k-mers.
     Both strands give the same hashes. A long sequence is seeded in tiles, by many tasks.
     """
-    tiles = seeding_tiles(sequences.select(*keep, "seq"), scheme)
-    return tile_minimizers(spread(tiles, *keep, "tile_no"), keep, scheme)
+    return tile_minimizers(seeding_tiles(sequences, keep, scheme), keep, scheme)
+
+
+def sample_hashes(reads: DataFrame, scheme: SeedScheme, share: float) -> DataFrame:
+    """The `hash` of each seed in a random `share` of the reads' tiles. The others are not seeded."""
+    drawn = cut_tiles(reads.select("read_id", *base_columns(reads))).sample(share)
+    pieces = drawn.selectExpr("read_id", "tile_start AS start", "bases AS seq")
+    return minimizers(pieces, ["read_id", "start"], scheme).select("hash")
 
 
 def read_seeds(reads: DataFrame, scheme: SeedScheme, longest: int | None = None) -> DataFrame:
-    """The `minimizers` of `reads` (`read_id`, `seq`), with the read's `seq_len` and a `seed_no` that counts from 0.
+    """The `minimizers` of `reads` by `read_id`, with the read's `seq_len` and a `seed_no` that counts from 0.
 
     Pass the length of the `longest` read if it is known. If that is one tile, no offsets need to be joined.
     """
-    measured = reads.selectExpr("read_id", "length(seq) AS seq_len", "seq")
-    tiles = spread(seeding_tiles(measured, scheme), "read_id", "tile_no")
+    measured = reads if is_tiled(reads) else reads.withColumn("seq_len", F.length("seq"))
+    tiles = seeding_tiles(measured, ["read_id", "seq_len"], scheme)
     if (measure_lengths(reads)[1] if longest is None else longest) <= SEEDING_TILE_BASES:
         return tile_minimizers(tiles, ["read_id", "seq_len"], scheme, numbered=True)
     key = ["read_id", "tile_no"]
@@ -78,18 +87,14 @@ def read_seeds(reads: DataFrame, scheme: SeedScheme, longest: int | None = None)
     )
 
 
-def seeding_tiles(sequences: DataFrame, scheme: SeedScheme) -> DataFrame:
-    """Cut `seq` into tiles, numbered by `tile_no`, with the margins that make each one's seeds those of the whole."""
-    length = F.octet_length("seq")
-    parts = F.when(length <= SEEDING_TILE_BASES, F.array("seq")).otherwise(tiles_of("seq", SEEDING_TILE_BASES))
-    before = f"right(get(_parts, tile_no - 1), {scheme.w - 1})"
-    after = f"left(get(_parts, tile_no + 1), {scheme.k + scheme.w - 2})"
-    return (
-        sequences.withColumn("_parts", parts)
-        .selectExpr("* EXCEPT (seq)", "posexplode_outer(_parts) AS (tile_no, _part)")
-        .where("tile_no IS NOT NULL")
-        .selectExpr("* EXCEPT (_parts, _part)", f"concat_ws('', {before}, _part, {after}) AS seq")
-    )
+def seeding_tiles(sequences: DataFrame, keep: Sequence[str], scheme: SeedScheme) -> DataFrame:
+    """The columns `keep`, `tile_no` and a tile's `seq`, with the margins that make its seeds those of the whole.
+
+    The one shuffle deals the tiles evenly to tasks, and for a tiled table also brings each its neighbours' edges.
+    """
+    before, after = scheme.w - 1, scheme.k + scheme.w - 2
+    narrow = sequences.select(*dict.fromkeys([*keep, *base_columns(sequences)]))
+    return (_regrouped if is_tiled(sequences) else _cut_with_margins)(narrow, keep, before, after)
 
 
 def tile_minimizers(tiles: DataFrame, keep: Sequence[str], scheme: SeedScheme, numbered: bool = False) -> DataFrame:
@@ -144,3 +149,28 @@ def count_kmers(sequences: DataFrame, k: int = DEFAULT_SCHEME.k) -> DataFrame:
     return counts.select(
         code_letters("code", k).alias("kmer"), code_hash(F.col("code"), k).alias("hash"), "n", "n_rev"
     )
+
+
+def _cut_with_margins(sequences: DataFrame, keep: Sequence[str], before: int, after: int) -> DataFrame:
+    length = F.octet_length("seq")
+    parts = F.when(length <= SEEDING_TILE_BASES, F.array("seq")).otherwise(tiles_of("seq", SEEDING_TILE_BASES))
+    left, right = f"right(get(_parts, tile_no - 1), {before})", f"left(get(_parts, tile_no + 1), {after})"
+    tiles = (
+        sequences.withColumn("_parts", parts)
+        .selectExpr(*keep, "_parts", "posexplode_outer(_parts) AS (tile_no, _part)")
+        .where("tile_no IS NOT NULL")
+        .selectExpr(*keep, "tile_no", f"concat_ws('', {left}, _part, {right}) AS seq")
+    )
+    return spread(tiles, *keep, "tile_no")
+
+
+def _regrouped(tiles: DataFrame, keep: Sequence[str], before: int, after: int) -> DataFrame:
+    width = SEEDING_TILE_BASES
+    first, last = f"greatest(tile_start - {after}, 0)", f"least(tile_start + length(bases) + {before}, seq_len) - 1"
+    needed = tile_part(f"tile_no * {width} - {before}", f"(tile_no + 1) * {width} + {after}")
+    pieces = (
+        cut_tiles(tiles.where("seq_len > 0"), width)
+        .withColumn("tile_no", F.expr(f"explode(sequence({first} div {width}, ({last}) div {width}))"))
+        .selectExpr(*keep, "tile_no", "tile_start", f"{needed} AS bases")
+    )
+    return spread(pieces, *keep, "tile_no").groupBy(*keep, "tile_no").agg(F.expr(f"{joined_bases()} AS seq"))

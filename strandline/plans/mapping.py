@@ -1,23 +1,25 @@
 """Maps reads to an indexed database: seed, join, chain and rank."""
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandline.operators.chaining import (
     chains_to_hits,
-    cut_at_gaps,
     estimate_divergence,
     find_anchors,
     summarize_chains,
+    with_long_reads,
 )
 from strandline.operators.index import SeedIndex, filter_repetitive, screen_by_hashes
 from strandline.operators.ranking import rank_hits
-from strandline.operators.seeds import measure_lengths, read_seeds
-from strandline.runtime import materialize, run_together
-from strandline.settings import DEFAULT_OPTIONS, MappingOptions
+from strandline.operators.seeds import measure_lengths, read_seeds, sample_hashes
+from strandline.operators.skew import HotKeys
+from strandline.operators.tiles import length_bound
+from strandline.runtime import materialize, run_together, write_out
+from strandline.settings import DEFAULT_OPTIONS, MappingOptions, SeedScheme
 
 HIT_SCHEMA = (
     "qname string, qlen bigint, qstart bigint, qend bigint, strand string, "
@@ -30,18 +32,23 @@ HIT_COLUMNS = tuple(field.split()[0] for field in HIT_SCHEMA.split(","))
 MAX_SCREENING_SHARE = 0.1
 MAX_SCREENING_BASES = 200_000_000
 
+# Beside reads of so many times its size an index costs little to shuffle, and its buckets would be too few tasks.
+MAX_READS_PER_DATABASE = 8
+
+HOT_SEEDS = HotKeys()
+
 # A longer read can have so many anchors on one target that dividing them is worth another pass.
 LONG_READ_BASES = 1 << 18
 
 
 class Mapper:
-    """Maps any number of tables of reads (`read_id`, `name`, `seq`) to one index.
+    """Maps any number of tables of whole or tiled reads (`read_id`, `name`) to one index.
 
     With `per_shard`, each shard is searched as if no other existed: repeats, primaries and
     confidence are judged within the shard. All shards are still served by one join.
 
-    The reads are measured first. If they are few, the index is screened by their hashes before the join,
-    so that only the rows that can match are shuffled.
+    A stored index stays in its buckets, and only the reads' seeds are shuffled. The reads are measured first.
+    If they are few, the index is screened by their hashes, so that only the rows that can match reach the join.
     """
 
     def __init__(self, index: SeedIndex, options: MappingOptions = DEFAULT_OPTIONS, per_shard: bool = False):
@@ -54,21 +61,29 @@ class Mapper:
         """The index's seeds without the repetitive ones."""
         return filter_repetitive(self.index, self.options.max_occ, self.per_shard)
 
+    @cached_property
+    def bucketed_seeds(self) -> DataFrame | None:
+        """The same in their buckets, if the index is stored."""
+        return self.index.rare_seeds_in_buckets(self.options.max_occ, self.per_shard)
+
     @cached_property
     def target_bases(self) -> int:
         """The size of the database."""
-        return self.index.targets.selectExpr("nvl(sum(tlen), 0)").first()[0]
+        return self.index.n_bases()
 
     def anchors(self, reads: DataFrame) -> DataFrame:
         """Every usable seed that a read shares with a target. Those of long reads are divided by `cut_at_gaps`."""
         (n_bases, longest), *_ = run_together(
-            reads.sparkSession, lambda: measure_lengths(reads), lambda: self.target_bases, lambda: self.usable_seeds
+            reads.sparkSession,
+            lambda: measure_lengths(reads),
+            lambda: self.target_bases,
+            lambda: self.bucketed_seeds or self.usable_seeds,
         )
         if longest <= LONG_READ_BASES:
             return self._join_seeds(reads, n_bases, longest)
-        is_long = F.octet_length("seq") > LONG_READ_BASES
+        is_long = length_bound(reads) > LONG_READ_BASES
         long, short = (self._join_seeds(part, *measure_lengths(part)) for part in map(reads.where, (is_long, ~is_long)))
-        return cut_at_gaps(long, self.options.max_gap).unionByName(short.withColumn("offset", F.lit(0)))
+        return with_long_reads(short, long, self.options.max_gap)
 
     def chains(self, reads: DataFrame, with_pieces: bool = False) -> DataFrame:
         """One row per chain of anchors, as `summarize_chains` describes it."""
@@ -80,16 +95,51 @@ class Mapper:
 
     def hits(self, reads: DataFrame, keep: Sequence[str] = (), with_pieces: bool = False) -> DataFrame:
         """The reported hits, with `read_id`, `keep`, `HIT_COLUMNS` and the working columns of the ranking."""
+        return self._reported(materialize(self.candidates(reads, keep, with_pieces)))
+
+    def hits_with_figures(self, reads: DataFrame, keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+        """The `hits`, and figures from the same pass for each `shard_id` that has anchors.
+
+        These are its `n_anchors` and `n_chains`, and the `worker` that chained the largest batch of them.
+        """
+        chains = summarize_chains(self.anchors(reads), self.index.scheme.k, self.options, with_tallies=True)
+        found = materialize(chains_to_hits(chains, reads, self.index.targets, keep))
+        figures = found.groupBy("shard_id").agg(
+            F.expr("sum(tally.n_anchors) AS n_anchors"),
+            F.expr("count_if(tally IS NULL) AS n_chains"),
+            F.expr("max_by(tally.worker, tally.n_anchors) FILTER (WHERE tally.worker IS NOT NULL) AS worker"),
+        )
+        return self._reported(found.where("tally IS NULL").drop("tally")), figures
+
+    def _reported(self, candidates: DataFrame) -> DataFrame:
         query = ["read_id", "shard_id"] if self.per_shard else ["read_id"]
-        ranked = rank_hits(materialize(self.candidates(reads, keep, with_pieces)), query, options=self.options)
-        return estimate_divergence(ranked, self.index.scheme.k)
+        return estimate_divergence(rank_hits(candidates, query, options=self.options), self.index.scheme.k)
 
     def _join_seeds(self, reads: DataFrame, n_bases: int, longest: int) -> DataFrame:
-        seeds, target_seeds = read_seeds(reads, self.index.scheme, longest), self.usable_seeds
+        scheme = self.index.scheme
+        in_buckets = self.bucketed_seeds is not None and n_bases <= MAX_READS_PER_DATABASE * self.target_bases
+        seeds = read_seeds(reads, scheme, longest)
+        target_seeds = self.bucketed_seeds if in_buckets else self.usable_seeds
         if n_bases <= min(MAX_SCREENING_BASES, self.target_bases * MAX_SCREENING_SHARE):
             seeds = materialize(seeds)
             target_seeds = screen_by_hashes(target_seeds, seeds, n_bases)
-        return find_anchors(seeds, target_seeds, self.index.scheme.k)
+        hot = HOT_SEEDS.find(partial(sample_hashes, reads, scheme), n_bases) if in_buckets else None
+        if hot is None:
+            return find_anchors(seeds, target_seeds, scheme.k)
+        # Spark cannot split a bucket. Hot seeds meet their few partners in a shuffle of their own, which it can.
+        of_hot = find_anchors(seeds.join(hot, "hash"), write_out(target_seeds.join(hot, "hash")), scheme.k)
+        return find_anchors(seeds.join(hot, "hash", "anti"), target_seeds, scheme.k).union(of_hot)
+
+
+def match_seeds(
+    seeds: DataFrame, target_seeds: DataFrame, where: str, longest: int, scheme: SeedScheme, options: MappingOptions
+) -> DataFrame:
+    """`find_anchors` for `read_seeds` that are at hand, with the anchors of long reads divided among tasks."""
+    if longest <= LONG_READ_BASES:
+        return find_anchors(seeds, target_seeds, scheme.k, where)
+    is_long = F.col("seq_len") > LONG_READ_BASES
+    long, short = (find_anchors(seeds.where(part), target_seeds, scheme.k, where) for part in (is_long, ~is_long))
+    return with_long_reads(short, long, options.max_gap)
 
 
 def map_sequences(reads: DataFrame, index: SeedIndex, options: MappingOptions = DEFAULT_OPTIONS) -> DataFrame:

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strandline.operators.chaining import chains_to_hits, find_anchors, summarize_chains
+from strandline.operators.chaining import chains_to_hits, summarize_chains
 from strandline.operators.components import label_groups
 from strandline.operators.index import count_globally, target_catalog
 from strandline.operators.intervals import query_coverage
 from strandline.operators.ranking import best_hits
-from strandline.operators.seeds import read_seeds
+from strandline.operators.seeds import measure_lengths, read_seeds
+from strandline.plans.mapping import match_seeds
 from strandline.runtime import filter_by_keys, materialize
 from strandline.settings import DEFAULT_OPTIONS, DEFAULT_SCHEME, MappingOptions, SeedScheme
 
@@ -76,9 +77,10 @@ def _self_hits(reads: DataFrame, wanted_pairs: str, scheme: SeedScheme, options:
 
     The repeat limit applies to both sides here, so no seed has more than `max_occ` partners.
     """
-    seeds = materialize(read_seeds(reads, scheme))
+    _, longest = measure_lengths(reads)
+    seeds = materialize(read_seeds(reads, scheme, longest))
     repetitive = count_globally(seeds).where(f"occ_global > {options.max_occ}").select("hash")
     usable = filter_by_keys(seeds, repetitive, "anti")
     as_targets = usable.selectExpr("read_id AS target_id", "seq_len AS tlen", "pos", "hash", "rev")
-    chains = summarize_chains(find_anchors(usable, as_targets, scheme.k, wanted_pairs), scheme.k, options)
-    return chains_to_hits(chains, reads)
+    anchors = match_seeds(usable, as_targets, wanted_pairs, longest, scheme, options)
+    return chains_to_hits(summarize_chains(anchors, scheme.k, options), reads)

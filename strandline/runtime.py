@@ -1,5 +1,7 @@
 """Cluster housekeeping shared by all jobs: the shared folder, checkpoints and checked broadcasts."""
 
+import os
+import socket
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -7,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,11 @@ MAX_BROADCAST_BYTES = 32 << 20
 Result = TypeVar("Result")
 
 
+def is_local(context: SparkContext) -> bool:
+    """Whether all tasks run inside the application's own process."""
+    return context.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named in `spark.checkpoint.dir`.
 
@@ -27,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_local(spark.sparkContext):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     folder = tempfile.mkdtemp(prefix="strandline-")
     spark.sparkContext.setCheckpointDir(folder)
@@ -83,6 +90,11 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, *(int(spark.conf.get(name, None) or 1) for name in settings))
 
 
+def worker_name() -> str:
+    """The machine and the process that call this."""
+    return f"{socket.gethostname()}:{os.getpid()}"
+
+
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Compute and measure one side of a join. Up to `max_bytes` it is broadcast, and beyond that shuffled.
 
@@ -105,9 +117,9 @@ def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str, max_bytes: int =
     return materialize(rows.join(keys.hint("merge"), keys.columns, how))
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack frames that have the same column names."""
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], padded: bool = False) -> DataFrame:
+    """Stack frames that have the same column names. If `padded`, a column that a frame lacks is null there."""
+    return reduce(lambda stack, frame: stack.unionByName(frame, padded), frames)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Result], at_once: int = 4) -> list[Result]:

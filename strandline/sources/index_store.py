@@ -1,45 +1,96 @@
 """Keeps a seed index as Parquet tables, so that it is built once and each shard can be read alone.
 
-    <path>/data/<batch>/seeds/shard_id=<n>/
-    <path>/data/<batch>/targets/
-    <path>/data/<batch>/shard_counts/
-    <path>/data/<batch>/global_counts/
-    <path>/data/<batch>/applied_changes/
+    <path>/seeds/batch=<id>/shard_id=<n>/    in buckets by hash, each sorted
+    <path>/shard_counts/batch=<id>/          in the same buckets; the hashes that repeat within a shard
+    <path>/global_counts/batch=<id>/         in the same buckets; every hash, or those whose count has changed
+    <path>/crowded_seeds/batch=<id>/         the seeds of hashes so frequent that they would swamp their bucket
+    <path>/targets/batch=<id>/
+    <path>/tiles/batch=<id>/                 the bases, if they are kept
+    <path>/applied_changes/batch=<id>/
     <path>/versions/<number>.json
 
+Reads are looked up by dealing their seeds to the buckets, so mapping never shuffles the index.
+
 A version file holds k and w and says which batch has each shard. It is written last, and nothing
 is ever overwritten, so a stopped build or update leaves the previous version usable.
 """
 
 import uuid
 from collections.abc import Collection
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
-
-from strandline.operators.index import SeedIndex, count_globally, count_per_shard, target_catalog, target_seeds
-from strandline.runtime import filter_by_keys, run_together, union_all
-from strandline.settings import DEFAULT_SCHEME, SeedScheme
-from strandline.sources.filesystem import child_names, exists, read_json, write_json
-
-_SHARDED_SCHEMAS = {
-    "seeds": "target_id bigint, pos bigint, hash bigint, rev boolean, shard_id bigint",
+from pyspark.sql import functions as F
+
+from strandline.operators.index import (
+    SEED_COLUMNS,
+    SeedIndex,
+    apply_deltas,
+    count_deltas,
+    count_per_shard,
+    target_catalog,
+    target_seeds,
+)
+from strandline.operators.skew import HotKeys
+from strandline.operators.tiles import TILE_SCHEMA, base_columns, cut_tiles
+from strandline.runtime import filter_by_keys, run_together, task_count
+from strandline.settings import DEFAULT_SCHEME, SeedScheme, require_at_least
+from strandline.sources.buckets import read_buckets, write_buckets
+from strandline.sources.filesystem import child_names, exists, qualified, read_json, write_json
+
+# A bucket is one task of every lookup. It holds the seeds of at most so many bases, some 25 million, and a small
+# database is divided further for the session's tasks as long as each gets the lower number.
+MAX_BUCKET_BASES = 1 << 27
+MIN_BUCKET_BASES = 1 << 19
+
+# An update stores only the counts that differ from the last full table, until this share of the bases has changed.
+RECOUNT_SHARE = 0.25
+
+CROWDED_HASHES = HotKeys()
+
+_SEEDS = "target_id bigint, pos bigint, hash bigint, rev boolean, shard_id bigint"
+_SCHEMAS = {
+    "seeds": _SEEDS,
+    "crowded_seeds": _SEEDS,
     "targets": "target_id bigint, tname string, tlen bigint, shard_id bigint",
+    "tiles": f"target_id bigint, name string, shard_id bigint, {TILE_SCHEMA}",
     "shard_counts": "hash bigint, occ_shard bigint, shard_id bigint",
+    "global_counts": "hash bigint, occ_global bigint, delta bigint",
+    "applied_changes": "target_id bigint, changed_at timestamp_ntz, change_id bigint",
 }
-_GLOBAL_COUNTS_SCHEMA = "hash bigint, occ_global bigint"
-_APPLIED_SCHEMA = "target_id bigint, changed_at timestamp_ntz, change_id bigint"
+
+Shards = dict[str, list[int]]
 
 
 @dataclass(frozen=True)
 class IndexVersion:
-    """One version of a stored index: its number, seed scheme, own batch, and the shards in each batch."""
+    """One version of a stored index.
+
+    Attributes:
+        number: 0 for the build, and one more for each update.
+        k, w: The seed scheme.
+        n_buckets: The buckets of the seeds and counts. All versions have the same.
+        keeps_bases: Whether there is a table of tiles.
+        batch: What this version wrote.
+        shards_by_batch: The shards that are current in each batch.
+        n_bases: The size of the database.
+        counted_batch: The batch with the last full table of global counts.
+        changed_bases: The bases removed and added since then.
+        crowded_batches: The batches with crowded seeds, and how often each of these occurs at least in its shard.
+    """
 
     number: int
     k: int
     w: int
+    n_buckets: int
+    keeps_bases: bool
     batch: str
-    shards_by_batch: dict[str, list[int]]
+    shards_by_batch: Shards
+    n_bases: int
+    counted_batch: str
+    changed_bases: int = 0
+    crowded_batches: dict[str, int] = field(default_factory=dict)
 
     @property
     def shard_ids(self) -> list[int]:
@@ -51,42 +102,135 @@ class IndexVersion:
         return SeedScheme(self.k, self.w)
 
 
-def write_index(targets: DataFrame, path: str, scheme: SeedScheme = DEFAULT_SCHEME) -> None:
-    """Index `targets` (`target_id`, `name`, `shard_id`, `seq`) and store the result under `path`."""
-    if has_index(targets.sparkSession, path):
+@dataclass(frozen=True)
+class StoredIndex(SeedIndex):
+    """Some or all `shards` of one `version` of the index under `path`."""
+
+    path: str
+    version: IndexVersion
+    shards: Shards
+
+    def n_bases(self) -> int:
+        return self.version.n_bases if self.shards == self.version.shards_by_batch else super().n_bases()
+
+    def rare_seeds_in_buckets(self, max_occ: int, per_shard: bool) -> DataFrame | None:
+        if any(occ <= max_occ for occ in self.version.crowded_batches.values()):
+            return None
+        tables = _Tables(self.seeds.sparkSession, self.path, self.version.n_buckets)
+        if per_shard:
+            counts = tables.of_shards("shard_counts", self.shards).where(f"occ_shard > {max_occ}")
+            repeats = counts.selectExpr("hash AS repeat", "shard_id AS own_shard")
+            # As a second equality the shard would become a key of the join, and Spark would shuffle by both.
+            is_repeat = "hash = repeat AND shard_id BETWEEN own_shard AND own_shard"
+        else:
+            repeats = tables.global_counts(self.version).where(f"occ_global > {max_occ}").selectExpr("hash AS repeat")
+            is_repeat = "hash = repeat"
+        # A bucket has at most one such hash for every `max_occ` of its seeds, so they fit in memory.
+        return tables.of_shards("seeds", self.shards).join(repeats.hint("shuffle_hash"), F.expr(is_repeat), "anti")
+
+    def tiles(self) -> DataFrame:
+        """The targets (`target_id`, `name`, `shard_id`) as tiles, for base-level alignment."""
+        if not self.version.keeps_bases:
+            raise ValueError(f"The index under {self.path} was written without keep_bases")
+        return _Tables(self.seeds.sparkSession, self.path).of_shards("tiles", self.shards)
+
+    def last_deltas(self) -> DataFrame:
+        """Each `hash` whose count the update to this version moved, its `occ_global` now, and the `delta`."""
+        counts = _Tables(self.seeds.sparkSession, self.path).of_batch("global_counts", self.version.batch)
+        return counts.where("delta != 0" if self.version.number else "false")
+
+
+def write_index(
+    targets: DataFrame,
+    path: str,
+    scheme: SeedScheme = DEFAULT_SCHEME,
+    *,
+    n_buckets: int | None = None,
+    keep_bases: bool = False,
+) -> None:
+    """Index whole or tiled `targets` (`target_id`, `name`, `shard_id`) and store the result under `path`.
+
+    `n_buckets` follows from the size of the database; choose more for one that updates will make many times larger.
+    With `keep_bases` the targets are stored as tiles too, and are seeded from there.
+    """
+    spark = targets.sparkSession
+    if has_index(spark, path):
         raise FileExistsError(f"{path} already holds an index")
-    seeds = target_seeds(targets, scheme, in_shard_order=True)
-    _store(path, 0, scheme, seeds, target_catalog(targets), kept_shards={}, applied=None)
+    if n_buckets is not None:
+        require_at_least(1, n_buckets=n_buckets)
+    tables, batch = _Tables(spark, qualified(spark, path)), uuid.uuid4().hex
+    if keep_bases:
+        tables.write(_target_tiles(targets), "tiles", batch)
+        targets = tables.of_batch("tiles", batch)
+    catalog = target_catalog(targets)
+    bases = _bases_by_shard(catalog)
+    n_bases = sum(bases.values())
+    for_tasks = min(task_count(spark), ceil(n_bases / MIN_BUCKET_BASES))
+    n_buckets = n_buckets or max(ceil(n_bases / MAX_BUCKET_BASES), for_tasks, 1)
+    shards = _restrict({batch: list(bases)}, bases)
+    version = IndexVersion(0, scheme.k, scheme.w, n_buckets, keep_bases, batch, shards, n_bases, counted_batch=batch)
+
+    version, _ = run_together(
+        spark,
+        lambda: _store_seeds(tables, version, target_seeds(targets, scheme)),
+        lambda: tables.write(catalog, "targets", batch),
+    )
+    seeds = replace(tables, n_buckets=n_buckets).seeds(version, shards)
+    _store_counts(tables, version, seeds, count_deltas(seeds).withColumn("occ_global", F.col("delta")))
+    _publish(tables, version)
 
 
 def replace_targets(path: str, changes: DataFrame, replacements: DataFrame) -> None:
     """Store a new version without the targets of `changes`, with `replacements`, and with a note of the changes.
 
-    Only the replacements are seeded, and only the shards that lose or gain a target are rewritten.
-    Every replacement's id must be in `changes`, which has the columns of `applied_changes`.
+    Only the replacements are seeded, and only the shards that lose or gain a target are read and rewritten.
+    The global counts move by the seeds that come and go. Every replacement's id must be in `changes`, which has
+    the columns of `applied_changes`.
     """
     spark, target_ids = changes.sparkSession, changes.select("target_id")
-    version = current_version(spark, path)
-    losing = read_index(spark, path, version=version).targets.join(target_ids, "target_id", "semi")
-    shards = losing.select("shard_id").union(replacements.select("shard_id")).distinct()
-    touched = {row.shard_id for row in shards.collect()}
+    old, tables = current_version(spark, path), _Tables(spark, qualified(spark, path))
+    old_catalog, new_catalog = tables.of_shards("targets", old.shards_by_batch), target_catalog(replacements)
+    lost, gained = run_together(
+        spark,
+        lambda: _bases_by_shard(old_catalog.join(target_ids, "target_id", "semi")),
+        lambda: _bases_by_shard(new_catalog),
+    )
+    touched, batch = _restrict(old.shards_by_batch, lost | gained), uuid.uuid4().hex
+
+    def renewed(rows: DataFrame, additions: DataFrame) -> DataFrame:
+        return filter_by_keys(rows, target_ids, "anti").unionByName(additions)
+
+    tables.write(renewed(tables.of_shards("targets", touched), new_catalog), "targets", batch)
+    if old.keeps_bases:
+        tables.write(renewed(tables.of_shards("tiles", touched), _target_tiles(replacements)), "tiles", batch)
+    written = _restrict({batch: list(lost | gained)}, _bases_by_shard(tables.of_batch("targets", batch)))
+    old_seeds, earlier = tables.seeds(old, touched), applied_changes(spark, path)
+    applied = renewed(earlier, changes.select(*earlier.columns).to(earlier.schema))
+    version, _ = run_together(
+        spark,
+        lambda: _store_seeds(
+            tables,
+            _next_version(old, batch, written, lost, gained),
+            renewed(old_seeds, target_seeds(replacements, old.scheme)),
+        ),
+        lambda: applied.write.parquet(tables.folder("applied_changes", batch)),
+    )
 
-    old = read_index(spark, path, touched, version)
-    new_seeds = target_seeds(replacements, version.scheme, in_shard_order=True)
-    seeds = filter_by_keys(old.seeds, target_ids, "anti").unionByName(new_seeds)
-    catalog = old.targets.join(target_ids, "target_id", "anti").unionByName(target_catalog(replacements))
-    kept_shards = _restrict(version.shards_by_batch, set(version.shard_ids) - touched)
-    earlier = applied_changes(spark, path)
-    applied = earlier.join(target_ids, "target_id", "anti").union(changes.select(*earlier.columns).to(earlier.schema))
-    _store(path, version.number + 1, version.scheme, seeds, catalog, kept_shards, applied)
+    in_buckets = replace(tables, n_buckets=old.n_buckets)
+    new_seeds = in_buckets.seeds(version, written)
+    deltas = count_deltas(*(filter_by_keys(seeds, target_ids, "semi") for seeds in (new_seeds, old_seeds)))
+    counts = apply_deltas(in_buckets.global_counts(old), deltas)
+    unchanged = "occ_global > 0" if version.counted_batch == batch else f"batch != '{old.counted_batch}'"
+    _store_counts(tables, version, new_seeds, counts.where(f"delta != 0 OR {unchanged}").drop("batch"))
+    _publish(tables, version)
 
 
 def applied_changes(spark: SparkSession, path: str) -> DataFrame:
     """The `changed_at` and `change_id` of the last change to each `target_id`, also if it deleted the target."""
     version = current_version(spark, path)
     if version.number == 0:
-        return spark.createDataFrame([], _APPLIED_SCHEMA)
-    return spark.read.schema(_APPLIED_SCHEMA).parquet(f"{path}/data/{version.batch}/applied_changes")
+        return spark.createDataFrame([], _SCHEMAS["applied_changes"])
+    return _Tables(spark, path).of_batch("applied_changes", version.batch)
 
 
 def has_index(spark: SparkSession, path: str) -> bool:
@@ -117,70 +261,127 @@ def first_shards(spark: SparkSession, path: str, n: int) -> list[int]:
 
 def read_index(
     spark: SparkSession, path: str, shards: Collection[int] | None = None, version: IndexVersion | None = None
-) -> SeedIndex:
+) -> StoredIndex:
     """Open a stored index, or only some of its shards. Global counts still cover all shards."""
-    version = version or current_version(spark, path)
-    wanted = version.shards_by_batch if shards is None else _restrict(version.shards_by_batch, set(shards))
-    return SeedIndex(
-        **{table: _read_sharded(spark, path, table, wanted) for table in _SHARDED_SCHEMAS},
-        global_counts=spark.read.schema(_GLOBAL_COUNTS_SCHEMA).parquet(
-            f"{path}/data/{version.batch}/global_counts"
-        ),
+    version, tables = version or current_version(spark, path), _Tables(spark, qualified(spark, path))
+    wanted = version.shards_by_batch if shards is None else _restrict(version.shards_by_batch, shards)
+    return StoredIndex(
+        seeds=tables.seeds(version, wanted),
+        targets=tables.of_shards("targets", wanted),
+        shard_counts=tables.of_shards("shard_counts", wanted),
+        global_counts=tables.global_counts(version).where("occ_global > 1").drop("batch"),
         scheme=version.scheme,
+        path=tables.path,
+        version=version,
+        shards=wanted,
     )
 
 
-def _store(
-    path: str,
-    number: int,
-    scheme: SeedScheme,
-    seeds: DataFrame,
-    catalog: DataFrame,
-    kept_shards: dict[str, list[int]],
-    applied: DataFrame | None,
-) -> None:
-    spark = seeds.sparkSession
-    batch = uuid.uuid4().hex
-    folder = f"{path}/data/{batch}"
+@dataclass(frozen=True)
+class _Tables:
+    """The tables under `path`. With `n_buckets`, those that are bucketed are read a bucket to a task."""
+
+    spark: SparkSession
+    path: str
+    n_buckets: int | None = None
+
+    def folder(self, table: str, batch: str) -> str:
+        return f"{self.path}/{table}/batch={batch}"
+
+    def write(self, rows: DataFrame, table: str, batch: str) -> None:
+        # These tables need no folder per shard. Sorted, Parquet statistics skip the other shards.
+        rows.sortWithinPartitions("shard_id").write.parquet(self.folder(table, batch))
+
+    def of_batch(self, table: str, batch: str) -> DataFrame:
+        return self.spark.read.schema(_SCHEMAS[table]).parquet(self.folder(table, batch))
+
+    def of_shards(self, table: str, shards_by_batch: Shards) -> DataFrame:
+        current = (
+            f"batch = '{batch}' AND shard_id IN ({', '.join(map(str, shards))})"
+            for batch, shards in shards_by_batch.items()
+        )
+        return self._all_batches(table).where(" OR ".join(current) or "false").drop("batch")
+
+    def seeds(self, version: IndexVersion, shards_by_batch: Shards) -> DataFrame:
+        seeds = self.of_shards("seeds", shards_by_batch).select(*SEED_COLUMNS)
+        if version.crowded_batches.keys().isdisjoint(shards_by_batch):
+            return seeds
+        return seeds.unionByName(self.of_shards("crowded_seeds", shards_by_batch))
+
+    def global_counts(self, version: IndexVersion) -> DataFrame:
+        """Every `hash` with its current `occ_global`, which may be 0, and the `batch` that has it."""
+        counts = self._all_batches("global_counts").drop("delta")
+        counts = counts.where(F.col("batch").isin(version.counted_batch, version.batch))
+        if version.counted_batch == version.batch:
+            return counts
+        newer = counts.where(F.col("batch") == version.batch).selectExpr("hash AS recounted").hint("merge")
+        return counts.join(newer, F.expr(f"hash = recounted AND batch = '{version.counted_batch}'"), "anti")
+
+    def _all_batches(self, table: str) -> DataFrame:
+        # A union of batches would lose the buckets, so they are partitions of one table.
+        path, schema = f"{self.path}/{table}", f"{_SCHEMAS[table]}, batch string"
+        if self.n_buckets and table in ("seeds", "shard_counts", "global_counts"):
+            return read_buckets(self.spark, path, schema, self.n_buckets)
+        return self.spark.read.schema(schema).parquet(path)
+
+
+def _next_version(
+    old: IndexVersion, batch: str, written: Shards, lost: dict[int, int], gained: dict[int, int]
+) -> IndexVersion:
+    """The version after an update that took and added so many bases per shard, and rewrote these shards."""
+    untouched = _restrict(old.shards_by_batch, set(old.shard_ids).difference(lost, gained))
+    n_lost, n_gained = sum(lost.values()), sum(gained.values())
+    n_bases, changed_bases = old.n_bases - n_lost + n_gained, old.changed_bases + n_lost + n_gained
+    in_full = changed_bases > RECOUNT_SHARE * n_bases
+    return replace(
+        old,
+        number=old.number + 1,
+        batch=batch,
+        shards_by_batch=untouched | written,
+        n_bases=n_bases,
+        counted_batch=batch if in_full else old.counted_batch,
+        changed_bases=0 if in_full else changed_bases,
+        crowded_batches={name: occ for name, occ in old.crowded_batches.items() if name in untouched},
+    )
 
-    def write_catalog() -> list[int]:
-        _write_sorted_by_shard(catalog, f"{folder}/targets")
-        shards = spark.read.schema("shard_id bigint").parquet(f"{folder}/targets").distinct()
-        return sorted(row.shard_id for row in shards.collect())
 
-    _, shard_ids = run_together(
-        spark, lambda: seeds.write.partitionBy("shard_id").parquet(f"{folder}/seeds"), write_catalog
-    )
-    written = {batch: shard_ids}
-    version = IndexVersion(number, scheme.k, scheme.w, batch, {**kept_shards, **written})
-    new_seeds = _read_sharded(spark, path, "seeds", written)
-    all_seeds = _read_sharded(spark, path, "seeds", version.shards_by_batch) if kept_shards else new_seeds
+def _store_seeds(tables: _Tables, version: IndexVersion, seeds: DataFrame) -> IndexVersion:
+    """Write the seeds of the version's batch, and return the version with a note if some were crowded."""
+    key = ["hash", "shard_id"]
+    crowded = CROWDED_HASHES.find(lambda share: seeds.select(*key).sample(share), max_rows=version.n_bases)
+    if crowded is not None:
+        seeds.join(crowded, key, "semi").write.parquet(tables.folder("crowded_seeds", version.batch))
+        seeds = seeds.join(crowded, key, "anti")
+        note = {version.batch: CROWDED_HASHES.certain_rows}
+        version = replace(version, crowded_batches=version.crowded_batches | note)
+    write_buckets(seeds, tables.folder("seeds", version.batch), version.n_buckets, partition_by=["shard_id"])
+    return version
+
+
+def _store_counts(tables: _Tables, version: IndexVersion, written_seeds: DataFrame, global_counts: DataFrame) -> None:
+    # In the order of their counts, the few repetitive hashes are found by Parquet statistics.
+    def write(counts: DataFrame, table: str, *order: str) -> None:
+        write_buckets(counts, tables.folder(table, version.batch), version.n_buckets, order)
+
     run_together(
-        spark,
-        lambda: _write_sorted_by_shard(count_per_shard(new_seeds), f"{folder}/shard_counts"),
-        lambda: count_globally(all_seeds).write.parquet(f"{folder}/global_counts"),
+        tables.spark,
+        lambda: write(count_per_shard(written_seeds), "shard_counts", "occ_shard", "shard_id", "hash"),
+        lambda: write(global_counts, "global_counts", "occ_global", "hash"),
     )
-    if applied is not None:
-        applied.write.parquet(f"{folder}/applied_changes")
-    write_json(spark, f"{path}/versions/{number:08d}.json", asdict(version))
 
 
-def _write_sorted_by_shard(rows: DataFrame, path: str) -> None:
-    # These tables are too small for a folder per shard. Sorted, Parquet statistics skip the other shards.
-    rows.sortWithinPartitions("shard_id").write.parquet(path)
+def _publish(tables: _Tables, version: IndexVersion) -> None:
+    write_json(tables.spark, f"{tables.path}/versions/{version.number:08d}.json", asdict(version))
+
+
+def _target_tiles(targets: DataFrame) -> DataFrame:
+    return cut_tiles(targets.select("target_id", "name", "shard_id", *base_columns(targets)))
 
 
-def _read_sharded(spark: SparkSession, path: str, table: str, shards_by_batch: dict[str, list[int]]) -> DataFrame:
-    schema = _SHARDED_SCHEMAS[table]
-    parts = [
-        spark.read.schema(schema)
-        .parquet(f"{path}/data/{batch}/{table}")
-        .where(f"shard_id IN ({', '.join(map(str, shards))})")
-        for batch, shards in shards_by_batch.items()
-        if shards
-    ]
-    return union_all(parts) if parts else spark.createDataFrame([], schema)
+def _bases_by_shard(catalog: DataFrame) -> dict[int, int]:
+    return dict(catalog.groupBy("shard_id").sum("tlen").collect())
 
 
-def _restrict(shards_by_batch: dict[str, list[int]], wanted: set[int]) -> dict[str, list[int]]:
+def _restrict(shards_by_batch: Shards, wanted: Collection[int]) -> Shards:
+    wanted = set(wanted)
     return {batch: kept for batch, shards in shards_by_batch.items() if (kept := sorted(wanted.intersection(shards)))}
