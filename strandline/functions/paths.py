@@ -1,5 +1,8 @@
 """File names and what their endings say."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +10,9 @@ from pyspark.sql import functions as F
 FASTA_ENDINGS = ("fa", "fasta", "fna")
 FASTQ_ENDINGS = ("fastq", "fq")
 
+# Keeps generated names under the 255 bytes that file systems allow.
+MAX_NAME_LENGTH = 200
+
 
 def file_name(path: Column | str) -> Column:
     """`path` after its last slash."""
@@ -18,6 +24,11 @@ def file_stem(path: Column | str) -> Column:
     return F.regexp_replace(file_name(path), r"\.[^.]*\z", "")
 
 
+def safe_name(name: Column | str) -> Column:
+    """The end of `name` in characters that every file system takes, and without an ending that Spark skips."""
+    return F.right(F.regexp_replace(name, r"[^A-Za-z0-9._]|_\z", "-"), F.lit(MAX_NAME_LENGTH))
+
+
 def is_gzip(path: Column | str) -> Column:
     """Whether `path` ends in `.gz`."""
     return F.endswith(path, F.lit(".gz"))
@@ -31,6 +42,15 @@ def as_plain_text(path: Column | str) -> Column:
 
 def sequence_format(path: Column | str) -> Column:
     """'fasta' or 'fastq' by the ending of `path`, else null. Gzip is FASTQ unless it says otherwise."""
-    fasta = rf"\.({'|'.join(FASTA_ENDINGS)})(\.gz)?\z"
-    fastq = rf"\.({'|'.join(FASTQ_ENDINGS)}|gz)\z"
-    return F.when(F.regexp_like(path, F.lit(fasta)), "fasta").when(F.regexp_like(path, F.lit(fastq)), "fastq")
+
+    # No pattern is used, since a scan that selects files by their format asks again for every line.
+    def ends_in(*endings: str) -> Column:
+        return reduce(or_, (F.endswith(path, F.lit(f".{ending}")) for ending in endings))
+
+    is_fasta = ends_in(*FASTA_ENDINGS, *(f"{ending}.gz" for ending in FASTA_ENDINGS))
+    return F.when(is_fasta, "fasta").when(ends_in(*FASTQ_ENDINGS, "gz"), "fastq")
+
+
+def unpacked_format(path: Column | str) -> Column:
+    """The format of an unpacked copy, whose name has lost the `.gz` that made it FASTQ unless it says otherwise."""
+    return F.coalesce(sequence_format(path), F.lit("fastq"))

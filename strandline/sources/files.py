@@ -6,25 +6,36 @@ share a number are the parts of one file, in name order.
 """
 
 import re
+import shutil
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple, Self
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strandline.functions.paths import file_name
-from strandline.runtime import write_out
-from strandline.sources.filesystem import qualified, walk
-from strandline.sources.splits import Split, scan_splits
+from strandline.functions.paths import file_name, safe_name
+from strandline.runtime import scratch_path, task_count, write_out
+from strandline.sources.filesystem import create_folder, create_in_task, open_in_task, other_files, qualified
+from strandline.sources.splits import MARK, parse_blocks, scan_lines, whole_files, with_places
 
 # Captures the id in a name made by `name_with_id`.
 ID_IN_NAME = r"/(-?\d+)_[^/]*$"
 
-# Keeps generated names under the 255 bytes that file systems allow.
-MAX_NAME_LENGTH = 200
-
 # What Spark, Hadoop and this library leave beside data: success markers, checksums and unfinished writes.
-_BOOKKEEPING = re.compile(r"/_SUCCESS$|/\.[^/]*\.crc$|/_temporary/|/\.draft-[0-9a-f]{32}")
+_BOOKKEEPING = re.compile(r"/(_SUCCESS|\.[^/]*\.crc|_temporary|\.draft-[0-9a-f]{32})$")
+
+
+class TextFiles(NamedTuple):
+    """Files as `list_files` gives them, and their `scan_lines`, which also have their file's `format`."""
+
+    listed: DataFrame
+    lines: DataFrame
+
+    def union(self, other: Self) -> Self:
+        return TextFiles(self.listed.union(other.listed), self.lines.union(other.lines))
 
 
 def id_in_folder(column: str) -> str:
@@ -34,30 +45,70 @@ def id_in_folder(column: str) -> str:
 
 def name_with_id(path: Column | str) -> Column:
     """A file name that is unique and safe on any file system: `file_id`, then the end of the name in `path`."""
-    plain = F.regexp_replace(file_name(path), "[^A-Za-z0-9.]", "-")
-    return F.concat_ws("_", "file_id", F.right(plain, F.lit(MAX_NAME_LENGTH)))
+    return F.concat_ws("_", "file_id", safe_name(file_name(path)))
 
 
 def list_files(spark: SparkSession, path: str, id_pattern: str | None = None) -> DataFrame:
-    """`file_id`, `path`, `n_bytes` and `is_last_part` of every file under `path`, empty and hidden ones too."""
+    """`file_id`, `path` and `uri` of every file under `path`, empty and hidden ones too.
+
+    The `uri` is the name under which Spark scans a file. It is null for a hidden one, whose name or folder
+    begins with `_` or `.`, since Spark passes over these.
+    """
     top = qualified(spark, path)
-    sizes = {top + suffix: size for suffix, size in walk(spark, path) if not _BOOKKEEPING.search(suffix)}
-    ids = {name: int(re.search(id_pattern, name)[1]) if id_pattern else n for n, name in enumerate(sorted(sizes))}
-    last_parts = {ids[name]: name for name in sorted(ids, key=len)}
-    rows = [(file_id, name, sizes[name], name == last_parts[file_id]) for name, file_id in ids.items()]
-    kind = pa.struct({"file_id": pa.int64(), "path": pa.string(), "n_bytes": pa.int64(), "is_last_part": pa.bool_()})
+    seen = (uri.replace(":///", ":/", 1) for uri in whole_files(spark, top).inputFiles())
+    uris = {unquote(uri): uri for uri in seen}
+    hidden = other_files(spark, top, lambda name: name in uris or bool(_BOOKKEEPING.search(name)))
+    rows = [
+        (int(re.search(id_pattern, name)[1]) if id_pattern else place, name, uris.get(name))
+        for place, name in enumerate(sorted([*uris, *hidden]))
+    ]
+    kind = pa.struct({"file_id": pa.int64(), "path": pa.string(), "uri": pa.string()})
     return spark.createDataFrame(pa.Table.from_struct_array(pa.array(rows, kind)))
 
 
+def open_text(
+    spark: SparkSession, path: str, format_of: Callable[[str], Column], id_pattern: str | None = None
+) -> TextFiles:
+    """Open the files under `path`. `format_of` tells the format from a column of names, or null not to read a file.
+
+    Hidden files are read from copies in the shared folder.
+    """
+    listed = list_files(spark, path, id_pattern)
+    lines = scan_lines(spark, qualified(spark, path)).withColumn("format", format_of("file_name"))
+    files = TextFiles(listed, lines.where("format IS NOT NULL"))
+    hidden = listed.where("uri IS NULL").where(format_of("path").isNotNull())
+    if hidden.isEmpty():
+        return files
+    return files.union(open_text(spark, _visible_copies(hidden), format_of, ID_IN_NAME))
+
+
 def number_lines(spark: SparkSession, path: str, id_pattern: str | None = None) -> DataFrame:
     """Read the text files under `path` as `file_id`, `line_no` from 0, and `line` without its end.
 
     Lines end at LF, CRLF or CR. No line is shuffled, and a huge file is numbered by as many tasks as read it.
     """
 
-    def number(split: Split, lines: pa.Array) -> pa.RecordBatch:
-        file_id, line_no = np.full(len(lines), split["file_id"]), split["before"] + np.arange(len(lines))
-        return pa.record_batch({"file_id": file_id, "line_no": line_no, "line": lines})
+    def number(lines: pa.Array) -> tuple[pa.RecordBatch, int]:
+        return pa.record_batch({"place": np.arange(len(lines)), "line": lines}), len(lines)
+
+    files = open_text(spark, path, lambda name: F.lit("text"), id_pattern)
+    numbered = write_out(parse_blocks(files.lines, number, "place bigint, line string", lone_cr=True))
+    return with_places(numbered, files.listed).selectExpr(
+        "file_id", "before + place AS line_no", f"if(lost_mark AND place = 0, {MARK} || line, line) AS line"
+    )
+
+
+def _visible_copies(files: DataFrame) -> str:
+    spark = files.sparkSession
+    folder = create_folder(spark, scratch_path(spark, "visible"))
+
+    def copy(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file in batch.to_pylist():
+                with open_in_task(file["path"]) as source, create_in_task(f"{folder}/{file['name']}") as destination:
+                    shutil.copyfileobj(source, destination)
+            yield batch
 
-    files, schema = list_files(spark, path, id_pattern), "file_id bigint, line_no bigint, line string"
-    return write_out(scan_splits(files, lambda split, lines: len(lines), number, schema, lone_cr=True))
+    named = files.select("path", name_with_id("path").alias("name")).repartition(task_count(spark))
+    named.mapInArrow(copy, named.schema).write.format("noop").mode("append").save()
+    return folder

@@ -7,20 +7,28 @@ use Arrow's, so they must be given fully qualified paths.
 import json
 import posixpath
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
 import pyarrow.fs
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
 def qualified(spark: SparkSession, path: str) -> str:
-    """`path` with its scheme and host, so that it means the same on every machine."""
+    """`path` with its scheme and host, so that it means the same on every machine.
+
+    A mount table is known to Hadoop alone, so a path in one is replaced by the path that it stands for.
+    """
     filesystem, location = _hadoop(spark, path)
-    return filesystem.makeQualified(location).toString()
+    name = filesystem.makeQualified(location).toString()
+    if not name.startswith("viewfs:") or location.isRoot():
+        return name
+    if filesystem.exists(location):
+        return filesystem.resolvePath(location).toString()
+    return posixpath.join(qualified(spark, location.getParent().toString()), location.getName())
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -60,6 +68,23 @@ def rename(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"Could not rename {source} to {destination}")
 
 
+def can_concat(spark: SparkSession, path: str) -> bool:
+    """Whether the file system of `path` can join files by itself."""
+    filesystem, location = _hadoop(spark, path)
+    return filesystem.hasPathCapability(location, "fs.capability.paths.concat")
+
+
+def concat(spark: SparkSession, path: str, parts: Sequence[str]) -> None:
+    """Let the file system join `parts`, which are not empty, into the new file `path` in their folder."""
+    filesystem, location = _hadoop(spark, path)
+    sources = spark.sparkContext._gateway.new_array(_java(spark, "fs.Path"), len(parts))
+    for at, part in enumerate(parts):
+        sources[at] = _java(spark, "fs.Path")(part)
+    # Some file systems append to the destination and others replace it. If it is empty, that is the same.
+    filesystem.create(location, False).close()
+    filesystem.concat(location, sources)
+
+
 @contextmanager
 def draft_beside(spark: SparkSession, path: str) -> Iterator[str]:
     """A new hidden path next to `path`. Whatever this block leaves there is removed afterwards."""
@@ -115,12 +140,16 @@ def mounted_path(path: str) -> str | None:
     return "/" + path.removeprefix("file:").lstrip("/") if path.startswith("file:") else None
 
 
-def walk(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
-    """The size of every file at or under `path`, after its name as a suffix of the qualified `path`."""
-    filesystem, location = _arrow(qualified(spark, path))
-    top = filesystem.get_file_info(location)
-    entries = [top] if top.is_file else filesystem.get_file_info(pyarrow.fs.FileSelector(location, recursive=True))
-    return ((entry.path.removeprefix(top.path), entry.size) for entry in entries if entry.is_file)
+def other_files(spark: SparkSession, path: str, is_known: Callable[[str], bool]) -> Iterator[str]:
+    """The files at or under `path`, apart from known ones and those in known folders."""
+    filesystem, location = _hadoop(spark, path)
+    entries = filesystem.listStatus(location)
+    # One call fetches all of a folder's names, and only the unknown ones are asked about.
+    paths = _java(spark, "fs.FileUtil").stat2Paths(entries)
+    names = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    for at, name in enumerate(names.split("\0") if names else ()):
+        if not is_known(name):
+            yield from other_files(spark, name, is_known) if entries[at].isDirectory() else [name]
 
 
 def open_in_task(path: str) -> pa.NativeFile:
@@ -129,6 +158,24 @@ def open_in_task(path: str) -> pa.NativeFile:
     return filesystem.open_input_file(location)
 
 
+def exists_in_task(path: str) -> bool:
+    """Whether there is a file or folder at a qualified path."""
+    filesystem, location = _arrow(path)
+    return filesystem.get_file_info(location).type != pyarrow.fs.FileType.NotFound
+
+
+def names_in_task(folder: str) -> list[str]:
+    """The names in a qualified folder."""
+    filesystem, location = _arrow(folder)
+    return [entry.base_name for entry in filesystem.get_file_info(pyarrow.fs.FileSelector(location))]
+
+
+def stream_in_task(path: str) -> pa.NativeFile:
+    """Create a file at a qualified path, which others can read while it is written if the file system allows."""
+    filesystem, location = _arrow(path)
+    return filesystem.open_output_stream(location, compression=None)
+
+
 @contextmanager
 def create_in_task(path: str) -> Iterator[pa.NativeFile]:
     """Write a file at a qualified path. A failed or repeated task leaves no partial file under that name."""
@@ -149,10 +196,14 @@ def _draft_name(path: str) -> str:
 
 
 def _hadoop(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java(spark, "fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _java(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, f"org.apache.hadoop.{name}")
+
+
 def _arrow(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     if local := mounted_path(path):
         return pyarrow.fs.LocalFileSystem(), local

@@ -1,86 +1,208 @@
-"""Frames FASTA and FASTQ records in the splits that hold them. Only those cut by a split's edge are shuffled."""
+"""Frames FASTA and FASTQ records in the blocks that hold them. Only those cut by a block's edge are shuffled.
+
+A FASTQ record is any four lines, counted from the start of the file. A block does not know its first line's number, so
+it goes by where its first record seems to begin. That is checked afterwards. Where it was wrong, which takes a damaged
+file, the block's lines are grouped anew by their numbers.
+"""
 
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strandline.operators.records import FASTA_STATUS, FASTQ_STATUS, with_names
-from strandline.runtime import write_out
-from strandline.sources.splits import Split, scan_splits
+from strandline.kernels.batches import rank_in_runs, run_starts
+from strandline.operators.records import FASTA_STATUS, FASTQ_LINES, FASTQ_STATUS, with_names
+from strandline.operators.tiles import STORED_TILE_BASES, cut_tiles
+from strandline.runtime import broadcast_if_small, union_all, write_out
+from strandline.sources.files import TextFiles
+from strandline.sources.splits import BLOCK, MARK, parse_blocks, with_places
+
+FORMATS = ("fasta", "fastq")
 
-_PIECES = (
-    "file_id bigint, format string, split_no bigint, at_edge boolean, "
-    "record_no bigint, header string, seq string, qual string, n_bytes bigint"
-)
+_FASTQ_SLOTS = ("header", "seq", "separator", "qual")
+_PIECES = {
+    "fasta": (
+        "place bigint, header string, seq string, n_bytes bigint, in_first boolean, in_last boolean, "
+        "tile_no bigint, tile_start bigint, n_bases bigint, seq_len bigint"
+    ),
+    "fastq": "place bigint, header string, seq string, separator string, qual string, n_bytes bigint",
+}
+_AT_EDGE = "(in_first AND block_rank > 0) OR (in_last AND NOT closes_file)"
 
 
-def frame_files(files: DataFrame, lone_cr: bool = True, with_qualities: bool = True) -> DataFrame:
-    """The records of listed plain `files` that carry their `format`, stored once in the shared folder.
+def frame_files(
+    files: TextFiles,
+    formats: tuple[str, ...] = FORMATS,
+    lone_cr: bool = True,
+    with_qualities: bool = True,
+    tiled: bool = False,
+) -> DataFrame:
+    """The records of those plain `files` that have one of `formats`, stored once in the shared folder.
 
     They have the columns of `parse_fasta`, `format`, and an arbitrary unique `read_id`. Lines end at LF or CRLF,
     and with `lone_cr` at CR too. Without `with_qualities`, `qual` is neither stored nor returned.
+
+    With `tiled`, the rows are tiles and have neither `qual` nor `n_bytes`. A record is then never put together,
+    however many blocks it spans; a tile is longer than `STORED_TILE_BASES` only by its last line.
     """
-    cut = scan_splits(files, _count, partial(_pieces, with_qualities=with_qualities), _PIECES, lone_cr)
-    pieces = write_out(cut.withColumn("read_id", F.monotonically_increasing_id()))
+    parsers = {
+        "fasta": partial(_fasta_pieces, tile_bases=STORED_TILE_BASES if tiled else None),
+        "fastq": partial(_fastq_pieces, with_qualities=with_qualities and not tiled),
+    }
+    parsed = (
+        parse_blocks(files.lines.where(F.col("format") == name), parsers[name], _PIECES[name], lone_cr)
+        .withColumn("format", F.lit(name))
+        for name in formats
+    )
+    stored = write_out(union_all(parsed, padded=True).withColumn("read_id", F.monotonically_increasing_id()))
+    pieces = with_places(stored, files.listed, miscounted="format = 'fasta' AND lost_mark AND header IS NOT NULL")
+    builders = {"fasta": _fasta_tiles if tiled else _fasta_records, "fastq": _fastq_tiles if tiled else _fastq_records}
+    records = union_all(builders[name](pieces.where(F.col("format") == name)) for name in formats)
+    return records if with_qualities else records.drop("qual")
+
+
+def _fasta_records(pieces: DataFrame) -> DataFrame:
+    pieces = _numbered_fasta(pieces)
     mended = (
-        pieces.where("at_edge")
+        pieces.where(_AT_EDGE)
         .groupBy("file_id", "format", "record_no")
         .agg(
-            F.expr("array_join(sort_array(collect_list(struct(split_no, seq))).seq, '') AS joined"),
-            *(F.max(name).alias(name) for name in ("header", "qual", "read_id")),
-            F.count("seq").alias("n_parts"),
+            F.expr("array_join(sort_array(collect_list(struct(block_rank, seq))).seq, '') AS seq"),
+            *(F.max(name).alias(name) for name in ("header", "read_id")),
             F.sum("n_bytes").alias("n_bytes"),
         )
-        .selectExpr("* EXCEPT (joined, n_parts)", "if(n_parts > 0, joined, NULL) AS seq")
     )
-    records = pieces.where("NOT at_edge").select(*mended.columns).union(mended)
-    status = F.expr(f"if(format = 'fasta', {FASTA_STATUS}, {FASTQ_STATUS})")
-    named = with_names(records.withColumn("status", status), "format", "read_id")
-    return named if with_qualities else named.drop("qual")
-
-
-def _count(split: Split, lines: pa.Array) -> int:
-    """What a later split must know of this one: its headers in FASTA, and its lines in FASTQ."""
-    return pc.starts_with(lines, ">").true_count if split["format"] == "fasta" else len(lines)
-
-
-def _pieces(split: Split, lines: pa.Array, with_qualities: bool) -> pa.RecordBatch:
-    """A row for each record that has lines in the split."""
-    if (has_cr := pc.ends_with(lines, "\r")).true_count:
-        lines = pc.if_else(has_cr, pc.utf8_slice_codeunits(lines, 0, -1), lines)
-    firsts, record_no, header, seq, qual = (_fasta if split["format"] == "fasta" else _fastq)(lines, split["before"])
-    at_edge = np.zeros(len(firsts), bool)
-    at_edge[0] = split["split_no"] > 0
-    at_edge[-1] |= not split["is_last"]
-    return pa.record_batch(
-        {
-            **{name: pa.repeat(split[name], len(firsts)) for name in ("file_id", "format", "split_no")},
-            "at_edge": at_edge,
-            "record_no": record_no,
-            "header": header,
-            "seq": seq,
-            "qual": qual if with_qualities else pc.utf8_slice_codeunits(qual, 0, 0),
-            "n_bytes": np.add.reduceat(pc.binary_length(lines).to_numpy().astype(np.int64) + 1, firsts),
-        }
+    return _named_fasta(pieces.where(f"NOT ({_AT_EDGE})").select(*mended.columns).union(mended))
+
+
+def _fasta_tiles(pieces: DataFrame) -> DataFrame:
+    pieces, record = _numbered_fasta(pieces), "PARTITION BY file_id, record_no"
+    wholes = pieces.where(f"tile_no = 0 AND ({_AT_EDGE})").selectExpr(
+        *BLOCK,
+        "place",
+        f"sum(seq_len) OVER ({record} ORDER BY block_rank) - seq_len AS earlier_bases",
+        f"sum(seq_len) OVER ({record}) AS whole_len",
+        f"max(header) OVER ({record}) AS whole_header",
+        f"max(read_id) OVER ({record}) AS whole_id",
+        f"min(block_rank) OVER ({record}) AS first_block",
+    )
+    of_whole = {
+        "tile_start": "tile_start + nvl(earlier_bases, 0)",
+        "seq_len": "nvl(whole_len, seq_len)",
+        "header": "nvl(whole_header, header)",
+        "read_id": "nvl(whole_id, read_id - tile_no)",
+    }
+    tiles = (
+        pieces.join(broadcast_if_small(wholes), [*BLOCK, "place"], "left")
+        .withColumns({name: F.expr(value) for name, value in of_whole.items()})
+        .where("n_bases > 0 OR (seq_len = 0 AND block_rank = nvl(first_block, block_rank))")
     )
+    return _named_fasta(tiles, "seq_len", "tile_start").withColumnRenamed("seq", "bases").drop("qual", "n_bytes")
 
 
-def _fasta(lines: pa.Array, headers_before: int) -> tuple[np.ndarray, np.ndarray, pa.Array, pa.Array, pa.Array]:
-    is_header = pc.starts_with(lines, ">").to_numpy(zero_copy_only=False)
-    firsts = np.union1d(0, np.flatnonzero(is_header))
-    bases = pa.ListArray.from_arrays(np.append(firsts, len(lines)), pc.if_else(is_header, "", lines))
-    header = lines.take(pa.array(firsts, mask=~is_header[firsts]))
-    record_no = headers_before + np.cumsum(is_header[firsts]) - 1
-    return firsts, record_no, header, pc.binary_join(bases, ""), pa.nulls(len(firsts), pa.string())
+def _numbered_fasta(pieces: DataFrame) -> DataFrame:
+    """Add `record_no`. A line that begins with a byte order mark is no header, and goes back among the bases."""
+    unmarked, lost = "lost_mark AND in_first", f"{MARK} || nvl(header, '')"
+    corrected = {
+        "record_no": "before + place",
+        "header": f"if({unmarked}, NULL, header)",
+        "seq": f"if({unmarked} AND tile_no = 0, {lost} || seq, seq)",
+        "n_bytes": f"n_bytes + if({unmarked}, octet_length({MARK}), 0)",
+        "n_bases": f"n_bases + if({unmarked} AND tile_no = 0, length({lost}), 0)",
+        "tile_start": f"tile_start + if({unmarked} AND tile_no > 0, length({lost}), 0)",
+        "seq_len": f"seq_len + if({unmarked}, length({lost}), 0)",
+    }
+    return pieces.withColumns({name: F.expr(value) for name, value in corrected.items()})
+
+
+def _named_fasta(records: DataFrame, *keep: str) -> DataFrame:
+    judged = records.withColumns({"qual": F.expr("string(NULL)"), "status": F.expr(FASTA_STATUS)})
+    return with_names(judged, "format", "read_id", *keep)
+
+
+def _fastq_records(pieces: DataFrame) -> DataFrame:
+    is_whole = "header IS NOT NULL AND qual IS NOT NULL AND NOT (lost_mark AND place = 0)"
+    is_record = f"{is_whole} AND (before + place) % {FASTQ_LINES} = 0"
+    # Qualities may have been left out, so the fourth line's size is what the others leave.
+    last_size = " - ".join(["n_bytes", *(f"nvl(octet_length({slot}) + 1, 0)" for slot in _FASTQ_SLOTS[:-1])])
+    loose_lines = (
+        pieces.where(f"NOT ({is_record})")
+        .selectExpr("*", f"posexplode(array({', '.join(_FASTQ_SLOTS)})) AS (slot, text)")
+        .where("text IS NOT NULL")
+        .selectExpr("*", "before + place + slot AS line_no", f"if(lost_mark AND place + slot = 0, {MARK}, '') AS mark")
+        .selectExpr("*", f"octet_length(mark) + if(slot = 3, {last_size}, octet_length(text) + 1) AS size")
+    )
 
+    def in_slot(slot: int, value: str = "mark || text") -> Column:
+        return F.expr(f"max({value}) FILTER (WHERE line_no % {FASTQ_LINES} = {slot})")
 
-def _fastq(lines: pa.Array, lines_before: int) -> tuple[np.ndarray, np.ndarray, pa.Array, pa.Array, pa.Array]:
-    firsts = np.arange(-(lines_before % 4), len(lines), 4)
-    header, seq, qual = (
-        lines.take(pa.array(at, mask=(at < 0) | (at >= len(lines)))) for at in (firsts, firsts + 1, firsts + 3)
+    regrouped = loose_lines.groupBy("file_id", "format", F.expr(f"line_no div {FASTQ_LINES} AS record_no")).agg(
+        *(in_slot(_FASTQ_SLOTS.index(name)).alias(name) for name in ("header", "seq", "qual")),
+        in_slot(0, "read_id").alias("read_id"),
+        F.sum("size").alias("n_bytes"),
     )
-    return np.maximum(firsts, 0), (lines_before + firsts) // 4, header, seq, qual
+    framed = pieces.where(is_record).withColumn("record_no", F.expr(f"(before + place) div {FASTQ_LINES}"))
+    records = framed.select(*regrouped.columns).union(regrouped)
+    return with_names(records.withColumn("status", F.expr(FASTQ_STATUS)), "format", "read_id")
+
+
+def _fastq_tiles(pieces: DataFrame) -> DataFrame:
+    return cut_tiles(_fastq_records(pieces).drop("qual", "n_bytes"))
+
+
+def _fasta_pieces(lines: pa.Array, tile_bases: int | None) -> tuple[pa.RecordBatch, int]:
+    """A row for each record with lines in the block, or for each tile of these, and the number of headers."""
+    lines = _without_cr(lines)
+    is_header = _starts_with(lines, ">")
+    lengths = np.where(is_header, 0, pc.utf8_length(lines).to_numpy()).astype(np.int64)
+    bases_before = np.cumsum(lengths) - lengths
+    records = np.union1d(0, np.flatnonzero(is_header))
+    firsts = np.union1d(records, run_starts(bases_before // tile_bases)) if tile_bases else records
+    record = np.searchsorted(records, firsts, side="right") - 1
+    opening = records[record]
+    bases = pa.ListArray.from_arrays(np.append(firsts, len(lines)), pc.if_else(is_header, "", lines))
+    pieces = {
+        "place": record - int(not is_header[0]),
+        "header": lines.take(pa.array(opening, mask=~is_header[opening])),
+        "seq": pc.binary_join(bases, ""),
+        "n_bytes": _sizes(lines, firsts),
+        "in_first": record == 0,
+        "in_last": record == record[-1],
+        "tile_no": rank_in_runs(run_starts(record), len(record)),
+        "tile_start": bases_before[firsts] - bases_before[opening],
+        "n_bases": np.add.reduceat(lengths, firsts),
+        "seq_len": np.add.reduceat(lengths, records)[record],
+    }
+    return pa.record_batch(pieces), int(is_header.sum())
+
+
+def _fastq_pieces(lines: pa.Array, with_qualities: bool) -> tuple[pa.RecordBatch, int]:
+    """A row for every four lines that seem to be a record, with the `place` of the first, and the number of lines."""
+    lines = _without_cr(lines)
+    could_open = _starts_with(lines, "@")
+    seeming_starts = np.flatnonzero(could_open[:-2] & _starts_with(lines, "+")[2:])
+    firsts = np.arange(-(-seeming_starts[0] % FASTQ_LINES) if len(seeming_starts) else 0, len(lines), FASTQ_LINES)
+    places = firsts + np.arange(FASTQ_LINES)[:, None]
+    slots = [lines.take(pa.array(at, mask=(at < 0) | (at >= len(lines)))) for at in places]
+    if not with_qualities:
+        # A line is kept if another grouping would make it the header or the bases of a good record.
+        slots[-1] = pc.binary_repeat(slots[-1], could_open.take(places[2:], mode="clip").any(axis=0).astype(np.int64))
+    pieces = {"place": firsts, **dict(zip(_FASTQ_SLOTS, slots, strict=True))}
+    return pa.record_batch({**pieces, "n_bytes": _sizes(lines, np.maximum(firsts, 0))}), len(lines)
+
+
+def _without_cr(lines: pa.Array) -> pa.Array:
+    has_cr = pc.ends_with(lines, "\r")
+    return pc.if_else(has_cr, pc.utf8_slice_codeunits(lines, 0, -1), lines) if has_cr.true_count else lines
+
+
+def _starts_with(lines: pa.Array, marker: str) -> np.ndarray:
+    return pc.starts_with(lines, marker).to_numpy(zero_copy_only=False)
+
+
+def _sizes(lines: pa.Array, firsts: np.ndarray) -> np.ndarray:
+    """The bytes of the runs of lines that begin at `firsts`, with one for each line end."""
+    return np.add.reduceat(pc.binary_length(lines).to_numpy().astype(np.int64) + 1, firsts)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandline.functions.text import without_trailing_cr
-from strandline.sources.filesystem import child_names, draft_beside, rename, require_absent
+from strandline.sources.filesystem import require_absent
+from strandline.sources.single_file import write_single_file
 
 # The twelve fields of a PAF line, in order, with their types.
 PAF_FIELDS = {
@@ -100,7 +101,7 @@ def write_lines(lines: DataFrame, path: str, single_file: bool = False, partitio
     """Write the column `line` to the new `path`, in no particular order.
 
     By default `path` is a folder that all tasks write to, with a subfolder for each value of
-    `partition_by`. With `single_file` it is one file, written by one task; keep that for small results.
+    `partition_by`. With `single_file` it is one file, as `write_single_file` makes it.
     """
     if single_file and partition_by:
         raise ValueError("A single file cannot be partitioned")
@@ -109,10 +110,7 @@ def write_lines(lines: DataFrame, path: str, single_file: bool = False, partitio
         text.hint("rebalance", *partition_by).write.partitionBy(*partition_by).text(path)
     elif single_file:
         require_absent(spark, path)
-        with draft_beside(spark, path) as draft:
-            text.repartition(1).write.option("maxRecordsPerFile", 0).text(draft)
-            [part] = child_names(spark, draft)
-            rename(spark, f"{draft}/{part}", path)
+        write_single_file(text, path)
     else:
         text.write.text(path)
 

@@ -10,23 +10,31 @@ written to `<rejects_path>/records`.
 
 Gzipped files are first unpacked into the shared folder. A file with damaged gzip or an unknown ending is an
 error if `on_bad` is 'fail'. Otherwise it gives no records, and is listed in `<rejects_path>/files`.
+
+With `tiled`, a record comes as the tiles of `operators.tiles`, so that no row holds all of a long contig.
 """
 
+from collections.abc import Callable
+from functools import partial
 from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strandline.functions.paths import is_gzip, sequence_format
+from strandline.functions.paths import is_gzip, sequence_format, unpacked_format
 from strandline.operators.records import number_records
 from strandline.runtime import run_together, scratch_path
 from strandline.sources.compressed import stage_compressed
-from strandline.sources.files import ID_IN_NAME, list_files
-from strandline.sources.filesystem import draft_beside, exists, rename
-from strandline.sources.framing import frame_files
+from strandline.sources.files import ID_IN_NAME, open_text
+from strandline.sources.filesystem import draft_beside, exists, mounted_path, qualified, rename
+from strandline.sources.framing import FORMATS, frame_files
+from strandline.sources.splits import whole_files
 
 OnBad = Literal["fail", "drop", "keep"]
 
+# Up to this size, a gzip file that is not on a mounted file system is fetched by Spark. A larger one is streamed.
+MAX_FETCHED_BYTES = 256 << 20
+
 
 def read_fasta(
     spark: SparkSession,
@@ -34,9 +42,10 @@ def read_fasta(
     on_bad: OnBad = "fail",
     rejects_path: str | None = None,
     id_pattern: str | None = None,
+    tiled: bool = False,
 ) -> DataFrame:
     """Read all files under `path` as FASTA, wrapped or not, with the columns of `frame_files`."""
-    return _read(list_files(spark, path, id_pattern), F.lit("fasta"), on_bad, rejects_path, lone_cr=False)
+    return _read(spark, path, id_pattern, "fasta", on_bad, rejects_path, lone_cr=False, tiled=tiled)
 
 
 def read_fastq(
@@ -48,8 +57,7 @@ def read_fastq(
     with_qualities: bool = True,
 ) -> DataFrame:
     """Read all files under `path` as four-line FASTQ, with the columns of `frame_files`."""
-    files = list_files(spark, path, id_pattern)
-    return _read(files, F.lit("fastq"), on_bad, rejects_path, lone_cr=False, with_qualities=with_qualities)
+    return _read(spark, path, id_pattern, "fastq", on_bad, rejects_path, lone_cr=False, with_qualities=with_qualities)
 
 
 def read_records(
@@ -59,10 +67,10 @@ def read_records(
     rejects_path: str | None = None,
     id_pattern: str | None = None,
     with_qualities: bool = True,
+    tiled: bool = False,
 ) -> DataFrame:
     """Read a mix of FASTA, FASTQ and gzipped files, each by its ending. A lone CR ends a line too."""
-    files = list_files(spark, path, id_pattern)
-    return _read(files, sequence_format("path"), on_bad, rejects_path, with_qualities=with_qualities)
+    return _read(spark, path, id_pattern, None, on_bad, rejects_path, with_qualities=with_qualities, tiled=tiled)
 
 
 def read_sequences(
@@ -85,25 +93,49 @@ def read_good_sequences(spark: SparkSession, path: str, rejects_path: str, id_pa
     return records
 
 
-def _read(files: DataFrame, file_format: Column, on_bad: OnBad, rejects_path: str | None, **framing: bool) -> DataFrame:
+def _read(
+    spark: SparkSession,
+    path: str,
+    id_pattern: str | None,
+    file_format: str | None,
+    on_bad: OnBad,
+    rejects_path: str | None,
+    **framing: bool,
+) -> DataFrame:
+    """Read all files as `file_format`, or without one each by its ending."""
     if on_bad not in get_args(OnBad):
         raise ValueError(f"on_bad must be one of {get_args(OnBad)}, not {on_bad!r}")
-    spark, files = files.sparkSession, files.withColumn("format", file_format)
-    packed, plain = files.where(is_gzip("path")), files.where(~is_gzip("path")).where("format IS NOT NULL")
-    unreadable = files.where("format IS NULL").selectExpr("file_id", "path", "'unknown_format' AS reason")
+
+    def format_of(name: str, by_ending: Callable[[str], Column] = sequence_format) -> Column:
+        return F.lit(file_format) if file_format else by_ending(name)
+
+    files = open_text(spark, path, lambda name: F.when(~is_gzip(name), format_of(name)), id_pattern)
+    packed, unknown = files.listed.where(is_gzip("path")), files.listed.where(format_of("path").isNull())
+    unreadable = unknown.selectExpr("file_id", "path", "'unknown_format' AS reason")
     if not packed.isEmpty():
         staging = scratch_path(spark, "unpacked")
-        damaged = stage_compressed(packed, staging).where("status != 'ok'")
+        damaged = _unpack(packed, qualified(spark, path), staging).where("status != 'ok'")
         unreadable = unreadable.union(damaged.selectExpr("file_id", "path", "'damaged_gzip'"))
-        copies = list_files(spark, staging, ID_IN_NAME)
-        # A copy's name has lost the `.gz` that made it FASTQ unless it says otherwise.
-        plain = plain.unionByName(copies.withColumn("format", F.coalesce(file_format, F.lit("fastq"))))
+        files = files.union(open_text(spark, staging, partial(format_of, by_ending=unpacked_format), ID_IN_NAME))
     records, _ = run_together(
-        spark, lambda: frame_files(plain, **framing), lambda: _screen_files(unreadable, on_bad, rejects_path)
+        spark,
+        lambda: frame_files(files, (file_format,) if file_format else FORMATS, **framing),
+        lambda: _screen_files(unreadable, on_bad, rejects_path),
     )
     return _screen(records, on_bad, rejects_path)
 
 
+def _unpack(packed: DataFrame, path: str, staging: str) -> DataFrame:
+    """`stage_compressed` for files under `path`. What Spark fetches may be on any file system that Hadoop knows."""
+    if mounted_path(path):
+        return stage_compressed(packed, staging)
+    found = whole_files(packed.sparkSession, path).where(is_gzip("_metadata.file_name"))
+    is_small = F.col("_metadata.file_size") <= MAX_FETCHED_BYTES
+    streamed = packed.where("uri IS NULL").union(packed.join(found.where(~is_small), "path", "semi").to(packed.schema))
+    fetched = packed.join(streamed, "path", "anti").join(found.where(is_small).hint("merge"), "path", "left")
+    return stage_compressed(fetched, f"{staging}/fetched").union(stage_compressed(streamed, f"{staging}/streamed"))
+
+
 def _screen(records: DataFrame, on_bad: OnBad, rejects_path: str | None) -> DataFrame:
     bad = records.where("status != 'ok'")
     if rejects_path:

@@ -1,96 +1,136 @@
-"""Reads text files in byte ranges whose place in their file is known.
+"""Reads text files in one scan by Spark, parses them block by block, and finds each block's place afterwards.
 
-Spark's text reader cannot do this job: its splits change with the cluster's size, it passes over files whose names
-start with `_` or `.`, and it drops byte order marks. Here a first pass counts what each split holds, so the second
-can number lines and frame records where it reads them. A file's last split needs no count, so a small file is
-read once.
+A task knows which split it reads, but not how many lines or records lie before it. So it numbers what it parses from
+0, and notes what its block holds. Those notes, one per block, then give every block its offset in its file.
 """
 
+import codecs
 import re
-from collections.abc import Callable, Iterator, Mapping
-from typing import Any
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strandline.runtime import task_count
-from strandline.sources.filesystem import open_in_task
+from strandline.kernels.batches import group_starts
+from strandline.runtime import broadcast_if_small
 
-# A task holds one split at a time, so splits are no larger than this, whatever Spark's own setting.
-MAX_SPLIT_BYTES = 32 << 20
+# A task holds one block at a time, so a larger split is parsed in several.
+BLOCK_BYTES = 32 << 20
 
-SEARCH_BYTES = 1 << 16
+# The columns that identify a block.
+BLOCK = ["file_key", "split_start", "block_no"]
 
-# A row of `list_files`, with the byte range from `start` to `end` and whether it `is_last` in its file.
-Split = Mapping[str, Any]
+# SQL for the byte order mark.
+MARK = r"'﻿'"
 
+_SPLIT = ("file_key", "file_size", "split_start")
+_NOTES = ", ".join(f"{name} bigint" for name in (*_SPLIT, "block_no", "block_bytes", "n_units"))
 
-def scan_splits(
-    files: DataFrame,
-    count: Callable[[Split, pa.Array], int],
-    parse: Callable[[Split, pa.Array], pa.RecordBatch],
-    schema: str,
-    lone_cr: bool,
+# The endings of the files that Spark unpacks as it reads them.
+_PACKED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|lzo|snappy|zst|zstd)\z"
+
+
+def whole_files(spark: SparkSession, path: str) -> DataFrame:
+    """Spark's `binaryFile` rows for the files at or under `path`."""
+    return spark.read.load(_literally(path), "binaryFile", recursiveFileLookup=True)
+
+
+def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The bytes between the LFs of the files under `path`, each `line` with its `file_name` and its split.
+
+    A filter on `file_name` is applied to the list of files, so the others are never opened.
+    """
+    lines = spark.read.text(_literally(path), lineSep="\n", recursiveFileLookup=True)
+    # Spark finds no line in a file that is only a byte order mark.
+    only_marks = whole_files(spark, path).where("_metadata.file_size = 3").where(F.col("content") == codecs.BOM_UTF8)
+    origin = (
+        "_metadata.file_name",
+        "xxhash64(_metadata.file_path) AS file_key",
+        "_metadata.file_size",
+        "_metadata.file_block_start AS split_start",
+    )
+    return lines.selectExpr(*origin, "binary(value) AS line").union(only_marks.selectExpr(*origin, "binary('')"))
+
+
+def parse_blocks(
+    lines: DataFrame, parse: Callable[[pa.Array], tuple[pa.RecordBatch, int]], schema: str, lone_cr: bool
 ) -> DataFrame:
-    """The rows that `parse` makes of each split of `files` and the lines that begin in it.
+    """The rows that `parse` makes of each block of `scan_lines`, with the notes that `with_places` needs.
 
-    The split then also has its `split_no` from 0, and `before`, the sum of `count` over its file's earlier ones.
+    `parse` gives at least one row, and the number of units, such as lines or headers, that the block holds.
     Lines end at LF, and with `lone_cr` at CRLF and CR too. Bytes that are not UTF-8 become U+FFFD.
     """
 
-    @F.arrow_udf("bigint")
-    def count_splits(splits: pa.Array) -> pa.Array:
-        counts = (0 if split["is_last"] else count(split, _read_lines(split, lone_cr)) for split in splits.to_pylist())
-        return pa.array(counts, pa.int64())
-
-    def parse_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for split in batch.to_pylist():
-                if len(lines := _read_lines(split, lone_cr)):
-                    yield parse(split, lines)
-
-    size, n_tasks = _split_bytes(files.sparkSession), task_count(files.sparkSession)
-    splits = (
-        files.where("n_bytes > 0")
-        .withColumn("start", F.expr(f"explode(sequence(0L, n_bytes - 1, {size}))"))
-        .withColumn("end", F.expr(f"least(start + {size}, n_bytes)"))
-        .withColumn("is_last", F.expr("is_last_part AND end = n_bytes"))
+    def parse_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for split, texts in groupby(_texts(batches), key=itemgetter(0)):
+            for block_no, text in enumerate(_blocks(text for _, text in texts)):
+                rows, n_units = parse(_decoded_lines(text, lone_cr))
+                notes = {**split, "block_no": block_no, "block_bytes": len(text), "n_units": n_units}
+                for name, value in notes.items():
+                    rows = rows.append_column(name, pa.repeat(value, len(rows)))
+                yield rows.append_column("opens_block", pa.array(np.arange(len(rows)) == 0))
+
+    return lines.select(*_SPLIT, "line").mapInArrow(parse_all, f"{schema}, {_NOTES}, opens_block boolean")
+
+
+def with_places(rows: DataFrame, files: DataFrame, miscounted: str = "false") -> DataFrame:
+    """Tell the stored rows of `parse_blocks` where their block lies in its row of `files` (`file_id`, `uri`).
+
+    Adds `file_id`, the units `before` the block, its `block_rank` from 0, whether it `closes_file`, and whether its
+    first line has `lost_mark`. Spark drops a byte order mark, which shows in the bytes that the file's lines fall short
+    of its size. `miscounted` is SQL on a block's first row for whether, with the mark, the block holds one unit less.
+    """
+    in_order = "OVER (PARTITION BY file_id ORDER BY length(uri), uri, split_start, block_no)"
+    shortfall = "file_size - sum(block_bytes) OVER (PARTITION BY file_id, file_key)"
+    # A last line without an LF makes up for one of the mark's three bytes.
+    lost_mark = F.expr(f"split_start = 0 AND block_no = 0 AND {shortfall} IN (2, 3)") & ~F.col("uri").rlike(_PACKED)
+    places = (
+        rows.where("opens_block")
+        .join(files.selectExpr("file_id", "uri", "xxhash64(uri) AS file_key"), "file_key")
+        .repartition("file_id")
+        .withColumn("lost_mark", lost_mark)
+        .selectExpr(
+            *BLOCK,
+            "file_id",
+            f"sum(n_units - int({miscounted})) {in_order} - n_units AS before",
+            f"row_number() {in_order} - 1 AS block_rank",
+            f"lead(block_no) {in_order} IS NULL AS closes_file",
+            "lost_mark",
+        )
     )
-    if files.where(f"n_bytes > {size} OR NOT is_last_part").isEmpty():
-        splits = splits.selectExpr("*", "0L AS before", "0 AS split_no")
-    else:
-        in_order = "OVER (PARTITION BY file_id ORDER BY length(path), path, start)"
-        counted = splits.repartition(n_tasks).withColumn("n", count_splits(F.struct("*")))
-        splits = counted.selectExpr("*", f"sum(n) {in_order} - n AS before", f"row_number() {in_order} - 1 AS split_no")
-    return splits.repartition(n_tasks).mapInArrow(parse_splits, schema)
-
-
-def _split_bytes(spark: SparkSession) -> int:
-    number, unit = re.match(r"(\d+)([kmgtp]?)", spark.conf.get("spark.sql.files.maxPartitionBytes").lower()).groups()
-    return min(int(number) << 10 * " kmgtp".index(unit), MAX_SPLIT_BYTES)
-
-
-def _read_lines(split: Split, lone_cr: bool) -> pa.Array:
-    line_end = re.compile(rb"\n|\r(?!\n)" if lone_cr else rb"\n")
-    with open_in_task(split["path"]) as file:
-        start = _line_start(file, split["start"], split["end"], line_end)
-        if start == split["end"]:
-            return pa.array([], pa.string())
-        text = file.read_at(_line_start(file, split["end"], split["n_bytes"], line_end) - start, start)
+    return rows.join(broadcast_if_small(places), BLOCK)
+
+
+def _literally(path: str) -> str:
+    """`path` without the meaning that some characters have in a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict[str, int], bytes]]:
+    """Each run of lines from one split, with an LF after every line."""
+    for batch in batches:
+        edges = np.append(group_starts(batch, _SPLIT), len(batch))
+        texts = pc.binary_join(pa.ListArray.from_arrays(edges, batch["line"]), b"\n")
+        for split, text in zip(batch.select(_SPLIT).take(edges[:-1]).to_pylist(), texts, strict=True):
+            yield split, text.as_py() + b"\n"
+
+
+def _blocks(texts: Iterable[bytes]) -> Iterator[bytearray]:
+    block = bytearray()
+    for text in texts:
+        if len(block) >= BLOCK_BYTES:
+            yield block
+            block = bytearray()
+        block += text
+    yield block
+
+
+def _decoded_lines(text: bytearray, lone_cr: bool) -> pa.Array:
     if lone_cr:
         text = text.replace(b"\r\n", b"\n").replace(b"\r", b"\n")
-    return pc.split_pattern(pa.array([text.removesuffix(b"\n").decode(errors="replace")]), "\n").flatten()
-
-
-def _line_start(file: pa.NativeFile, earliest: int, latest: int, line_end: re.Pattern) -> int:
-    """The first offset from `earliest` on at which a line begins, or `latest` if that comes sooner."""
-    if earliest in (0, latest):
-        return earliest
-    for offset in range(earliest - 1, latest, SEARCH_BYTES):
-        # The extra byte tells whether a CR at the block's end is followed by LF.
-        found = line_end.search(file.read_at(SEARCH_BYTES + 1, offset))
-        if found and found.start() < SEARCH_BYTES:
-            return min(offset + found.end(), latest)
-    return latest
+    return pc.split_pattern(pa.array([text[:-1].decode(errors="replace")]), "\n").flatten()

@@ -6,11 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from strandline.functions.dna import base_count
-from strandline.functions.paths import is_gzip, sequence_format
+from strandline.functions.paths import is_gzip, sequence_format, unpacked_format
 from strandline.runtime import materialize, run_together
 from strandline.sources.archive import restore_files
 from strandline.sources.compressed import stage_compressed
-from strandline.sources.files import ID_IN_NAME, list_files
+from strandline.sources.files import ID_IN_NAME, open_text
 from strandline.sources.filesystem import draft_beside
 from strandline.sources.framing import frame_files
 from strandline.sources.parts import MERGE_EVERY, PartTable
@@ -114,5 +114,4 @@ def _read_uploads(files: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
         .join(staged.select("file_id", "status"), "file_id", "left")
         .selectExpr("file_id", "path", "CAST(modified_at AS timestamp_ntz)", "format", status)
     )
-    copies = list_files(spark, folder, ID_IN_NAME).join(versions.select("file_id", "format"), "file_id")
-    return versions, frame_files(copies).drop("read_id")
+    return versions, frame_files(open_text(spark, folder, unpacked_format, ID_IN_NAME)).drop("read_id")

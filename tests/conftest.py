@@ -57,6 +57,19 @@ def configure(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def session_with(spark):
+    """A new session with some settings of its own."""
+
+    def create(settings):
+        session = spark.newSession()
+        for name, value in settings.items():
+            session.conf.set(name, value)
+        return session
+
+    return create
+
+
 @pytest.fixture
 def like_a_cluster(configure):
     """Keep all shuffle partitions and broadcast nothing, as happens with large tables."""

@@ -6,13 +6,16 @@ import io
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from strandline.sources import splits
+from strandline.operators.tiles import joined_bases
+from strandline.runtime import write_out
+from strandline.sources import filesystem, framing, sequences, single_file, splits
 from strandline.sources.chunk_files import write_fasta, write_fastq
 from strandline.sources.compressed import BLOCK_BYTES, DamagedGzipError, stage_compressed, unpack
 from strandline.sources.files import list_files, number_lines
-from strandline.sources.paf import read_paf, stray_lines, write_paf
-from strandline.sources.sequences import read_fasta, read_fastq, read_sequences
+from strandline.sources.paf import read_paf, stray_lines, write_lines, write_paf
+from strandline.sources.sequences import read_fasta, read_fastq, read_records, read_sequences
 from tests.brute_force import file_records, text_lines
 from tests.helpers import assert_same_rows, random_dna, rows_of, text_under
 
@@ -34,8 +37,29 @@ def folder_of(tmp_path):
 
 
 @pytest.fixture
-def tiny_splits(configure):
-    configure("spark.sql.files.maxPartitionBytes", "997")
+def split_at(monkeypatch):
+    """Cut the scans of text files, and not the tables made from them, into splits of so many bytes."""
+
+    def choose(n_bytes):
+        def scan(rows):
+            settings = {"spark.sql.files.maxPartitionBytes": n_bytes, "spark.sql.files.maxPartitionNum": 8}
+            for name, value in settings.items():
+                rows.sparkSession.conf.set(name, value)
+            stored = write_out(rows)
+            for name in settings:
+                rows.sparkSession.conf.unset(name)
+            assert n_bytes > 100 or stored.where("split_start > 0").count() > 100
+            return stored
+
+        monkeypatch.setattr("strandline.sources.files.write_out", scan)
+        monkeypatch.setattr("strandline.sources.framing.write_out", scan)
+
+    return choose
+
+
+@pytest.fixture
+def tiny_splits(split_at):
+    split_at(997)
 
 
 @pytest.mark.usefixtures("tiny_splits", "like_a_cluster")
@@ -112,9 +136,10 @@ def test_every_file_of_a_folder_is_read_or_set_aside(spark, tmp_path, folder_of)
 
 
 @pytest.mark.parametrize("split_bytes", [1, 7, 1000])
-def test_records_are_the_same_wherever_splits_cut_them(spark, monkeypatch, folder_of, split_bytes):
-    monkeypatch.setattr(splits, "MAX_SPLIT_BYTES", split_bytes)
-    monkeypatch.setattr(splits, "SEARCH_BYTES", 2)
+def test_records_are_the_same_wherever_splits_cut_them(session_with, split_at, monkeypatch, folder_of, split_bytes):
+    monkeypatch.setattr(splits, "BLOCK_BYTES", 20)
+    split_at(split_bytes)
+    spark = session_with({"spark.sql.execution.arrow.maxRecordsPerBatch": 3})
     rng = random.Random(4)
     parts = [b">", b"@", b"\n", b"\n>", b"\n@", b"\r\n", b"\r", b"AC", b" ", "é".encode(), b"\xff"]
     files = {f"{n:02}.f{'aq'[n % 2]}": b"".join(rng.choices(parts, k=10 * n)) for n in range(20)}
@@ -127,6 +152,51 @@ def test_records_are_the_same_wherever_splits_cut_them(spark, monkeypatch, folde
     ]
 
 
+@pytest.mark.parametrize("block_bytes", [1, 30, 10_000])
+def test_tiles_and_records_without_qualities_agree_with_whole_records(session_with, monkeypatch, folder_of, block_bytes):
+    monkeypatch.setattr(splits, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(framing, "STORED_TILE_BASES", 5)
+    spark, rng = session_with({"spark.sql.execution.arrow.maxRecordsPerBatch": 1}), random.Random(5)
+    lines = [b">a b\n", b"@r\n", b"+\n", b"ACGT\n", b"GG\r\n", b"\n", "é\n".encode(), FASTQ]
+    files = {f"{n:02}.f{'aq'[n % 2]}": codecs.BOM_UTF8 * (n % 3 == 0) + b"".join(rng.choices(lines, k=n)) for n in range(30)}
+    uploads = [{"file_id": n, "path": path, "content": content} for n, (path, content) in enumerate(files.items())]
+    expected = [{**record, "seq_len": len(record["seq"])} for upload in uploads for record in file_records(upload)]
+
+    bare = read_records(spark, folder_of(files), "keep", with_qualities=False)
+    assert_same_rows(bare.where("status = 'ok'").drop("read_id", "n_bytes", "status"), expected)
+    n_bytes = sum(len(line.encode()) + 1 for content in files.values() for line in text_lines(content))
+    assert bare.selectExpr("sum(n_bytes)", "count(DISTINCT read_id) = count(*)").first() == (n_bytes, True)
+
+    tiles = read_records(spark, folder_of(files), "drop", tiled=True)
+    wholes = tiles.groupBy("read_id", "file_id", "record_no", "name", "seq_len").agg(F.expr(f"{joined_bases()} AS seq"))
+    assert_same_rows(wholes.drop("read_id"), expected)
+    before = "nvl(lag(tile_start + length(bases)) OVER (PARTITION BY read_id ORDER BY tile_start), 0)"
+    assert all(row[0] for row in tiles.selectExpr(f"tile_start = {before}").collect())
+    assert tiles.where("tile_start = 0").count() == len(expected)
+
+
+def test_a_folder_in_a_mount_table_is_read(spark, tmp_path, folder_of):
+    folder = folder_of({"_a.fa": FASTA, "b[1].fq": FASTQ, "c.fa.gz": gzip.compress(FASTA)})
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.lab.link./runs", tmp_path.as_uri())
+    assert_same_rows(read_sequences(spark, "viewfs://lab/runs/in put").drop("read_id"), read_sequences(spark, folder))
+
+
+def test_files_that_only_spark_can_open_are_read(spark, monkeypatch, tmp_path, folder_of):
+    files = {"a.fa": FASTA, "b.gz": gzip.compress(FASTQ), "c.gz": b"", "d.fq.gz": gzip.compress(FASTQ * 9, 0)}
+    monkeypatch.setattr(sequences, "mounted_path", lambda path: None)
+    monkeypatch.setattr(sequences, "MAX_FETCHED_BYTES", 100)
+    streamed, stage = [], sequences.stage_compressed
+
+    def recording(packed, destination):
+        streamed.extend(row.file_id for row in packed.collect() if "content" not in packed.columns)
+        return stage(packed, destination)
+
+    monkeypatch.setattr(sequences, "stage_compressed", recording)
+    records = read_records(spark, folder_of(files), "drop", str(tmp_path / "rejects"))
+    assert sorted(records.groupBy("file_id").count().collect()) == [(0, 2), (1, 2), (3, 18)] and streamed == [3]
+    assert [row.file_id for row in spark.read.parquet(str(tmp_path / "rejects" / "files")).collect()] == [2]
+
+
 def test_unpacking_yields_bounded_blocks():
     plain = b"A" * (3 * BLOCK_BYTES) + random_dna(5 * BLOCK_BYTES, 1).encode()
     blocks = list(unpack(io.BytesIO(gzip.compress(plain, 1) + gzip.compress(b"A" * BLOCK_BYTES))))
@@ -168,6 +238,30 @@ def test_paf_survives_reading_and_writing(spark, tmp_path, folder_of):
     assert not list((tmp_path / "out").glob(".draft-*"))
 
 
+@pytest.mark.parametrize("way", ["joined by the file system", "copied in place", "one writer"])
+def test_many_tasks_write_a_single_file_where_the_file_system_allows(spark, monkeypatch, tmp_path, way):
+    hadoop, n_parts, whole_files = filesystem._hadoop, [], single_file.whole_files
+
+    def raw_hadoop(spark, path):
+        # Hadoop's local file system can join files once it is rid of its checksums.
+        checked, location = hadoop(spark, path)
+        return checked.getRawFileSystem(), location
+
+    def counting(spark, path):
+        n_parts.append(whole_files(spark, path).count())
+        return whole_files(spark, path)
+
+    monkeypatch.setattr(single_file, "whole_files", counting)
+    if way != "copied in place":
+        monkeypatch.setattr(single_file, "mounted_path", lambda path: None)
+    if way == "joined by the file system":
+        monkeypatch.setattr(filesystem, "_hadoop", raw_hadoop)
+    lines = spark.range(0, 60_000, numPartitions=6).where("id >= 10000").selectExpr("'é' || id AS line")
+    write_lines(lines, str(tmp_path / "one file"), single_file=True)
+    assert sorted((tmp_path / "one file").read_text().split("\n")) == ["", *(f"é{n}" for n in range(10_000, 60_000))]
+    assert n_parts == [1 if way == "one writer" else 5] and not list(tmp_path.glob(".draft-*"))
+
+
 def test_stray_lines_are_those_neither_hit_nor_blank(spark):
     lines = spark.createDataFrame([(PAF_LINE,), ("",), ("\r",), (PAF_LINE[:20],)], "line string")
     assert [row.line for row in stray_lines(lines).collect()] == [PAF_LINE[:20]]
