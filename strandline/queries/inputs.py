@@ -6,13 +6,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strandline.operators.index import SeedIndex
 from strandline.operators.records import parse_fasta
 from strandline.runtime import run_together, scratch_path
 from strandline.settings import DEFAULT_SCHEME, SeedScheme
 from strandline.sources.archive import ID_OF_RESTORED_LINES, restore_files, restore_lines
 from strandline.sources.filesystem import write_json, write_once
-from strandline.sources.index_store import has_index, read_index, write_index
+from strandline.sources.index_store import StoredIndex, has_index, read_index, write_index
 from strandline.sources.sequences import read_fasta, read_fastq
 from strandline.sources.tables import load_table
 from strandline.streaming.feeds import replay
@@ -47,24 +46,24 @@ class Workspace:
         """One table of the data folder."""
         return load_table(self.spark, self.data_dir, name)
 
-    def store_index(self, scheme: SeedScheme = DEFAULT_SCHEME) -> str:
+    def store_index(self, scheme: SeedScheme = DEFAULT_SCHEME, keep_bases: bool = False) -> str:
         """Build and store the index of `ref_targets` unless this job has done so, and return its path."""
         if not has_index(self.spark, self.path("index")):
-            write_index(self.table("ref_targets"), self.path("index"), scheme)
+            write_index(self.table("ref_targets"), self.path("index"), scheme, keep_bases=keep_bases)
         return self.path("index")
 
-    def stored_index(self, scheme: SeedScheme = DEFAULT_SCHEME) -> SeedIndex:
+    def stored_index(self, scheme: SeedScheme = DEFAULT_SCHEME, keep_bases: bool = False) -> StoredIndex:
         """Build and store the index of `ref_targets`, and open it."""
-        return read_index(self.spark, self.store_index(scheme))
+        return read_index(self.spark, self.store_index(scheme, keep_bases))
 
     def contigs(self) -> DataFrame:
         """The FASTA records in `fasta_lines`."""
         return parse_fasta(self.table("fasta_lines")).where("status = 'ok'")
 
-    def fasta_files(self) -> DataFrame:
+    def fasta_files(self, tiled: bool = False) -> DataFrame:
         """Restore the files of `fasta_lines` to a folder and read their records, setting bad ones aside."""
         restore_lines(self.table("fasta_lines"), self.path("input"))
-        return read_fasta(self.spark, self.path("input"), "drop", self.path("rejects"), ID_OF_RESTORED_LINES)
+        return read_fasta(self.spark, self.path("input"), "drop", self.path("rejects"), ID_OF_RESTORED_LINES, tiled)
 
     def fastq_files(self, with_qualities: bool = True) -> DataFrame:
         """Restore the files of `fastq_lines` to a folder and read their records, setting bad ones aside."""

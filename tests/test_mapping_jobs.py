@@ -102,7 +102,7 @@ def test_a_shard_is_read_without_the_others(spark, index_path):
 @pytest.fixture
 def mapped_chunks(monkeypatch):
     """The read ids of each chunk that gets mapped. The third and fourth attempt crash."""
-    attempts, finished, find_hits = count(), [], Mapper.hits
+    attempts, finished, find_hits = count(), [], Mapper.hits_with_figures
 
     def recording(mapper, reads):
         if next(attempts) in (2, 3):
@@ -110,7 +110,7 @@ def mapped_chunks(monkeypatch):
         finished.append([row.read_id for row in reads.collect()])
         return find_hits(mapper, reads)
 
-    monkeypatch.setattr(Mapper, "hits", recording)
+    monkeypatch.setattr(Mapper, "hits_with_figures", recording)
     return finished
 
 
