@@ -46,6 +46,20 @@ def describe_targets(index: SeedIndex, max_occ: int = DEFAULT_OPTIONS.max_occ) -
     return index.targets.join(counts, "target_id", "left").fillna(0, ["n_seeds", "n_repetitive"])
 
 
+def count_changes(deltas: DataFrame, max_occ: int = DEFAULT_OPTIONS.max_occ) -> DataFrame:
+    """An update's `last_deltas` as `hash`, `occ_before`, `occ_after` and their `effect` on mapping.
+
+    A seed is 'new' or 'gone', 'masked' if it has passed the repeat limit, 'unmasked' if it has fallen back to it, and
+    else 'recounted'. Masked and unmasked seeds are how an update changes the hits on targets that it never touched.
+    """
+    effect = f"""CASE WHEN occ_after = 0 THEN 'gone'
+                      WHEN occ_before <= {max_occ} AND occ_after > {max_occ} THEN 'masked'
+                      WHEN occ_before > {max_occ} AND occ_after <= {max_occ} THEN 'unmasked'
+                      WHEN occ_before = 0 THEN 'new'
+                      ELSE 'recounted' END AS effect"""
+    return deltas.selectExpr("hash", "occ_global - delta AS occ_before", "occ_global AS occ_after", effect)
+
+
 def seed_spectrum(index: SeedIndex) -> DataFrame:
     """What each repeat limit would keep and cost. One row per power of two, `max_occ`, that admits more seeds.
 

@@ -33,7 +33,7 @@ def read_index(spark: SparkSession, data_dir: str, n_shards: int = 3) -> DataFra
 def index_fasta_files(spark: SparkSession, data_dir: str, n_shards: int = 4) -> DataFrame:
     """Make a new stored database from the FASTA files, and report each record's shard and seeds."""
     job = Workspace(spark, data_dir)
-    origins = database.index_records(job.fasta_files(), job.path("index"), n_shards)
+    origins = database.index_records(job.fasta_files(tiled=True), job.path("index"), n_shards)
     described = index_reports.describe_targets(index_store.read_index(spark, job.path("index")))
     return origins.join(described, "target_id").selectExpr(
         "file_id",
@@ -54,6 +54,14 @@ def update_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return index_store.read_index(spark, path).entries()
 
 
+def seed_count_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the feed to the stored index, and list the seeds whose count moved and what that does to their use."""
+    job = Workspace(spark, data_dir)
+    path = job.store_index()
+    database.update_index(job.table("target_changes"), path)
+    return index_reports.count_changes(index_store.read_index(spark, path).last_deltas())
+
+
 def filter_repetitive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seeds under the repeat limit in their shard, and whether they are under it in the whole database."""
     built = index.build_index(load_table(spark, data_dir, "ref_targets"))

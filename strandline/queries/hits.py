@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from strandline.analysis import confidence
 from strandline.functions import text
 from strandline.operators import hits, ranking
+from strandline.plans import lifting
 from strandline.queries.inputs import Workspace
-from strandline.runtime import materialize, run_together
+from strandline.runtime import materialize, run_together, write_out
 from strandline.sources import paf
 from strandline.sources.tables import load_table
 
@@ -27,6 +28,11 @@ def write_paf(spark: SparkSession, data_dir: str, single_file: bool = False) ->
     return paf.read_lines(spark, job.path("paf"))
 
 
+def write_paf_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the stored hits as one PAF file, with all tasks at work, and return its lines."""
+    return write_paf(spark, data_dir, single_file=True)
+
+
 def field_offset(spark: SparkSession, data_dir: str, fields: tuple[int, ...] = (0, 5, 14)) -> DataFrame:
     """Pick single fields and their offsets out of raw PAF lines: by default query, target and score."""
     picked = [
@@ -55,6 +61,28 @@ def validate_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.select("hit_id", "n_copies", "status")
 
 
+def lift_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the valid stored hits over to the updated database, and say where each lies now or why it is gone.
+
+    The carried hits are written as a table like `chain_hits`. All others are set aside with the reason.
+    """
+    job = Workspace(spark, data_dir)
+    stored, targets = job.table("chain_hits"), job.table("ref_targets")
+    checked = write_out(hits.validate_hits(stored, targets).select(*stored.columns, "status"))
+    valid = checked.where("status = 'ok'").drop("status")
+    lifted = write_out(lifting.lift_hits(valid, targets, job.table("target_changes")))
+    new_columns = [name for name in lifted.columns if name.startswith("new_")]
+    moved = {name.removeprefix("new_"): F.col(name) for name in new_columns}
+    carried = lifted.where("new_tlen IS NOT NULL").withColumns(moved)
+    set_aside = checked.where("status != 'ok'").union(lifted.where("new_tlen IS NULL").select(*checked.columns))
+    run_together(
+        spark,
+        lambda: carried.select(*stored.columns).write.parquet(job.path("chain_hits.parquet")),
+        lambda: set_aside.withColumnRenamed("status", "reason").write.parquet(job.path("rejects")),
+    )
+    return lifted.select("hit_id", "target_id", "status", *new_columns)
+
+
 def mark_primary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark a hit secondary when a better primary covers the same part of its query."""
     return _marked(spark, data_dir).select("hit_id", "query_id", "rank", "parent", "tp")

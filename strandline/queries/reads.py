@@ -8,6 +8,7 @@ from strandline.analysis.coverage import read_support
 from strandline.functions.dna import base_count
 from strandline.operators.alignment import ALIGNED_SPANS, HIT_KEY, measure_edit_distance
 from strandline.operators.index import build_index
+from strandline.operators.tiles import one_row_each
 from strandline.plans import base_level, mapping_reports, polishing, self_mapping
 from strandline.plans.database import apply_changes, records_as_targets
 from strandline.plans.mapping import Mapper, map_sequences
@@ -93,6 +94,21 @@ def extend_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
     return aligned.select(*HIT_KEY, "tp", "mapq", *ALIGNED_SPANS, "cigar", "n_edits")
 
 
+def align_contigs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align the FASTA files' contigs base by base to the stored database. Both sides stay tiles throughout."""
+    job = Workspace(spark, data_dir)
+    contigs, index = run_together(spark, lambda: job.fasta_files(tiled=True), lambda: job.stored_index(keep_bases=True))
+    origins = one_row_each(contigs).select("read_id", "file_id", "record_no")
+    aligned = base_level.align_reads(contigs, index.tiles(), index).join(origins, "read_id")
+    return aligned.select("file_id", "record_no", *HIT_KEY[1:], "tp", "mapq", *ALIGNED_SPANS, "cigar", "n_edits")
+
+
+def mark_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mark the reads of a sample that map as copies of one molecule, keeping the one with the best qualities."""
+    reads, targets = _reads_and_targets(spark, data_dir)
+    return base_level.find_duplicates(reads, targets, build_index(targets))
+
+
 def align_hit_bases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact edit distance and identity of every primary hit."""
     reads, targets = _reads_and_targets(spark, data_dir)

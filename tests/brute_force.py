@@ -192,6 +192,41 @@ def mapped_per_shard(reads: list[dict], targets: list[dict]) -> list[dict]:
     return [hit for shard in grouped(targets, "shard_id").values() for hit in mapped(reads, shard)]
 
 
+@cache
+def revision_chains(old: str, new: str) -> list[tuple[bool, list[tuple[int, int]]]]:
+    """The strand and the anchors of each chain of `old` on `new`, best first."""
+    found = []
+    for (_, _, rev), anchors in anchor_groups([{"read_id": 0, "seq": old}], [{"target_id": 0, "seq": new}]).items():
+        found += [(-s1, rev, members[-1], [anchors[i] for i in members]) for members, s1 in chains(*scores(anchors))]
+    return [(rev, path) for _, rev, _, path in sorted(found)]
+
+
+def lifted(hits: Iterable[dict], targets: list[dict], changes: list[dict]) -> list[dict]:
+    old = {target["target_id"]: target for target in targets}
+    new, rows = dict(old), []
+    for change in sorted(changes, key=itemgetter("changed_at", "change_id")):
+        if change["op"] == "delete":
+            new.pop(change["target_id"], None)
+        if change["op"] == "upsert" and None not in itemgetter("name", "shard_id", "seq")(change):
+            new[change["target_id"]] = change
+    for hit in hits:
+        target, status, place = new.get(hit["target_id"]), "lost", None
+        if target is None:
+            status = "withdrawn"
+        elif target["seq"] == old[hit["target_id"]]["seq"]:
+            status, place = "unchanged", (hit["strand"], hit["tstart"], hit["tend"])
+        else:
+            for rev, path in reversed(revision_chains(old[hit["target_id"]]["seq"], target["seq"])):
+                a, b = (hit["tlen"] - hit["tend"], hit["tlen"] - hit["tstart"]) if rev else (hit["tstart"], hit["tend"])
+                if len(shifts := [x - y for x, y in path if a + 14 <= y < b]) >= 3:
+                    strand = "+-"[(hit["strand"] == "-") != rev]
+                    status, place = "lifted", (strand, max(a + shifts[0], 0), min(b + shifts[-1], len(target["seq"])))
+        values = (target["name"], len(target["seq"]), target["shard_id"], *place) if place else [None] * 6
+        names = ("new_tname", "new_tlen", "new_shard_id", "new_strand", "new_tstart", "new_tend")
+        rows.append({**hit, "status": status, **dict(zip(names, values, strict=True))})
+    return rows
+
+
 def paf_line(hit: dict) -> str:
     names = "qname qlen qstart qend strand tname tlen tstart tend matchlen maplen mapq".split()
     fields = [re.split("[\t\r\n]", str(hit[name]))[0] for name in names]

@@ -9,6 +9,7 @@ from operator import itemgetter
 import pytest
 
 from strandline.queries import database, files, mapping, profiles, reads, stages, streams
+from strandline.queries.hits import lift_hits
 from tests import brute_force
 from tests.brute_force import grouped, rank_key
 from tests.helpers import assert_same_rows
@@ -66,13 +67,13 @@ def written(record):
     return "".join(f"{line}\n" for line in lines).encode()
 
 
-def chunked(records, n_chunks):
-    total, filled, chunks = sum(len(written(record)) for record in records), 0, []
+def chunked(records, n_chunks, size=lambda record: len(written(record))):
+    total, filled, chunks = sum(map(size, records)), 0, []
     for record in records:
         if filled * n_chunks >= total * len(chunks):
             chunks.append([])
         chunks[-1].append(record)
-        filled += len(written(record))
+        filled += size(record)
     return chunks
 
 
@@ -179,6 +180,40 @@ def test_external_run_report(spark, data_dir, table):
     assert_same_rows(timed.drop("worker", "started_at", "ended_at"), expected)
 
 
+def test_run_aligner_limited(spark, data_dir, table, sql_rows):
+    chunks, shards = grouped(sql_rows("fasta_chunk_lines"), "chunk_no"), table("index_shards")
+    expected = [
+        {"chunk_no": chunk_no, **shard, "exit_code": 0, "n_lines": len(lines) // 2, "log": shard["shard_path"]}
+        for (chunk_no, lines), shard in product(chunks.items(), shards)
+    ]
+    last = {"chunk_no": max(chunks), "shard_id": max(shard["shard_id"] for shard in shards)}
+    report = spark.createDataFrame(mapping.run_aligner_limited(spark, data_dir).toArrow())
+    failure = {**last, "exit_code": 1, "n_lines": 0, "log": "failed"}
+    assert_same_rows(report.drop("start_no", "started_at", "ended_at"), [*expected, failure])
+    attempts = report.collect()
+    redone = [(row.chunk_no, row.exit_code) for row in attempts if (row.shard_id, row.start_no) == (last["shard_id"], 2)]
+    assert redone == [(last["chunk_no"], 0)]
+    assert max(sum(other.started_at <= row.started_at < other.ended_at for other in attempts) for row in attempts) <= 3
+
+
+def test_mapping_run_report(spark, data_dir, table, sql_rows):
+    records, expected = sorted(sql_rows("fasta_records"), key=itemgetter("file_id", "record_no")), []
+    queries = [{**record, "read_id": n} for n, record in enumerate(records)]
+    for shard_id, targets in grouped(table("ref_targets"), "shard_id").items():
+        for chunk_no, chunk in enumerate(chunked(queries, 8, itemgetter("n_bytes"))):
+            figures = {
+                "n_queries": len(chunk),
+                "n_bases": sum(len(record["seq"]) for record in chunk),
+                "n_anchors": sum(map(len, brute_force.anchor_groups(chunk, targets).values())),
+                "n_chains": len(brute_force.candidates(chunk, targets)),
+                "n_hits": len(brute_force.mapped(chunk, targets)),
+            }
+            expected.append({"chunk_no": chunk_no, "shard_id": shard_id, **figures})
+    report = mapping.mapping_run_report(spark, data_dir)
+    timed = report.where("worker != '' AND started_at < ended_at AND ended_at BETWEEN now() - INTERVAL 1 HOUR AND now()")
+    assert_same_rows(timed.drop("worker", "started_at", "ended_at"), expected)
+
+
 def test_read_sequences(spark, data_dir, table):
     expected = [{**record, "seq_id": i} for i, record in enumerate(uploaded_records(table("seq_files")))]
     assert_same_rows(files.read_sequences(spark, data_dir), expected)
@@ -382,6 +417,45 @@ def test_extend_alignments(spark, data_dir, table, whole_hits):
     assert_same_rows(reads.extend_alignments(spark, data_dir), expected)
 
 
+def test_align_contigs(spark, data_dir, table, sql_rows):
+    contigs, targets = sql_rows("fasta_records"), {row["target_id"]: row["seq"] for row in table("ref_targets")}
+    expected = []
+    for hit in brute_force.mapped([{**record, "read_id": n} for n, record in enumerate(contigs)], table("ref_targets")):
+        contig = contigs[hit["read_id"]]
+        expected.append(contig | brute_force.extended(hit, contig["seq"], targets[hit["target_id"]]))
+    assert_same_rows(reads.align_contigs(spark, data_dir), expected)
+
+
+def test_mark_duplicates(spark, data_dir, table, whole_hits):
+    targets = {row["target_id"]: row["seq"] for row in table("ref_targets")}
+    best, sets = {hit["read_id"]: hit for hit in whole_hits if hit["rank"] == 1}, {}
+    for read in table("query_reads"):
+        place = dict.fromkeys(("target_id", "strand", "outer_start", "outer_end"))
+        if hit := best.get(read["read_id"]):
+            hit = brute_force.extended(hit, read["seq"], targets[hit["target_id"]])
+            left, right = (hit["aln_qstart"], hit["qlen"] - hit["aln_qend"])[:: 1 if hit["strand"] == "+" else -1]
+            values = hit["target_id"], hit["strand"], hit["aln_tstart"] - left, hit["aln_tend"] + right
+            place = dict(zip(place, values, strict=True))
+        usable = read["qual"] if len(read["qual"] or "") == len(read["seq"] or "") else None
+        row = {**read, **place, "qual_sum": sum(ord(char) - 33 for char in usable or "")}
+        sets.setdefault((read["sample"], *place.values()) if hit else read["read_id"], []).append(row)
+    expected = []
+    for rows in sets.values():
+        kept = min(rows, key=lambda row: (-row["qual_sum"], row["read_id"]))["read_id"]
+        of_set = {"kept_read_id": kept, "set_size": len(rows)}
+        expected += [{**row, **of_set, "duplicate": row["read_id"] != kept} for row in rows]
+    assert any(row["duplicate"] for row in expected)
+    assert_same_rows(reads.mark_duplicates(spark, data_dir), expected)
+
+
+def test_lift_hits(spark, data_dir, table, sql_rows):
+    valid = {row["hit_id"] for row in sql_rows("hit_verdicts") if row["status"] == "ok"}
+    hits = {hit["hit_id"]: hit for hit in table("chain_hits") if hit["hit_id"] in valid}
+    expected = brute_force.lifted(hits.values(), table("ref_targets"), table("target_changes"))
+    assert {row["status"] for row in expected} >= {"unchanged", "lifted", "withdrawn"}
+    assert_same_rows(lift_hits(spark, data_dir), expected)
+
+
 def test_align_hit_bases(spark, data_dir, table, whole_hits):
     read_bases = {read["read_id"]: read["seq"] for read in table("query_reads")}
     target_bases = {target["target_id"]: target["seq"] for target in table("ref_targets")}
