@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandline.llm.frequent_ngrams import count_frequent_ngrams
-from strandline.runtime import task_count
+from strandline.operators.running import number_rows
+from strandline.runtime import broadcast_if_small, materialize, task_count
 
 MIN_COUNT = 100
 MAX_WORDS = 5
@@ -55,8 +56,9 @@ def score_phrases(counts: DataFrame, fragment_percent: int = FRAGMENT_PERCENT) -
     # The products pass 64 bits for a language of some billion words.
     observed = f"CAST({SCORE_SCALE} * count AS decimal(19)) * CAST(total_words AS decimal(18))"
     expected = "CAST(left_count AS decimal(18)) * CAST(right_count AS decimal(18))"
+    totals = counts.where("n_words = 0").selectExpr("lang", "count AS total_words")
     return (
-        cuts.join(counts.where("n_words = 0").selectExpr("lang", "count AS total_words"), "lang")
+        cuts.join(broadcast_if_small(totals), "lang")
         .withColumn("score", F.expr(f"({observed}) div ({expected})"))
         .groupBy("lang", "phrase", "n_words", "count", "total_words")
         .agg(F.expr("min(struct(score, cut, left_count, right_count)) AS weakest"))
@@ -67,11 +69,12 @@ def score_phrases(counts: DataFrame, fragment_percent: int = FRAGMENT_PERCENT) -
 def top_collocations(collocations: DataFrame, n: int) -> DataFrame:
     """Each language's first `n` by falling score, falling count and rising phrase, with their `rank` from 1.
 
-    A language is first thinned out in as many lots as there are tasks, so no task sorts all its phrases.
+    A language is first thinned out in as many lots as there are tasks, and what is left is ranked range by range.
+    So no task sorts all phrases of a language.
     """
-    order = (F.desc("score"), F.desc("count"), "phrase")
+    keyed = collocations.withColumn("order", F.expr("struct(-score, -count, phrase)"))
     lot = F.expr(f"pmod(xxhash64(phrase), {task_count(collocations.sparkSession)})")
-    for group in (("lang", lot), ("lang",)):
-        rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-        collocations = collocations.withColumn("rank", rank).where(f"rank <= {n}")
-    return collocations
+    in_lot = F.row_number().over(Window.partitionBy("lang", lot).orderBy("order"))
+    thinned = materialize(keyed.withColumn("rank", in_lot).where(f"rank <= {n}").drop("rank"))
+    ranked = number_rows(thinned, ["lang"], ["order"], "rank").withColumn("rank", F.expr("rank + 1"))
+    return ranked.where(f"rank <= {n}").drop("order")

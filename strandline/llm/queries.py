@@ -147,7 +147,7 @@ def collocations(spark: SparkSession, data_dir: str, n: int = 2000) -> DataFrame
     """Each language's strongest phrases, with the counts of the phrase (`a`), its two parts and all words (`n`)."""
     top = top_collocations(find_collocations(load_table(spark, data_dir, "documents")), n)
     counts = ("count AS a", "left_count AS l", "right_count AS r", "total_words AS n")
-    return top.selectExpr("lang", "bigint(rank) AS rank", "phrase", *counts, "score")
+    return top.selectExpr("lang", "rank", "phrase", *counts, "score")
 
 
 def infilling(spark: SparkSession, data_dir: str) -> DataFrame:
