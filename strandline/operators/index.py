@@ -55,6 +55,10 @@ class SeedIndex:
         """The length of all targets together."""
         return self.targets.selectExpr("nvl(sum(tlen), 0)").first()[0]
 
+    def shard_ids(self) -> list[int]:
+        """The shards that hold targets, in rising order."""
+        return sorted(row.shard_id for row in self.targets.select("shard_id").distinct().collect())
+
     def rare_seeds_in_buckets(self, max_occ: int, per_shard: bool) -> DataFrame | None:
         """`filter_repetitive` as rows that a join by hash need not shuffle, or None if they are not stored so."""
         return None

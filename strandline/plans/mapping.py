@@ -95,10 +95,10 @@ class Mapper:
 
     def hits(self, reads: DataFrame, keep: Sequence[str] = (), with_pieces: bool = False) -> DataFrame:
         """The reported hits, with `read_id`, `keep`, `HIT_COLUMNS` and the working columns of the ranking."""
-        return self._reported(materialize(self.candidates(reads, keep, with_pieces)))
+        return self.ranked(materialize(self.candidates(reads, keep, with_pieces)))
 
-    def hits_with_figures(self, reads: DataFrame, keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
-        """The `hits`, and figures from the same pass for each `shard_id` that has anchors.
+    def candidates_with_figures(self, reads: DataFrame, keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+        """The stored `candidates`, and figures from the same pass for each `shard_id` that has anchors.
 
         These are its `n_anchors` and `n_chains`, and the `worker` that chained the largest batch of them.
         """
@@ -109,9 +109,10 @@ class Mapper:
             F.expr("count_if(tally IS NULL) AS n_chains"),
             F.expr("max_by(tally.worker, tally.n_anchors) FILTER (WHERE tally.worker IS NOT NULL) AS worker"),
         )
-        return self._reported(found.where("tally IS NULL").drop("tally")), figures
+        return found.where("tally IS NULL").drop("tally"), figures
 
-    def _reported(self, candidates: DataFrame) -> DataFrame:
+    def ranked(self, candidates: DataFrame) -> DataFrame:
+        """The `hits` among stored `candidates`."""
         query = ["read_id", "shard_id"] if self.per_shard else ["read_id"]
         return estimate_divergence(rank_hits(candidates, query, options=self.options), self.index.scheme.k)
 

@@ -4,6 +4,7 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from strandline.runtime import task_count
 from strandline.sources.files import id_in_folder, name_with_id
@@ -12,6 +13,9 @@ from strandline.sources.filesystem import create_folder, create_in_task
 # The `id_pattern` for a folder written by `restore_lines`.
 ID_OF_RESTORED_LINES = id_in_folder("file_id")
 
+# A multiple of four, so that every part of a sound FASTQ file begins with a record.
+LINES_PER_PART = 1 << 18
+
 
 def restore_files(files: DataFrame, destination: str) -> None:
     """Write each row (`file_id`, `path`, `content`) as a file in the new folder `destination`.
@@ -40,9 +44,10 @@ def restore_lines(lines: DataFrame, destination: str) -> None:
     A large file is written by many tasks, as parts in name order; read them with `ID_OF_RESTORED_LINES`.
     """
     (
-        lines.repartitionByRange(task_count(lines.sparkSession), "file_id", "line_no")
-        .sortWithinPartitions("file_id", "line_no")
-        .select("file_id", "line")
-        .write.partitionBy("file_id")
+        lines.withColumn("part", F.expr(f"greatest(line_no, 0) div {LINES_PER_PART}"))
+        .repartition(task_count(lines.sparkSession), "file_id", "part")
+        .sortWithinPartitions("file_id", "part", "line_no")
+        .select("file_id", "part", "line")
+        .write.partitionBy("file_id", "part")
         .text(destination)
     )

@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_buckets(
-    rows: DataFrame, path: str, n_buckets: int, sort_by: Sequence[str] = ("hash",), partition_by: Sequence[str] = ()
+    rows: DataFrame, path: str, n_buckets: int, sort_by: str = "hash", partition_by: Sequence[str] = ()
 ) -> None:
     """Write `rows` to the new `path`, as one sorted file per bucket and value of `partition_by`."""
-    writer = rows.repartition(n_buckets, "hash").write.bucketBy(n_buckets, "hash").sortBy(*sort_by)
+    writer = rows.repartition(n_buckets, "hash").write.bucketBy(n_buckets, "hash").sortBy(sort_by)
+    # Hashes hardly repeat, so a dictionary of them would be built only to be thrown away.
+    writer.option("parquet.enable.dictionary#hash", False)
     with _catalog_entry(rows.sparkSession) as name:
         writer.saveAsTable(name, "parquet", partitionBy=list(partition_by) or None, path=path)
 

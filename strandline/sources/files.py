@@ -7,8 +7,8 @@ share a number are the parts of one file, in name order.
 
 import re
 import shutil
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
-from typing import NamedTuple, Self
 from urllib.parse import unquote
 
 import numpy as np
@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandline.functions.paths import file_name, safe_name
-from strandline.runtime import scratch_path, task_count, write_out
+from strandline.runtime import scratch_path, task_count
 from strandline.sources.filesystem import create_folder, create_in_task, open_in_task, other_files, qualified
-from strandline.sources.splits import MARK, parse_blocks, scan_lines, whole_files, with_places
+from strandline.sources.splits import MARK, TextFiles, scan_lines, store_blocks, whole_files, with_places
 
 # Captures the id in a name made by `name_with_id`.
 ID_IN_NAME = r"/(-?\d+)_[^/]*$"
@@ -28,19 +28,9 @@ ID_IN_NAME = r"/(-?\d+)_[^/]*$"
 _BOOKKEEPING = re.compile(r"/(_SUCCESS|\.[^/]*\.crc|_temporary|\.draft-[0-9a-f]{32})$")
 
 
-class TextFiles(NamedTuple):
-    """Files as `list_files` gives them, and their `scan_lines`, which also have their file's `format`."""
-
-    listed: DataFrame
-    lines: DataFrame
-
-    def union(self, other: Self) -> Self:
-        return TextFiles(self.listed.union(other.listed), self.lines.union(other.lines))
-
-
 def id_in_folder(column: str) -> str:
-    """The `id_pattern` for a folder that Spark wrote partitioned by `column`."""
-    return rf"/{column}=(-?\d+)/[^/]*$"
+    """The `id_pattern` for a folder that Spark wrote partitioned by `column`, and perhaps then by `part`."""
+    return rf"/{column}=(-?\d+)/(?:part=-?\d+/)?[^/]*$"
 
 
 def name_with_id(path: Column | str) -> Column:
@@ -49,21 +39,13 @@ def name_with_id(path: Column | str) -> Column:
 
 
 def list_files(spark: SparkSession, path: str, id_pattern: str | None = None) -> DataFrame:
-    """`file_id`, `path` and `uri` of every file under `path`, empty and hidden ones too.
+    """`file_id`, `part_no`, `path` and `uri` of every file under `path`, empty and hidden ones too.
 
     The `uri` is the name under which Spark scans a file. It is null for a hidden one, whose name or folder
     begins with `_` or `.`, since Spark passes over these.
     """
     top = qualified(spark, path)
-    seen = (uri.replace(":///", ":/", 1) for uri in whole_files(spark, top).inputFiles())
-    uris = {unquote(uri): uri for uri in seen}
-    hidden = other_files(spark, top, lambda name: name in uris or bool(_BOOKKEEPING.search(name)))
-    rows = [
-        (int(re.search(id_pattern, name)[1]) if id_pattern else place, name, uris.get(name))
-        for place, name in enumerate(sorted([*uris, *hidden]))
-    ]
-    kind = pa.struct({"file_id": pa.int64(), "path": pa.string(), "uri": pa.string()})
-    return spark.createDataFrame(pa.Table.from_struct_array(pa.array(rows, kind)))
+    return _as_frame(spark, _listing(top, whole_files(spark, top), id_pattern))
 
 
 def open_text(
@@ -73,12 +55,13 @@ def open_text(
 
     Hidden files are read from copies in the shared folder.
     """
-    listed = list_files(spark, path, id_pattern)
-    lines = scan_lines(spark, qualified(spark, path)).withColumn("format", format_of("file_name"))
-    files = TextFiles(listed, lines.where("format IS NOT NULL"))
-    hidden = listed.where("uri IS NULL").where(format_of("path").isNotNull())
-    if hidden.isEmpty():
+    top = qualified(spark, path)
+    seen = whole_files(spark, top)
+    listing, lines = _listing(top, seen, id_pattern), scan_lines(top, seen).withColumn("format", format_of("file_name"))
+    files = TextFiles(_as_frame(spark, listing), lines.where("format IS NOT NULL"))
+    if all(file["uri"] for file in listing):
         return files
+    hidden = files.listed.where("uri IS NULL").where(format_of("path").isNotNull())
     return files.union(open_text(spark, _visible_copies(hidden), format_of, ID_IN_NAME))
 
 
@@ -88,16 +71,32 @@ def number_lines(spark: SparkSession, path: str, id_pattern: str | None = None)
     Lines end at LF, CRLF or CR. No line is shuffled, and a huge file is numbered by as many tasks as read it.
     """
 
-    def number(lines: pa.Array) -> tuple[pa.RecordBatch, int]:
-        return pa.record_batch({"place": np.arange(len(lines)), "line": lines}), len(lines)
+    def number(lines: pa.Array, *_: object) -> tuple[dict, int]:
+        return {"place": np.arange(len(lines)), "line": lines}, len(lines)
 
     files = open_text(spark, path, lambda name: F.lit("text"), id_pattern)
-    numbered = write_out(parse_blocks(files.lines, number, "place bigint, line string", lone_cr=True))
-    return with_places(numbered, files.listed).selectExpr(
+    return with_places(store_blocks(files, number, "place bigint, line string", lone_cr=True)).selectExpr(
         "file_id", "before + place AS line_no", f"if(lost_mark AND place = 0, {MARK} || line, line) AS line"
     )
 
 
+def _listing(top: str, seen: DataFrame, id_pattern: str | None) -> list[dict]:
+    """Spark's own list of the `seen` files under `top`, and those that it has left out."""
+    uris = {unquote(uri): uri for uri in (name.replace(":///", ":/", 1) for name in seen.inputFiles())}
+    hidden = other_files(seen.sparkSession, top, lambda name: name in uris or bool(_BOOKKEEPING.search(name)))
+    names, n_parts, listing = sorted([*uris, *hidden]), Counter(), []
+    for place, name in enumerate(sorted(names, key=len) if id_pattern else names):
+        file_id = int(re.search(id_pattern, name)[1]) if id_pattern else place
+        listing.append({"file_id": file_id, "part_no": n_parts[file_id], "path": name, "uri": uris.get(name)})
+        n_parts[file_id] += 1
+    return listing
+
+
+def _as_frame(spark: SparkSession, listing: list[dict]) -> DataFrame:
+    schema = pa.schema({"file_id": pa.int64(), "part_no": pa.int64(), "path": pa.string(), "uri": pa.string()})
+    return spark.createDataFrame(pa.Table.from_pylist(listing, schema))
+
+
 def _visible_copies(files: DataFrame) -> str:
     spark = files.sparkSession
     folder = create_folder(spark, scratch_path(spark, "visible"))

@@ -1,12 +1,10 @@
 """Frames FASTA and FASTQ records in the blocks that hold them. Only those cut by a block's edge are shuffled.
 
-A FASTQ record is any four lines, counted from the start of the file. A block does not know its first line's number, so
-it goes by where its first record seems to begin. That is checked afterwards. Where it was wrong, which takes a damaged
-file, the block's lines are grouped anew by their numbers.
+A FASTQ record is any four lines, counted from the start of the file. A later block does not know its first line's
+number, so it goes by where its first record seems to begin. That is checked afterwards. Where it was wrong, which takes
+a damaged file, the block's lines are grouped anew by their numbers.
 """
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,32 +13,20 @@ from pyspark.sql import functions as F
 
 from strandline.kernels.batches import rank_in_runs, run_starts
 from strandline.operators.records import FASTA_STATUS, FASTQ_LINES, FASTQ_STATUS, with_names
-from strandline.operators.tiles import STORED_TILE_BASES, cut_tiles
-from strandline.runtime import broadcast_if_small, union_all, write_out
-from strandline.sources.files import TextFiles
-from strandline.sources.splits import BLOCK, MARK, parse_blocks, with_places
-
-FORMATS = ("fasta", "fastq")
+from strandline.operators.tiles import STORED_TILE_BASES
+from strandline.runtime import broadcast_if_small
+from strandline.sources.splits import BLOCK, MARK, TextFiles, are_whole_files, store_blocks, with_places
 
 _FASTQ_SLOTS = ("header", "seq", "separator", "qual")
-_PIECES = {
-    "fasta": (
-        "place bigint, header string, seq string, n_bytes bigint, in_first boolean, in_last boolean, "
-        "tile_no bigint, tile_start bigint, n_bases bigint, seq_len bigint"
-    ),
-    "fastq": "place bigint, header string, seq string, separator string, qual string, n_bytes bigint",
-}
+_PIECES = (
+    "place bigint, header string, seq string, separator string, qual string, n_bytes bigint, "
+    "in_first boolean, in_last boolean, tile_no bigint, tile_start bigint, n_bases bigint, seq_len bigint"
+)
 _AT_EDGE = "(in_first AND block_rank > 0) OR (in_last AND NOT closes_file)"
 
 
-def frame_files(
-    files: TextFiles,
-    formats: tuple[str, ...] = FORMATS,
-    lone_cr: bool = True,
-    with_qualities: bool = True,
-    tiled: bool = False,
-) -> DataFrame:
-    """The records of those plain `files` that have one of `formats`, stored once in the shared folder.
+def frame_files(files: TextFiles, lone_cr: bool = True, with_qualities: bool = True, tiled: bool = False) -> DataFrame:
+    """The records of plain `files` whose format is 'fasta' or 'fastq', stored once in the shared folder.
 
     They have the columns of `parse_fasta`, `format`, and an arbitrary unique `read_id`. Lines end at LF or CRLF,
     and with `lone_cr` at CR too. Without `with_qualities`, `qual` is neither stored nor returned.
@@ -48,24 +34,30 @@ def frame_files(
     With `tiled`, the rows are tiles and have neither `qual` nor `n_bytes`. A record is then never put together,
     however many blocks it spans; a tile is longer than `STORED_TILE_BASES` only by its last line.
     """
-    parsers = {
-        "fasta": partial(_fasta_pieces, tile_bases=STORED_TILE_BASES if tiled else None),
-        "fastq": partial(_fastq_pieces, with_qualities=with_qualities and not tiled),
-    }
-    parsed = (
-        parse_blocks(files.lines.where(F.col("format") == name), parsers[name], _PIECES[name], lone_cr)
-        .withColumn("format", F.lit(name))
-        for name in formats
-    )
-    stored = write_out(union_all(parsed, padded=True).withColumn("read_id", F.monotonically_increasing_id()))
-    pieces = with_places(stored, files.listed, miscounted="format = 'fasta' AND lost_mark AND header IS NOT NULL")
-    builders = {"fasta": _fasta_tiles if tiled else _fasta_records, "fastq": _fastq_tiles if tiled else _fastq_records}
-    records = union_all(builders[name](pieces.where(F.col("format") == name)) for name in formats)
-    return records if with_qualities else records.drop("qual")
+    tile_bases = STORED_TILE_BASES if tiled else None
+
+    def parse(lines: pa.Array, file_format: str, opens_file: bool) -> tuple[dict, int]:
+        if file_format == "fasta":
+            return _fasta_pieces(_without_cr(lines), tile_bases)
+        return _fastq_pieces(_without_cr(lines), opens_file, with_qualities and not tiled)
+
+    pieces = store_blocks(files, parse, _PIECES, lone_cr).withColumnRenamed("row_id", "read_id")
+    if are_whole_files(pieces):
+        final = {"record_no": f"if(format = 'fasta', place, place div {FASTQ_LINES})", "read_id": "read_id - tile_no"}
+        records = _with_values(pieces.where("n_bases > 0 OR seq_len = 0"), final)
+    else:
+        placed = with_places(pieces, miscounted="format = 'fasta' AND lost_mark AND header IS NOT NULL")
+        fasta = (_fasta_tiles if tiled else _fasta_records)(_numbered_fasta(placed.where("format = 'fasta'")))
+        records = fasta.unionByName(_fastq_records(placed.where("format = 'fastq'")), allowMissingColumns=True)
+    judged = records.withColumn("status", F.expr(f"if(format = 'fasta', {FASTA_STATUS}, {FASTQ_STATUS})"))
+    if tiled:
+        tiles = with_names(judged, "format", "read_id", "seq_len", "tile_start")
+        return tiles.withColumnRenamed("seq", "bases").drop("qual", "n_bytes")
+    named = with_names(judged, "format", "read_id")
+    return named if with_qualities else named.drop("qual")
 
 
 def _fasta_records(pieces: DataFrame) -> DataFrame:
-    pieces = _numbered_fasta(pieces)
     mended = (
         pieces.where(_AT_EDGE)
         .groupBy("file_id", "format", "record_no")
@@ -75,11 +67,11 @@ def _fasta_records(pieces: DataFrame) -> DataFrame:
             F.sum("n_bytes").alias("n_bytes"),
         )
     )
-    return _named_fasta(pieces.where(f"NOT ({_AT_EDGE})").select(*mended.columns).union(mended))
+    return pieces.where(f"NOT ({_AT_EDGE})").select(*mended.columns).union(mended)
 
 
 def _fasta_tiles(pieces: DataFrame) -> DataFrame:
-    pieces, record = _numbered_fasta(pieces), "PARTITION BY file_id, record_no"
+    record = "PARTITION BY file_id, record_no"
     wholes = pieces.where(f"tile_no = 0 AND ({_AT_EDGE})").selectExpr(
         *BLOCK,
         "place",
@@ -95,12 +87,8 @@ def _fasta_tiles(pieces: DataFrame) -> DataFrame:
         "header": "nvl(whole_header, header)",
         "read_id": "nvl(whole_id, read_id - tile_no)",
     }
-    tiles = (
-        pieces.join(broadcast_if_small(wholes), [*BLOCK, "place"], "left")
-        .withColumns({name: F.expr(value) for name, value in of_whole.items()})
-        .where("n_bases > 0 OR (seq_len = 0 AND block_rank = nvl(first_block, block_rank))")
-    )
-    return _named_fasta(tiles, "seq_len", "tile_start").withColumnRenamed("seq", "bases").drop("qual", "n_bytes")
+    tiles = _with_values(pieces.join(broadcast_if_small(wholes), [*BLOCK, "place"], "left"), of_whole)
+    return tiles.where("n_bases > 0 OR (seq_len = 0 AND block_rank = nvl(first_block, block_rank))")
 
 
 def _numbered_fasta(pieces: DataFrame) -> DataFrame:
@@ -115,12 +103,7 @@ def _numbered_fasta(pieces: DataFrame) -> DataFrame:
         "tile_start": f"tile_start + if({unmarked} AND tile_no > 0, length({lost}), 0)",
         "seq_len": f"seq_len + if({unmarked}, length({lost}), 0)",
     }
-    return pieces.withColumns({name: F.expr(value) for name, value in corrected.items()})
-
-
-def _named_fasta(records: DataFrame, *keep: str) -> DataFrame:
-    judged = records.withColumns({"qual": F.expr("string(NULL)"), "status": F.expr(FASTA_STATUS)})
-    return with_names(judged, "format", "read_id", *keep)
+    return _with_values(pieces, corrected)
 
 
 def _fastq_records(pieces: DataFrame) -> DataFrame:
@@ -146,16 +129,15 @@ def _fastq_records(pieces: DataFrame) -> DataFrame:
     )
     framed = pieces.where(is_record).withColumn("record_no", F.expr(f"(before + place) div {FASTQ_LINES}"))
     records = framed.select(*regrouped.columns).union(regrouped)
-    return with_names(records.withColumn("status", F.expr(FASTQ_STATUS)), "format", "read_id")
+    return _with_values(records, {"tile_start": "0L", "seq_len": "bigint(nvl(length(seq), 0))"})
 
 
-def _fastq_tiles(pieces: DataFrame) -> DataFrame:
-    return cut_tiles(_fastq_records(pieces).drop("qual", "n_bytes"))
+def _with_values(rows: DataFrame, values: dict[str, str]) -> DataFrame:
+    return rows.withColumns({name: F.expr(value) for name, value in values.items()})
 
 
-def _fasta_pieces(lines: pa.Array, tile_bases: int | None) -> tuple[pa.RecordBatch, int]:
+def _fasta_pieces(lines: pa.Array, tile_bases: int | None) -> tuple[dict, int]:
     """A row for each record with lines in the block, or for each tile of these, and the number of headers."""
-    lines = _without_cr(lines)
     is_header = _starts_with(lines, ">")
     lengths = np.where(is_header, 0, pc.utf8_length(lines).to_numpy()).astype(np.int64)
     bases_before = np.cumsum(lengths) - lengths
@@ -168,6 +150,7 @@ def _fasta_pieces(lines: pa.Array, tile_bases: int | None) -> tuple[pa.RecordBat
         "place": record - int(not is_header[0]),
         "header": lines.take(pa.array(opening, mask=~is_header[opening])),
         "seq": pc.binary_join(bases, ""),
+        **dict.fromkeys(("separator", "qual"), pa.nulls(len(firsts), pa.string())),
         "n_bytes": _sizes(lines, firsts),
         "in_first": record == 0,
         "in_last": record == record[-1],
@@ -176,22 +159,29 @@ def _fasta_pieces(lines: pa.Array, tile_bases: int | None) -> tuple[pa.RecordBat
         "n_bases": np.add.reduceat(lengths, firsts),
         "seq_len": np.add.reduceat(lengths, records)[record],
     }
-    return pa.record_batch(pieces), int(is_header.sum())
+    return pieces, int(is_header.sum())
 
 
-def _fastq_pieces(lines: pa.Array, with_qualities: bool) -> tuple[pa.RecordBatch, int]:
+def _fastq_pieces(lines: pa.Array, opens_file: bool, with_qualities: bool) -> tuple[dict, int]:
     """A row for every four lines that seem to be a record, with the `place` of the first, and the number of lines."""
-    lines = _without_cr(lines)
     could_open = _starts_with(lines, "@")
-    seeming_starts = np.flatnonzero(could_open[:-2] & _starts_with(lines, "+")[2:])
+    seeming_starts = [] if opens_file else np.flatnonzero(could_open[:-2] & _starts_with(lines, "+")[2:])
     firsts = np.arange(-(-seeming_starts[0] % FASTQ_LINES) if len(seeming_starts) else 0, len(lines), FASTQ_LINES)
     places = firsts + np.arange(FASTQ_LINES)[:, None]
-    slots = [lines.take(pa.array(at, mask=(at < 0) | (at >= len(lines)))) for at in places]
+    header, seq, separator, qual = (lines.take(pa.array(at, mask=(at < 0) | (at >= len(lines)))) for at in places)
     if not with_qualities:
         # A line is kept if another grouping would make it the header or the bases of a good record.
-        slots[-1] = pc.binary_repeat(slots[-1], could_open.take(places[2:], mode="clip").any(axis=0).astype(np.int64))
-    pieces = {"place": firsts, **dict(zip(_FASTQ_SLOTS, slots, strict=True))}
-    return pa.record_batch({**pieces, "n_bytes": _sizes(lines, np.maximum(firsts, 0))}), len(lines)
+        qual = pc.binary_repeat(qual, could_open.take(places[2:], mode="clip").any(axis=0).astype(np.int64))
+    pieces = {
+        "place": firsts,
+        **dict(zip(_FASTQ_SLOTS, (header, seq, separator, qual), strict=True)),
+        "n_bytes": _sizes(lines, np.maximum(firsts, 0)),
+        "in_first": firsts == firsts[0],
+        "in_last": firsts == firsts[-1],
+        **dict.fromkeys(("tile_no", "tile_start"), np.zeros_like(firsts)),
+        **dict.fromkeys(("n_bases", "seq_len"), pc.utf8_length(seq).fill_null(0).cast(pa.int64())),
+    }
+    return pieces, len(lines)
 
 
 def _without_cr(lines: pa.Array) -> pa.Array:

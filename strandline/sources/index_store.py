@@ -18,6 +18,7 @@ is ever overwritten, so a stopped build or update leaves the previous version us
 import uuid
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field, replace
+from itertools import chain
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,7 +96,7 @@ class IndexVersion:
     @property
     def shard_ids(self) -> list[int]:
         """The shards that hold targets, in rising order."""
-        return sorted(shard for shards in self.shards_by_batch.values() for shard in shards)
+        return sorted(chain(*self.shards_by_batch.values()))
 
     @property
     def scheme(self) -> SeedScheme:
@@ -113,6 +114,9 @@ class StoredIndex(SeedIndex):
     def n_bases(self) -> int:
         return self.version.n_bases if self.shards == self.version.shards_by_batch else super().n_bases()
 
+    def shard_ids(self) -> list[int]:
+        return sorted(chain(*self.shards.values()))
+
     def rare_seeds_in_buckets(self, max_occ: int, per_shard: bool) -> DataFrame | None:
         if any(occ <= max_occ for occ in self.version.crowded_batches.values()):
             return None
@@ -360,13 +364,13 @@ def _store_seeds(tables: _Tables, version: IndexVersion, seeds: DataFrame) -> In
 
 def _store_counts(tables: _Tables, version: IndexVersion, written_seeds: DataFrame, global_counts: DataFrame) -> None:
     # In the order of their counts, the few repetitive hashes are found by Parquet statistics.
-    def write(counts: DataFrame, table: str, *order: str) -> None:
-        write_buckets(counts, tables.folder(table, version.batch), version.n_buckets, order)
+    def write(counts: DataFrame, table: str, count: str) -> None:
+        write_buckets(counts, tables.folder(table, version.batch), version.n_buckets, sort_by=count)
 
     run_together(
         tables.spark,
-        lambda: write(count_per_shard(written_seeds), "shard_counts", "occ_shard", "shard_id", "hash"),
-        lambda: write(global_counts, "global_counts", "occ_global", "hash"),
+        lambda: write(count_per_shard(written_seeds), "shard_counts", "occ_shard"),
+        lambda: write(global_counts, "global_counts", "occ_global"),
     )
 
 

@@ -27,7 +27,7 @@ from strandline.runtime import run_together, scratch_path
 from strandline.sources.compressed import stage_compressed
 from strandline.sources.files import ID_IN_NAME, open_text
 from strandline.sources.filesystem import draft_beside, exists, mounted_path, qualified, rename
-from strandline.sources.framing import FORMATS, frame_files
+from strandline.sources.framing import frame_files
 from strandline.sources.splits import whole_files
 
 OnBad = Literal["fail", "drop", "keep"]
@@ -118,9 +118,7 @@ def _read(
         unreadable = unreadable.union(damaged.selectExpr("file_id", "path", "'damaged_gzip'"))
         files = files.union(open_text(spark, staging, partial(format_of, by_ending=unpacked_format), ID_IN_NAME))
     records, _ = run_together(
-        spark,
-        lambda: frame_files(files, (file_format,) if file_format else FORMATS, **framing),
-        lambda: _screen_files(unreadable, on_bad, rejects_path),
+        spark, lambda: frame_files(files, **framing), lambda: _screen_files(unreadable, on_bad, rejects_path)
     )
     return _screen(records, on_bad, rejects_path)
 

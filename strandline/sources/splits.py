@@ -9,6 +9,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandline.kernels.batches import group_starts
-from strandline.runtime import broadcast_if_small
+from strandline.runtime import broadcast_if_small, write_out
 
 # A task holds one block at a time, so a larger split is parsed in several.
 BLOCK_BYTES = 32 << 20
@@ -28,26 +29,43 @@ BLOCK = ["file_key", "split_start", "block_no"]
 # SQL for the byte order mark.
 MARK = r"'﻿'"
 
-_SPLIT = ("file_key", "file_size", "split_start")
-_NOTES = ", ".join(f"{name} bigint" for name in (*_SPLIT, "block_no", "block_bytes", "n_units"))
+# From a block's lines, their format and whether they open their file: some columns of at least one row, of which
+# `place` counts from 0, and the number of units, such as lines or headers, that the block holds.
+Parser = Callable[[pa.Array, str, bool], tuple[dict[str, pa.Array | np.ndarray], int]]
+
+_SPLIT = ("format", "file_key", "file_size", "split_start")
+_NOTES = (
+    "format string, file_key bigint, file_size bigint, split_start bigint, "
+    "block_no bigint, block_bytes bigint, n_units bigint, opens_block boolean"
+)
 
 # The endings of the files that Spark unpacks as it reads them.
 _PACKED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|lzo|snappy|zst|zstd)\z"
 
 
+class TextFiles(NamedTuple):
+    """Files as `list_files` gives them, and their `scan_lines`, which also have their file's `format`."""
+
+    listed: DataFrame
+    lines: DataFrame
+
+    def union(self, other: Self) -> Self:
+        return TextFiles(self.listed.union(other.listed), self.lines.union(other.lines))
+
+
 def whole_files(spark: SparkSession, path: str) -> DataFrame:
     """Spark's `binaryFile` rows for the files at or under `path`."""
     return spark.read.load(_literally(path), "binaryFile", recursiveFileLookup=True)
 
 
-def scan_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The bytes between the LFs of the files under `path`, each `line` with its `file_name` and its split.
+def scan_lines(path: str, files: DataFrame) -> DataFrame:
+    """The bytes between the LFs of the `whole_files` under `path`, each `line` with its `file_name` and its split.
 
     A filter on `file_name` is applied to the list of files, so the others are never opened.
     """
-    lines = spark.read.text(_literally(path), lineSep="\n", recursiveFileLookup=True)
+    lines = files.sparkSession.read.text(_literally(path), lineSep="\n", recursiveFileLookup=True)
     # Spark finds no line in a file that is only a byte order mark.
-    only_marks = whole_files(spark, path).where("_metadata.file_size = 3").where(F.col("content") == codecs.BOM_UTF8)
+    only_marks = files.where("_metadata.file_size = 3").where(F.col("content") == codecs.BOM_UTF8)
     origin = (
         "_metadata.file_name",
         "xxhash64(_metadata.file_path) AS file_key",
@@ -57,46 +75,49 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.selectExpr(*origin, "binary(value) AS line").union(only_marks.selectExpr(*origin, "binary('')"))
 
 
-def parse_blocks(
-    lines: DataFrame, parse: Callable[[pa.Array], tuple[pa.RecordBatch, int]], schema: str, lone_cr: bool
-) -> DataFrame:
-    """The rows that `parse` makes of each block of `scan_lines`, with the notes that `with_places` needs.
+def store_blocks(files: TextFiles, parse: Parser, schema: str, lone_cr: bool) -> DataFrame:
+    """The rows that `parse` makes of each block, in the shared folder, with `file_id`, `format` and the block's notes.
 
-    `parse` gives at least one row, and the number of units, such as lines or headers, that the block holds.
+    Each also gets a unique `row_id`, which rises by one from row to row of a block.
     Lines end at LF, and with `lone_cr` at CRLF and CR too. Bytes that are not UTF-8 become U+FFFD.
     """
 
     def parse_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for split, texts in groupby(_texts(batches), key=itemgetter(0)):
             for block_no, text in enumerate(_blocks(text for _, text in texts)):
-                rows, n_units = parse(_decoded_lines(text, lone_cr))
+                opens_file = split["split_start"] == block_no == 0
+                rows, n_units = parse(_decoded_lines(text, lone_cr), split["format"], opens_file)
                 notes = {**split, "block_no": block_no, "block_bytes": len(text), "n_units": n_units}
-                for name, value in notes.items():
-                    rows = rows.append_column(name, pa.repeat(value, len(rows)))
-                yield rows.append_column("opens_block", pa.array(np.arange(len(rows)) == 0))
+                repeated = {name: pa.repeat(value, len(rows["place"])) for name, value in notes.items()}
+                yield pa.record_batch({**rows, **repeated, "opens_block": np.arange(len(rows["place"])) == 0})
+
+    parsed = files.lines.select(*_SPLIT, "line").mapInArrow(parse_all, f"{schema}, {_NOTES}")
+    ids = files.listed.selectExpr("xxhash64(uri) AS file_key", "file_id", "part_no", f"uri RLIKE r'{_PACKED}' AS packed")
+    return write_out(parsed.withColumn("row_id", F.monotonically_increasing_id()).join(ids, "file_key"))
+
 
-    return lines.select(*_SPLIT, "line").mapInArrow(parse_all, f"{schema}, {_NOTES}, opens_block boolean")
+def are_whole_files(rows: DataFrame) -> bool:
+    """Whether each block of `store_blocks` has all the bytes of its file, so that its numbers are final."""
+    return rows.where("opens_block AND (block_bytes < file_size OR block_no > 0 OR part_no > 0)").count() == 0
 
 
-def with_places(rows: DataFrame, files: DataFrame, miscounted: str = "false") -> DataFrame:
-    """Tell the stored rows of `parse_blocks` where their block lies in its row of `files` (`file_id`, `uri`).
+def with_places(rows: DataFrame, miscounted: str = "false") -> DataFrame:
+    """Tell the rows of `store_blocks` where their block lies in its file.
 
-    Adds `file_id`, the units `before` the block, its `block_rank` from 0, whether it `closes_file`, and whether its
-    first line has `lost_mark`. Spark drops a byte order mark, which shows in the bytes that the file's lines fall short
-    of its size. `miscounted` is SQL on a block's first row for whether, with the mark, the block holds one unit less.
+    Adds the units `before` the block, its `block_rank` from 0, whether it `closes_file`, and whether its first line
+    has `lost_mark`. Spark drops a byte order mark, which shows in the bytes that the file's lines fall short of its
+    size. `miscounted` is SQL on a block's first row for whether, with the mark, the block holds one unit less.
     """
-    in_order = "OVER (PARTITION BY file_id ORDER BY length(uri), uri, split_start, block_no)"
+    in_order = "OVER (PARTITION BY file_id ORDER BY part_no, file_key, split_start, block_no)"
     shortfall = "file_size - sum(block_bytes) OVER (PARTITION BY file_id, file_key)"
     # A last line without an LF makes up for one of the mark's three bytes.
-    lost_mark = F.expr(f"split_start = 0 AND block_no = 0 AND {shortfall} IN (2, 3)") & ~F.col("uri").rlike(_PACKED)
+    lost_mark = F.expr(f"split_start = 0 AND block_no = 0 AND {shortfall} IN (2, 3) AND NOT packed")
     places = (
         rows.where("opens_block")
-        .join(files.selectExpr("file_id", "uri", "xxhash64(uri) AS file_key"), "file_key")
         .repartition("file_id")
         .withColumn("lost_mark", lost_mark)
         .selectExpr(
             *BLOCK,
-            "file_id",
             f"sum(n_units - int({miscounted})) {in_order} - n_units AS before",
             f"row_number() {in_order} - 1 AS block_rank",
             f"lead(block_no) {in_order} IS NULL AS closes_file",
@@ -114,7 +135,7 @@ def _literally(path: str) -> str:
 def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict[str, int], bytes]]:
     """Each run of lines from one split, with an LF after every line."""
     for batch in batches:
-        edges = np.append(group_starts(batch, _SPLIT), len(batch))
+        edges = np.append(group_starts(batch, ["file_key", "split_start"]), len(batch))
         texts = pc.binary_join(pa.ListArray.from_arrays(edges, batch["line"]), b"\n")
         for split, text in zip(batch.select(_SPLIT).take(edges[:-1]).to_pylist(), texts, strict=True):
             yield split, text.as_py() + b"\n"

@@ -51,8 +51,7 @@ def split_at(monkeypatch):
             assert n_bytes > 100 or stored.where("split_start > 0").count() > 100
             return stored
 
-        monkeypatch.setattr("strandline.sources.files.write_out", scan)
-        monkeypatch.setattr("strandline.sources.framing.write_out", scan)
+        monkeypatch.setattr(splits, "write_out", scan)
 
     return choose
 
@@ -152,13 +151,13 @@ def test_records_are_the_same_wherever_splits_cut_them(session_with, split_at, m
     ]
 
 
-@pytest.mark.parametrize("block_bytes", [1, 30, 10_000])
-def test_tiles_and_records_without_qualities_agree_with_whole_records(session_with, monkeypatch, folder_of, block_bytes):
+@pytest.mark.parametrize(("block_bytes", "mark"), [(1, codecs.BOM_UTF8), (30, codecs.BOM_UTF8), (10_000, b"")])
+def test_tiles_and_bare_records_agree_with_whole_records(session_with, monkeypatch, folder_of, block_bytes, mark):
     monkeypatch.setattr(splits, "BLOCK_BYTES", block_bytes)
     monkeypatch.setattr(framing, "STORED_TILE_BASES", 5)
     spark, rng = session_with({"spark.sql.execution.arrow.maxRecordsPerBatch": 1}), random.Random(5)
     lines = [b">a b\n", b"@r\n", b"+\n", b"ACGT\n", b"GG\r\n", b"\n", "é\n".encode(), FASTQ]
-    files = {f"{n:02}.f{'aq'[n % 2]}": codecs.BOM_UTF8 * (n % 3 == 0) + b"".join(rng.choices(lines, k=n)) for n in range(30)}
+    files = {f"{n:02}.f{'aq'[n % 2]}": mark * (n % 3 == 0) + b"".join(rng.choices(lines, k=n)) for n in range(30)}
     uploads = [{"file_id": n, "path": path, "content": content} for n, (path, content) in enumerate(files.items())]
     expected = [{**record, "seq_len": len(record["seq"])} for upload in uploads for record in file_records(upload)]
 

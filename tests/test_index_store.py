@@ -61,7 +61,8 @@ def path(spark, tmp_path):
 
 
 @pytest.mark.usefixtures("like_a_cluster")
-def test_no_lookup_shuffles_the_index_before_or_after_an_update(spark, capsys, reads, path):
+def test_no_lookup_shuffles_the_index_before_or_after_an_update(spark, capsys, configure, reads, path):
+    configure("spark.sql.optimizer.runtime.bloomFilter.enabled", "false")
     revised = {"target_id": 2, "name": "new", "shard_id": 1, "seq": DATABASE[1]["seq"][1800:]}
     for database in (DATABASE, [DATABASE[0], revised, DATABASE[2]]):
         index = read_index(spark, path)

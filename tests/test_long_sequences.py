@@ -97,11 +97,11 @@ def test_a_true_match_settles_in_a_few_passes_and_keeps_its_tallies(spark, caplo
     reads = [{"read_id": n, "name": "r", "seq": seq} for n, seq in enumerate([mutated(genome, 0.02, 1), genome[:300]])]
     mapper = mapping.Mapper(build_index(spark.createDataFrame(targets, TARGETS)))
     with caplog.at_level("INFO", chain_blocks.log.name):
-        hits, figures = mapper.hits_with_figures(spark.createDataFrame(reads, READS))
+        candidates, figures = mapper.candidates_with_figures(spark.createDataFrame(reads, READS))
     [(n_passes,)] = [record.args for record in caplog.records if record.name == chain_blocks.log.name]
     n_anchors = sum(map(len, brute_force.anchor_groups(reads, targets).values()))
     assert n_passes <= 4 < n_anchors / chain_blocks.BLOCK_ANCHORS / 8
-    assert_same_rows(hits.select("read_id", *mapping.HIT_COLUMNS), brute_force.mapped(reads, targets))
+    assert_same_rows(mapper.ranked(candidates).select("read_id", *mapping.HIT_COLUMNS), brute_force.mapped(reads, targets))
     assert figures.drop("worker").collect() == [(4, n_anchors, 2)]
 
 

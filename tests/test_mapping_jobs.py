@@ -102,15 +102,15 @@ def test_a_shard_is_read_without_the_others(spark, index_path):
 @pytest.fixture
 def mapped_chunks(monkeypatch):
     """The read ids of each chunk that gets mapped. The third and fourth attempt crash."""
-    attempts, finished, find_hits = count(), [], Mapper.hits_with_figures
+    attempts, finished, find_hits = count(), [], Mapper.candidates_with_figures
 
-    def recording(mapper, reads):
+    def recording(mapper, reads, keep):
         if next(attempts) in (2, 3):
             raise Stop
         finished.append([row.read_id for row in reads.collect()])
-        return find_hits(mapper, reads)
+        return find_hits(mapper, reads, keep)
 
-    monkeypatch.setattr(Mapper, "hits_with_figures", recording)
+    monkeypatch.setattr(Mapper, "candidates_with_figures", recording)
     return finished
 
 
