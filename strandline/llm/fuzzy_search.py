@@ -1,12 +1,14 @@
-"""Find passages by comparing each seed of the uncovered words with all its earlier occurrences.
+"""Join each seed of the uncovered words to all its earlier occurrences.
 
-Here every k-mer is a seed, and the occurrences of a shared one meet with the words around them. Most pairs need
+Here every k-mer is a seed. A rare one simply gives a match with each of them, positions only, to be chained. For a
+frequent one that would be quadratic, so its occurrences meet with the words around them. Most of these pairs need
 no alignment, which is what makes a common line affordable: e edits spoil at most e disjoint word pairs, so a
 source must have one of the e + 1 pairs of a window that are rarest among the seed's occurrences.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from dataclasses import dataclass
+from functools import cached_property, partial
 from itertools import pairwise
 
 import numpy as np
@@ -16,12 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandline.kernels.batches import run_starts, whole_groups
-from strandline.llm.words import Words, expand, lists, mix, slices
-from strandline.runtime import broadcast_if_small, task_count
+from strandline.llm.words import Words, expand, lists, mix, slices, window_hashes
+from strandline.runtime import broadcast_if_small, task_count, write_out
 
 # Seeds are dealt into one bucket for so many bytes of text.
 BUCKET_BYTES = 8 << 20
 
+# A seed with more occurrences than this is frequent. That changes how its passages are found, not which.
+MAX_RARE = 8
+
 # A hot seed's occurrences are dealt into blocks of about this size, and every two blocks meet in a tile.
 BLOCK_ROWS = 1 << 15
 
@@ -38,58 +43,95 @@ _FIELDS = ["doc_id", "source_id", "start", "end", "source_start", "source_end",
 _NO_END = 10_000
 
 
-def intact_words(min_words: int, max_edit_percent: int) -> int:
-    """How many words in a row every passage shares with its source: e edits leave at most e + 1 runs."""
-    return max(min(n // (n * max_edit_percent // 100 + 1) for n in range(min_words, min_words + 100)), 1)
+@dataclass(frozen=True)
+class PassageLimits:
+    """A passage has at least `min_words`, and differs from its source in at most `max_edit_percent` of them."""
+
+    min_words: int
+    max_edit_percent: int
+
+    @property
+    def max_edits(self) -> int:
+        """The most edits in a shortest passage."""
+        return self.min_words * self.max_edit_percent // 100
+
+    @property
+    def reach(self) -> int:
+        """The most words that a shortest passage spans on either side."""
+        return self.min_words + self.max_edits
+
+    @cached_property
+    def seed_words(self) -> int:
+        """How many words in a row every passage shares with its source: e edits leave at most e + 1 runs."""
+        sizes = range(self.min_words, self.min_words + 100)
+        return max(min(n // (n * self.max_edit_percent // 100 + 1) for n in sizes), 1)
+
+    def among_enough_seeds(self, owner: np.ndarray, position: np.ndarray) -> np.ndarray:
+        """Which seeds, in order of owner and position, have as many others near them as a shortest passage keeps.
 
+        An edit spoils at most `seed_words` of a passage's seeds (Jokinen and Ukkonen 1991).
+        """
+        n = max(self.min_words + 1 - self.seed_words * (self.max_edits + 1), 1)
+        firsts = np.arange(max(len(owner) - n + 1, 0))
+        firsts = firsts[(owner[firsts] == owner[n - 1 :]) & (position[n - 1 :] - position[firsts] <= self.reach)]
+        steps = np.bincount(firsts, minlength=len(owner) + 1) - np.bincount(firsts + n, minlength=len(owner) + 1)
+        return np.cumsum(steps)[:-1] > 0
 
-def fuzzy_passages(
-    texts: DataFrame, covered: DataFrame, seed_words: int, min_words: int, max_edit_percent: int
-) -> DataFrame:
-    """The passages of `texts` around the seeds that lie outside the spans of `covered` (`doc_id`, `spans`)."""
+
+def shared_seeds(texts: DataFrame, covered: DataFrame, limits: PassageLimits) -> DataFrame:
+    """The stored seeds of `texts` that lie outside `covered` and in an earlier document, and those earlier ones.
+
+    `covered` has each `doc_id`'s `spans` that need no search, and those of them that are `exact` copies. A rare seed
+    comes with its `sources` (`source_id`, `source_position`), and a frequent one with `n_blocks` above 0.
+    """
     n_tasks = task_count(texts.sparkSession)
     n_buckets = max(4 * n_tasks, texts.selectExpr("nvl(sum(octet_length(text)), 0)").first()[0] // BUCKET_BYTES)
-    shared = (
+    sources = "sources array<struct<source_id: bigint, source_position: int>>"
+    return write_out(
         texts.join(broadcast_if_small(covered), "doc_id", "left")
         .mapInArrow(
-            partial(_bucketed_seeds, k=seed_words, n_buckets=n_buckets),
+            partial(_bucketed_seeds, k=limits.seed_words, reach=limits.reach, n_buckets=n_buckets),
             "bucket bigint, hash array<int>, doc_id array<bigint>, position array<int>, role array<tinyint>",
         )
         .repartition(n_tasks, "bucket")
         .groupBy("bucket")
-        .applyInArrow(_shared_seeds, "doc_id bigint, position int, role tinyint, n_blocks int")
-        .groupBy("doc_id")
-        # As one number a seed takes a fifth of the room of a struct.
-        .agg(F.expr("sort_array(collect_list(shiftleft(4L * n_blocks + role, 32) + position)) AS seeds"))
+        .applyInArrow(_shared_in_bucket, f"doc_id bigint, position int, role tinyint, n_blocks int, {sources}")
     )
-    reach = min_words + min_words * max_edit_percent // 100
-    compare = partial(_compare, k=seed_words, min_words=min_words, max_edit_percent=max_edit_percent)
+
+
+def passages_at_frequent_seeds(texts: DataFrame, shared: DataFrame, limits: PassageLimits) -> DataFrame:
+    """The passages of `texts` around the frequent ones of their `shared_seeds`."""
+    # As one number a seed takes a fifth of the room of a struct.
+    packed = F.expr("sort_array(collect_list(shiftleft(bigint(position), 32) + 4 * n_blocks + role)) AS seeds")
+    seeds = shared.groupBy("doc_id").agg(packed, F.max("n_blocks").alias("most")).where("most > 0").drop("most")
     return (
-        texts.join(broadcast_if_small(shared), "doc_id")
+        texts.mapInArrow(_short_codes, "doc_id bigint, codes binary")
+        .join(seeds.hint("merge"), "doc_id")
         .mapInArrow(
-            partial(_surroundings, k=seed_words, reach=reach),
+            partial(_surroundings, limits=limits),
             "tile bigint, doc_id bigint, position int, role tinyint, words binary",
         )
-        .repartition(n_tasks, "tile")
+        .repartition(task_count(texts.sparkSession), "tile")
         .sortWithinPartitions("tile", "doc_id", "position")
-        .mapInArrow(compare, ", ".join(f"{name} bigint" for name in _FIELDS))
-        .distinct()
+        .mapInArrow(partial(_compare, limits=limits), ", ".join(f"{name} bigint" for name in _FIELDS))
     )
 
 
-def _bucketed_seeds(batches: Iterator[pa.RecordBatch], k: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
-    """All seeds, in one row per bucket and slice: a row for each would cost far more to shuffle."""
+def _bucketed_seeds(batches: Iterator[pa.RecordBatch], k: int, reach: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
+    """The seeds in one row per bucket and slice: a row for each would cost far more to shuffle.
+
+    A seed whose whole surroundings are an exact copy is left out, since its earlier twin is as good a source.
+    """
     for batch in slices(batches):
         words = Words(batch["text"], lower=True)
-        text, _ = expand(batch["spans"].value_lengths().fill_null(0).to_numpy())
-        start, end = (batch["spans"].flatten().field(name).to_numpy() for name in ("start", "end"))
-        start = np.maximum(start - k + 1, 0)
-        span, step = expand(end - start)
-        roles = np.full(len(words.hashes) + 1, _SOUGHT, np.int8)
-        roles[words.bounds] = roles[words.bounds[text] + end] = _FIRST_SOUGHT
-        roles[(words.bounds[text] + start)[span] + step] = _COVERED
-
         at, hashes = words.ngrams(k)
+        text, start, end = _flat_spans(batch["exact"])
+        inner = np.where(start > 0, start + reach, 0), np.where(end < words.counts[text], end - reach - k + 1, end)
+        is_own = ~_inside(words, text, *inner)[at]
+        text, start, end = _flat_spans(batch["spans"])
+        is_covered = _inside(words, text, np.maximum(start - k + 1, 0), end)
+
+        at, hashes = at[is_own], hashes[is_own]
         ranks = np.sort((hashes >> 32) % n_buckets << 32 | np.arange(len(at), dtype=np.uint64)).view(np.int64)
         buckets, order = ranks >> 32, ranks & 0xFFFFFFFF
         at, firsts = at[order], run_starts(buckets)
@@ -98,63 +140,96 @@ def _bucketed_seeds(batches: Iterator[pa.RecordBatch], k: int, n_buckets: int) -
             "hash": hashes[order].astype(np.int32),
             "doc_id": batch["doc_id"].take(words.owner[at]),
             "position": words.position[at].astype(np.int32),
-            "role": roles[at],
+            "role": np.where(is_covered[at], np.int8(_COVERED), np.int8(_SOUGHT)),
         }
         yield pa.record_batch({"bucket": buckets[firsts], **{name: lists(sizes, columns[name]) for name in columns}})
 
 
-def _shared_seeds(bucket: pa.Table) -> pa.Table:
-    """The sought seeds that an earlier document has, and all those earlier occurrences."""
+def _flat_spans(spans: pa.Array) -> tuple[np.ndarray, ...]:
+    text, _ = expand(spans.value_lengths().fill_null(0).to_numpy())
+    return text, *(spans.flatten().field(name).to_numpy() for name in ("start", "end"))
+
+
+def _inside(words: Words, text: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    span, step = expand(np.maximum(end - start, 0))
+    inside = np.zeros(len(words.hashes), bool)
+    inside[(words.bounds[text] + start)[span] + step] = True
+    return inside
+
+
+def _shared_in_bucket(bucket: pa.Table) -> pa.Table:
     hashes, doc, position, role = (
         bucket[name].combine_chunks().flatten().to_numpy() for name in ("hash", "doc_id", "position", "role")
     )
-    order = np.sort(hashes.astype(np.int64) << 32 | np.arange(len(hashes))) & 0xFFFFFFFF
+    order = np.sort(hashes.astype(np.int64) << 32 | np.arange(len(hashes)))
+    is_repeat = np.diff(order >> 32) == 0
+    order = order[np.append(is_repeat, False) | np.append(False, is_repeat)] & 0xFFFFFFFF
     doc, role, firsts = doc[order], role[order], run_starts(hashes[order])
     seed, _ = expand(np.diff(firsts, append=len(order)))
     first_doc = np.minimum.reduceat(doc, firsts)[seed]
     sought = (role != _COVERED) & (doc > first_doc)
     needed = sought | (doc < np.maximum.reduceat(np.where(sought, doc, first_doc), firsts)[seed])
-    n_blocks = (np.bincount(seed[needed]) // BLOCK_ROWS + 1).astype(np.int32)[seed[needed]]
-    columns = [doc[needed], position[order[needed]], role[needed], n_blocks]
-    return pa.table(columns, ["doc_id", "position", "role", "n_blocks"])
+    doc, position, role, seed, sought = doc[needed], position[order[needed]], role[needed], seed[needed], sought[needed]
+
+    sizes = np.bincount(seed)[seed]
+    copy, step = expand(np.where(sought & (sizes <= MAX_RARE), sizes, 0))
+    source = np.searchsorted(seed, seed)[copy] + step
+    is_earlier = doc[source] < doc[copy]
+    copy, source = copy[is_earlier], source[is_earlier]
+    places = pa.StructArray.from_arrays([doc[source], position[source]], ["source_id", "source_position"])
+    n_blocks = np.where(sizes > MAX_RARE, sizes // BLOCK_ROWS + 1, 0).astype(np.int32)
+    columns = [doc, position, role, n_blocks, lists(np.bincount(copy, minlength=len(doc)), places)]
+    return pa.table(columns, ["doc_id", "position", "role", "n_blocks", "sources"])
 
 
-def _surroundings(batches: Iterator[pa.RecordBatch], k: int, reach: int) -> Iterator[pa.RecordBatch]:
-    """Each seed with `reach` words on either side, once per tile. Words have 16 bits, and 0 is outside the text."""
+def _short_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text as 16 bits per word, none of them 0. That is a third of what the text would take to shuffle."""
     for batch in slices(batches):
         words = Words(batch["text"], lower=True)
+        buffers = map(pa.py_buffer, (2 * words.bounds, (words.hashes % 0xFFFF + 1).astype(np.uint16)))
+        codes = pa.Array.from_buffers(pa.large_binary(), len(batch), [None, *buffers])
+        yield pa.record_batch({"doc_id": batch["doc_id"], "codes": codes.cast(pa.binary())})
+
+
+def _surroundings(batches: Iterator[pa.RecordBatch], limits: PassageLimits) -> Iterator[pa.RecordBatch]:
+    """Each frequent seed that can lie in a passage, with the words around it, once per tile. 0 is outside the text."""
+    k, reach = limits.seed_words, limits.reach
+    for batch in slices(batches, "codes"):
         text, _ = expand(batch["seeds"].value_lengths().to_numpy())
         seeds = batch["seeds"].flatten().to_numpy()
-        position, role, n_blocks = seeds.astype(np.int32), (seeds >> 32 & 3).astype(np.int8), seeds >> 34
-        doc, at = batch["doc_id"].to_numpy()[text], words.bounds[text] + position
-        padded = np.zeros(len(words.hashes) + reach * (len(batch) + 1), np.uint16)
-        padded[np.arange(len(words.hashes)) + reach * (words.owner + 1)] = words.hashes % 0xFFFF + 1
-        firsts, hashes = words.ngrams(k)
+        is_sent = limits.among_enough_seeds(text, seeds >> 32) & (seeds & 0xFFFFFFFF >= 4)
+        text, seeds = text[is_sent], seeds[is_sent]
+        position, role = (seeds >> 32).astype(np.int32), (seeds & 3).astype(np.int8)
+        n_blocks = (seeds & 0xFFFFFFFF) >> 2
+
+        codes = batch["codes"].to_pylist()
+        padded = np.frombuffer(bytes(2 * reach).join([b"", *codes, b""]), np.uint16)
+        doc = batch["doc_id"].to_numpy()[text]
+        at = np.cumsum([0, *map(len, codes)])[text] // 2 + reach * text + position
+        role[(role == _SOUGHT) & ~((np.diff(at, prepend=-2) == 1) & (np.roll(role, 1) == _SOUGHT))] = _FIRST_SOUGHT
         seed, other = expand(n_blocks)
         block = (mix(mix(doc).view(np.int64) + position).view(np.int64) % n_blocks)[seed]
-        tile = hashes[np.searchsorted(firsts, at)][seed] + mix(np.minimum(block, other) << 32 | block + other)
-        around = sliding_window_view(padded, k + 2 * reach)[(at + reach * text)[seed]]
+        tile = window_hashes(padded, k)[at + reach][seed] + mix(np.minimum(block, other) << 32 | block + other)
+        around = sliding_window_view(padded, k + 2 * reach)[at[seed]]
         packed = pa.Array.from_buffers(pa.binary(2 * around.shape[1]), len(seed), [None, pa.py_buffer(around)])
         columns = [tile.view(np.int64), doc[seed], position[seed], role[seed], packed.cast(pa.binary())]
         yield pa.record_batch(columns, ["tile", "doc_id", "position", "role", "words"])
 
 
-def _compare(
-    batches: Iterator[pa.RecordBatch], k: int, min_words: int, max_edit_percent: int
-) -> Iterator[pa.RecordBatch]:
+def _compare(batches: Iterator[pa.RecordBatch], limits: PassageLimits) -> Iterator[pa.RecordBatch]:
     """Try ever more of each sought seed's sources, until it lies in a passage or all have been tried."""
-    max_edits = min_words * max_edit_percent // 100
+    k = limits.seed_words
     for batch in whole_groups(batches, ["tile"], min_rows=5000):
         tile, doc, position, role = (batch[name].to_numpy() for name in ("tile", "doc_id", "position", "role"))
         words = np.frombuffer(b"".join(batch["words"].to_numpy(zero_copy_only=False)), np.uint16)
         words = words.reshape(len(batch), -1)
-        candidates = _Candidates(tile, doc, role, words, k, min_words, max_edits)
+        candidates = _Candidates(tile, doc, role, words, k, limits.min_words, limits.max_edits)
         places = expand(np.diff(run_starts(tile, doc), append=len(batch)))[0] << 32 | position
         sought, tried = role != _COVERED, 0
         while candidates.remain(sought, tried):
             found = [np.empty((7, 0), np.int64)]
             for copy, source in candidates.pairs(sought, tried, tried := 4 * tried + _FEW_SOURCES):
-                pair, *alignment = _align(words[copy], words[source], k, min_words, max_edit_percent)
+                pair, *alignment = passages_through(words[copy], words[source], limits)
                 found.append(np.array([copy[pair], source[pair], *alignment], np.int64))
             copy, source, start, end, source_start, source_end, edits = np.hstack(found)
             best = np.lexsort((source, 2 * edits + start - end, copy))[run_starts(copy)]
@@ -278,12 +353,14 @@ def _window_sums(flags: np.ndarray, n: int) -> np.ndarray:
     return sums[:, n:] - sums[:, :-n]
 
 
-def _align(text: np.ndarray, source: np.ndarray, k: int, min_words: int, percent: int) -> tuple[np.ndarray, ...]:
+def passages_through(text: np.ndarray, source: np.ndarray, limits: PassageLimits) -> tuple[np.ndarray, ...]:
     """The pairs of rows that have a passage through their seed, its four edges from the seed on, and its edits.
 
-    It is the one with the most equal words over edits, so it does not run on into text that merely happens to fit.
+    A row is a seed with `reach` words on either side, padded with 0. The passage is the one with the most equal words
+    over edits, so it does not run on into text that merely happens to fit.
     """
-    reach, band = (text.shape[1] - k) // 2, min_words * percent // 100
+    k, reach, band = limits.seed_words, limits.reach, limits.max_edits
+    min_words, percent = limits.min_words, limits.max_edit_percent
     sides = [(text[:, part], source[:, part]) for part in (np.s_[reach - 1 :: -1], np.s_[reach + k :])]
     pair, lengths = np.arange(len(text)), np.arange(reach + 1, dtype=np.int32)
     for count_edits in (_unmatched_words, _least_edits):

@@ -4,10 +4,12 @@ Seeds are the minimizers of a text's word k-mers. Each is joined to its first oc
 passage in a million documents makes a million matches, not their square. A pair's matches are chained, and
 each chain is aligned on the few tiles of words that it touches. Where seeds are shared but no passage came
 of it, as when earlier documents each hold a part, an exact search follows. That settles most copies cheaply.
-In the words still left, every k-mer is then compared with all its earlier occurrences (`fuzzy_search`).
+
+In the words still left, every shorter k-mer is a seed and is joined to all its earlier occurrences. These matches
+are chained and aligned in the same way. Only seeds too frequent for that take an exact step (`fuzzy_search`).
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -20,11 +22,17 @@ from pyspark.sql import functions as F
 
 from strandline.kernels.batches import run_starts, whole_groups
 from strandline.llm.collinear import align_chain, chain_runs
-from strandline.llm.corpus import merge_spans, select_documents, with_findings
-from strandline.llm.fuzzy_search import best_extensions, fuzzy_passages, intact_words
+from strandline.llm.corpus import SMALL_BATCHES, merge_spans, select_documents, with_findings
+from strandline.llm.fuzzy_search import (
+    PassageLimits,
+    best_extensions,
+    passages_at_frequent_seeds,
+    passages_through,
+    shared_seeds,
+)
 from strandline.llm.sieve import build_sieve, sift
 from strandline.llm.words import Words, expand, lists, slices, window_hashes
-from strandline.runtime import broadcast_if_small, materialize, with_defaults
+from strandline.runtime import broadcast_if_small, materialize, task_count, with_defaults
 
 MIN_PASSAGE_WORDS = 50
 MAX_EDIT_PERCENT = 20
@@ -40,6 +48,7 @@ FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tru
 
 _PASSAGE_COLUMNS = ["doc_id", "source_id", "start", "end", "source_start", "source_end", "edits"]
 _PLACES = "hash bigint, doc_id bigint, position int"
+_CHAINS = "doc_id bigint, source_id bigint, start bigint, end bigint, runs array<array<bigint>>"
 
 
 def find_repeated_passages(
@@ -53,35 +62,28 @@ def find_repeated_passages(
     `min_words` is left whole, wherever its edits lie; a longer one can be if each `min_words` of it falls short.
 
     Returns `doc_id`, `source_id`, `start`, `end`, `source_start`, `source_end` (word positions, half-open) and
-    `edits`. A document's passages may overlap. Repeats inside one document are not passages.
+    `edits`. A document's passages may overlap. Repeats inside one document are not passages. Of several
+    documents that hold a passage word for word, the source is the one with the smallest id.
 
     Null and empty texts have none; texts of any length are read whole. Repeated rows count once. Rows that
     their id does not identify, as it is null or stands for different texts, are neither copies nor sources.
-    Other columns are ignored.
+    An empty table has no passages, and other columns are ignored.
     """
     if min_words < SEED_WORDS + SEED_WINDOW - 1:
         raise ValueError(f"min_words must be at least {SEED_WORDS + SEED_WINDOW - 1}")
-    seed_words = intact_words(min_words, max_edit_percent)
-    texts = _identified_texts(with_defaults(docs.select("doc_id", "text"), FREE_SHUFFLES))
-    chained = materialize(
-        _anchors(texts)
-        .repartition("doc_id")
-        .sortWithinPartitions("doc_id", "position")
-        .mapInArrow(
-            partial(_chain, min_words=min_words),
-            "doc_id bigint, source_id bigint, start bigint, end bigint, runs array<array<bigint>>",
-        )
-    )
-    align = partial(_align, min_words=min_words, max_edit_percent=max_edit_percent)
-    aligned = materialize(
-        _with_excerpts(chained.where("source_id IS NOT NULL"), texts, flank=min_words)
-        .mapInArrow(align, ", ".join(f"{name} bigint" for name in _PASSAGE_COLUMNS))
-        .distinct()
-    )
+    limits = PassageLimits(min_words, max_edit_percent)
+    texts = _identified_texts(with_defaults(docs.select("doc_id", "text"), FREE_SHUFFLES | SMALL_BATCHES))
+    chained = _chained(_anchors(texts), partial(_chain_minimizers, min_words=min_words))
+    aligned = materialize(_aligned(chained.where("source_id IS NOT NULL"), texts, limits).distinct())
     unexplained = _unexplained(chained.where("source_id IS NULL"), aligned, min_words)
     found = aligned.unionByName(materialize(_exact_passages(unexplained, texts, min_words)))
+
+    exact = found.where("edits = 0").groupBy("doc_id").agg(F.expr("collect_list(struct(start, end)) AS exact"))
     covered = merge_spans(found.selectExpr("doc_id AS doc", "start", "end")).selectExpr("doc AS doc_id", "spans")
-    return found.unionByName(_outermost(fuzzy_passages(texts, covered, seed_words, min_words, max_edit_percent)))
+    shared = shared_seeds(texts, covered.join(exact, "doc_id", "left"), limits)
+    chained = _chained(shared.selectExpr("doc_id", "position", "inline(sources)"), partial(_chain_seeds, limits=limits))
+    fuzzy = materialize(_aligned(chained, texts, limits, thorough=True))
+    return found.unionByName(_outermost(fuzzy.unionByName(passages_at_frequent_seeds(texts, shared, limits))))
 
 
 def dedup_substrings(docs: DataFrame, **options: int) -> DataFrame:
@@ -165,52 +167,86 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _places(batch, words, at, kmers[at])
 
 
-def _chain(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    """Each document's chains of two seeds or more, and without a source, its stretches of nothing but shared seeds.
+def _chained(anchors: DataFrame, chain: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
+    """A document has a bounded number of anchors per seed, so its group is bounded by its own length."""
+    by_document = anchors.repartition(task_count(anchors.sparkSession), "doc_id")
+    return materialize(by_document.sortWithinPartitions("doc_id", "position").mapInArrow(chain, _CHAINS))
 
-    A document has at most one anchor per seed, so its group is bounded by its own length.
-    """
+
+def _anchor_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    columns = ("doc_id", "source_id", "position", "source_position")
     for batch in whole_groups(batches, ["doc_id"], min_rows=50_000):
-        doc, source, x, y = (
-            batch[name].to_numpy().astype(np.int64) for name in ("doc_id", "source_id", "position", "source_position")
-        )
-        rows = []
-        for first, last in zip(*_dense_runs(x, doc), strict=True):
-            if x[last] + SEED_WORDS - x[first] + 2 * (SEED_WINDOW - 1) >= min_words:
-                rows.append((doc[first], None, x[first], x[last] + SEED_WORDS, None))
+        yield np.array([batch[name].to_numpy() for name in columns], np.int64)
 
+
+def _chain_minimizers(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    """Each document's chains, and without a source, its stretches of nothing but shared seeds."""
+    for anchors in _anchor_arrays(batches):
+        doc, source, x, y = anchors
+        stretches = [
+            (doc[first], None, x[first], x[last] + SEED_WORDS, None)
+            for first, last in zip(*_dense_runs(x, SEED_WINDOW, doc), strict=True)
+            if x[last] + SEED_WORDS - x[first] + 2 * (SEED_WINDOW - 1) >= min_words
+        ]
         order = np.lexsort((x, source, doc))
         # A word said over and over has a seed at every position, and all of them point to the same place.
         order = order[run_starts(doc[order], source[order], y[order])]
-        doc, source, x, y = doc[order], source[order], x[order], y[order]
-        firsts, lasts = _dense_runs(x, doc, source, x - y)
-        runs = np.column_stack([x[firsts], y[firsts], x[lasts] + SEED_WORDS - x[firsts]]).tolist()
-        doc, source = doc[firsts], source[firsts]
-        for first, end in pairwise([*run_starts(doc, source).tolist(), len(runs)]):
-            for chain in chain_runs(runs[first:end], SEED_WORDS):
-                if len(chain) > 1 or chain[0][2] > SEED_WORDS:
-                    rows.append((doc[first], source[first], chain[0][0], chain[-1][0] + chain[-1][2], chain))
-
-        columns = [(name, pa.int64()) for name in ("doc_id", "source_id", "start", "end")]
-        kind = pa.struct([*columns, ("runs", pa.list_(pa.list_(pa.int64())))])
-        yield pa.RecordBatch.from_struct_array(pa.array(rows, kind))
-
-
-def _dense_runs(positions: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first and the last row of each run of equal keys in which no window lacks a seed."""
-    gaps = np.cumsum(np.diff(positions, prepend=0) > SEED_WINDOW)
+        yield _chain_batch([*stretches, *_chains(anchors[:, order], SEED_WORDS, SEED_WINDOW)])
+
+
+def _chain_seeds(batches: Iterator[pa.RecordBatch], limits: PassageLimits) -> Iterator[pa.RecordBatch]:
+    """The chains of each pair of documents, where its matches lie as close together as those of a passage do."""
+    for anchors in _anchor_arrays(batches):
+        doc, source, x, _ = anchors = anchors[:, np.lexsort(anchors[::-1])]
+        pair, _ = expand(np.diff(run_starts(doc, source), append=len(x)))
+        doc, source, x, y = anchors = anchors[:, limits.among_enough_seeds(pair, x)]
+        if len(x):
+            yield _chain_batch(_chains(anchors[:, np.lexsort((x, x - y, source, doc))], limits.seed_words, 1))
+
+
+def _chains(anchors: np.ndarray, seed_words: int, max_step: int) -> Iterator[tuple]:
+    """The chains of two seeds or more. Neighbouring anchors on one diagonal are first merged into runs."""
+    doc, source, x, y = anchors
+    firsts, lasts = _dense_runs(x, max_step, doc, source, x - y)
+    order = np.lexsort(anchors[::-1, firsts])
+    firsts, lasts = firsts[order], lasts[order]
+    runs = np.column_stack([x[firsts], y[firsts], x[lasts] + seed_words - x[firsts]]).tolist()
+    doc, source = doc[firsts], source[firsts]
+    for first, end in pairwise([*run_starts(doc, source).tolist(), len(runs)]):
+        for chain in chain_runs(runs[first:end], seed_words):
+            if len(chain) > 1 or chain[0][2] > seed_words:
+                yield doc[first], source[first], chain[0][0], max(start + n for start, _, n in chain), chain
+
+
+def _chain_batch(rows: Iterable[tuple]) -> pa.RecordBatch:
+    columns = dict.fromkeys(("doc_id", "source_id", "start", "end"), pa.int64())
+    kind = pa.struct({**columns, "runs": pa.list_(pa.list_(pa.int64()))})
+    return pa.RecordBatch.from_struct_array(pa.array(list(rows), kind))
+
+
+def _dense_runs(positions: np.ndarray, max_step: int, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the last row of each run of equal keys whose seeds lie at most `max_step` apart."""
+    gaps = np.cumsum(np.diff(positions, prepend=0) > max_step)
     firsts = run_starts(gaps, *keys)
     return firsts, np.append(firsts[1:], len(positions)) - 1
 
 
+def _aligned(chains: DataFrame, texts: DataFrame, limits: PassageLimits, thorough: bool = False) -> DataFrame:
+    """The passages along `chains`. If `thorough`, a part that is none as a whole is tried from each of its runs."""
+    schema = ", ".join(f"{name} bigint" for name in _PASSAGE_COLUMNS)
+    align = partial(_align, limits=limits, thorough=thorough)
+    return _with_excerpts(chains, texts, flank=limits.reach).mapInArrow(align, schema)
+
+
 def _with_excerpts(chains: DataFrame, texts: DataFrame, flank: int) -> DataFrame:
     """Add the hashed words around each chain on both sides, and the positions at which these excerpts begin.
 
     A match that goes on beyond the flank has seeds there, which other chains or the exact search take up.
     """
-    key = ["doc_id", "source_id", "start"]
-    last = "element_at(runs, -1)"
-    sides = f"stack(2, false, doc_id, start, end, true, source_id, runs[0][1], {last}[1] + {last}[2])"
+    key = ["doc_id", "source_id", "start", "source_start"]
+    chains = chains.withColumn("source_start", F.expr("runs[0][1]"))
+    source_end = "array_max(transform(runs, run -> run[1] + run[2]))"
+    sides = f"stack(2, false, doc_id, start, end, true, source_id, source_start, {source_end})"
     tiles = f"sequence(greatest(low - {flank}, 0) div {TILE_WORDS}, (high + {flank} - 1) div {TILE_WORDS})"
     needs = chains.selectExpr(*key, f"{sides} AS (in_source, owner, low, high)").selectExpr(
         *key, "in_source", "owner", f"explode({tiles}) AS tile"
@@ -224,8 +260,9 @@ def _with_excerpts(chains: DataFrame, texts: DataFrame, flank: int) -> DataFrame
             F.expr(f"{TILE_WORDS} * min(tile) FILTER (WHERE {side}) AS {name}_offset"),
         ]
 
+    words = cut.mapInArrow(_tiles, "owner bigint, tile bigint, words array<int>")
     return (
-        needs.join(cut.mapInArrow(_tiles, "owner bigint, tile bigint, words array<int>"), ["owner", "tile"])
+        needs.join(words.hint("merge"), ["owner", "tile"])
         .groupBy(*key)
         .agg(*excerpt("text", "NOT in_source"), *excerpt("source", "in_source"))
         .join(chains.drop("end"), key)
@@ -243,24 +280,35 @@ def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"owner": batch["owner"].take(text), "tile": tiles, "words": lists(sizes, hashes)})
 
 
-def _align(batches: Iterator[pa.RecordBatch], min_words: int, max_edit_percent: int) -> Iterator[pa.RecordBatch]:
+def _align(batches: Iterator[pa.RecordBatch], limits: PassageLimits, thorough: bool) -> Iterator[pa.RecordBatch]:
+    min_words, max_edit_percent = limits.min_words, limits.max_edit_percent
     for batch in batches:
-        passages, flanks = [], []
+        passages, flanks, seeds, surroundings = [], [], [], []
         chains = batch.select(["doc_id", "source_id", "text_offset", "source_offset", "runs"]).to_pydict().values()
         for text, source, doc_id, source_id, x0, y0, runs in zip(batch["text"], batch["source"], *chains, strict=True):
             excerpts = text.values.to_numpy().tolist(), source.values.to_numpy().tolist()
-            for x, x_end, y, y_end, edits in align_chain(*excerpts, [(x - x0, y - y0, n) for x, y, n in runs]):
+            open_runs = chain = [(x - x0, y - y0, n) for x, y, n in runs]
+            for x, x_end, y, y_end, edits in align_chain(*excerpts, chain):
                 if x_end - x >= min_words and 100 * edits <= max_edit_percent * (x_end - x):
                     passages.append((doc_id, source_id, x0 + x, x0 + x_end, y0 + y, y0 + y_end, edits))
                     flanks += [_flanks(text, x, x_end, min_words), _flanks(source, y, y_end, min_words)]
+                    open_runs = [run for run in open_runs if not x <= run[0] < x_end]
+            for x, y, _ in open_runs if thorough else ():
+                seeds.append((doc_id, source_id, x0 + x, y0 + y))
+                surroundings += [_around(text, x, limits), _around(source, y, limits)]
+        if seeds:
+            doc, source, x, y = np.array(seeds).T
+            pair, *edges, edits = passages_through(np.array(surroundings[::2]), np.array(surroundings[1::2]), limits)
+            spans = (origin[pair] + edge for origin, edge in zip((x, x, y, y), edges, strict=True))
+            yield pa.record_batch([doc[pair], source[pair], *spans, edits], _PASSAGE_COLUMNS)
+
         columns = np.array(passages, np.int64).reshape(-1, 7).T
         _, _, start, end, source_start, source_end, edits = columns
         flanks = np.array(flanks, np.int32).reshape(-1, 2, 2, min_words)
         # A chain's alignment stops where edits crowd. The passage goes on as long as equal words outweigh them.
         for side, (sign, edge, source_edge) in enumerate([(-1, start, source_start), (1, end, source_end)]):
             allowed = max_edit_percent * (end - start + np.arange(min_words + 1)[:, None]) // 100 - edits
-            band = min_words * max_edit_percent // 100
-            n, n_source, more = best_extensions(flanks[:, 0, side], flanks[:, 1, side], band, allowed)
+            n, n_source, more = best_extensions(flanks[:, 0, side], flanks[:, 1, side], limits.max_edits, allowed)
             edge += sign * n
             source_edge += sign * n_source
             edits += more
@@ -275,6 +323,14 @@ def _flanks(excerpt: pa.ListScalar, start: int, end: int, n: int) -> np.ndarray:
     return flanks
 
 
+def _around(excerpt: pa.ListScalar, seed: int, limits: PassageLimits) -> np.ndarray:
+    """A row for `passages_through`."""
+    words, row = excerpt.values.to_numpy(), np.zeros(2 * limits.reach + limits.seed_words, np.int32)
+    part = words[max(seed - limits.reach, 0) : seed - limits.reach + len(row)]
+    row[max(limits.reach - seed, 0) :][: len(part)] = part
+    return row
+
+
 def _unexplained(stretches: DataFrame, passages: DataFrame, min_words: int) -> DataFrame:
     """Each document's `ranges` of positions at which an exact repeat could begin that `passages` does not cover."""
     covered = merge_spans(passages.selectExpr("doc_id AS doc", "start", "end")).selectExpr("doc AS doc_id", "spans")
@@ -337,13 +393,12 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     parts = []
     for batch in slices([pa.record_batch({"text": texts, "spans": spans})]):
         words = Words(batch["text"])
-        remaining = []
-        for text, removed in enumerate(batch["spans"].to_pylist()):
+        is_cut, remaining = pc.greater(batch["spans"].value_lengths(), 0), []
+        for text, removed in zip(np.flatnonzero(is_cut), batch["spans"].filter(is_cut).to_pylist(), strict=True):
             first, end = words.offsets[text : text + 2]
             edges = [words.bounds[text] + span[side] for span in removed for side in ("start", "end")]
             cuts = [first, *(words.starts[edge] if edge < words.bounds[text + 1] else end for edge in edges), end]
             remaining.append(b"".join(words.raw[low:high] for low, high in zip(cuts[::2], cuts[1::2], strict=True)))
-        is_null = pc.is_null(batch["text"]).to_numpy(zero_copy_only=False)
-        columns = [words.counts, pa.array(remaining, pa.binary(), mask=is_null).view(pa.string())]
-        parts.append(pa.StructArray.from_arrays(columns, ["n_words", "text"]))
+        new_texts = pc.replace_with_mask(batch["text"], is_cut, pa.array(remaining, pa.binary()).view(pa.string()))
+        parts.append(pa.StructArray.from_arrays([words.counts, new_texts], ["n_words", "text"]))
     return pa.concat_arrays(parts)

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from strandline.llm import queries
+from strandline.llm import fuzzy_search, queries, substring_dedup
 from strandline.llm.collinear import GAP_COST, chain_runs, edit_distance, score_runs
 from strandline.llm.substring_dedup import SEED_WINDOW, dedup_substrings, find_repeated_passages
 from strandline.llm.words import SPACED_WORD
@@ -115,7 +115,13 @@ def test_a_fuzzy_copy_is_found_when_its_seeds_first_occur_elsewhere(spark):
     assert [tuple(row) for row in found.collect()] == [(41, 40, 0, 70, 0, 70, 1)]
 
 
-def test_short_passages_are_found_up_to_the_edit_limit(spark):
+@pytest.mark.parametrize("way", ["by chains alone", "as if all seeds were frequent"])
+def test_short_passages_are_found_up_to_the_edit_limit(spark, monkeypatch, way):
+    if way == "by chains alone":
+        exact_step = substring_dedup.passages_at_frequent_seeds
+        monkeypatch.setattr(substring_dedup, "passages_at_frequent_seeds", lambda *inputs: exact_step(*inputs).limit(0))
+    else:
+        monkeypatch.setattr(fuzzy_search, "MAX_RARE", 1)
     # The edits are made up for the test: words replaced, added and dropped, evenly in trial 0 and else at random.
     docs, sizes = [], {}
     for n, (size, percent, trial) in enumerate(product((50, 60, 100), (10, 15, 20), range(40))):
@@ -133,6 +139,35 @@ def test_short_passages_are_found_up_to_the_edit_limit(spark):
     assert sum(map(len, removed.values())) > 0.98 * sum(sizes.values())
 
 
+def test_no_passage_that_aligning_all_pairs_finds_is_left_whole(spark):
+    # Made-up texts of stock phrases with edits, so that rare and frequent seeds mix and many pairs only just fail.
+    rng, n, max_edits = random.Random(3), 20, 4
+    phrases = [prose(rng.randint(6, 26), ("phrase", number)) for number in range(16)]
+    drawn = (" ".join(rng.choices(phrases, [6, 6, *[1] * 14], k=3)) for _ in range(36))
+    docs = [edited(text, 0.12, number).split() for number, text in enumerate(drawn)]
+
+    def has_twin(window, source):
+        starts, ends = ([at for at, word in enumerate(source) if word == edge] for edge in (window[0], window[-1]))
+        insides = (source[start + 1 : end] for start, end in product(starts, ends) if start < end)
+        return any(edit_distance(window[1:-1], inside) <= max_edits for inside in insides)
+
+    passages = [
+        (doc_id, set(range(start, start + n)))
+        for doc_id, doc in enumerate(docs)
+        for start in range(len(doc) - n + 1)
+        if any(has_twin(doc[start : start + n], source) for source in docs[:doc_id])
+    ]
+    frame = as_frame(spark, [(doc_id, " ".join(doc), "a") for doc_id, doc in enumerate(docs)])
+    found = find_repeated_passages(frame, min_words=n).collect()
+    assert 10 < len({doc_id for doc_id, _ in passages}) < 30
+    for doc_id, window in passages:
+        assert window & positions((row.start, row.end) for row in found if row.doc_id == doc_id)
+    for row in found:
+        copy, source = docs[row.doc_id][row.start : row.end], docs[row.source_id][row.source_start : row.source_end]
+        assert row.source_id < row.doc_id and len(copy) >= n
+        assert edit_distance(copy, source) <= row.edits <= len(copy) / 5
+
+
 def test_the_query_removes_every_exact_repeat_and_spares_clean_documents(spark, corpus_dir):
     docs = stored(corpus_dir, "documents", "doc_id", "text")
     exact, faint = repeated_positions(docs, 50), repeated_positions(docs, 6)
