@@ -17,11 +17,8 @@ BINS_PER_BAND = 4
 # A bucket, or a value of one bin, is crowded if more targets than this have it.
 CROWD = 16
 
-# A target in a crowded bucket is told from the others there by further bands if at most this share of its bins
-# is crowded. It can then only be similar to another through bins that are not, and at similarity 0.5 some band
-# with such a bin still agrees with probability 99%. Targets that merely share a repeat are thus not all paired.
-MAX_CROWDED_SHARE = 0.35
-SUBDIVIDING_BANDS = 4
+# A target's share of crowded bins is rounded to so many levels.
+LEVELS = 16
 
 _BANDS_LOOKED_BACK = 4
 _BINS = BANDS * BINS_PER_BAND
@@ -51,7 +48,7 @@ def similar_targets(targets: DataFrame, min_similarity: float = 0.35, k: int = D
     families = materialize(signed.groupBy("family", "signature", "brief").agg(F.expr("min(target_id) AS head")))
     briefs = broadcast_if_small(families.select("head", "family", "brief"))
     related = materialize(
-        candidate_pairs(families)
+        candidate_pairs(families, min_similarity)
         .join(briefs.toDF("left_head", "left", "left_brief"), "left_head")
         .join(briefs.toDF("right_head", "right", "right_brief"), "right_head")
         .select("left", "right", similarity("left_brief", "right_brief").alias("similarity"))
@@ -70,48 +67,58 @@ def similar_targets(targets: DataFrame, min_similarity: float = 0.35, k: int = D
     )
 
 
-def candidate_pairs(families: DataFrame) -> DataFrame:
+def candidate_pairs(families: DataFrame, min_similarity: float) -> DataFrame:
     """The distinct pairs `left_head` < `right_head` whose signatures agree in a band that is not empty.
 
-    Near copies agree in most bands. A band leaves a pair to the bands just before it if they agree
+    A crowded bucket pairs only the targets that could reach `min_similarity` by their crowded k-mers alone: with
+    shares a and b of these, they reach at most 1 / (1/a + 1/b - 1). So targets that merely share a repeat are never
+    all paired, however much of them it is. Any other pair can be similar only through rare k-mers too, and at
+    similarity 0.5 a band with one of those agrees with probability 99%.
+
+    Near copies agree in most bands. A band leaves a pair to the bands just before it if they pair it
     too, which loses no pair and spares most of the duplicates.
     """
-    n_bands = f"if(array_contains(subdivided, i), {SUBDIVIDING_BANDS}, 1)"
+
+    def can_reach(a: str, b: str) -> str:
+        return f"{a} * {b} >= {min_similarity} * ({LEVELS} * ({a} + {b}) - {a} * {b})"
+
+    # A bucket's lowest bit says whether it is crowded.
+    marked = f"transform({_buckets()}, (bucket, i) -> bucket & -2 | int(nvl(array_contains(crowded, i), false)))"
     lags = range(1, _BANDS_LOOKED_BACK + 1)
     buckets = (
-        families.join(broadcast_if_small(_subdivided_bands(families)), "head", "left")
-        .selectExpr("head", f"{_buckets(n_bands)} AS buckets")
+        families.join(broadcast_if_small(_crowding(families)), "head", "left")
+        .selectExpr("head", "level", f"{marked} AS buckets")
         .selectExpr("*", "posexplode(buckets) AS (band_no, bucket)")
-        .selectExpr("head", "bucket", *(f"get(buckets, band_no - {lag}) AS before{lag}" for lag in lags))
+        .selectExpr("head", "level", "bucket", *(f"get(buckets, band_no - {lag}) AS before{lag}" for lag in lags))
     )
-    found_before = " OR ".join(f"l.before{lag} = r.before{lag}" for lag in lags)
+    partner_levels = f"filter(sequence(1, {LEVELS}), other -> {can_reach('level', 'other')})"
+    left = buckets.withColumn("wanted", F.expr(f"explode(if(bucket & 1 = 1, {partner_levels}, array(0)))"))
+    right = buckets.withColumn("wanted", F.expr("if(bucket & 1 = 1, level, 0)"))
+    in_crowds = can_reach("l.level", "r.level")
+    found_before = " OR ".join(f"l.before{n} = r.before{n} AND (l.before{n} & 1 = 0 OR {in_crowds})" for n in lags)
     return (
-        buckets.alias("l")
-        .join(buckets.alias("r").hint("merge"), "bucket")
+        left.alias("l")
+        .join(right.alias("r").hint("merge"), ["bucket", "wanted"])
         .where(f"l.head < r.head AND ({found_before}) IS NOT TRUE")
         .selectExpr("l.head AS left_head", "r.head AS right_head")
         .distinct()
     )
 
 
-def _buckets(n_bands: str) -> str:
-    """SQL for a signature's bucket in each band `i`, by that band and the next ones; null if the band is empty."""
-    empty = f"X'{EMPTY_BIN.tobytes().hex() * BINS_PER_BAND}'"
-    start, width = f"i * {_BAND_BYTES} + 1", f"{n_bands} * {_BAND_BYTES}"
-    wrapped = f"substr(signature, 1, {start} - 1 + {width} - {BANDS * _BAND_BYTES})"
-    bucket = f"xxhash64(i, substr(signature, {start}, {width}), {wrapped})"
-    is_empty = f"substr(signature, {start}, {_BAND_BYTES}) = {empty}"
-    return f"transform(sequence(0, {BANDS - 1}), i -> if({is_empty}, NULL, {bucket}))"
+def _buckets() -> str:
+    """SQL for a signature's bucket in each band; null if the band is empty."""
+    band, empty = f"substr(signature, n * {_BAND_BYTES} + 1, {_BAND_BYTES})", EMPTY_BIN.tobytes().hex() * BINS_PER_BAND
+    return f"transform(sequence(0, {BANDS - 1}), n -> if({band} = X'{empty}', NULL, xxhash64(n, {band})))"
 
 
-def _subdivided_bands(families: DataFrame) -> DataFrame:
-    """For each `head` with few crowded bins, the bands in which its bucket is crowded and so gets `subdivided`."""
+def _crowding(families: DataFrame) -> DataFrame:
+    """For each `head` that has any, the bands in which its bucket is `crowded`, and its `level` of crowded bins."""
 
     def crowded(rows: DataFrame) -> DataFrame:
         return filter_by_keys(rows, rows.groupBy("key").count().where(F.col("count") > CROWD).select("key"), "semi")
 
-    buckets = families.selectExpr("head", f"posexplode({_buckets('1')}) AS (band_no, key)").where("key IS NOT NULL")
-    members = materialize(crowded(buckets).groupBy("head").agg(F.collect_list("band_no").alias("subdivided")))
+    buckets = families.selectExpr("head", f"posexplode({_buckets()}) AS (band_no, key)").where("key IS NOT NULL")
+    members = materialize(crowded(buckets).groupBy("head").agg(F.collect_list("band_no").alias("crowded")))
     bins = (
         families.join(members, "head", "semi")
         .selectExpr("head", "signature", f"explode(sequence(0, {_BINS - 1})) AS bin")
@@ -120,7 +127,8 @@ def _subdivided_bands(families: DataFrame) -> DataFrame:
         .selectExpr("head", "xxhash64(bin, value) AS key")
     )
     counts = bins.groupBy("head").agg(F.count("*").alias("n_bins")).join(crowded(bins).groupBy("head").count(), "head")
-    return members.join(counts.where(f"count <= {MAX_CROWDED_SHARE} * n_bins"), "head", "semi")
+    levels = counts.selectExpr("head", f"greatest(int(round({LEVELS} * count / n_bins)), 1) AS level")
+    return members.join(levels, "head")
 
 
 def _as_binary(matrix: np.ndarray) -> pa.Array:

@@ -188,16 +188,17 @@ def test_fewer_contigs_than_bins(spark):
     assert sorted(map(tuple, composition_bins(contigs, ["id"]).collect())) == [(1, 1000, 0), (2, 1997, 0)]
 
 
-def test_targets_that_only_share_a_repeat_make_candidates_in_proportion(spark, monkeypatch):
-    repeat, find_pairs, n_candidates = random_dna(300, "repeat"), similarity.candidate_pairs, []
+@pytest.mark.parametrize("repeat_bases", [300, 480])
+def test_targets_that_only_share_a_repeat_make_candidates_in_proportion(spark, monkeypatch, repeat_bases):
+    repeat, find_pairs, n_candidates = random_dna(repeat_bases, "repeat"), similarity.candidate_pairs, []
 
-    def counting(families):
-        n_candidates.append((pairs := find_pairs(families)).count())
+    def counting(*inputs):
+        n_candidates.append((pairs := find_pairs(*inputs)).count())
         return pairs
 
     monkeypatch.setattr(similarity, "candidate_pairs", counting)
     for n_targets in (1000, 4000):
-        rows = [(n, "t", 0, repeat + random_dna(900, n)) for n in range(n_targets)]
+        rows = [(n, "t", 0, repeat + random_dna(1200 - repeat_bases, n)) for n in range(n_targets)]
         rows += [(-n, "relative", 0, rows[n][3][:840] + random_dna(360, -n)) for n in range(1, 201)]
         found = {row[:2] for row in similar_targets(spark.createDataFrame(rows, TARGETS)).collect()}
         assert found <= {(-n, n) for n in range(1, 201)} and len(found) >= 0.97 * 200
