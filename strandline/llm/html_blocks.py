@@ -1,7 +1,7 @@
 """Cut an HTML page into blocks of text, with what its markup says about each. Broken markup is no error."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -12,9 +12,10 @@ FURNITURE, BURIED, PAGE, MAIN, ARTICLE = range(5)
 # Kinds of element, after the HTML standard.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE_TAGS = HEADINGS | {"p", "pre", "blockquote"}
-BLOCK_TAGS = PROSE_TAGS | frozenset(
-    "address article aside body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
-    "header hgroup hr html legend li main menu nav ol section summary table tbody td tfoot th thead tr ul".split()
+ITEM_TAGS = frozenset("caption dd dt figcaption li td th".split())
+BLOCK_TAGS = (PROSE_TAGS | ITEM_TAGS).union(
+    "address article aside body center details dialog div dl fieldset figure footer form "
+    "header hgroup hr html legend main menu nav ol section summary table tbody tfoot thead tr ul".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ENDED_BY_SIBLING = frozenset("dd dt li td th tr".split())
@@ -31,6 +32,12 @@ FURNITURE_NAMES = frozenset(
 )
 CONTENT_NAMES = frozenset("article articlebody content entry main post story".split())
 
+# Words that say how something is laid out, and not what it is.
+LAYOUT_NAMES = frozenset(
+    "area bar block body bottom box container inner item items left links list outer panel right section slot text "
+    "top unit wrap wrapper".split()
+)
+
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
       | <(script|style|textarea|title|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)
@@ -45,19 +52,31 @@ _DESCRIPTIVE_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
 
 
 class Block(NamedTuple):
-    """Text with single spaces, its characters inside links, its zone, and whether it is marked up as prose."""
+    """A stretch of text between two block tags.
+
+    Attributes:
+        text: Its text, with single spaces.
+        link_chars: Its characters inside links.
+        zone: Where it stands.
+        doubted: Whether a name or a tag around it hints at furniture without proving it.
+        prose: Whether it is marked up as running text. In marked content, list items and table cells are too.
+        part_chars: The characters outside links in all the blocks that have their zone from the same element.
+    """
 
     text: str
     link_chars: int
     zone: int
+    doubted: bool
     prose: bool
+    part_chars: int = 0
 
 
 class _Element(NamedTuple):
     tag: str
     zone: int
+    doubted: bool
+    part: int
     in_link: bool
-    in_header: bool
     block_depth: int
 
 
@@ -65,7 +84,8 @@ class _OpenElements:
     """The stack of open elements. Any end tag is matched in constant time, however deep the page is."""
 
     def __init__(self):
-        self.stack = [_Element("", PAGE, False, False, 0)]
+        self.stack = [_Element("", PAGE, False, 0, False, 0)]
+        self.n_parts = 0
         self.depths: dict[str, list[int]] = defaultdict(list)
 
     @property
@@ -80,9 +100,10 @@ class _OpenElements:
         parent, depth = self.stack[-1], len(self.stack)
         in_link = parent.in_link or tag == "a" and "href" in attributes
         block_depth = depth if tag in BLOCK_TAGS else parent.block_depth
-        zone, is_header = _zone(parent.zone, tag, attributes)
-        in_header = (parent.in_header or is_header) and tag not in HEADINGS
-        self.stack.append(_Element(tag, zone, in_link, in_header, block_depth))
+        zone, doubted = _zone(parent, tag, attributes)
+        self.n_parts += zone != parent.zone
+        part = parent.part if zone == parent.zone else self.n_parts
+        self.stack.append(_Element(tag, zone, doubted, part, in_link, block_depth))
         self.depths[tag].append(depth)
 
     def close(self, tag: str) -> None:
@@ -93,24 +114,36 @@ class _OpenElements:
                 self.depths[self.stack.pop().tag].pop()
 
 
-def split_blocks(html: str) -> Iterator[Block]:
-    """The blocks of a page in order, with character references decoded. Scripts, styles and furniture give none."""
+def split_blocks(html: str) -> list[Block]:
+    """The blocks of a page in order, with character references decoded.
+
+    Scripts, styles, hidden elements and certain furniture give none.
+    """
+    found, part_chars = list(_blocks_by_part(html)), Counter()
+    for part, block in found:
+        part_chars[part] += max(len(block.text) - block.link_chars, 0)
+    return [block._replace(part_chars=part_chars[part]) for part, block in found]
+
+
+def _blocks_by_part(html: str) -> Iterator[tuple[int, Block]]:
     elements = _OpenElements()
     parts: list[str] = []
-    link_chars, zone, position = 0, FURNITURE, 0
+    link_chars, owner, position = 0, None, 0
     for markup in _MARKUP.finditer(html):
         inside = elements.stack[-1]
-        if markup.start() > position and inside.zone != FURNITURE and not inside.in_header:
+        if markup.start() > position and inside.zone != FURNITURE:
             parts.append(unescape(html[position : markup.start()]))
             link_chars += len(parts[-1].strip()) if inside.in_link else 0
-            zone = max(zone, inside.zone)
+            if owner is None or (inside.zone, owner.doubted) > (owner.zone, inside.doubted):
+                owner = inside
         position = markup.end()
         _, closing, tag, attributes = markup.groups("")
         tag = tag.lower()
         if parts and (tag in BLOCK_TAGS or position == len(html)):
             if text := " ".join("".join(parts).split()):
-                yield Block(text, link_chars, zone, elements.block_tag in PROSE_TAGS)
-            parts, link_chars, zone = [], 0, FURNITURE
+                prose = elements.block_tag in PROSE_TAGS or elements.block_tag in ITEM_TAGS and owner.zone != PAGE
+                yield owner.part, Block(text, link_chars, owner.zone, owner.doubted, prose)
+            parts, link_chars, owner = [], 0, None
         if tag == "br":
             parts.append(" ")
         elif closing:
@@ -119,25 +152,42 @@ def split_blocks(html: str) -> Iterator[Block]:
             elements.open(tag, attributes.lower())
 
 
-def _zone(around: int, tag: str, attributes: str) -> tuple[int, bool]:
-    """The zone inside an element, and whether it is the main text's own header, of which only headings count."""
-    hidden, names = _read_attributes(attributes) if attributes else (False, frozenset())
+def _zone(parent: _Element, tag: str, attributes: str) -> tuple[int, bool]:
+    """The zone inside an element, and whether it is in doubt."""
+    hidden, says = _read_attributes(attributes) if attributes else (False, frozenset())
     if tag in ("html", "body"):
-        return around, False
+        return parent.zone, parent.doubted
     if hidden:
         return FURNITURE, False
     if tag == "main":
-        return max(around, MAIN), False
-    if furniture := (names & FURNITURE_NAMES) | ({tag} & FURNITURE_TAGS):
-        return (around, True) if furniture == {"header"} and around >= MAIN else (FURNITURE, False)
+        return max(parent.zone, MAIN), False
+    # An article's own header holds its headline and its lead, and some sites wrap the whole page in a form.
+    if "header" in {tag, *says} and parent.zone >= MAIN or tag == "form" and parent.zone == PAGE:
+        return parent.zone, True
+    if tag in FURNITURE_TAGS or says & {"furniture", "header"} and "content" not in says:
+        return FURNITURE, False
     if tag == "article":
-        return ARTICLE if around >= PAGE else BURIED, False
-    return MAIN if around == PAGE and tag in BLOCK_TAGS and names & CONTENT_NAMES else around, False
+        return ARTICLE if parent.zone >= PAGE else BURIED, False
+    if parent.zone == PAGE and tag in BLOCK_TAGS and "content" in says:
+        return MAIN, False
+    return parent.zone, parent.doubted or "doubt" in says
 
 
-def _read_attributes(attributes: str) -> tuple[bool, frozenset[str]]:
-    """Whether an element is hidden, and the words that name it."""
+def _read_attributes(attributes: str) -> tuple[bool, frozenset[str | None]]:
+    """Whether an element is hidden, and what each of its names says."""
     values = dict(_ATTRIBUTE.findall(attributes))
     names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
     hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-    return hidden, frozenset(re.findall("[a-z]+", _DESCRIPTIVE_NAME.sub("", names)))
+    return hidden, frozenset(map(_meaning, _DESCRIPTIVE_NAME.sub("", names).split()))
+
+
+def _meaning(name: str) -> str | None:
+    """A compound name is what its last word says: `site-footer` is furniture, but `side-effects` only raises doubt."""
+    words = re.findall("[a-z]+", name)
+    telling = [word for word in words if word not in LAYOUT_NAMES]
+    has_content = not CONTENT_NAMES.isdisjoint(words)
+    if FURNITURE_NAMES.isdisjoint(words):
+        return "content" if has_content else None
+    if telling[-1] == "header":
+        return "header"
+    return "furniture" if (words if has_content else telling)[-1] in FURNITURE_NAMES else "doubt"

@@ -2,16 +2,19 @@
 
 The first pass labels each block by its length, stop-word density and link density: good (`g`), near-good
 (`n`), short (`s`) or bad (`b`). In the second, the undecided `n` and `s` inherit from their nearest decided
-neighbours. Both passes are column expressions over a page's blocks, so nothing is shuffled.
+neighbours. Markup only moves a label by one step. Both passes are column expressions over all of a page's
+blocks, so nothing is shuffled.
 """
 
+import re
 from collections.abc import Set
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from strandline.llm.html_blocks import PAGE, split_blocks
+from strandline.llm.html_blocks import ARTICLE, BURIED, PAGE, Block, split_blocks
 
 SHORT_CHARS = 70
 LONG_CHARS = 200
@@ -19,6 +22,9 @@ LOW_STOP_DENSITY = 0.15
 HIGH_STOP_DENSITY = 0.2
 MAX_LINK_DENSITY = 0.4
 
+# A short marked article is only a teaser if another part of its page has so many times its text.
+TEASER_RATIO = 4
+
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
     """
@@ -29,94 +35,125 @@ STOP_WORDS = frozenset(
     """.split()
 )
 
-_BLOCK = "text string, link_chars int, zone int, prose boolean, n_chars int, stop_density double"
+# No list knows every language. Words of two letters are function words in most, and those of three in other
+# alphabets. Scripts without spaces show running text by their commas and full stops.
+_UNLISTED_STOP = re.compile(r"[^\W\d_]{1,2}|[\u0370-\u1fff]{3}|.*[、。，].*")
+
+_BLOCK = {
+    "text": pa.string(),
+    "link_chars": pa.int32(),
+    "zone": pa.int32(),
+    "doubted": pa.bool_(),
+    "prose": pa.bool_(),
+    "part_chars": pa.int32(),
+    "n_chars": pa.int32(),
+    "stop_density": pa.float64(),
+}
+
+# A block by its measures alone: mostly `l`inks, `g`ood, a `c`opyright line, `n`ear-good, `s`hort or `k`eywords.
+_MEASURE = f"""CASE WHEN block.link_chars > {MAX_LINK_DENSITY} * block.n_chars THEN 'l'
+                    WHEN block.n_chars >= {LONG_CHARS} AND block.stop_density >= {HIGH_STOP_DENSITY} THEN 'g'
+                    WHEN block.n_chars < {LONG_CHARS} AND contains(block.text, '©') THEN 'c'
+                    WHEN block.n_chars < {SHORT_CHARS} THEN 's'
+                    WHEN block.stop_density >= {LOW_STOP_DENSITY} THEN 'n'
+                    ELSE 'k' END"""
+
+# Its first label, once a `hint` of -1, 0 or 1 has had its say.
+_FIRST_LABEL = """CASE block.measure
+    WHEN 'g' THEN 'g'
+    WHEN 'n' THEN substr('sng', 2 + block.hint, 1)
+    WHEN 's' THEN substr(if(block.prose, 'sng', 'ssn'), 2 + block.hint, 1)
+    WHEN 'k' THEN if(block.prose AND block.hint >= 0, 'n', 'b')
+    WHEN 'l' THEN if(block.prose AND block.hint > 0, 'n', 'b')
+    ELSE 'b' END"""
 
 
 def extract_main_text(pages: DataFrame, stop_words: Set[str] = STOP_WORDS) -> DataFrame:
     """For every row of `pages`: `page_id`, `url`, the main `text` of its `html`, and that text's `blocks`.
 
-    Where a page marks its article, the marks count as good neighbours of the blocks in there. The other blocks
-    are judged by the rules for an unmarked page, so a story survives beside a marked teaser.
+    Where a page marks its story, the blocks in there get the benefit of the doubt and the others lose it. A name
+    that merely sounds like furniture takes that benefit away, but never costs a good block its place.
     The text is the good blocks in page order, joined by one space.
 
     Null or empty HTML, or a page of furniture alone, gives an empty text. Pages of any length and depth are
     read whole. Every input row gives one row, also if it repeats or its id or address is null; an empty table
     gives none. Other columns are ignored.
     """
-    has_own_words = f"block.link_chars <= {MAX_LINK_DENSITY} * block.n_chars OR block.prose AND block.zone > {PAGE}"
-    best_zone = F.expr(f"array_max(filter(blocks, block -> {has_own_words}).zone)")
-    near_good_chars = "aggregate(filter(pairs, pair -> pair.outside = 'n').blocks.n_chars, 0L, (sum, n) -> sum + n)"
-    marked_chars = "aggregate(filter(blocks, block -> block.zone = mark).n_chars, 0L, (sum, n) -> sum + n)"
-    nothing_better = F.expr(f"NOT array_contains(outside, 'g') AND {near_good_chars} > {marked_chars}")
-    is_good = "if(pair.blocks.zone = mark, pair.inside, pair.outside) = 'g'"
+    measured = pages.select("page_id", "url", _measured_blocks(F.col("html"), stop_words).alias("blocks"))
     return (
-        pages.select("page_id", "url", _measured_blocks(F.col("html"), stop_words).alias("blocks"))
-        .withColumn("zone", F.explode(F.array(best_zone)))
-        .withColumn("blocks", F.expr(f"filter(blocks, block -> block.zone >= least(zone, {PAGE}))"))
-        .withColumn("mark", F.expr(f"nullif(zone, {PAGE})"))
-        .withColumn("inside", F.transform("blocks", lambda block: _first_label(block, marked=True)))
-        .withColumn("outside", F.transform("blocks", lambda block: _first_label(block, marked=False)))
-        .withColumn("pairs", F.arrays_zip("blocks", "outside"))
-        .withColumn("inside", _inherit(F.array_join("inside", ""), edge="g", lenient=F.lit(True)))
-        .withColumn("outside", _inherit(F.array_join("outside", ""), edge="b", lenient=nothing_better))
-        .withColumn("blocks", F.expr(f"filter(arrays_zip(blocks, inside, outside), pair -> {is_good}).blocks.text"))
+        _with_hints(_with_field(measured, "measure", _MEASURE))
+        .withColumn("labels", F.expr(f"array_join(transform(blocks, block -> {_FIRST_LABEL}), '')"))
+        .withColumn("labels", _inherit(F.col("labels")))
+        .withColumn("blocks", F.expr("filter(arrays_zip(blocks, labels), pair -> pair.labels = 'g').blocks.text"))
         .select("page_id", "url", F.array_join("blocks", " ").alias("text"), "blocks")
     )
 
 
-def _measured_blocks(html: Column, stop_words: Set[str]) -> Column:
-    fields = {
-        "text": pa.string(),
-        "link_chars": pa.int32(),
-        "zone": pa.int32(),
-        "prose": pa.bool_(),
-        "n_chars": pa.int32(),
-        "stop_density": pa.float64(),
+def stop_density(text: str, stop_words: Set[str] = STOP_WORDS) -> float:
+    """The share of a block's words that are function words."""
+    words = text.lower().split()
+    others = [word for word in words if word not in stop_words]
+    unlisted = sum(bool(_UNLISTED_STOP.fullmatch(word)) for word in others if len(word) < 3 or not word.isascii())
+    return (len(words) - len(others) + unlisted) / len(words)
+
+
+def _with_hints(pages: DataFrame) -> DataFrame:
+    """Weigh each block's markup against the rest of its page, as its `hint`.
+
+    Teasers, articles inside furniture and doubted scraps are taken out here, so that they sway no neighbour. Markup
+    that would cost a page all its content is not heeded.
+    """
+    is_content = f"block.measure = 'g' OR block.zone != {PAGE} AND (block.prose OR block.measure != 'l')"
+    has_content = f"exists(blocks, block -> block.zone >= {PAGE} AND NOT block.doubted AND ({is_content}))"
+    unmarked_prose = f"filter(blocks, block -> block.zone = {PAGE} AND block.measure IN ('g', 'n')).n_chars"
+    largest = f"""greatest(aggregate({unmarked_prose}, 0L, (sum, n) -> sum + n),
+                           array_max(filter(blocks, block -> block.zone > {PAGE}).part_chars))"""
+    is_minor = f"block.part_chars < least({LONG_CHARS}, largest / {TEASER_RATIO})"
+    in_story = f"block.zone != {PAGE} AND NOT {is_minor}"
+    is_aside = f"""block.zone = {BURIED} AND has_content OR block.zone = {ARTICLE} AND {is_minor}
+                   OR block.doubted AND heeds_doubt AND block.measure = 's' AND NOT block.prose"""
+    by_place = f"if({in_story}, 1, -int(has_story AND block.zone = {PAGE}))"
+    # Exploding one element has a figure computed once for the page, and not again for each of its blocks.
+    figures = {
+        "has_content": has_content,
+        "heeds_doubt": "has_content OR NOT array_contains(blocks.measure, 'g')",
+        "largest": largest,
+        "has_story": f"exists(blocks, block -> block.zone > {PAGE} AND {in_story} AND ({is_content}))",
     }
+    for name, figure in figures.items():
+        pages = pages.withColumn(name, F.expr(f"explode(array({figure}))"))
+    pages = pages.withColumn("blocks", F.expr(f"filter(blocks, block -> NOT ({is_aside}))"))
+    return _with_field(pages, "hint", f"greatest({by_place} - int(block.doubted AND heeds_doubt), -1)")
 
-    def stop_density(text: str) -> float:
-        words = text.lower().split()
-        return sum(map(stop_words.__contains__, words)) / len(words)
 
-    @F.arrow_udf(f"array<struct<{_BLOCK}>>")
+def _measured_blocks(html: Column, stop_words: Set[str]) -> Column:
+    kind = pa.list_(pa.struct(_BLOCK))
+
+    def measured(block: Block) -> tuple:
+        return *block, len(block.text), stop_density(block.text, stop_words)
+
+    @F.arrow_udf(from_arrow_type(kind))
     def measure_blocks(pages: pa.Array) -> pa.Array:
-        measured = (
-            [(*block, len(block.text), stop_density(block.text)) for block in split_blocks(page.as_py() or "")]
-            for page in pages
-        )
-        return pa.array(measured, pa.list_(pa.struct(fields)))
+        blocks = (split_blocks(page.as_py() or "") for page in pages)
+        return pa.array(([measured(block) for block in own] for own in blocks), kind)
 
     return measure_blocks(html)
 
 
-def _first_label(block: Column, marked: bool) -> Column:
-    """A block's label from its own measures, as one of the `marked` article or as one of the rest of the page.
-
-    A block of the other part is `s`, which sways no neighbour. Inside the article, doubt never makes a block bad.
-    Outside it, a lesser mark such as `<main>` makes a near-good block good.
-    """
-    in_article = block.zone.eqNullSafe(F.col("mark"))
-    linked = F.when((in_article | (block.zone > PAGE)) & block.prose, "s").otherwise("b")
-    near_good = F.when(block.zone > PAGE, "g").otherwise("n")
-    return (
-        F.when(in_article != marked, "s")
-        .when(block.link_chars > MAX_LINK_DENSITY * block.n_chars, linked)
-        .when((block.n_chars >= LONG_CHARS) & (block.stop_density >= HIGH_STOP_DENSITY), "g")
-        .when(~in_article & block.text.contains("©"), "b")
-        .when(block.prose | (block.n_chars >= SHORT_CHARS) & (block.stop_density >= LOW_STOP_DENSITY), near_good)
-        .when(in_article | (block.n_chars < SHORT_CHARS), "s")
-        .otherwise("b")
-    )
+def _with_field(pages: DataFrame, name: str, value: str) -> DataFrame:
+    """Give each of a page's `blocks` one more field, by SQL on `block`."""
+    values = F.expr(f"transform(blocks, block -> {value})")
+    return pages.withColumn("blocks", F.zip_with("blocks", values, lambda block, own: block.withField(name, own)))
 
 
-def _inherit(labels: Column, edge: str, lenient: Column) -> Column:
+def _inherit(labels: Column) -> Column:
     """Decide every `n` and `s` in a string of labels, and return them as an array.
 
     They are good between two good blocks and bad between two bad ones. Between a good and a bad one, the
-    near-good block nearest to the bad one is the last that is good. The page's edges are bad and an article's
-    are good. Near-good is good enough where `lenient`: in an article, and where a page has nothing better.
+    near-good block nearest to the bad one is the last that is good. The page's edges are bad. Near-good is
+    good enough where a page has nothing better.
     """
-    promoted = F.when(lenient, F.translate(labels, "n", "g")).otherwise(labels)
+    promoted = F.when(labels.contains("g"), labels).otherwise(F.translate(labels, "n", "g"))
 
     def decide(stretch: Column) -> Column:
         trailing = F.length(F.ltrim(stretch, F.lit("s")))
@@ -124,5 +161,5 @@ def _inherit(labels: Column, edge: str, lenient: Column) -> Column:
         runs = (("b", F.length(stretch) - trailing), ("g", good), ("b", trailing - good))
         return F.concat(*(F.repeat(F.lit(label), count) for label, count in runs))
 
-    decided = F.array_join(F.transform(F.split(F.concat(F.lit(edge), promoted, F.lit(edge)), "b"), decide), "b")
-    return F.split(F.substring(decided, 2, F.length(labels)), "")
+    decided = F.array_join(F.transform(F.split(promoted, "b"), decide), "b")
+    return F.split(decided, "")

@@ -1,5 +1,6 @@
 """The pages here are made up for the tests."""
 
+import random
 import re
 from collections import Counter
 from html import unescape
@@ -27,7 +28,7 @@ CASES = [
     ("<article><h1>A &amp; B</h1><p>x&lt;y&#33; <b>bo</b>ld<br>new\n\t line&nbsp;end", "A & B x<y! bold new line end"),
     ('<title>T</title><script>a="</p><article>"</script><style>p{}</style><article>1 < 2<!-- <p>no -->', "1 < 2"),
     ('<article><p title="a>b">One</p><div class="ad-slot">Buy</div><P>Two<span hidden>x</span></article>', "One Two"),
-    (f"<article><p>Body</p>{LINKS}<form><p>Mail</form></article><div>{GOOD}</div>", f"Body {GOOD}"),
+    (f"<article><p>{NEAR}</p>{LINKS}<form><p>Mail</form></article><div>{GOOD}</div>", f"{NEAR} {GOOD}"),
     (f'<article>Body</article><section id="comments"><article><p>{GOOD}</article></section>', "Body"),
     ("<header><h1>Site</h1></header><article><header><h1>Title</h1>by me</header>Body</article>", "Title Body"),
     ('<article><p class="notice">Cookies<p>See <a href="/r">the whole long report</a>', "See the whole long report"),
@@ -54,19 +55,72 @@ def test_block_rules_on_marked_unmarked_and_odd_pages(spark):
     assert found == Counter((page_id, url, text) for page_id, url, _, text in rows)
 
 
-def test_a_story_survives_beside_a_marked_teaser(spark):
+def test_a_story_survives_and_a_marked_teaser_beside_it_goes(spark):
     teaser = "<article><p>Read next</p></article>"
     cases = [
-        (f"<main><h1>Title</h1><p>{GOOD}</p></main>{teaser}", f"Title {GOOD} Read next"),
-        (f"<main><p>Brief.</p>{teaser}<div>{KEYWORDS}</div></main>", "Brief. Read next"),
-        (f"{teaser}{LINKS}<div>{GOOD}</div><div>{NEAR}</div><div>Top</div>", f"Read next {GOOD} {NEAR}"),
-        (f"<div><p>{NEAR}</p><p>{NEAR}</p></div>{LINKS}{teaser}", f"{NEAR} {NEAR} Read next"),
+        (f"<main><h1>Title</h1><p>{GOOD}</p></main>{teaser}", f"Title {GOOD}"),
+        (f"<main><p>Brief.</p>{teaser}<div>{KEYWORDS}</div></main>", "Brief."),
+        (f"{teaser}{LINKS}<div>{GOOD}</div><div>{NEAR}</div><div>Top</div>", f"{GOOD} {NEAR}"),
+        (f"<div><p>{NEAR}</p><p>{NEAR}</p></div>{LINKS}{teaser}", f"{NEAR} {NEAR}"),
         (f"<p>Welcome</p><article><p>{GOOD}</p></article><div>{NEAR}</div>", GOOD),
     ]
     pages = spark.createDataFrame([(n, "u", html) for n, (html, _) in enumerate(cases)], PAGES)
     assert [row.text for row in sorted(extract_main_text(pages).collect())] == [text for _, text in cases]
 
 
+def test_a_name_that_sounds_like_furniture_loses_no_article_and_an_article_keeps_no_junk(spark):
+    russian = " ".join(["Мы шли по реке весь день, и к вечеру он сказал, что до дома уже не далеко."] * 3)
+    chinese = "我们沿着河走了一整天，傍晚才到家。" * 12
+    story, plain = f"<h1>Title</h1><p>{GOOD}</p>", f"Title {GOOD}"
+    cases = [
+        (f'<article class="post comments-open">{story}</article>', plain),
+        (f'<div class="content-sidebar-wrap"><article>{story}</article><aside>{GOOD}</aside></div>', plain),
+        (f'<div class="content-sidebar-wrap"><div>{story}</div><div id="sidebar">{GOOD}</div></div>', plain),
+        (f'<form id="page">{LINKS}<div class="content">{story}</div><div>Send</div></form>', plain),
+        (f"<form>{LINKS}<div>{story}</div><div>Send</div></form>", plain),
+        (f"<div>{story}</div><form><p>Your mail address</p></form>", plain),
+        (f'<article>{story}<section id="side-effects"><h2>Risks</h2><li>Nausea</section>', f"{plain} Risks Nausea"),
+        (f"<article><header><h1>A</h1><div>by me</div><p>Lead.</p></header><p>{GOOD}</article>", f"A Lead. {GOOD}"),
+        (f"{LINKS}<div>{russian}</div><div>Наверх</div>", russian),
+        (f"{LINKS}<div>{chinese}</div><div>返回</div>", chinese),
+        (f"<article>{story}<div>{KEYWORDS}</div><p>{NEAR}</p><p>© 2020 Site</p></article>", f"{plain} {NEAR}"),
+        (f"<article>{story}{LINKS}<p>{KEYWORDS}</p></article>", plain),
+        (f'<article>{story}<div class="entry-footer">Filed</div></article><ol class="comment-list"><li>{GOOD}', plain),
+        (f'<div class="sidebar"><article>{story}</article></div>', plain),
+        (f'<div class="ad">{GOOD}</div><article></article><footer><p>{GOOD}</footer>', ""),
+    ]
+    pages = spark.createDataFrame([(n, "u", html) for n, (html, _) in enumerate(cases)], PAGES)
+    assert [row.text for row in sorted(extract_main_text(pages).collect())] == [text for _, text in cases]
+
+
+def test_both_passes_equal_a_plain_version(spark):
+    # Each piece with its first label on an unmarked page, and inside an article.
+    pieces = {
+        f"<div>{GOOD}</div>": "gg",
+        f"<div>{NEAR}</div>": "ng",
+        "<div>Short</div>": "sn",
+        "<p>Brief.</p>": "ng",
+        f"<p>{KEYWORDS}</p>": "nn",
+        f"<div>{KEYWORDS}</div>": "bb",
+        "<p>© Someone</p>": "bb",
+        LINKS: "bb",
+    }
+
+    def is_good(labels, at):
+        sides = labels[:at][::-1] + "b", labels[at + 1 :] + "b"
+        decided, nearest = ([side.lstrip(skipped)[0] for side in sides] for skipped in ("ns", "s"))
+        return {"g": True, "b": False, "n": "g" in decided, "s": "g" in decided and "b" not in nearest}[labels[at]]
+
+    rng, rows, expected = random.Random(9), [], []
+    for page_id in range(600):
+        chosen, marked = rng.choices(list(pieces), k=rng.randint(1, 9)), page_id % 2
+        labels = "".join(pieces[piece][marked] for piece in chosen)
+        labels = labels if "g" in labels else labels.replace("n", "g")
+        rows.append((page_id, "u", "<article>" * marked + "".join(chosen)))
+        expected.append([re.sub("<.*?>", "", piece) for at, piece in enumerate(chosen) if is_good(labels, at)])
+    assert [row.blocks for row in sorted(extract_main_text(spark.createDataFrame(rows, PAGES)).collect())] == expected
+
+
 def test_the_query_returns_each_article(spark, corpus_dir):
     expected = Counter()
     for page_id, url, html in stored(corpus_dir, "pages", "page_id", "url", "html"):
