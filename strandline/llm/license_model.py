@@ -1,4 +1,4 @@
-"""The licence classifier: a sparse multinomial logistic regression over the n-grams of notice templates."""
+"""The licence classifier: one sparse logistic regression per family, over the n-grams of notice templates."""
 
 import random
 import re
@@ -11,6 +11,7 @@ import numpy as np
 from strandline.kernels.batches import run_starts
 
 UNKNOWN = "unknown"
+NO_GRANT = "proprietary"
 
 # The usual wordings by which a work declares its licence, and the openings of the short licences themselves.
 TEMPLATES = {
@@ -34,6 +35,7 @@ TEMPLATES = {
     "ISC": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee",
         "Licensed under the ISC License.",
+        "SPDX-License-Identifier: ISC",
     ),
     "GPL": (
         "This work is licensed under the GNU General Public License.",
@@ -80,7 +82,7 @@ TEMPLATES = {
         "This is free and unencumbered software released into the public domain.",
         "This work is dedicated to the public domain under CC0 1.0.",
     ),
-    "proprietary": (
+    NO_GRANT: (
         "All rights reserved.",
         "Unauthorized copying of this file, via any medium, is strictly prohibited.",
     ),
@@ -105,12 +107,15 @@ FILLERS = frozenset("a all and any are as by for in into is of or the this to wi
 
 VARIANTS_PER_TEMPLATE = 60
 STEPS = 600
-L1_PENALTY = 1e-4
+L1_PENALTY = 2e-4
 
 
 @dataclass(frozen=True)
 class LicenseModel:
-    """Calibrated logits: a row of `weights` by feature and a bias for each of `families`; the first is unknown."""
+    """Calibrated log-odds: a row of `weights` by feature and a bias for each of `families`.
+
+    Families are judged apart, so a paragraph can have several. The first is unknown, which says that it has none.
+    """
 
     families: list[str]
     weights: np.ndarray
@@ -145,20 +150,20 @@ def fit_license_model(vocabulary: Vocabulary, background: Iterable[Sequence[int]
     """
     rng = random.Random(seed)
     families = [UNKNOWN, *dict.fromkeys(family for family, _ in vocabulary.templates)]
-    examples = [*_variants(vocabulary, rng), *((UNKNOWN, features) for features in background)]
+    examples = [*_variants(vocabulary, rng), *(({UNKNOWN}, features) for features in background)]
     rng.shuffle(examples)
     inputs = np.zeros((len(examples), len(vocabulary.features)), bool)
     for row, (_, features) in enumerate(examples):
         inputs[row, features] = True
-    labels = np.array([families.index(family) for family, _ in examples])
+    labels = np.array([[family in own for family in families] for own, _ in examples], np.float32)
 
     held = len(examples) // 4
-    weights, biases = _regress(inputs[held:], np.eye(len(families), dtype=np.float32)[labels[held:]])
+    weights, biases = _regress(inputs[held:], labels[held:])
     logits, to_unknown = inputs[:held] @ weights + biases, np.eye(len(families))[0]
 
     def log_loss(setting: tuple[float, float]) -> float:
         sharpness, shift = setting
-        return -np.log(_softmax(sharpness * logits + shift * to_unknown)[np.arange(held), labels[:held]]).mean()
+        return np.logaddexp(0, (1 - 2 * labels[:held]) * (sharpness * logits + shift * to_unknown)).mean()
 
     sharpness, shift = min(product(np.geomspace(0.5, 2, 13), np.linspace(-2, 2, 17)), key=log_loss)
     return LicenseModel(families, sharpness * weights.T, sharpness * biases + shift * to_unknown)
@@ -168,20 +173,21 @@ def _is_telling(word: str) -> bool:
     return word not in FILLERS and not word.isdigit()
 
 
-def _variants(vocabulary: Vocabulary, rng: random.Random) -> Iterator[tuple[str, list[int]]]:
-    """Templates with some words replaced and stray ones around them; as unknown, lookalikes and shuffled scraps."""
+def _variants(vocabulary: Vocabulary, rng: random.Random) -> Iterator[tuple[set[str], list[int]]]:
+    """Templates, alone and in pairs, with words replaced and stray ones added; as unknown, lookalikes and scraps."""
 
     def damaged(words: Sequence[str]) -> list[int]:
-        strays = rng.choices(vocabulary.words, k=rng.randrange(3))
+        strays = rng.choices(vocabulary.words, k=rng.choice((0, 1, 2, 8)))
         return vocabulary.encode([*strays, "", *(word if rng.random() > 0.06 else "" for word in words)])
 
     for _ in range(VARIANTS_PER_TEMPLATE):
         for family, words in vocabulary.templates:
-            yield family, damaged(words)
+            other, more = rng.choice(vocabulary.templates) if rng.random() < 0.4 else (family, [])
+            yield {family, other}, damaged([*words, "", *more])
             if rng.random() < 0.3:
-                yield UNKNOWN, damaged(rng.sample(words, min(len(words) - 1, 3)))
+                yield {UNKNOWN}, damaged(rng.sample(words, min(len(words) - 1, 3)))
         for text in LOOKALIKES:
-            yield UNKNOWN, damaged(split_words(text))
+            yield {UNKNOWN}, damaged(split_words(text))
 
 
 def _regress(inputs: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -194,7 +200,7 @@ def _regress(inputs: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.nd
     example_starts, examples = run_starts(examples), examples[by_feature]
     weights = ahead = np.zeros((targets.shape[1], present.shape[1]), np.float32)
     for step in range(STEPS):
-        errors = _softmax(np.add.reduceat(ahead.take(features, axis=1), example_starts, axis=1).T) - targets
+        errors = _sigmoid(np.add.reduceat(ahead.take(features, axis=1), example_starts, axis=1).T) - targets
         moved = ahead.copy()
         moved[:, used] -= np.add.reduceat(errors.T.take(examples, axis=1), feature_starts, axis=1) / len(inputs)
         moved[:, :-1] -= np.clip(moved[:, :-1], -L1_PENALTY, L1_PENALTY)
@@ -202,6 +208,5 @@ def _regress(inputs: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.nd
     return weights[:, :-1].T, weights[:, -1]
 
 
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    masses = np.exp(logits - logits.max(axis=1, keepdims=True))
-    return masses / masses.sum(axis=1, keepdims=True)
+def _sigmoid(logits: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(logits / 2)) / 2

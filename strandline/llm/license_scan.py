@@ -1,7 +1,7 @@
 """Find licence notices with a trained paragraph classifier. The corpus meets built-in Spark functions only.
 
-A paragraph's features are the model's n-grams that it holds. The regression names a licence family or calls it
-unknown, and a family stands only if the paragraph also holds most word pairs of one of its templates.
+A paragraph's features are the model's n-grams that it holds. The regression names its licence families or calls
+it unknown, and a family stands only if the paragraph also holds most word pairs of one of its templates.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strandline.llm.corpus import DOC_KEY, constant_rows, with_findings
-from strandline.llm.license_model import TEMPLATES, UNKNOWN, LicenseModel, Vocabulary, fit_license_model
+from strandline.llm.license_model import NO_GRANT, TEMPLATES, UNKNOWN, LicenseModel, Vocabulary, fit_license_model
 from strandline.runtime import materialize
 
 MIN_PROBABILITY = 0.5
@@ -20,21 +20,31 @@ MIN_TEMPLATE_SHARE = 0.6
 MAX_BACKGROUND_PARAGRAPHS = 2000
 MAX_BACKGROUND_SHARE = 0.25
 
+# A line that is blank or holds only the marks of a comment. A single line end is part of a wrapped paragraph.
+PARAGRAPH_BREAK = r"\n[ \t\r#*/;-]*+\n"
+
+# A clause that denies a licence, from the negation up to the next stop, comma or contrast. It gives no features.
+DENIAL = (
+    r"(?:\bnot|n't|\bnever|\bno longer|\bneither)\W{1,9}(?:be(?:en)?\W{1,9})?"
+    r"(?:licensed|released|distributed|available|covered|subject|governed|dedicated|under)\b"
+    r"(?s:.{0,200}?)(?=[.;,]\s|\sbut\s|$)"
+)
+
 
 def find_notices(
     docs: DataFrame,
     templates: Mapping[str, Sequence[str]] = TEMPLATES,
-    paragraph_break: str = "\n",
+    paragraph_break: str = PARAGRAPH_BREAK,
     max_background: int = MAX_BACKGROUND_PARAGRAPHS,
 ) -> DataFrame:
-    """One row per paragraph of `docs` (`doc_id`, `text`) to which the classifier gives a family of `templates`.
+    """One row for each family of `templates` that the classifier gives a paragraph of `docs` (`doc_id`, `text`).
 
     Returns the key `doc`, `paragraph` (from 0), `family`, its calibrated `probability`, `template_share` (the most
-    that it holds of one template of the family) and `confirmed`. Of equally likely families the last by name
-    wins. `paragraph_break` is a regular expression; for hard-wrapped files pass one that matches blank lines.
+    that it holds of one template of the family) and `confirmed`. A family must be likelier than not, and
+    likelier than that the paragraph is unknown. `paragraph_break` is a regular expression.
     """
     vocabulary = Vocabulary(templates)
-    paragraphs = materialize(_paragraph_features(docs, vocabulary, paragraph_break))
+    paragraphs = materialize(paragraph_features(docs, vocabulary, paragraph_break))
     background = (
         paragraphs.where(_template_share(vocabulary) <= MAX_BACKGROUND_SHARE)
         .orderBy(F.xxhash64("doc", "paragraph"))
@@ -42,28 +52,30 @@ def find_notices(
     )
     model = fit_license_model(vocabulary, (row.features for row in background.select("features").collect()))
     return (
-        _classify(paragraphs, model)
-        .where(F.col("family") != UNKNOWN)
+        classify_paragraphs(paragraphs, model)
+        .where(f"probability >= {MIN_PROBABILITY} AND probability > unknown_probability")
         .withColumn("template_share", _template_share(vocabulary, F.col("family")))
-        .withColumn("confirmed", F.expr(f"probability >= {MIN_PROBABILITY} AND template_share >= {MIN_TEMPLATE_SHARE}"))
-        .drop("features")
+        .withColumn("confirmed", F.col("template_share") >= MIN_TEMPLATE_SHARE)
+        .drop("features", "unknown_probability")
     )
 
 
 def scan_licenses(docs: DataFrame, **options: object) -> DataFrame:
-    """For every row of `docs`: `doc_id`, its likeliest confirmed `license` with that notice's `paragraph`,
+    """For every row of `docs`: `doc_id`, its leading confirmed `license` with that notice's `paragraph`,
     `probability` and `template_share`, all its `families` (sorted, comma-joined) and `n_notices`.
 
     Without a confirmed notice, as in a null or empty text, the licence is `unknown` and the notice's columns are
-    null. Of equally likely notices the first wins. Texts of any length are read whole. Every input row gives one
-    row, also if it repeats or its id is null; an empty table gives none. Other columns are ignored.
+    null. A grant leads a mere reservation of rights, and then the likelier notice leads; of equally likely ones the
+    first, and then the first family by name. Texts of any length are read whole. Every input row gives one row,
+    also if it repeats or its id is null; an empty table gives none. Other columns are ignored.
     """
+    lead = f"(family = '{NO_GRANT}', -probability, paragraph, family)"
     summaries = (
         find_notices(docs, **options)
         .where("confirmed")
         .groupBy("doc")
         .agg(
-            F.expr("max_by(struct(family, paragraph, probability, template_share), (probability, -paragraph)) AS best"),
+            F.expr(f"min_by(struct(family, paragraph, probability, template_share), {lead}) AS best"),
             F.expr("array_join(sort_array(collect_set(family)), ',') AS families"),
             F.count("*").alias("n_notices"),
         )
@@ -79,16 +91,17 @@ def scan_licenses(docs: DataFrame, **options: object) -> DataFrame:
     )
 
 
-def _paragraph_features(docs: DataFrame, vocabulary: Vocabulary, paragraph_break: str) -> DataFrame:
+def paragraph_features(docs: DataFrame, vocabulary: Vocabulary, paragraph_break: str = PARAGRAPH_BREAK) -> DataFrame:
     """The sorted `features` of each paragraph that has any. One without can match no template, and is unknown."""
     entries = [{"gram": gram, "feature": feature} for gram, feature in vocabulary.features.items()]
     features = docs.sparkSession.range(1, numPartitions=1).select(
         F.inline(constant_rows(entries, "gram: string, feature: int"))
     )
+    affirmed = F.regexp_replace(F.lower("text"), DENIAL, "not")
     return (
         docs.select(F.expr(DOC_KEY).alias("doc"), F.split("text", paragraph_break).alias("paragraphs"))
         .selectExpr("doc", "posexplode_outer(paragraphs) AS (paragraph, text)")
-        .select("doc", "paragraph", F.split(F.lower("text"), r"[^\p{L}\p{N}]+").alias("words"))
+        .select("doc", "paragraph", F.split(affirmed, r"[^\p{L}\p{N}]+").alias("words"))
         .selectExpr("*", "posexplode_outer(words) AS (position, word)")
         .withColumn("next", F.get("words", F.col("position") + 1))
         .where(F.col("word").isin(vocabulary.words) | F.col("next").isin(vocabulary.words))
@@ -99,21 +112,8 @@ def _paragraph_features(docs: DataFrame, vocabulary: Vocabulary, paragraph_break
     )
 
 
-def _template_share(vocabulary: Vocabulary, family: Column | None = None) -> Column:
-    """The largest share of one template's word pairs that `features` holds, over one family or all."""
-    entries = [{"family": name, "pairs": vocabulary.encode_pairs(words)} for name, words in vocabulary.templates]
-    templates = constant_rows(entries, "family: string, pairs: array<int>")
-    if family is not None:
-        templates = F.filter(templates, lambda template: template.family == family)
-
-    def share(template: Column) -> Column:
-        return F.try_divide(F.size(F.array_intersect("features", template.pairs)), F.size(template.pairs))
-
-    return F.array_max(F.transform(templates, share))
-
-
-def _classify(paragraphs: DataFrame, model: LicenseModel) -> DataFrame:
-    """Add the likeliest `family` and its `probability`."""
+def classify_paragraphs(paragraphs: DataFrame, model: LicenseModel) -> DataFrame:
+    """Each of `paragraph_features` once per `family`, with its `probability` and the `unknown_probability`."""
     entries = [
         {"family": family, "bias": bias, "weights": weights}
         for family, bias, weights in zip(model.families, model.biases, model.weights.round(3).tolist(), strict=True)
@@ -121,13 +121,24 @@ def _classify(paragraphs: DataFrame, model: LicenseModel) -> DataFrame:
 
     def scored(entry: Column) -> Column:
         logit = F.aggregate("features", entry.bias, lambda total, feature: total + entry.weights[feature])
-        return F.struct(logit.alias("logit"), entry.family.alias("family"))
+        return F.struct(entry.family.alias("family"), (1 / (1 + F.exp(-logit))).alias("probability"))
 
     classes = constant_rows(entries, "family: string, bias: double, weights: array<double>")
-    total_odds = "aggregate(logits, 0D, (total, class) -> total + exp(class.logit - best.logit))"
+    families = f"inline(slice(scores, 2, {len(entries) - 1}))"
     # Exploding one element keeps the optimizer from copying the model into every filter that follows.
-    return (
-        paragraphs.withColumn("logits", F.explode(F.array(F.transform(classes, scored))))
-        .withColumn("best", F.array_max("logits"))
-        .selectExpr(*paragraphs.columns, "best.family", f"1 / {total_odds} AS probability")
+    return paragraphs.withColumn("scores", F.explode(F.array(F.transform(classes, scored)))).selectExpr(
+        *paragraphs.columns, families, "scores[0].probability AS unknown_probability"
     )
+
+
+def _template_share(vocabulary: Vocabulary, family: Column | None = None) -> Column:
+    """The largest share of one template's word pairs that `features` holds, over one family or all."""
+    entries = [{"family": name, "pairs": vocabulary.encode_pairs(words)} for name, words in vocabulary.templates]
+    templates = constant_rows(entries, "family: string, pairs: array<int>")
+    if family is not None:
+        templates = F.filter(templates, lambda template: template.family == family)
+
+    def share(template: Column) -> Column:
+        return F.try_divide(F.size(F.array_intersect("features", template.pairs)), F.size(template.pairs))
+
+    return F.array_max(F.transform(templates, share))

@@ -1,10 +1,14 @@
 import random
+import textwrap
+from itertools import pairwise
+from math import exp
 
 import numpy as np
+import pytest
 
 from strandline.llm import queries
 from strandline.llm.license_model import TEMPLATES, Vocabulary, fit_license_model
-from strandline.llm.license_scan import scan_licenses
+from strandline.llm.license_scan import classify_paragraphs, paragraph_features, scan_licenses
 from tests.llm.samples import as_frame, bag, prose, stored
 
 # Wordings that are not among the templates.
@@ -32,13 +36,57 @@ def test_held_out_wordings_and_odd_rows(spark, odd_rows):
 
     by_id = {row.doc_id: row for row in found}
     assert [by_id[n].license for n in range(len(docs))] == [family for _, family in HELD_OUT]
-    assert by_id[0].paragraph == 2
+    assert by_id[0].paragraph == 1
     assert [(row.families, row.n_notices) for row in found if row.n_notices > 1] == [("MIT,proprietary", 2)] * 2
     assert len(found) == len(docs) + 2 + len(odd_rows)
     assert by_id[9001].asDict() | {"doc_id": 9002} == by_id[9002].asDict()
     assert (by_id[9001].license, by_id[9001].probability, by_id[9001].families) == ("unknown", None, "")
 
 
+def test_whole_headers_wrapped_lines_dual_licences_and_denials(spark):
+    def comment(*paragraphs):
+        return "\n#\n".join(textwrap.indent(textwrap.fill(paragraph, 50), "# ") for paragraph in paragraphs)
+
+    def gnu(name):
+        return comment(
+            f"This program is free software: you can redistribute it and/or modify it under the terms of the {name} "
+            "as published by the Free Software Foundation, either version 3 of the License, or any later version.",
+            f"This program is distributed in the hope that it will be useful. See the {name} for more details.",
+        )
+
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
+    mit = "Released under the MIT License."
+    cases = [
+        (comment("Copyright (c) 2020 Someone. All rights reserved.", bsd), "BSD", "BSD,proprietary"),
+        (f"All rights reserved. {bsd}", "BSD", "BSD,proprietary"),
+        (gnu("GNU General Public License"), "GPL", "GPL"),
+        (gnu("GNU Lesser General Public License"), "LGPL", "LGPL"),
+        ("// SPDX-License-Identifier: ISC", "ISC", "ISC"),
+        (f"{mit} Licensed under the Apache License, Version 2.0.", None, "Apache,MIT"),
+        ("Dual licensed under the MIT License or the Apache License, Version 2.0", None, "Apache,MIT"),
+        ("This work is not licensed under the GNU General Public License.", "unknown", ""),
+        ("It isn't licensed under the GNU General\nPublic License but released under the MIT License.", "MIT", "MIT"),
+        (f"Intro\n\n{mit}\n\n{mit}", "MIT", "MIT"),
+    ]
+    found = sorted(scan_licenses(as_frame(spark, [(n, case[0], "a") for n, case in enumerate(cases)])).collect())
+    assert [row.families for row in found] == [families for *_, families in cases]
+    assert all(leading in (None, row.license) for row, (_, leading, _) in zip(found, cases, strict=True))
+    assert (found[-1].paragraph, found[-1].n_notices) == (1, 2)
+
+
+def test_scores_equal_those_of_a_plain_scorer(spark):
+    vocabulary, rng = Vocabulary(TEMPLATES), random.Random(2)
+    model, expected, docs = fit_license_model(vocabulary, []), {}, []
+    for n in range(200):
+        words = [word for _, own in rng.choices(vocabulary.templates, k=2) for word in own if rng.random() < 0.8]
+        docs.append((n, ",\n".join(words).title(), "a"))
+        grams = {*words, *(f"{left} {right}" for left, right in pairwise(words))} & vocabulary.features.keys()
+        for family, weights, bias in list(zip(model.families, model.weights, model.biases, strict=True))[1:]:
+            expected[n, family] = 1 / (1 + exp(-bias - sum(weights[vocabulary.features[gram]] for gram in grams)))
+    scored = classify_paragraphs(paragraph_features(as_frame(spark, docs), vocabulary), model).collect()
+    assert {(row.doc.doc_id, row.family): row.probability for row in scored} == pytest.approx(expected, abs=0.003)
+
+
 def test_the_query_finds_exactly_the_notices_in_the_corpus(spark, corpus_dir):
     marks = {"mit license": "MIT", "apache": "Apache", "gnu": "GPL", "by-nc": "CC-BY-NC", "reserved": "proprietary"}
     expected = {
