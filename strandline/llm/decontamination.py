@@ -52,7 +52,8 @@ def find_contamination(
 
     A null or empty text has no words, in either table; texts of any length are read whole. Every input row
     gives one row, also if it repeats or its id is null. Repeated items count once, and one without an id
-    hits words but is not listed. An empty benchmark hits nothing. Other columns are ignored.
+    hits words but is not listed. An empty benchmark hits nothing, and an empty `docs` gives no rows.
+    Other columns are ignored.
     """
     if not 0 < containment_percent <= 100:
         raise ValueError("containment_percent must lie in 1..100")

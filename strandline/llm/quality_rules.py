@@ -58,7 +58,8 @@ def judge_documents(
 
     A null or empty text has zero counts and a ratio of 0, and fails for its length. Texts of any length
     are read whole. Every input row is counted and gives one row, also if it repeats or its id is null.
-    Without trusted text all ratios are 0, so only the base rules decide. Other columns are ignored.
+    Without trusted text all ratios are 0, so only the base rules decide. An empty `docs` gives no rows.
+    Other columns are ignored.
     """
     spark = docs.sparkSession
     raw, target = run_together(spark, partial(bucket_counts, docs), partial(bucket_counts, trusted))

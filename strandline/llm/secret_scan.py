@@ -73,8 +73,8 @@ def find_secrets(
     `weak`) and `reported` (base or live).
 
     Null and empty texts have no candidates; texts of any length are read whole. A null owner or repository is
-    not counted. Repeated rows give each candidate once, and a null id is an id like any other. Other columns
-    are ignored.
+    not counted. Repeated rows give each candidate once, and a null id is an id like any other. An empty table
+    gives no rows, and other columns are ignored.
     """
     candidates = materialize(_candidates(docs, owner, repository, detectors))
     spread = candidates.groupBy("value_sha256").agg(

@@ -1,11 +1,14 @@
+from math import exp, tanh
+from operator import mul
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from strandline.llm import attention, queries
-from strandline.llm.quality_classifier import fit_quality_model, keep_good_documents, score_quality
+from strandline.llm.quality_classifier import encode_passages, fit_quality_model, keep_good_documents, score_quality
 from tests.llm.samples import as_frame, bag, prose, stored
 
 LABELS = "doc_id bigint, quality int"
@@ -39,6 +42,26 @@ def test_gradients_equal_finite_differences():
         assert change == pytest.approx(2 * (gradient * step).sum(), rel=1e-4)
 
 
+def test_scores_equal_a_plain_walk_through_the_network(spark, model):
+    def dot(left, right):
+        return sum(map(mul, left, right))
+
+    def plain_score(text):
+        layers, passages, energies = model.weights, [], []
+        for features in (encode_passages(pa.array([text]))[0] - model.centre) / model.scale:
+            encoders = zip(layers["encoder"].T, layers["encoder_bias"], strict=True)
+            hidden = [tanh(dot(features, unit) + bias) for unit, bias in encoders]
+            units = zip(layers["content"].T, layers["gate"].T, strict=True)
+            gated = [tanh(dot(hidden, content)) / (1 + exp(-dot(hidden, gate))) for content, gate in units]
+            passages.append(dot(hidden, layers["output"]))
+            energies.append(exp(dot(gated, layers["attention"])))
+        return 1 / (1 + exp(-dot(energies, passages) / sum(energies) - layers["output_bias"][0]))
+
+    texts = [spoiled("plain", 3), spoiled("plain", None), prose(70, "short"), ""]
+    scored = sorted(score_quality(as_frame(spark, [(n, text, "a") for n, text in enumerate(texts)]), model).collect())
+    assert [row.score for row in scored] == pytest.approx(list(map(plain_score, texts)), rel=1e-5)
+
+
 def test_attention_finds_the_one_bad_passage_from_document_labels(spark, model):
     docs = as_frame(spark, [(place, spoiled(("new", place), place), "a") for place in range(9)])
     rows = sorted(score_quality(docs, model).collect())

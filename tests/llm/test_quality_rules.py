@@ -1,10 +1,12 @@
 import re
 from collections import Counter
+from itertools import pairwise
+from math import log
 
 import numpy as np
 import pytest
 
-from strandline.llm import queries
+from strandline.llm import quality_rules, queries
 from strandline.llm.quality_rules import bucket_counts, judge_documents, log_ratios
 from strandline.llm.words import SPACED_WORD
 from tests.llm.samples import as_frame, bag, prose, stored
@@ -51,5 +53,22 @@ def test_the_score_is_the_mean_log_ratio_of_all_ngrams(spark):
         assert row.log_ratio == pytest.approx(np.average(ratios, weights=own))
 
 
+def test_ratios_equal_plain_counts_when_no_ngrams_share_a_bucket(spark, monkeypatch):
+    monkeypatch.setattr(quality_rules, "BUCKET_BITS", 20)
+    texts = ["the cat sat, and the dog sat. " * 9000, "The dog sat, the end." * 700, "BUY!! the NOW $$$ " * 20_000, ""]
+
+    def ngrams(*some):
+        tokens = (re.findall(r"[A-Za-z]+|[^A-Za-z ]+", text) for text in some)
+        return Counter(gram for own in tokens for gram in (*own, *pairwise(own)))
+
+    raw, target, n_buckets = ngrams(*texts), ngrams(*texts[:2]), 1 << 20
+    shares = {gram: n / (raw.total() + n_buckets - len(raw)) for gram, n in raw.items()}
+    trusted = {gram: (target[gram] + n_buckets * shares[gram]) / (target.total() + n_buckets) for gram in raw}
+    expected = [np.mean([log(trusted[gram] / shares[gram]) for gram in ngrams(text).elements()] or 0) for text in texts]
+    rows = [(n, text, "a") for n, text in enumerate(texts)]
+    judged = sorted(judge_documents(as_frame(spark, rows), as_frame(spark, rows[:2])).collect())
+    assert [row.log_ratio for row in judged] == pytest.approx(expected)
+
+
 def test_empty_table(no_docs):
     assert judge_documents(no_docs, no_docs).isEmpty()
