@@ -29,8 +29,13 @@ def base_columns(sequences: DataFrame) -> tuple[str, ...]:
     return TILE_COLUMNS if is_tiled(sequences) else ("seq",)
 
 
+def sequence_length(sequences: DataFrame) -> Column:
+    """The length of a row's sequence, and 0 for null."""
+    return F.col("seq_len") if is_tiled(sequences) else base_count("seq")
+
+
 def length_bound(sequences: DataFrame) -> Column:
-    """At least the length of a row's sequence, and equal to it for ASCII. No bases are read for it."""
+    """At least the length of a row's sequence, and equal to it for ASCII. No letters are counted for it."""
     return F.col("seq_len") if is_tiled(sequences) else F.octet_length("seq")
 
 

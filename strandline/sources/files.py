@@ -82,7 +82,9 @@ def number_lines(spark: SparkSession, path: str, id_pattern: str | None = None)
 
 def _listing(top: str, seen: DataFrame, id_pattern: str | None) -> list[dict]:
     """Spark's own list of the `seen` files under `top`, and those that it has left out."""
-    uris = {unquote(uri): uri for uri in (name.replace(":///", ":/", 1) for name in seen.inputFiles())}
+    # Spark lists a few names that begin with `_` as metadata, and then does not read them.
+    scanned = (name.replace(":///", ":/", 1) for name in seen.inputFiles() if not re.search(r"/_[^/=]*\Z", name))
+    uris = {unquote(uri): uri for uri in scanned}
     hidden = other_files(seen.sparkSession, top, lambda name: name in uris or bool(_BOOKKEEPING.search(name)))
     names, n_parts, listing = sorted([*uris, *hidden]), Counter(), []
     for place, name in enumerate(sorted(names, key=len) if id_pattern else names):

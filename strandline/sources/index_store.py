@@ -169,8 +169,7 @@ def write_index(
     catalog = target_catalog(targets)
     bases = _bases_by_shard(catalog)
     n_bases = sum(bases.values())
-    for_tasks = min(task_count(spark), ceil(n_bases / MIN_BUCKET_BASES))
-    n_buckets = n_buckets or max(ceil(n_bases / MAX_BUCKET_BASES), for_tasks, 1)
+    n_buckets = n_buckets or _bucket_count(spark, n_bases)
     shards = _restrict({batch: list(bases)}, bases)
     version = IndexVersion(0, scheme.k, scheme.w, n_buckets, keep_bases, batch, shards, n_bases, counted_batch=batch)
 
@@ -329,6 +328,11 @@ class _Tables:
         return self.spark.read.schema(schema).parquet(path)
 
 
+def _bucket_count(spark: SparkSession, n_bases: int) -> int:
+    for_size, for_tasks = ceil(n_bases / MAX_BUCKET_BASES), min(task_count(spark), ceil(n_bases / MIN_BUCKET_BASES))
+    return min(max(for_size, for_tasks, 1), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+
+
 def _next_version(
     old: IndexVersion, batch: str, written: Shards, lost: dict[int, int], gained: dict[int, int]
 ) -> IndexVersion:

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from strandline.functions.paths import is_gzip, sequence_format, unpacked_format
 from strandline.operators.records import number_records
-from strandline.runtime import run_together, scratch_path
+from strandline.operators.tiles import one_row_each
+from strandline.runtime import broadcast_if_small, run_together, scratch_path
 from strandline.sources.compressed import stage_compressed
 from strandline.sources.files import ID_IN_NAME, open_text
 from strandline.sources.filesystem import draft_beside, exists, mounted_path, qualified, rename
@@ -79,15 +80,22 @@ def read_sequences(
     on_bad: OnBad = "fail",
     rejects_path: str | None = None,
     id_pattern: str | None = None,
+    tiled: bool = False,
 ) -> DataFrame:
     """`read_records` with a `seq_id` that counts all records from 0 in file order."""
-    return number_records(read_records(spark, path, on_bad, rejects_path, id_pattern), "seq_id")
+    records = read_records(spark, path, on_bad, rejects_path, id_pattern, tiled=tiled)
+    if not tiled:
+        return number_records(records, "seq_id")
+    numbers = number_records(one_row_each(records), "seq_id").select("read_id", "seq_id")
+    return records.join(broadcast_if_small(numbers), "read_id")
 
 
-def read_good_sequences(spark: SparkSession, path: str, rejects_path: str, id_pattern: str | None = None) -> DataFrame:
+def read_good_sequences(
+    spark: SparkSession, path: str, rejects_path: str, id_pattern: str | None = None, tiled: bool = False
+) -> DataFrame:
     """`read_sequences` for jobs that may be started again: what is set aside appears whole, and only once."""
     with draft_beside(spark, rejects_path) as draft:
-        records = read_sequences(spark, path, "drop", draft, id_pattern)
+        records = read_sequences(spark, path, "drop", draft, id_pattern, tiled)
         if not exists(spark, rejects_path):
             rename(spark, draft, rejects_path)
     return records

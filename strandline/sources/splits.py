@@ -27,7 +27,7 @@ BLOCK_BYTES = 32 << 20
 BLOCK = ["file_key", "split_start", "block_no"]
 
 # SQL for the byte order mark.
-MARK = r"'﻿'"
+MARK = "string(X'EFBBBF')"
 
 # From a block's lines, their format and whether they open their file: some columns of at least one row, of which
 # `place` counts from 0, and the number of units, such as lines or headers, that the block holds.
@@ -92,8 +92,11 @@ def store_blocks(files: TextFiles, parse: Parser, schema: str, lone_cr: bool) ->
                 yield pa.record_batch({**rows, **repeated, "opens_block": np.arange(len(rows["place"])) == 0})
 
     parsed = files.lines.select(*_SPLIT, "line").mapInArrow(parse_all, f"{schema}, {_NOTES}")
-    ids = files.listed.selectExpr("xxhash64(uri) AS file_key", "file_id", "part_no", f"uri RLIKE r'{_PACKED}' AS packed")
-    return write_out(parsed.withColumn("row_id", F.monotonically_increasing_id()).join(ids, "file_key"))
+    packed = f"uri RLIKE r'{_PACKED}' AS packed"
+    ids = files.listed.selectExpr("xxhash64(uri) AS file_key", "file_id", "part_no", packed)
+    rows = parsed.withColumn("row_id", F.monotonically_increasing_id()).join(ids, "file_key", "left")
+    listed_id = F.coalesce("file_id", F.raise_error("A file appeared in the folder while it was being opened"))
+    return write_out(rows.withColumn("file_id", listed_id))
 
 
 def are_whole_files(rows: DataFrame) -> bool:

@@ -1,8 +1,8 @@
 """Live summaries of hits and task attempts.
 
 Results may arrive any time later and any number of times, so these jobs use no watermark: their
-state holds one id per distinct row. So they choose the RocksDB state store for their session, unless it
-names another. A batch writes only the rows that it changed.
+state holds one id per distinct row. So they run in a session of their own with the RocksDB state store,
+unless the caller's session names another. A batch writes only the rows that it changed.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strandline.functions.hits import is_sound
 from strandline.operators.hits import STORED_TIE_BREAK
+from strandline.runtime import with_defaults
 from strandline.sources.parts import PartTable
 from strandline.streaming.feeds import start_job
 
@@ -107,8 +108,5 @@ def _upsert_changes(
         else:
             table.upsert(batch_id, finish(changed))
 
-    settings = summary.sparkSession.conf
-    for name, value in STATE_SETTINGS.items():
-        settings.set(name, settings.get(name, value))
     table.create(finish(summary).schema, key)
-    return start_job(summary, table.path, store, interval, "update")
+    return start_job(with_defaults(summary, STATE_SETTINGS), table.path, store, interval, "update")

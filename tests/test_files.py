@@ -175,9 +175,10 @@ def test_tiles_and_bare_records_agree_with_whole_records(session_with, monkeypat
 
 
 def test_a_folder_in_a_mount_table_is_read(spark, tmp_path, folder_of):
-    folder = folder_of({"_a.fa": FASTA, "b[1].fq": FASTQ, "c.fa.gz": gzip.compress(FASTA)})
+    folder = folder_of({"_metadata.fa": FASTA, "b[1].fq": FASTQ, "c.fa.gz": gzip.compress(FASTA)})
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.lab.link./runs", tmp_path.as_uri())
-    assert_same_rows(read_sequences(spark, "viewfs://lab/runs/in put").drop("read_id"), read_sequences(spark, folder))
+    records = read_sequences(spark, folder.replace(str(tmp_path), "viewfs://lab/runs")).orderBy("seq_id").collect()
+    assert [record.name for record in records] == ["a", "b", "r1", "r2", "a", "b"]
 
 
 def test_files_that_only_spark_can_open_are_read(spark, monkeypatch, tmp_path, folder_of):

@@ -136,8 +136,8 @@ def test_an_update_reads_no_seeds_of_untouched_shards_and_writes_only_moved_coun
 def test_counts_and_tiles_stay_those_of_a_rebuild_over_many_updates(spark, tmp_path):
     path, database = str(tmp_path), {target["target_id"]: target for target in DATABASE}
     write_index(spark.createDataFrame(DATABASE, TARGETS), path, n_buckets=2, keep_bases=True)
-    copied, in_full = DATABASE[0]["seq"][:800], []
-    for change_id, (target_id, shard_id, seq) in enumerate([(9, 5, copied), (2, 0, None), (1, 0, None), (9, 2, REPEAT)]):
+    changes, in_full = [(9, 5, DATABASE[0]["seq"][:800]), (2, 0, None), (1, 0, None), (9, 2, REPEAT)], []
+    for change_id, (target_id, shard_id, seq) in enumerate(changes):
         update_index(feed(spark, change_id, target_id, shard_id, seq), path)
         database[target_id] = {"target_id": target_id, "name": "new", "shard_id": shard_id, "seq": seq}
         targets, index = [target for target in database.values() if target["seq"]], read_index(spark, path)

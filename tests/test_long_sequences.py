@@ -101,7 +101,7 @@ def test_a_true_match_settles_in_a_few_passes_and_keeps_its_tallies(spark, caplo
     [(n_passes,)] = [record.args for record in caplog.records if record.name == chain_blocks.log.name]
     n_anchors = sum(map(len, brute_force.anchor_groups(reads, targets).values()))
     assert n_passes <= 4 < n_anchors / chain_blocks.BLOCK_ANCHORS / 8
-    assert_same_rows(mapper.ranked(candidates).select("read_id", *mapping.HIT_COLUMNS), brute_force.mapped(reads, targets))
+    assert_same_rows(mapper.ranked(candidates).select(*mapping.HIT_COLUMNS), brute_force.mapped(reads, targets))
     assert figures.drop("worker").collect() == [(4, n_anchors, 2)]
 
 
@@ -112,4 +112,5 @@ def test_long_overlaps_within_one_set_are_chained_in_blocks_too(spark, caplog):
     with caplog.at_level("INFO", chain_blocks.log.name):
         overlaps = read_overlaps(spark.createDataFrame(reads, READS))
     assert "settled" in caplog.text
-    assert_same_rows(overlaps.drop("read_a", "read_b"), brute_force.candidates(reads[:1], [{**reads[1], "target_id": 1}]))
+    expected = brute_force.candidates(reads[:1], [{**reads[1], "target_id": 1}])
+    assert_same_rows(overlaps.drop("read_a", "read_b"), expected)

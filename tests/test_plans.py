@@ -11,6 +11,7 @@ from strandline.operators.ranking import best_hits
 from strandline.plans import mapping
 from strandline.plans.mapping import Mapper
 from strandline.runtime import CHECKPOINT_SETTING, shared_folder, with_defaults
+from strandline.sources import scratch
 from strandline.sources.tables import load_table
 from tests import brute_force
 from tests.helpers import READS, TARGETS, assert_same_rows, mutated, random_dna
@@ -94,6 +95,17 @@ def test_best_hits_are_limited_before_the_shuffle(spark, data_dir, plan_of):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_a_loop_keeps_the_tables_of_two_passes_and_none_afterwards(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(scratch, "scratch_path", lambda spark, purpose: str(tmp_path / purpose))
+    with scratch.PassTables(spark) as tables:
+        rows = spark.range(3)
+        for _ in range(4):
+            tables.end_pass()
+            rows = tables.write(rows.selectExpr("2 * id AS id"))
+        assert sorted(row.id for row in rows.collect()) == [0, 16, 32] and len(list(tmp_path.iterdir())) == 2
+    assert not list(tmp_path.iterdir())
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings):
         return SimpleNamespace(

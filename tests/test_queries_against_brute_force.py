@@ -191,8 +191,8 @@ def test_run_aligner_limited(spark, data_dir, table, sql_rows):
     failure = {**last, "exit_code": 1, "n_lines": 0, "log": "failed"}
     assert_same_rows(report.drop("start_no", "started_at", "ended_at"), [*expected, failure])
     attempts = report.collect()
-    redone = [(row.chunk_no, row.exit_code) for row in attempts if (row.shard_id, row.start_no) == (last["shard_id"], 2)]
-    assert redone == [(last["chunk_no"], 0)]
+    [redone] = [row for row in attempts if (row.shard_id, row.start_no) == (last["shard_id"], 2)]
+    assert (redone.chunk_no, redone.exit_code) == (last["chunk_no"], 0)
     assert max(sum(other.started_at <= row.started_at < other.ended_at for other in attempts) for row in attempts) <= 3
 
 
@@ -210,7 +210,7 @@ def test_mapping_run_report(spark, data_dir, table, sql_rows):
             }
             expected.append({"chunk_no": chunk_no, "shard_id": shard_id, **figures})
     report = mapping.mapping_run_report(spark, data_dir)
-    timed = report.where("worker != '' AND started_at < ended_at AND ended_at BETWEEN now() - INTERVAL 1 HOUR AND now()")
+    timed = report.where("worker != '' AND started_at < ended_at AND abs(now() - ended_at) < INTERVAL 1 HOUR")
     assert_same_rows(timed.drop("worker", "started_at", "ended_at"), expected)
 
 
