@@ -6,7 +6,7 @@ no alignment, which is what makes a common line affordable: e edits spoil at mos
 source must have one of the e + 1 pairs of a window that are rarest among the seed's occurrences.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import pairwise
@@ -207,8 +207,10 @@ def _surroundings(batches: Iterator[pa.RecordBatch], limits: PassageLimits) -> I
         doc = batch["doc_id"].to_numpy()[text]
         at = np.cumsum([0, *map(len, codes)])[text] // 2 + reach * text + position
         role[(role == _SOUGHT) & ~((np.diff(at, prepend=-2) == 1) & (np.roll(role, 1) == _SOUGHT))] = _FIRST_SOUGHT
-        seed, other = expand(n_blocks)
+        # A tile compares all its rows, so a block meets itself wherever it meets another.
+        seed, step = expand(np.maximum(n_blocks - 1, 1))
         block = (mix(mix(doc).view(np.int64) + position).view(np.int64) % n_blocks)[seed]
+        other = (block + step + 1) % n_blocks[seed]
         tile = window_hashes(padded, k)[at + reach][seed] + mix(np.minimum(block, other) << 32 | block + other)
         around = sliding_window_view(padded, k + 2 * reach)[at[seed]]
         packed = pa.Array.from_buffers(pa.binary(2 * around.shape[1]), len(seed), [None, pa.py_buffer(around)])
@@ -228,7 +230,8 @@ def _compare(batches: Iterator[pa.RecordBatch], limits: PassageLimits) -> Iterat
         sought, tried = role != _COVERED, 0
         while candidates.remain(sought, tried):
             found = [np.empty((7, 0), np.int64)]
-            for copy, source in candidates.pairs(sought, tried, tried := 4 * tried + _FEW_SOURCES):
+            pairs = candidates.pairs(sought, tried, tried := 4 * tried + _FEW_SOURCES)
+            for copy, source in _promising(pairs, words, limits):
                 pair, *alignment = passages_through(words[copy], words[source], limits)
                 found.append(np.array([copy[pair], source[pair], *alignment], np.int64))
             copy, source, start, end, source_start, source_end, edits = np.hstack(found)
@@ -242,6 +245,23 @@ def _compare(batches: Iterator[pa.RecordBatch], limits: PassageLimits) -> Iterat
             sought[low[passage] + step] = False
 
 
+def _promising(pairs: Iterable[tuple], words: np.ndarray, limits: PassageLimits) -> Iterator[np.ndarray]:
+    """The pairs of rows that a cheap lower bound on their edits does not rule out, gathered into full steps.
+
+    One byte per word is enough for the bound, since words that seem equal only lower it.
+    """
+    outward, held = np.arange(limits.reach), np.empty((2, 0), np.int64)
+    sides = [words.take(at, axis=1).astype(np.uint8) for at in (outward[::-1], outward - limits.reach)]
+    for copy, source in pairs:
+        fits = _has_passage(*(_unmatched_words(side[copy], side[source], limits.max_edits) for side in sides), limits)
+        held = np.hstack([held, [copy[fits], source[fits]]])
+        if held.shape[1] >= _STEP_ROWS:
+            yield held
+            held = held[:, :0]
+    if held.size:
+        yield held
+
+
 class _Candidates:
     """The pairs of rows that may differ by at most `max_edits` in some `min_words` around their seed.
 
@@ -362,18 +382,13 @@ def passages_through(text: np.ndarray, source: np.ndarray, limits: PassageLimits
     k, reach, band = limits.seed_words, limits.reach, limits.max_edits
     min_words, percent = limits.min_words, limits.max_edit_percent
     sides = [(text[:, part], source[:, part]) for part in (np.s_[reach - 1 :: -1], np.s_[reach + k :])]
-    pair, lengths = np.arange(len(text)), np.arange(reach + 1, dtype=np.int32)
-    for count_edits in (_unmatched_words, _least_edits):
-        left, right = (count_edits(ours[pair], theirs[pair], band) for ours, theirs in sides)
-        spare = percent * lengths[:, None] - 100 * right
-        for n in reversed(range(reach)):
-            np.maximum(spare[n], spare[n + 1], out=spare[n])
-        spare = spare[np.maximum(min_words - k - lengths, 0)] + percent * (lengths[:, None] + k) - 100 * left
-        fits = spare.max(axis=0) >= 0
-        pair, left, right = pair[fits], left.T[fits], right.T[fits]
-        if not len(pair):
-            return (pair,) * 6
+    lengths = np.arange(reach + 1, dtype=np.int32)
+    left, right = (_least_edits(ours, theirs, band) for ours, theirs in sides)
+    pair = np.flatnonzero(_has_passage(left, right, limits))
+    if not len(pair):
+        return (pair,) * 6
 
+    left, right = left.T[pair], right.T[pair]
     n_left, n_right, edits, best = np.full((4, len(pair)), -_NO_END)
     for n in lengths:
         rows = np.flatnonzero(left[:, n] < _NO_END)
@@ -401,23 +416,37 @@ def best_extensions(text: np.ndarray, source: np.ndarray, band: int, allowed: np
     return n, _source_words(text, source, band, n), edits[n, np.arange(len(n))]
 
 
+def _has_passage(left: np.ndarray, right: np.ndarray, limits: PassageLimits) -> np.ndarray:
+    """From the edits for each number of words to either side of a seed, whether each row has a passage through it."""
+    percent, lengths = limits.max_edit_percent, np.arange(len(left), dtype=left.dtype)
+    spare = percent * lengths[:, None] - 100 * right
+    for n in reversed(range(len(spare) - 1)):
+        np.maximum(spare[n], spare[n + 1], out=spare[n])
+    spare = spare[np.maximum(limits.min_words - limits.seed_words - lengths, 0)]
+    spare += percent * (lengths[:, None] + limits.seed_words)
+    return (spare >= 100 * left).any(axis=0)
+
+
 def _unmatched_words(text: np.ndarray, source: np.ndarray, band: int) -> np.ndarray:
-    """A cheap lower bound on `_least_edits`: a word that the source has nowhere near takes an edit."""
-    text, source = text.T.copy(), np.pad(source.T.copy(), ((band, band), (0, 0)))
-    matched = np.zeros(text.shape, bool)
-    for shift in range(2 * band + 1):
-        matched |= source[shift : shift + len(text)] == text
-    unmatched = ~matched | (text == 0)
-    counts = np.zeros((len(text) + 1, text.shape[1]), np.int32)
+    """A lower bound on `_least_edits`: a word that the source has nowhere near takes an edit, and ends no passage."""
+    text, source, n = text.T.copy(), source.T.copy(), text.shape[1]
+    unmatched = np.ones(text.shape, bool)
+    for shift in range(-band, band + 1):
+        first, end = max(-shift, 0), min(n - shift, n)
+        unmatched[first:end] &= source[first + shift : end + shift] != text[first:end]
+    # The narrowest type that holds a hundred times the largest count.
+    unmatched = unmatched.astype(np.min_scalar_type(-400 * n))
+    counts = np.zeros((n + 1, text.shape[1]), unmatched.dtype)
     for place, flags in enumerate(unmatched):
         np.add(counts[place], flags, out=counts[place + 1])
-    counts[1:] += unmatched * np.int32(_NO_END)
+    counts[1:] += 3 * n * unmatched
     return counts
 
 
 def _least_edits(text: np.ndarray, source: np.ndarray, band: int) -> np.ndarray:
     """For each number of words of `text` and each row, the fewest edits with which they end on equal words."""
-    return np.array([ends.min(axis=0) for ends in _extend(text, source, band)], np.int32)
+    edits = np.array([ends.min(axis=0) for ends in _extend(text, source, band)])
+    return np.where(edits == np.iinfo(edits.dtype).max, _NO_END, edits.astype(np.int32))
 
 
 def _source_words(text: np.ndarray, source: np.ndarray, band: int, n: np.ndarray) -> np.ndarray:
@@ -429,14 +458,18 @@ def _source_words(text: np.ndarray, source: np.ndarray, band: int, n: np.ndarray
 
 
 def _extend(text: np.ndarray, source: np.ndarray, band: int) -> Iterator[np.ndarray]:
-    """For 0, 1, ... words of `text`, by diagonal and row: the edits of an alignment that ends on equal words."""
+    """For 0, 1, ... words of `text`, by diagonal and row: the edits of an alignment that ends on equal words.
+
+    The counts have the narrowest type that holds them, and its largest value where the last words differ.
+    """
     text, source = text.T.copy(), np.pad(source.T.copy(), ((band, band), (0, 0)))
-    costs = np.repeat(np.abs(np.arange(-band, band + 1, dtype=np.int16))[:, None], text.shape[1], axis=1)
-    yield np.where(costs == 0, costs, _NO_END)
+    kind = np.min_scalar_type(len(text) + 3 * band + 2)
+    costs = np.repeat(np.abs(np.arange(-band, band + 1)).astype(kind)[:, None], text.shape[1], axis=1)
+    yield np.where(costs == 0, costs, np.iinfo(kind).max)
     for place, word in enumerate(text):
-        differs = ((source[place : place + 2 * band + 1] != word) | (word == 0)).astype(np.int16)
+        differs = ((source[place : place + 2 * band + 1] != word) | (word == 0)).astype(kind)
         before, costs = costs, costs + differs
-        yield costs + differs * _NO_END
+        yield costs | -differs
         np.minimum(costs[:-1], before[1:] + 1, out=costs[:-1])
         for skipped in (1 << power for power in range((2 * band).bit_length())):
             np.minimum(costs[skipped:], costs[:-skipped] + skipped, out=costs[skipped:])

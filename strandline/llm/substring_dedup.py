@@ -31,7 +31,7 @@ from strandline.llm.fuzzy_search import (
     shared_seeds,
 )
 from strandline.llm.sieve import build_sieve, sift
-from strandline.llm.words import Words, expand, lists, slices, window_hashes
+from strandline.llm.words import Words, expand, lists, mix, repeats, slices, window_hashes
 from strandline.runtime import broadcast_if_small, materialize, task_count, with_defaults
 
 MIN_PASSAGE_WORDS = 50
@@ -47,7 +47,7 @@ TILE_WORDS = 128
 FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _PASSAGE_COLUMNS = ["doc_id", "source_id", "start", "end", "source_start", "source_end", "edits"]
-_PLACES = "hash bigint, doc_id bigint, position int"
+_PLACES = "hash bigint, doc_id bigint, position int, is_first boolean"
 _CHAINS = "doc_id bigint, source_id bigint, start bigint, end bigint, runs array<array<bigint>>"
 
 
@@ -131,19 +131,19 @@ def _outermost(passages: DataFrame) -> DataFrame:
 
 def _places(batch: pa.RecordBatch, words: Words, at: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
     doc_id, position = batch["doc_id"].take(words.owner[at]), words.position[at].astype(np.int32)
-    return pa.record_batch({"hash": hashes.view(np.int64), "doc_id": doc_id, "position": position})
+    is_first = ~repeats(hashes, words.owner[at])[0]
+    columns = [hashes.view(np.int64), doc_id, position, is_first]
+    return pa.record_batch(columns, ["hash", "doc_id", "position", "is_first"])
 
 
 def _with_first_place(places: DataFrame, among: DataFrame) -> DataFrame:
     """Join each place to the first of `among` with its hash, if that is in an earlier document."""
-    firsts = (
-        among.groupBy("hash")
-        .agg(F.min(F.struct("doc_id", "position")).alias("first"), F.max("doc_id").alias("last_id"))
-        .where("first.doc_id < last_id")
-        .selectExpr("hash", "first.doc_id AS source_id", "first.position AS source_position")
-    )
+    # With one place per document the aggregates are plain numbers, which Spark finds without sorting.
+    figures = ("min(doc_id) AS source_id", "min_by(position, doc_id) AS source_position", "max(doc_id) AS last_id")
+    firsts = among.where("is_first").groupBy("hash").agg(*map(F.expr, figures)).where("source_id < last_id")
     # Stored first, both sides come straight from a shuffle, where Spark can split the partition of a hot hash.
-    return places.join(materialize(firsts).hint("merge"), "hash").where("source_id < doc_id").drop("hash")
+    joined = places.join(materialize(firsts.drop("last_id")).hint("merge"), "hash")
+    return joined.where("source_id < doc_id").drop("hash", "is_first")
 
 
 def _anchors(texts: DataFrame) -> DataFrame:
@@ -357,13 +357,13 @@ def _exact_passages(unexplained: DataFrame, texts: DataFrame, min_words: int) ->
     asked = texts.join(broadcast_if_small(unexplained), "doc_id")
     sought = materialize(asked.mapInArrow(partial(_runs_in_ranges, n=min_words), _PLACES))
     search = partial(_runs_in_sieve, n=min_words, sieve=build_sieve(sought.select("hash")))
-    repeats = _with_first_place(sought, among=texts.mapInArrow(search, _PLACES)).selectExpr(
+    matches = _with_first_place(sought, among=texts.mapInArrow(search, _PLACES)).selectExpr(
         "struct(doc_id, source_id, bigint(source_position - position) AS shift) AS doc",
         "bigint(position) AS start",
         f"position + {min_words}L AS end",
     )
     return (
-        merge_spans(repeats)
+        merge_spans(matches)
         .selectExpr("doc.*", "inline(spans)")
         .selectExpr("*", "start + shift AS source_start", "end + shift AS source_end", "0L AS edits")
         .drop("shift")
@@ -377,15 +377,23 @@ def _runs_in_ranges(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.Re
         first, last = (batch["ranges"].flatten().field(name).to_numpy() for name in ("first", "last"))
         number, step = expand(np.maximum(np.minimum(last, words.counts[text] - n) - first + 1, 0))
         at = (words.bounds[text] + first)[number] + step
-        yield _places(batch, words, at, window_hashes(words.hashes, n)[at])
+        yield _places(batch, words, at, _run_hashes(words, n)[at])
 
 
 def _runs_in_sieve(batches: Iterator[pa.RecordBatch], n: int, sieve: Broadcast) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         words = Words(batch["text"], lower=True)
-        firsts, hashes = words.ngrams(n)
+        hashes = _run_hashes(words, n)
         passed = sift(sieve, hashes)
-        yield _places(batch, words, firsts[passed], hashes[passed])
+        passed = passed[words.owner[passed] == words.owner[passed + n - 1]]
+        yield _places(batch, words, passed, hashes[passed])
+
+
+def _run_hashes(words: Words, n: int) -> np.ndarray:
+    """A hash of every `n` consecutive words, put together from the k-mers that cover them."""
+    kmers, count = window_hashes(words.hashes, SEED_WORDS), max(len(words.hashes) - n + 1, 0)
+    places = np.append(np.arange(0, n - SEED_WORDS, SEED_WORDS), n - SEED_WORDS)
+    return mix(sum(kmers[at : at + count] * weight for at, weight in zip(places, mix(places) | 1, strict=True)))
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:

@@ -139,7 +139,8 @@ def test_short_passages_are_found_up_to_the_edit_limit(spark, monkeypatch, way):
     assert sum(map(len, removed.values())) > 0.98 * sum(sizes.values())
 
 
-def test_no_passage_that_aligning_all_pairs_finds_is_left_whole(spark):
+def test_no_passage_that_aligning_all_pairs_finds_is_left_whole(spark, monkeypatch):
+    monkeypatch.setattr(fuzzy_search, "BLOCK_ROWS", 8)
     # Made-up texts of stock phrases with edits, so that rare and frequent seeds mix and many pairs only just fail.
     rng, n, max_edits = random.Random(3), 20, 4
     phrases = [prose(rng.randint(6, 26), ("phrase", number)) for number in range(16)]
