@@ -7,12 +7,13 @@ last return the columns of the documents.
 Odd input has a defined result throughout. Null and empty texts are scored like any other by the classifier,
 pass the three middle stages unchanged and are never taken into the mix. Texts of any length are read whole.
 Null ids and sources are values like any other, and repeated rows become one at near-duplicate removal. An empty
-table stays empty, and extra columns are carried along whatever their names.
+table stays empty. Extra columns are carried along; one named `epoch`, `shard` or `taken`, as those that the mix
+adds are, gets `input_` before its name.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strandline.llm.corpus import load_table
+from strandline.llm.corpus import SMALL_BATCHES, load_table
 from strandline.llm.decontamination import decontaminate
 from strandline.llm.line_dedup import strip_boilerplate
 from strandline.llm.mixing import cycled_weights, mixed_documents, plan_mix
@@ -21,9 +22,6 @@ from strandline.llm.quality_classifier import fit_quality_model, keep_good_docum
 from strandline.llm.queries import training_labels
 from strandline.runtime import with_defaults, write_out
 
-# Texts reach Python in batches that are held several times outside the executor's heap. Spark's own hold 64 MB.
-SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
-
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier fitted on the labels rejects."""
@@ -32,8 +30,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that many sources carry. The first document keeps them, so that mirrored text survives once."""
-    return strip_boilerplate(docs, keep_first=True)
+    """Cut the lines that many sources carry. A text that is itself mirrored is left to the next stage."""
+    return strip_boilerplate(docs, keep_mirrored=True)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -44,49 +44,65 @@ def dedup_lines(
 
 
 def strip_boilerplate(
-    docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES, keep_first: bool = False
+    docs: DataFrame,
+    site: str = "source",
+    min_sites: int = MIN_SITES,
+    keep_first: bool = False,
+    keep_mirrored: bool = False,
 ) -> DataFrame:
-    """The rows of `docs` with all their columns and the texts of `dedup_lines`, less those left without a word."""
-    rows = with_findings(docs, _removals(docs, site, min_sites, keep_first))
+    """The rows of `docs` with all their columns and the texts of `dedup_lines`, less those left without a word.
+
+    With `keep_mirrored`, a document keeps the lines that it is the first to have if they are over half of its text,
+    for it is then a mirrored text and not one with a footer. Its exact copies keep them too, so equal texts stay equal
+    and a later removal of duplicates still sees them as such.
+    """
+    rows = with_findings(docs, _removals(docs, site, min_sites, keep_first, keep_mirrored))
     return with_text(rows.where("removed IS NULL OR size(removed) < n_filled"), _remaining_text())
 
 
 def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
-    """Each `line` of `lines` (`doc`, `site`, `line`) that has `min_sites` sites or more, with its `first_id`."""
+    """Each `line` of `lines` (`doc`, `site`, `line`) that has `min_sites` sites or more, with its `first` doc."""
     low, high = min_sites * (1 - DOUBT) - 1, min_sites * (1 + DOUBT) + 1
     estimates = materialize(
         lines.groupBy("line")
         .agg(
             F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("n_sites"),
-            F.min("doc.doc_id").alias("first_id"),
+            F.expr("min(doc) FILTER (WHERE doc.doc_id IS NOT NULL) AS first"),
         )
         .where(F.col("n_sites") >= low)
     )
     doubtful = broadcast_if_small(estimates.where(F.col("n_sites") <= high).drop("n_sites"))
-    counted = lines.join(doubtful, "line").groupBy("line", "first_id").agg(F.count_distinct("site").alias("n_sites"))
+    counted = lines.join(doubtful, "line").groupBy("line", "first").agg(F.count_distinct("site").alias("n_sites"))
     return estimates.where(F.col("n_sites") > high).unionByName(counted.where(F.col("n_sites") >= min_sites))
 
 
 def _hashed_lines(docs: DataFrame, site: str) -> DataFrame:
     """A thin row per line that is not blank. Two hashes make 96 bits, enough for a trillion different lines."""
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_WHITE_SPACE)))
+    text_size = F.octet_length("text").alias("text_size")
     site_hash = F.when(F.col(site).isNotNull(), F.xxhash64(site))
     return (
-        docs.select(F.expr(DOC_KEY).alias("doc"), site_hash.alias("site"), trimmed.alias("lines"))
+        docs.select(F.expr(DOC_KEY).alias("doc"), site_hash.alias("site"), trimmed.alias("lines"), text_size)
         .selectExpr("*", "size(array_remove(lines, '')) AS n_filled")
-        .selectExpr("doc", "site", "n_filled", "posexplode_outer(lines) AS (line_no, line)")
+        .selectExpr("doc", "site", "n_filled", "text_size", "posexplode_outer(lines) AS (line_no, line)")
         .where("line != ''")
+        .withColumn("size", F.octet_length("line") + 1)
         .withColumn("line", F.expr("named_struct('high', xxhash64(line), 'low', hash(line))"))
     )
 
 
-def _removals(docs: DataFrame, site: str, min_sites: int, keep_first: bool) -> DataFrame:
+def _removals(docs: DataFrame, site: str, min_sites: int, keep_first: bool, keep_mirrored: bool = False) -> DataFrame:
     """For each `doc` that has boilerplate, the numbers of the lines to be `removed`."""
     lines = write_out(_hashed_lines(docs, site))
     found = lines.join(broadcast_if_small(widespread_lines(lines, min_sites)), "line")
     if keep_first:
-        found = found.where("NOT doc.doc_id <=> first_id")
-    return found.groupBy("doc", "n_filled").agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
+        found = found.where("NOT doc.doc_id <=> first.doc_id")
+    removed = "collect_set(line_no)"
+    if keep_mirrored:
+        own = "collect_set(struct(line_no, size)) FILTER (WHERE doc.digest = nvl(first.digest, doc.digest))"
+        is_mirrored = f"2 * aggregate({own}, 0L, (sum, line) -> sum + line.size) > max(text_size)"
+        removed = f"if({is_mirrored}, array_except({removed}, ({own}).line_no), {removed})"
+    return found.groupBy("doc", "n_filled").agg(F.expr(f"sort_array({removed}) AS removed"))
 
 
 def _remaining_text() -> Column:

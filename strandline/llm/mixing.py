@@ -7,6 +7,7 @@ source's documents are ever gathered in one place.
 """
 
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,6 +55,8 @@ def plan_mix(
 
     The sources share `budget_share` of all words by weight. A target stops at `max_repeats` times its source's
     size, and the excess goes to the others. No document is repeated before all of its source have been taken.
+    Quotas are whole blocks, so a source gets its target to within about `block_words`, and may get nothing if that
+    target is under half a block.
 
     A null or empty text has size 0 and is never taken; a long one spans many blocks. Null is a source and an
     id like any other, and a source without a positive weight gets nothing. Rows equal in id, source and text
@@ -83,15 +86,17 @@ def plan_mix(
 def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """A row of `docs` for each time that `mix` takes it, with its `epoch`, first `shard` and `taken` words.
 
-    Columns of those three names are replaced. The one document at which a source's quota ends is cut there.
+    A column of `docs` with one of those names is kept, with `input_` put before its name until that is free.
+    The one document at which a source's quota ends is cut there.
     """
     copies = mix.pieces.groupBy("doc", "epoch").agg(
         F.min("shard").alias("shard"), F.max("end").alias("taken"), F.max("size").alias("size")
     )
-    rows = keyed_rows(one_row_per(docs, _KEY), _KEY).join(copies, "doc")
-    row = F.col("row")
+    row, in_use = F.col("row"), {name.lower() for name in docs.columns}
     for name in ("epoch", "shard", "taken"):
-        row = row.withField(name, F.col(name))
+        free_name = next(other for n in count(1) if (other := "input_" * n + name) not in in_use)
+        docs, row = docs.withColumnRenamed(name, free_name), row.withField(name, F.col(name))
+    rows = keyed_rows(one_row_per(docs, _KEY), _KEY).join(copies, "doc")
     spaced_words = F.regexp_extract_all("row.text", F.lit(rf"\G[\x20\x09-\x0D]*+{SPACED_WORD}"), 0)
     cut = F.array_join(F.slice(spaced_words, 1, F.col("taken").cast("int")), "")
     return with_text(rows.withColumn("row", row), F.when(F.expr("taken < size"), cut).otherwise(F.col("row.text")))

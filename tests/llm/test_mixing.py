@@ -48,7 +48,7 @@ def test_caps_and_odd_rows(spark, odd_rows, like_a_cluster):
     assert_meets_targets(planned, rows)
 
     mixed = mixed_documents(docs, mix)
-    assert mixed.columns == [*docs.columns, "shard", "taken"]
+    assert mixed.columns == [*docs.columns[:-1], "input_epoch", "epoch", "shard", "taken"]
     copies = mixed.collect()
     assert all(row.taken == size_of(row.text) and row.size == "theirs" for row in copies)
     assert sum(row.taken for row in copies) == sum(row.taken for row in planned)

@@ -28,10 +28,32 @@ def test_each_stage_removes_its_own_kind_and_carries_odd_rows(spark, odd_rows, t
         "near_dedup": {200, 9008},
         "decontamination": {201},
     }
-    assert [row.doc_id for row in docs.where("text LIKE '%Share this page'").collect()] == [0]
+    assert docs.where("text LIKE '%Share this page'").isEmpty()
 
     mixed = corpus_pipeline.mix_sources(spark, docs, str(tmp_path))
-    assert {row.epoch for row in mixed.collect()} == {0, 1, 2}
+    assert {(row.epoch, row.input_epoch) for row in mixed.collect()} == {(epoch, "theirs") for epoch in range(3)}
+
+
+def test_a_small_corpus_gives_the_mix_worked_out_by_hand(spark, tmp_path):
+    # Every text that stays is one block of 128 words, and the sources hold 1, 2 and 3 of them, just as they weigh.
+    sources = [f"site{n:02}" for n in range(12) for _ in range(n % 3 + 1)]
+    texts, footer, question = [prose(128, n) for n in range(len(sources))], prose(60, "footer"), prose(20, "question")
+    docs = [(n, texts[n] + f"\n{footer}" * (n != 1), source) for n, source in enumerate(sources)]
+    docs += [(100, docs[0][1], "site05"), (101, f"{prose(127, 0)}\n{footer}", "site06")]
+    docs += [(110 + n, texts[1], f"site{n:02}") for n in range(12)]
+    docs += [(130, f"{prose(60, 'leak')} {question}", "site02")]
+    # Junk made up for the test.
+    docs += [(200 + n, prose(80, -n - 1).upper().replace(" ", "!! "), "site00") for n in range(20)]
+    tables = {
+        "documents": [(doc_id, text, "en", source, len(text)) for doc_id, text, source in docs],
+        "labels": [(doc_id, int(doc_id < 200), 0) for doc_id, _, _ in docs],
+        "benchmark": [(1, question)],
+    }
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert sorted(corpus_pipeline.run(spark, str(tmp_path)).collect()) == [
+        (n, texts[n], "en", source, len(texts[n]), 0, 0, 128) for n, source in enumerate(sources)
+    ]
 
 
 def test_empty_tables_give_an_empty_mix_and_the_session_keeps_its_settings(spark, tmp_path):
