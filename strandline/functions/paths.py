@@ -37,17 +37,14 @@ def as_plain_text(path: Column | str) -> Column:
     return F.concat(path, F.when(is_known, "").otherwise(".txt"))
 
 
-def sequence_format(path: str) -> Column:
-    """'fasta' or 'fastq' by the ending in the column `path`, else null. Gzip is FASTQ unless it says otherwise."""
-
+def sequence_format(path: Column | str) -> Column:
+    """'fasta' or 'fastq' by the ending of `path`, else null. Gzip is FASTQ unless it says otherwise."""
     # No pattern is used, since a scan that selects files by their format asks again for every line.
-    def ends_in(*endings: str) -> str:
-        return " OR ".join(f"endswith({path}, '.{ending}')" for ending in endings)
-
-    is_fasta = ends_in(*FASTA_ENDINGS, *(f"{ending}.gz" for ending in FASTA_ENDINGS))
-    return F.expr(f"CASE WHEN {is_fasta} THEN 'fasta' WHEN {ends_in(*FASTQ_ENDINGS, 'gz')} THEN 'fastq' END")
+    last, last_two = (F.substring_index(F.concat(F.lit("/"), path), ".", -n) for n in (1, 2))
+    is_fasta = last.isin(*FASTA_ENDINGS) | last_two.isin(*(f"{ending}.gz" for ending in FASTA_ENDINGS))
+    return F.when(is_fasta, "fasta").when(last.isin(*FASTQ_ENDINGS, "gz"), "fastq")
 
 
-def unpacked_format(path: str) -> Column:
+def unpacked_format(path: Column | str) -> Column:
     """The format of an unpacked copy, whose name has lost the `.gz` that made it FASTQ unless it says otherwise."""
     return F.coalesce(sequence_format(path), F.lit("fastq"))
