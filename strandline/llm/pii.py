@@ -4,6 +4,7 @@ Generators propose overlapping spans, boosted trees judge each by its format and
 calibrated probability selects those to redact. Only the positions of selected spans are shuffled, never a value.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandline.llm.boosting import Calibration, Forest, calibrate, fit_forest
-from strandline.llm.corpus import DOC_KEY
+from strandline.llm.corpus import DOC_KEY, merge_spans, with_findings, with_text
 from strandline.llm.pii_candidates import KINDS, propose_candidates
 from strandline.llm.secret_scan import redact
 
@@ -100,6 +101,36 @@ def redact_pii(docs: DataFrame, spans: DataFrame, mask: str = "[PII]") -> DataFr
     return redact(docs, spans.withColumn("reported", F.lit(True)), mask)
 
 
+def pseudonymize_pii(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """The rows of `docs` with a stand-in such as `[EMAIL_2]` in place of each span of `find_pii`.
+
+    Each kind's values are numbered in the order in which a document first has them, so the text still shows which
+    are the same, and no number links two documents. Spans that overlap or touch become one, of the first one's kind.
+    """
+    kinds = spans.groupBy("doc", "start").agg(F.expr("min_by(kind, struct(-end, kind)) AS kind"))
+    merged = merge_spans(spans).selectExpr("doc", "inline(spans)").join(kinds, ["doc", "start"])
+    listed = merged.groupBy("doc").agg(F.expr("sort_array(collect_list(struct(start, end, kind))) AS spans"))
+
+    @F.arrow_udf("string")
+    def replace(texts: pa.Array, own_spans: pa.Array) -> pa.Array:
+        return pa.array(map(_with_stand_ins, texts.to_pylist(), own_spans.to_pylist()), pa.string())
+
+    with_spans = F.when(F.col("spans").isNotNull(), F.col("row.text"))
+    return with_text(with_findings(docs, listed), F.coalesce(replace(with_spans, "spans"), "row.text"))
+
+
+def _with_stand_ins(text: str | None, spans: list[dict] | None) -> str | None:
+    if text is None:
+        return None
+    parts, position, numbers = [], 0, defaultdict(dict)
+    for span in spans:
+        seen = numbers[span["kind"]]
+        number = seen.setdefault(text[span["start"] : span["end"]], len(seen) + 1)
+        parts += text[position : span["start"]], f"[{span['kind'].upper()}_{number}]"
+        position = span["end"]
+    return "".join(parts) + text[position:]
+
+
 def _matrix(features: pa.Array) -> np.ndarray:
     values = features.flatten().to_numpy()
     return values.reshape(len(features), -1 if len(features) else 1)

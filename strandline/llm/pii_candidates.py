@@ -262,7 +262,7 @@ def _features() -> list[Column]:
         *map(length, ("([0-9]+)", "[0-9]+[^0-9]+([0-9]+)", r"(?<![0-9])([0-9]++)\z")),
         F.right("value", F.lit(4)).rlike(r"(?i)\b(?:com|org|net|edu|de|fr|es|uk)\z"),
         *(just_before.rlike(touching) for touching in (r"[\p{L}_]\z", r"[0-9][ ().\-/]{0,2}\z", r"[0-9][.\-/]\z")),
-        *(F.col("after").rlike(touching) for touching in (r"\A[\p{L}_]", r"\A[ ().\-/]{0,2}[0-9]", r"\A[.\-/][0-9]")),
+        *(F.col("after").rlike(touching) for touching in (r"\A[\p{L}_@]", r"\A[ ().\-/]{0,2}[0-9]", r"\A[.\-/][0-9]")),
         F.col("after").rlike(r"\A[ -]\p{Lu}"),
         F.lower("after").rlike(UNITS),
         *(count(side, "[0-9]") for side in ("before", "after")),

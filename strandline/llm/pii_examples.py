@@ -17,7 +17,7 @@ from strandline.llm.corpus import DOC_KEY, select_documents
 from strandline.llm.pii_candidates import digits_of, iban_remainder, luhn_remainder
 from strandline.runtime import materialize, task_count
 
-EXAMPLES_PER_DOCUMENT = 12
+EXAMPLES_PER_DOCUMENT = 24
 
 # In the formats below, # is a digit, % a number up to 255, ~ a hexadecimal digit, _ a word and ^ a capitalised one.
 # Each kind has the formats that are personal wherever they stand, those that need a cue, and phrases that give it.
@@ -25,12 +25,12 @@ PERSONAL = {
     "email": (
         ("_._@_.com", "_ [at] _ [dot] org", "_._(at)_.de", "_## at _ dot com", "_{at}_{dot}net", "_ @ _.fr"),
         ("_ at _.com",),
-        ("e-mail: ", "contact ", "write to ", "correo ", "courriel : "),
+        ("e-mail: ", "contact ", "write to ", "reach us at ", "correo ", "courriel : "),
     ),
     "ip": (
         ("%.%.%.%", "2~~~:~~~~:~~:~~~~:~~~:~~~~:~~~~:~~~~", "fe80::~~~~:~~~:~~~~:~~~~", "2~~~:~~~::~~"),
         (),
-        ("IP ", "login from ", "client ", "host="),
+        ("IP ", "login from ", "client ", "host=", "the machine at "),
     ),
     "card": (
         ("################", "#### #### #### ####", "####-####-####-####", "3### ###### #####"),

@@ -11,7 +11,7 @@ import pytest
 from strandline.llm import queries
 from strandline.llm.boosting import calibrate, fit_forest
 from strandline.llm.corpus import load_table
-from strandline.llm.pii import find_pii, fit_pii_model, redact_pii, score_candidates
+from strandline.llm.pii import find_pii, fit_pii_model, pseudonymize_pii, redact_pii, score_candidates
 from strandline.llm.pii_examples import plant_examples
 from tests.llm.samples import as_frame, bag, prose, stored
 
@@ -74,6 +74,7 @@ def test_format_and_context_decide_what_is_masked(spark, model):
         "SSN «219-09-9999» was used for a login from «2001:db8::8a2e:370:7334» at 10:42:07 sharp.",
         "commit 908038b7daaf91e730d2f64001c52934d43d9336 sets pi to 3.1415926535897932 now",
         "see «+1 (826) 555-4081» «190.137.223.204» here",
+        "it ran at «83.185.173.124» and wrote at «lee.25@mail4.example.com» once",
     ]
     docs = as_frame(spark, [(n, re.sub("[«»]", "", text), "a") for n, text in enumerate(texts)])
     masked = redact_pii(docs, find_pii(docs, model))
@@ -81,6 +82,18 @@ def test_format_and_context_decide_what_is_masked(spark, model):
     assert bag(masked, "text") == Counter((re.sub("«.*?»", "[PII]", text),) for text in texts)
 
 
+def test_stand_ins_show_which_values_of_a_document_are_the_same(spark, model, odd_rows, no_docs):
+    texts = {
+        "😀 a@b.cc told c@d.ee from 10.0.0.1, and c@d.ee": "😀 [EMAIL_1] told [EMAIL_2] from [IP_1], and [EMAIL_2]",
+        "c@d.ee and root@10.0.0.1 again": "[EMAIL_1] and [EMAIL_2] again",
+    }
+    rows = [*((None, text, "a") for text in texts), *odd_rows]
+    docs = as_frame(spark, rows)
+    changed = pseudonymize_pii(docs, find_pii(docs, model))
+    assert changed.columns == docs.columns and pseudonymize_pii(no_docs, find_pii(no_docs, model)).isEmpty()
+    assert bag(changed, "doc_id", "text") == Counter((doc_id, texts.get(text, text)) for doc_id, text, _ in rows)
+
+
 def test_held_out_examples_are_found_and_probabilities_are_calibrated(corpus, model):
     unseen = plant_examples(corpus, max_docs=300, seed=1)
     truth = set(bag(unseen.selectExpr("doc_id", "inline(spans)")))
