@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandline.kernels.batches import run_starts, whole_groups
-from strandline.llm.words import Words, expand, lists, mix, slices, window_hashes
+from strandline.llm.words import Words, expand, lists, mix, slices
 from strandline.runtime import broadcast_if_small, task_count, write_out
 
 # Seeds are dealt into one bucket for so many bytes of text.
@@ -31,7 +31,7 @@ MAX_RARE = 8
 BLOCK_ROWS = 1 << 15
 
 # Pairs are listed, and rows of words are worked on, in steps of about these sizes.
-_LISTED_PAIRS, _STEP_ROWS = 1 << 18, 2000
+_LISTED_PAIRS, _STEP_ROWS = 1 << 18, 6000
 
 # Aligning so many sources is cheaper than choosing among them.
 _FEW_SOURCES = 32
@@ -40,6 +40,7 @@ _FEW_SOURCES = 32
 _COVERED, _SOUGHT, _FIRST_SOUGHT = range(3)
 
 _FIELDS = ["doc_id", "source_id", "start", "end", "source_start", "source_end", "edits"]
+_SEED_TYPES = {"hash": np.int32, "doc_id": np.int64, "position": np.int32, "role": np.int8}
 _NO_END = 10_000
 
 
@@ -91,7 +92,7 @@ def shared_seeds(texts: DataFrame, covered: DataFrame, limits: PassageLimits) ->
         texts.join(broadcast_if_small(covered), "doc_id", "left")
         .mapInArrow(
             partial(_bucketed_seeds, k=limits.seed_words, reach=limits.reach, n_buckets=n_buckets),
-            "bucket bigint, hash array<int>, doc_id array<bigint>, position array<int>, role array<tinyint>",
+            ", ".join(["bucket bigint", *(f"{name} binary" for name in _SEED_TYPES)]),
         )
         .repartition(n_tasks, "bucket")
         .groupBy("bucket")
@@ -118,7 +119,7 @@ def passages_at_frequent_seeds(texts: DataFrame, shared: DataFrame, limits: Pass
 
 
 def _bucketed_seeds(batches: Iterator[pa.RecordBatch], k: int, reach: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
-    """The seeds in one row per bucket and slice: a row for each would cost far more to shuffle.
+    """The seeds in one row per bucket and slice: a row or an array element for each costs far more to shuffle.
 
     A seed whose whole surroundings are an exact copy is left out, since its earlier twin is as good a source.
     """
@@ -135,14 +136,21 @@ def _bucketed_seeds(batches: Iterator[pa.RecordBatch], k: int, reach: int, n_buc
         ranks = np.sort((hashes >> 32) % n_buckets << 32 | np.arange(len(at), dtype=np.uint64)).view(np.int64)
         buckets, order = ranks >> 32, ranks & 0xFFFFFFFF
         at, firsts = at[order], run_starts(buckets)
-        sizes = np.diff(firsts, append=len(at))
         columns = {
-            "hash": hashes[order].astype(np.int32),
-            "doc_id": batch["doc_id"].take(words.owner[at]),
-            "position": words.position[at].astype(np.int32),
-            "role": np.where(is_covered[at], np.int8(_COVERED), np.int8(_SOUGHT)),
+            "hash": hashes[order],
+            "doc_id": batch["doc_id"].to_numpy()[words.owner[at]],
+            "position": words.position[at],
+            "role": np.where(is_covered[at], _COVERED, _SOUGHT),
         }
-        yield pa.record_batch({"bucket": buckets[firsts], **{name: lists(sizes, columns[name]) for name in columns}})
+        edges = np.append(firsts, len(at))
+        packed = {name: _as_bytes(columns[name].astype(kind), edges) for name, kind in _SEED_TYPES.items()}
+        yield pa.record_batch({"bucket": buckets[firsts], **packed})
+
+
+def _as_bytes(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """The bytes of the `values` from each of `edges` to the next."""
+    buffers = map(pa.py_buffer, (values.itemsize * edges, values))
+    return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, *buffers]).cast(pa.binary())
 
 
 def _flat_spans(spans: pa.Array) -> tuple[np.ndarray, ...]:
@@ -159,7 +167,7 @@ def _inside(words: Words, text: np.ndarray, start: np.ndarray, end: np.ndarray)
 
 def _shared_in_bucket(bucket: pa.Table) -> pa.Table:
     hashes, doc, position, role = (
-        bucket[name].combine_chunks().flatten().to_numpy() for name in ("hash", "doc_id", "position", "role")
+        np.frombuffer(b"".join(bucket[name].to_pylist()), kind) for name, kind in _SEED_TYPES.items()
     )
     order = np.sort(hashes.astype(np.int64) << 32 | np.arange(len(hashes)))
     is_repeat = np.diff(order >> 32) == 0
@@ -186,9 +194,8 @@ def _short_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text as 16 bits per word, none of them 0. That is a third of what the text would take to shuffle."""
     for batch in slices(batches):
         words = Words(batch["text"], lower=True)
-        buffers = map(pa.py_buffer, (2 * words.bounds, (words.hashes % 0xFFFF + 1).astype(np.uint16)))
-        codes = pa.Array.from_buffers(pa.large_binary(), len(batch), [None, *buffers])
-        yield pa.record_batch({"doc_id": batch["doc_id"], "codes": codes.cast(pa.binary())})
+        codes = (words.hashes % 0xFFFF + 1).astype(np.uint16)
+        yield pa.record_batch({"doc_id": batch["doc_id"], "codes": _as_bytes(codes, words.bounds)})
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch], limits: PassageLimits) -> Iterator[pa.RecordBatch]:
@@ -211,8 +218,8 @@ def _surroundings(batches: Iterator[pa.RecordBatch], limits: PassageLimits) -> I
         seed, step = expand(np.maximum(n_blocks - 1, 1))
         block = (mix(mix(doc).view(np.int64) + position).view(np.int64) % n_blocks)[seed]
         other = (block + step + 1) % n_blocks[seed]
-        tile = window_hashes(padded, k)[at + reach][seed] + mix(np.minimum(block, other) << 32 | block + other)
         around = sliding_window_view(padded, k + 2 * reach)[at[seed]]
+        tile = _digests(around[:, reach:-reach]) + mix(np.minimum(block, other) << 32 | block + other)
         packed = pa.Array.from_buffers(pa.binary(2 * around.shape[1]), len(seed), [None, pa.py_buffer(around)])
         columns = [tile.view(np.int64), doc[seed], position[seed], role[seed], packed.cast(pa.binary())]
         yield pa.record_batch(columns, ["tile", "doc_id", "position", "role", "words"])
@@ -302,7 +309,7 @@ class _Candidates:
         few, many = np.flatnonzero((n_sources > 0) & ~choosy), np.flatnonzero(choosy)
 
         sources = np.flatnonzero(np.isin(in_tile, in_tile[many]))
-        digests = np.einsum("ij,j", words[sources], mix(np.arange(1, width + 1))) + tile[sources].view(np.uint64)
+        digests = _digests(words[sources]) + tile[sources].view(np.uint64)
         sources = sources[np.unique(digests, return_index=True)[1]]
         parts = np.array_split(sources, len(sources) // _STEP_ROWS + 1)
         # After the word pairs comes every row once, for the seeds with so few sources that all are simply aligned.
@@ -363,6 +370,10 @@ class _Candidates:
                 yield np.divmod(pairs[at : at + _STEP_ROWS], 1 << 32)
 
 
+def _digests(words: np.ndarray) -> np.ndarray:
+    return mix(np.einsum("ij,j", words, mix(np.arange(1, words.shape[1] + 1))))
+
+
 def _word_pairs(words: np.ndarray) -> np.ndarray:
     wide = words.astype(np.uint32)
     return (wide[:, :-1] << 16 | wide[:, 1:]).astype(np.int64) << 32
