@@ -57,11 +57,11 @@ def minimizers(sequences: DataFrame, keep: Sequence[str], scheme: SeedScheme = D
     return tile_minimizers(seeding_tiles(sequences, keep, scheme), keep, scheme)
 
 
-def sample_hashes(reads: DataFrame, scheme: SeedScheme, share: float) -> DataFrame:
-    """The `hash` of each seed in a random `share` of the reads' tiles. The others are not seeded."""
-    drawn = cut_tiles(reads.select("read_id", *base_columns(reads))).sample(share)
-    pieces = drawn.selectExpr("read_id", "tile_start AS start", "bases AS seq")
-    return minimizers(pieces, ["read_id", "start"], scheme).select("hash")
+def sample_seeds(sequences: DataFrame, keep: Sequence[str], scheme: SeedScheme, share: float) -> DataFrame:
+    """The columns `keep` and the `hash` of each seed in a random `share` of the tiles. The others are not seeded."""
+    drawn = cut_tiles(sequences.select(*keep, *base_columns(sequences))).sample(share)
+    pieces = spread(drawn.selectExpr(*keep, "0 AS tile_no", "bases AS seq"))
+    return tile_minimizers(pieces, keep, scheme).select(*keep, "hash")
 
 
 def read_seeds(reads: DataFrame, scheme: SeedScheme, longest: int | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from strandline.operators.chaining import (
 )
 from strandline.operators.index import SeedIndex, filter_repetitive, screen_by_hashes
 from strandline.operators.ranking import rank_hits
-from strandline.operators.seeds import measure_lengths, read_seeds, sample_hashes
+from strandline.operators.seeds import measure_lengths, read_seeds, sample_seeds
 from strandline.operators.skew import HotKeys
 from strandline.operators.tiles import length_bound
 from strandline.runtime import materialize, run_together, write_out
@@ -124,7 +124,7 @@ class Mapper:
         if n_bases <= min(MAX_SCREENING_BASES, self.target_bases * MAX_SCREENING_SHARE):
             seeds = materialize(seeds)
             target_seeds = screen_by_hashes(target_seeds, seeds, n_bases)
-        hot = HOT_SEEDS.find(partial(sample_hashes, reads, scheme), n_bases) if in_buckets else None
+        hot = HOT_SEEDS.find(partial(sample_seeds, reads, [], scheme), n_bases) if in_buckets else None
         if hot is None:
             return find_anchors(seeds, target_seeds, scheme.k)
         # Spark cannot split a bucket. Hot seeds meet their few partners in a shuffle of their own, which it can.

@@ -9,15 +9,16 @@
     <path>/applied_changes/batch=<id>/
     <path>/versions/<number>.json
 
-Reads are looked up by dealing their seeds to the buckets, so mapping never shuffles the index.
+Reads are looked up by dealing their seeds to the buckets, so the index need not be shuffled.
 
 A version file holds k and w and says which batch has each shard. It is written last, and nothing
 is ever overwritten, so a stopped build or update leaves the previous version usable.
 """
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 from itertools import chain
 from math import ceil
 
@@ -33,6 +34,7 @@ from strandline.operators.index import (
     target_catalog,
     target_seeds,
 )
+from strandline.operators.seeds import sample_seeds
 from strandline.operators.skew import HotKeys
 from strandline.operators.tiles import TILE_SCHEMA, base_columns, cut_tiles
 from strandline.runtime import filter_by_keys, run_together, task_count
@@ -173,9 +175,10 @@ def write_index(
     shards = _restrict({batch: list(bases)}, bases)
     version = IndexVersion(0, scheme.k, scheme.w, n_buckets, keep_bases, batch, shards, n_bases, counted_batch=batch)
 
+    sample = partial(sample_seeds, targets, ["shard_id"], scheme)
     version, _ = run_together(
         spark,
-        lambda: _store_seeds(tables, version, target_seeds(targets, scheme)),
+        lambda: _store_seeds(tables, version, target_seeds(targets, scheme), sample),
         lambda: tables.write(catalog, "targets", batch),
     )
     seeds = replace(tables, n_buckets=n_buckets).seeds(version, shards)
@@ -209,13 +212,10 @@ def replace_targets(path: str, changes: DataFrame, replacements: DataFrame) -> N
     written = _restrict({batch: list(lost | gained)}, _bases_by_shard(tables.of_batch("targets", batch)))
     old_seeds, earlier = tables.seeds(old, touched), applied_changes(spark, path)
     applied = renewed(earlier, changes.select(*earlier.columns).to(earlier.schema))
+    rewritten = renewed(old_seeds, target_seeds(replacements, old.scheme))
     version, _ = run_together(
         spark,
-        lambda: _store_seeds(
-            tables,
-            _next_version(old, batch, written, lost, gained),
-            renewed(old_seeds, target_seeds(replacements, old.scheme)),
-        ),
+        lambda: _store_seeds(tables, _next_version(old, batch, written, lost, gained), rewritten, rewritten.sample),
         lambda: applied.write.parquet(tables.folder("applied_changes", batch)),
     )
 
@@ -353,10 +353,12 @@ def _next_version(
     )
 
 
-def _store_seeds(tables: _Tables, version: IndexVersion, seeds: DataFrame) -> IndexVersion:
-    """Write the seeds of the version's batch, and return the version with a note if some were crowded."""
+def _store_seeds(
+    tables: _Tables, version: IndexVersion, seeds: DataFrame, sample: Callable[[float], DataFrame]
+) -> IndexVersion:
+    """Write the seeds of the version's batch. Returns the version, with a note if a `sample` shows crowded ones."""
     key = ["hash", "shard_id"]
-    crowded = CROWDED_HASHES.find(lambda share: seeds.select(*key).sample(share), max_rows=version.n_bases)
+    crowded = CROWDED_HASHES.find(lambda share: sample(share).select(*key), max_rows=version.n_bases)
     if crowded is not None:
         seeds.join(crowded, key, "semi").write.parquet(tables.folder("crowded_seeds", version.batch))
         seeds = seeds.join(crowded, key, "anti")

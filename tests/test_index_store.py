@@ -98,7 +98,8 @@ def test_a_hot_seed_of_the_reads_is_joined_apart_and_split(spark, capsys, config
 
 
 def test_a_hot_seed_of_the_database_is_kept_out_of_the_buckets(spark, monkeypatch, tmp_path, reads):
-    monkeypatch.setattr(index_store, "CROWDED_HASHES", HotKeys(min_rows=600, share=0.5))
+    # The run of A is a single tile, which a smaller sample could miss.
+    monkeypatch.setattr(index_store, "CROWDED_HASHES", HotKeys(min_rows=600, share=1.0))
     path, targets = str(tmp_path), spark.createDataFrame(DATABASE, TARGETS)
     write_index(targets, path, n_buckets=3)
     index = read_index(spark, path)
