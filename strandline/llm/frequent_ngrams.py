@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandline.kernels.batches import run_starts
+from strandline.llm.corpus import SMALL_BATCHES
 from strandline.llm.sieve import build_sieve, sift
 from strandline.llm.words import Words, byte_classes, lists, mix, slices
-from strandline.runtime import materialize, task_count
+from strandline.runtime import materialize, task_count, with_defaults
 from strandline.settings import require_at_least
 
 # No n-gram reaches across one of these marks or a line end. Spaces and tabs separate words.
@@ -33,7 +34,7 @@ TEXT_BYTES_PER_PARTITION = 1 << 26
 
 # The n-grams that a scan counts before it sends their fingerprints on, and the words that it counts together by text.
 BLOCK_NGRAMS = 1 << 21
-BLOCK_WORDS = 1 << 20
+BLOCK_WORDS = 1 << 19
 
 # The counts of phrases that a task gathers before it adds up the equal ones.
 BLOCK_COUNTS = 1 << 19
@@ -74,6 +75,7 @@ def count_frequent_ngrams(docs: DataFrame, min_count: int, max_words: int) -> Da
     """
     require_at_least(1, min_count=min_count, max_words=max_words)
     texts = docs.selectExpr("nvl(lang, 'und') AS lang", "text").selectExpr("*", "xxhash64(lang) AS salt")
+    texts = with_defaults(texts, SMALL_BATCHES)
     n_bytes = texts.selectExpr("nvl(sum(octet_length(text)), 0)").first()[0]
     n_parts = max(task_count(docs.sparkSession), n_bytes // TEXT_BYTES_PER_PARTITION)
 
