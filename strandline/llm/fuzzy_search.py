@@ -133,7 +133,7 @@ def _bucketed_seeds(batches: Iterator[pa.RecordBatch], k: int, reach: int, n_buc
         is_covered = _inside(words, text, np.maximum(start - k + 1, 0), end)
 
         at, hashes = at[is_own], hashes[is_own]
-        ranks = np.sort((hashes >> 32) % n_buckets << 32 | np.arange(len(at), dtype=np.uint64)).view(np.int64)
+        ranks = np.sort((hashes >> 32) * n_buckets >> 32 << 32 | np.arange(len(at), dtype=np.uint64)).view(np.int64)
         buckets, order = ranks >> 32, ranks & 0xFFFFFFFF
         at, firsts = at[order], run_starts(buckets)
         columns = {

@@ -136,22 +136,27 @@ def _places(batch: pa.RecordBatch, words: Words, at: np.ndarray, hashes: np.ndar
     return pa.record_batch(columns, ["hash", "doc_id", "position", "is_first"])
 
 
-def _with_first_place(places: DataFrame, among: DataFrame) -> DataFrame:
-    """Join each place to the first of `among` with its hash, if that is in an earlier document."""
+def _first_places(places: DataFrame) -> DataFrame:
+    """The stored first place of each hash that several documents have."""
     # With one place per document the aggregates are plain numbers, which Spark finds without sorting.
     figures = ("min(doc_id) AS source_id", "min_by(position, doc_id) AS source_position", "max(doc_id) AS last_id")
-    firsts = among.where("is_first").groupBy("hash").agg(*map(F.expr, figures)).where("source_id < last_id")
-    # Stored first, both sides come straight from a shuffle, where Spark can split the partition of a hot hash.
-    joined = places.join(materialize(firsts.drop("last_id")).hint("merge"), "hash")
-    return joined.where("source_id < doc_id").drop("hash", "is_first")
+    firsts = places.where("is_first").groupBy("hash").agg(*map(F.expr, figures))
+    return materialize(firsts.where("source_id < last_id").drop("last_id"))
+
+
+def _with_first_place(places: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Join each place to its hash's row of `_first_places`, if that is in an earlier document."""
+    # Both sides come straight from a shuffle, where Spark can split the partition of a hot hash.
+    return places.join(firsts.hint("merge"), "hash").where("source_id < doc_id").drop("hash", "is_first")
 
 
 def _anchors(texts: DataFrame) -> DataFrame:
-    seeds = texts.mapInArrow(_seeds, _PLACES)
-    return _with_first_place(seeds, among=seeds)
+    firsts = _first_places(texts.mapInArrow(_seeds, _PLACES))
+    maybe_shared = texts.mapInArrow(partial(_seeds, sieve=build_sieve(firsts.select("hash"))), _PLACES)
+    return _with_first_place(maybe_shared, firsts)
 
 
-def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _seeds(batches: Iterator[pa.RecordBatch], sieve: Broadcast | None = None) -> Iterator[pa.RecordBatch]:
     """The least k-mer of every window. Its place rides in the low bits of the value that is minimised."""
     for batch in slices(batches):
         words = Words(batch["text"], lower=True)
@@ -164,6 +169,7 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         in_one_text = words.owner[:n_windows] == words.owner[SEED_WORDS + SEED_WINDOW - 2 :]
         at = (least[in_one_text] & 0xFFFFFFFF).view(np.int64)
         at = at[run_starts(at)]
+        at = at if sieve is None else at[sift(sieve, kmers[at])]
         yield _places(batch, words, at, kmers[at])
 
 
@@ -357,7 +363,7 @@ def _exact_passages(unexplained: DataFrame, texts: DataFrame, min_words: int) ->
     asked = texts.join(broadcast_if_small(unexplained), "doc_id")
     sought = materialize(asked.mapInArrow(partial(_runs_in_ranges, n=min_words), _PLACES))
     search = partial(_runs_in_sieve, n=min_words, sieve=build_sieve(sought.select("hash")))
-    matches = _with_first_place(sought, among=texts.mapInArrow(search, _PLACES)).selectExpr(
+    matches = _with_first_place(sought, _first_places(texts.mapInArrow(search, _PLACES))).selectExpr(
         "struct(doc_id, source_id, bigint(source_position - position) AS shift) AS doc",
         "bigint(position) AS start",
         f"position + {min_words}L AS end",
