@@ -4,26 +4,37 @@ Here every k-mer is a seed. A rare one simply gives a match with each of them, p
 frequent one that would be quadratic, so its occurrences meet with the words around them. Most of these pairs need
 no alignment, which is what makes a common line affordable: e edits spoil at most e disjoint word pairs, so a
 source must have one of the e + 1 pairs of a window that are rarest among the seed's occurrences.
+
+The larger a corpus is, the more of its seeds are frequent, and their surroundings can be many times the texts. Both
+shuffles therefore run in passes. Each stores what it finds, so that its files can be freed before the next begins.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandline.kernels.batches import run_starts, whole_groups
 from strandline.llm.words import Words, expand, lists, mix, slices
-from strandline.runtime import broadcast_if_small, task_count, write_out
+from strandline.runtime import broadcast_if_small, task_count, union_all, write_out
 
 # Seeds are dealt into one bucket for so many bytes of text.
 BUCKET_BYTES = 8 << 20
 
+# Before compression: a shuffle of up to so many bytes is never divided into passes, and a task sorts about so many.
+MIN_PASS_BYTES = 1 << 30
+TASK_BYTES = 128 << 20
+
+# The size of the seeds for a byte of prose, and that of a row of surroundings without its words.
+_SEED_BYTES_PER_BYTE, _PLACE_BYTES = 3, 48
+
 # A seed with more occurrences than this is frequent. That changes how its passages are found, not which.
 MAX_RARE = 8
 
@@ -85,44 +96,80 @@ def shared_seeds(texts: DataFrame, covered: DataFrame, limits: PassageLimits) ->
     `covered` has each `doc_id`'s `spans` that need no search, and those of them that are `exact` copies. A rare seed
     comes with its `sources` (`source_id`, `source_position`), and a frequent one with `n_blocks` above 0.
     """
-    n_tasks = task_count(texts.sparkSession)
-    n_buckets = max(4 * n_tasks, texts.selectExpr("nvl(sum(octet_length(text)), 0)").first()[0] // BUCKET_BYTES)
+    spark, text_bytes = texts.sparkSession, _text_bytes(texts)
+    n_buckets = max(4 * task_count(spark), text_bytes // BUCKET_BYTES)
+    marked = texts.join(broadcast_if_small(covered), "doc_id", "left")
     sources = "sources array<struct<source_id: bigint, source_position: int>>"
-    return write_out(
-        texts.join(broadcast_if_small(covered), "doc_id", "left")
-        .mapInArrow(
-            partial(_bucketed_seeds, k=limits.seed_words, reach=limits.reach, n_buckets=n_buckets),
-            ", ".join(["bucket bigint", *(f"{name} binary" for name in _SEED_TYPES)]),
+    return union_all(
+        write_out(
+            marked.mapInArrow(
+                partial(_bucketed_seeds, limits=limits, n_buckets=n_buckets, turn=turn),
+                ", ".join(["bucket bigint", *(f"{name} binary" for name in _SEED_TYPES)]),
+            )
+            .repartition(turn.n_tasks, "bucket")
+            .groupBy("bucket")
+            .applyInArrow(_shared_in_bucket, f"doc_id bigint, position int, role tinyint, n_blocks int, {sources}")
         )
-        .repartition(n_tasks, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(_shared_in_bucket, f"doc_id bigint, position int, role tinyint, n_blocks int, {sources}")
+        for turn in _passes(spark, _SEED_BYTES_PER_BYTE * text_bytes, text_bytes)
     )
 
 
 def passages_at_frequent_seeds(texts: DataFrame, shared: DataFrame, limits: PassageLimits) -> DataFrame:
-    """The passages of `texts` around the frequent ones of their `shared_seeds`."""
+    """The stored passages of `texts` around the frequent ones of their `shared_seeds`."""
     # As one number a seed takes a fifth of the room of a struct.
     packed = F.expr("sort_array(collect_list(shiftleft(bigint(position), 32) + 4 * n_blocks + role)) AS seeds")
     seeds = shared.groupBy("doc_id").agg(packed, F.max("n_blocks").alias("most")).where("most > 0").drop("most")
-    return (
-        texts.mapInArrow(_short_codes, "doc_id bigint, codes binary")
-        .join(seeds.hint("merge"), "doc_id")
-        .mapInArrow(
-            partial(_surroundings, limits=limits),
-            "tile bigint, doc_id bigint, position int, role tinyint, words binary",
+    coded = texts.mapInArrow(_short_codes, "doc_id bigint, codes binary").join(seeds.hint("merge"), "doc_id")
+
+    n_rows = shared.where("n_blocks > 0").selectExpr("nvl(sum(greatest(n_blocks - 1, 1)), 0)").first()[0]
+    row_bytes = _PLACE_BYTES + 2 * (limits.seed_words + 2 * limits.reach)
+    passes = _passes(texts.sparkSession, n_rows * row_bytes, _text_bytes(texts))
+    coded = write_out(coded) if len(passes) > 1 else coded
+    return union_all(
+        write_out(
+            coded.mapInArrow(
+                partial(_surroundings, limits=limits, turn=turn),
+                "tile bigint, doc_id bigint, position int, role tinyint, words binary",
+            )
+            .repartition(turn.n_tasks, "tile")
+            .sortWithinPartitions("tile", "doc_id", "position")
+            .mapInArrow(partial(_compare, limits=limits), ", ".join(f"{name} bigint" for name in _FIELDS))
         )
-        .repartition(task_count(texts.sparkSession), "tile")
-        .sortWithinPartitions("tile", "doc_id", "position")
-        .mapInArrow(partial(_compare, limits=limits), ", ".join(f"{name} bigint" for name in _FIELDS))
+        for turn in passes
     )
 
 
-def _bucketed_seeds(batches: Iterator[pa.RecordBatch], k: int, reach: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
+@dataclass(frozen=True)
+class _Pass:
+    """One of `n_passes` shuffles into `n_tasks`, which together move every key once."""
+
+    number: int
+    n_passes: int
+    n_tasks: int
+
+    def takes(self, keys: np.ndarray) -> np.ndarray:
+        return keys % self.n_passes == self.number
+
+
+def _passes(spark: SparkSession, n_bytes: int, text_bytes: int) -> list[_Pass]:
+    """Divide a shuffle of `n_bytes` into passes that are no larger than the texts, or than `MIN_PASS_BYTES`."""
+    n_passes = max(ceil(n_bytes / max(text_bytes, MIN_PASS_BYTES)), 1)
+    n_tasks = max(task_count(spark), ceil(n_bytes / n_passes / TASK_BYTES))
+    return [_Pass(number, n_passes, n_tasks) for number in range(n_passes)]
+
+
+def _text_bytes(texts: DataFrame) -> int:
+    return texts.selectExpr("nvl(sum(octet_length(text)), 0)").first()[0]
+
+
+def _bucketed_seeds(
+    batches: Iterator[pa.RecordBatch], limits: PassageLimits, n_buckets: int, turn: _Pass
+) -> Iterator[pa.RecordBatch]:
     """The seeds in one row per bucket and slice: a row or an array element for each costs far more to shuffle.
 
     A seed whose whole surroundings are an exact copy is left out, since its earlier twin is as good a source.
     """
+    k, reach = limits.seed_words, limits.reach
     for batch in slices(batches):
         words = Words(batch["text"], lower=True)
         at, hashes = words.ngrams(k)
@@ -132,8 +179,10 @@ def _bucketed_seeds(batches: Iterator[pa.RecordBatch], k: int, reach: int, n_buc
         text, start, end = _flat_spans(batch["spans"])
         is_covered = _inside(words, text, np.maximum(start - k + 1, 0), end)
 
-        at, hashes = at[is_own], hashes[is_own]
-        ranks = np.sort((hashes >> 32) * n_buckets >> 32 << 32 | np.arange(len(at), dtype=np.uint64)).view(np.int64)
+        buckets = (hashes >> 32) * n_buckets >> 32
+        sent = np.flatnonzero(is_own & turn.takes(buckets))
+        at, hashes = at[sent], hashes[sent]
+        ranks = np.sort(buckets[sent] << 32 | np.arange(len(at), dtype=np.uint64)).view(np.int64)
         buckets, order = ranks >> 32, ranks & 0xFFFFFFFF
         at, firsts = at[order], run_starts(buckets)
         columns = {
@@ -198,7 +247,7 @@ def _short_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"doc_id": batch["doc_id"], "codes": _as_bytes(codes, words.bounds)})
 
 
-def _surroundings(batches: Iterator[pa.RecordBatch], limits: PassageLimits) -> Iterator[pa.RecordBatch]:
+def _surroundings(batches: Iterator[pa.RecordBatch], limits: PassageLimits, turn: _Pass) -> Iterator[pa.RecordBatch]:
     """Each frequent seed that can lie in a passage, with the words around it, once per tile. 0 is outside the text."""
     k, reach = limits.seed_words, limits.reach
     for batch in slices(batches, "codes"):
@@ -218,8 +267,11 @@ def _surroundings(batches: Iterator[pa.RecordBatch], limits: PassageLimits) -> I
         seed, step = expand(np.maximum(n_blocks - 1, 1))
         block = (mix(mix(doc).view(np.int64) + position).view(np.int64) % n_blocks)[seed]
         other = (block + step + 1) % n_blocks[seed]
-        around = sliding_window_view(padded, k + 2 * reach)[at[seed]]
-        tile = _digests(around[:, reach:-reach]) + mix(np.minimum(block, other) << 32 | block + other)
+        windows = sliding_window_view(padded, k + 2 * reach)
+        tile = _digests(windows[at, reach:-reach])[seed] + mix(np.minimum(block, other) << 32 | block + other)
+        is_due = turn.takes(tile)
+        tile, seed = tile[is_due], seed[is_due]
+        around = windows[at[seed]]
         packed = pa.Array.from_buffers(pa.binary(2 * around.shape[1]), len(seed), [None, pa.py_buffer(around)])
         columns = [tile.view(np.int64), doc[seed], position[seed], role[seed], packed.cast(pa.binary())]
         yield pa.record_batch(columns, ["tile", "doc_id", "position", "role", "words"])

@@ -181,3 +181,26 @@ def test_the_query_removes_every_exact_repeat_and_spares_clean_documents(spark,
 
 def test_empty_table(no_docs):
     assert dedup_substrings(no_docs).isEmpty()
+
+
+def test_shuffles_larger_than_the_texts_run_in_passes_with_the_same_passages(spark, monkeypatch):
+    monkeypatch.setattr(fuzzy_search, "BLOCK_ROWS", 8)
+    # Made-up texts: twelve edited copies of one passage, each before words of its own.
+    passage, limits = prose(70, "shared"), fuzzy_search.PassageLimits(50, 20)
+    docs = [(n, f"{edited(passage, 0.05, n)} {prose(900, ('own', n))}") for n in range(12)]
+    texts = spark.createDataFrame(docs, "doc_id bigint, text string")
+    spans = "array<struct<start: bigint, end: bigint>>"
+    covered = spark.createDataFrame([], f"doc_id bigint, spans {spans}, exact {spans}")
+
+    def search():
+        shared = fuzzy_search.shared_seeds(texts, covered, limits)
+        return shared, fuzzy_search.passages_at_frequent_seeds(texts, shared, limits)
+
+    def rows(frame):
+        return Counter(frame.drop("sources").collect())
+
+    at_once = search()
+    monkeypatch.setattr(fuzzy_search, "MIN_PASS_BYTES", 1)
+    for expected, found in zip(at_once, search(), strict=True):
+        assert len({file.rpartition("/")[0] for file in found.inputFiles()}) > 1
+        assert rows(found) == rows(expected) != Counter()
