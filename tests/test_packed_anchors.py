@@ -65,3 +65,15 @@ def test_the_tasks_of_the_seed_join_grow_with_the_bases(capsys, monkeypatch, ind
     n_tasks = sum(len(row["seq"] or "") for row in DATABASE + QUERIES) // 100
     assert len(re.findall(rf"hashpartitioning\(hash#\w+, {n_tasks}\)", capsys.readouterr().out)) == 2
     assert_same_rows(anchors, expected)
+
+
+def test_anchors_are_counted_from_their_blocks(capsys, monkeypatch, index, reads):
+    monkeypatch.setattr(mapping, "MIN_PACKED_BASES", 1)
+    monkeypatch.setattr(mapping, "LONG_READ_BASES", 1000)
+    mapper, targets = Mapper(index, per_shard=True), {}
+    for row in mapper.anchors(reads).collect():
+        targets.setdefault((row.read_id, row.shard_id), []).append(row.target_id)
+    counts = mapper.anchor_counts(reads)
+    counts.explain()
+    assert "Exchange hashpartitioning(part" in capsys.readouterr().out
+    assert sorted(counts.collect()) == sorted((*key, len(ids), len(set(ids))) for key, ids in targets.items())
