@@ -12,6 +12,7 @@ from strandline.runtime import filter_by_keys, materialize
 from strandline.settings import DEFAULT_OPTIONS, DEFAULT_SCHEME, SeedScheme
 
 SEED_COLUMNS = ("target_id", "pos", "hash", "rev", "shard_id")
+ENTRY_COLUMNS = (*SEED_COLUMNS, "nvl(occ_shard, 1) AS occ_shard", "nvl(occ_global, 1) AS occ_global")
 
 MAX_FILTER_CELLS = 1 << 21
 
@@ -42,7 +43,7 @@ class SeedIndex:
         return (
             self.seeds.join(self.shard_counts, ["hash", "shard_id"], "left")
             .join(self.global_counts, "hash", "left")
-            .selectExpr(*SEED_COLUMNS, "nvl(occ_shard, 1) AS occ_shard", "nvl(occ_global, 1) AS occ_global")
+            .selectExpr(*ENTRY_COLUMNS)
         )
 
     def repetitive_hashes(self, max_occ: int = DEFAULT_OPTIONS.max_occ, per_shard: bool = False) -> DataFrame:

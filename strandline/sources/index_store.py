@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandline.operators.index import (
+    ENTRY_COLUMNS,
     SEED_COLUMNS,
     SeedIndex,
     apply_deltas,
@@ -42,9 +43,10 @@ from strandline.settings import DEFAULT_SCHEME, SeedScheme, require_at_least
 from strandline.sources.buckets import read_buckets, write_buckets
 from strandline.sources.filesystem import child_names, exists, qualified, read_json, write_json
 
-# A bucket is one task of every lookup. It holds the seeds of at most so many bases, some 25 million, and a small
-# database is divided further for the session's tasks as long as each gets the lower number.
-MAX_BUCKET_BASES = 1 << 27
+# One task sorts, counts or joins a whole bucket, at some 200 bytes of memory a seed. A bucket therefore holds the seeds
+# of at most so many bases, some 3 million. A small database is divided further for the session's tasks as long as
+# each gets the lower number.
+MAX_BUCKET_BASES = 1 << 24
 MIN_BUCKET_BASES = 1 << 19
 
 # An update stores only the counts that differ from the last full table, until this share of the bases has changed.
@@ -63,6 +65,9 @@ _SCHEMAS = {
     "applied_changes": "target_id bigint, changed_at timestamp_ntz, change_id bigint",
 }
 
+# As a second equality the shard would become a key of the join, and Spark would shuffle by both.
+_IS_SHARD_REPEAT = "hash = repeat AND shard_id BETWEEN own_shard AND own_shard"
+
 Shards = dict[str, list[int]]
 
 
@@ -113,6 +118,20 @@ class StoredIndex(SeedIndex):
     version: IndexVersion
     shards: Shards
 
+    def entries(self) -> DataFrame:
+        if not self.version.crowded_batches.keys().isdisjoint(self.shards):
+            return super().entries()
+        tables = _Tables(self.seeds.sparkSession, self.path, self.version.n_buckets)
+        in_shard = tables.of_shards("shard_counts", self.shards)
+        in_shard = in_shard.selectExpr("hash AS repeat", "shard_id AS own_shard", "occ_shard")
+        in_all = tables.global_counts(self.version).where("occ_global > 1")
+        return (
+            tables.of_shards("seeds", self.shards)
+            .join(in_shard.hint("merge"), F.expr(_IS_SHARD_REPEAT), "left")
+            .join(in_all.hint("merge"), "hash", "left")
+            .selectExpr(*ENTRY_COLUMNS)
+        )
+
     def n_bases(self) -> int:
         return self.version.n_bases if self.shards == self.version.shards_by_batch else super().n_bases()
 
@@ -126,8 +145,7 @@ class StoredIndex(SeedIndex):
         if per_shard:
             counts = tables.of_shards("shard_counts", self.shards).where(f"occ_shard > {max_occ}")
             repeats = counts.selectExpr("hash AS repeat", "shard_id AS own_shard")
-            # As a second equality the shard would become a key of the join, and Spark would shuffle by both.
-            is_repeat = "hash = repeat AND shard_id BETWEEN own_shard AND own_shard"
+            is_repeat = _IS_SHARD_REPEAT
         else:
             repeats = tables.global_counts(self.version).where(f"occ_global > {max_occ}").selectExpr("hash AS repeat")
             is_repeat = "hash = repeat"

@@ -147,3 +147,17 @@ def test_counts_and_tiles_stay_those_of_a_rebuild_over_many_updates(spark, tmp_p
     assert in_full == [False, False, True, False] and index.version.shard_ids == [2]
     assert index.n_bases() == sum(len(target["seq"]) for target in targets)
     assert_same_rows(index.tiles().groupBy("target_id", "shard_id").agg(F.expr(f"{joined_bases()} AS seq")), targets)
+
+
+@pytest.mark.parametrize("n_bases", [10**8, 2 * 10**9, 10**11])
+def test_a_bucket_stays_small_enough_to_be_counted_in_memory(spark, n_bases):
+    n_seeds = n_bases * 2 / 11
+    assert n_seeds / index_store._bucket_count(spark, n_bases) < 4_000_000
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_seeds_get_their_counts_without_a_shuffle(spark, capsys, path):
+    entries = read_index(spark, path).entries()
+    entries.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert_same_rows(entries, build_index(spark.createDataFrame(DATABASE, TARGETS)).entries())
