@@ -118,11 +118,16 @@ def count_globally(seeds: DataFrame) -> DataFrame:
     return _count_repeats(seeds, ["hash"], "occ_global")
 
 
-def count_deltas(added: DataFrame, removed: DataFrame | None = None) -> DataFrame:
-    """Each `hash` whose count moves when these seeds are added and removed, and the signed `delta`."""
+def count_deltas(added: DataFrame, removed: DataFrame | None = None, n_buckets: int | None = None) -> DataFrame:
+    """Each `hash` whose count moves when these seeds are added and removed, and the signed `delta`.
+
+    With `n_buckets` the seeds are dealt by hash first, so a task counts one bucket. No hash should then be crowded.
+    """
     signed = added.selectExpr("hash", "1 AS sign")
     if removed is not None:
         signed = signed.union(removed.selectExpr("hash", "-1 AS sign"))
+    if n_buckets:
+        signed = signed.repartition(n_buckets, "hash")
     return signed.groupBy("hash").agg(F.sum("sign").alias("delta")).where("delta != 0")
 
 

@@ -239,7 +239,9 @@ def replace_targets(path: str, changes: DataFrame, replacements: DataFrame) -> N
 
     in_buckets = replace(tables, n_buckets=old.n_buckets)
     new_seeds = in_buckets.seeds(version, written)
-    deltas = count_deltas(*(filter_by_keys(seeds, target_ids, "semi") for seeds in (new_seeds, old_seeds)))
+    added, removed = (filter_by_keys(seeds, target_ids, "semi") for seeds in (new_seeds, old_seeds))
+    is_crowded = old.crowded_batches or version.crowded_batches
+    deltas = count_deltas(added, removed, n_buckets=None if is_crowded else old.n_buckets)
     counts = apply_deltas(in_buckets.global_counts(old), deltas)
     unchanged = "occ_global > 0" if version.counted_batch == batch else f"batch != '{old.counted_batch}'"
     _store_counts(tables, version, new_seeds, counts.where(f"delta != 0 OR {unchanged}").drop("batch"))

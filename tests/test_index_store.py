@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from strandline.operators.index import build_index
+from strandline.operators.index import build_index, count_deltas
 from strandline.operators.skew import HotKeys
 from strandline.operators.tiles import joined_bases
 from strandline.plans import mapping
@@ -161,3 +161,11 @@ def test_seeds_get_their_counts_without_a_shuffle(spark, capsys, path):
     entries.explain()
     assert "Exchange" not in capsys.readouterr().out
     assert_same_rows(entries, build_index(spark.createDataFrame(DATABASE, TARGETS)).entries())
+
+
+def test_moved_counts_are_added_up_bucket_by_bucket(spark, capsys):
+    added, removed = (spark.range(*ends).selectExpr("id AS hash") for ends in ((0, 4), (2, 5)))
+    deltas = count_deltas(added, removed, n_buckets=31)
+    deltas.explain()
+    _, below_shuffle = re.split(r"Exchange hashpartitioning\(hash#\w+, 31\)", capsys.readouterr().out)
+    assert "Aggregate" not in below_shuffle and dict(deltas.collect()) == {0: 1, 1: 1, 4: -1}
