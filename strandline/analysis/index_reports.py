@@ -12,14 +12,14 @@ def describe_shards(index: SeedIndex, shards: DataFrame) -> DataFrame:
     """For each `shard_id` in `shards`: its targets, bases, seeds, distinct hashes, top seed count, k and w."""
     targets = index.targets.groupBy("shard_id").agg(F.expr("count(*) AS n_targets"), F.expr("sum(tlen) AS n_bases"))
     seeds = (
-        index.seeds.groupBy("shard_id", "hash")
+        index.entries()
+        .groupBy("shard_id", "hash", "occ_global")
         .count()
-        .join(index.global_counts, "hash", "left")
         .groupBy("shard_id")
         .agg(
             F.expr("sum(count) AS n_seeds"),
             F.expr("count(*) AS n_hashes"),
-            F.expr("max(nvl(occ_global, 1)) AS max_occ_global"),
+            F.expr("max(occ_global) AS max_occ_global"),
         )
     )
     figures = [*targets.columns[1:], *seeds.columns[1:]]

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from strandline.analysis.index_reports import describe_shards
 from strandline.operators.index import build_index, count_deltas
 from strandline.operators.skew import HotKeys
 from strandline.operators.tiles import joined_bases
@@ -169,3 +170,12 @@ def test_moved_counts_are_added_up_bucket_by_bucket(spark, capsys):
     deltas.explain()
     _, below_shuffle = re.split(r"Exchange hashpartitioning\(hash#\w+, 31\)", capsys.readouterr().out)
     assert "Aggregate" not in below_shuffle and dict(deltas.collect()) == {0: 1, 1: 1, 4: -1}
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_shards_are_described_without_shuffling_their_hashes(spark, capsys, path):
+    described = describe_shards(read_index(spark, path, [1]), spark.createDataFrame([(1,)], "shard_id bigint"))
+    described.explain()
+    assert not re.search(r"Exchange hashpartitioning\([^)]*hash#", capsys.readouterr().out)
+    hashes = [value for _, value, _ in brute_force.seeds(DATABASE[1]["seq"])]
+    assert described.select("n_seeds", "n_hashes").collect() == [(len(hashes), len(set(hashes)))]
