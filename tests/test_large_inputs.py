@@ -6,14 +6,18 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from strandline.operators import seeds
+from strandline.operators import index, seeds
 from strandline.operators.chaining import find_anchors
 from strandline.operators.index import build_index
 from strandline.plans import mapping
+from strandline.plans.database import apply_changes
 from strandline.plans.mapping import Mapper
+from strandline.plans.mapping_reports import changed_best_targets
 from strandline.sources.index_store import write_index
+from strandline.sources.tables import SCHEMAS
 from tests import brute_force
 from tests.helpers import READS, TARGETS, assert_same_rows, mutated, random_dna
+from tests.odd_rows import NOON
 
 GENOME = random_dna(3000, "genome")
 DATABASE = [{"target_id": n, "name": "t", "shard_id": n % 2, "seq": mutated(GENOME, 0.02, n)} for n in range(3)]
@@ -75,3 +79,26 @@ def test_a_stored_hash_takes_under_three_bytes(spark, tmp_path):
     stored = pq.read_metadata(file)
     hashes = stored.row_group(0).column(stored.schema.names.index("hash"))
     assert hashes.total_compressed_size < 3 * stored.num_rows
+
+
+def test_the_hashes_of_a_large_database_are_counted_from_packed_blocks(spark, monkeypatch, shuffles, targets):
+    with_run = targets.union(spark.createDataFrame([(9, "run", None, "A" * 30_000)], TARGETS))
+    expected = build_index(with_run)
+    monkeypatch.setattr(index, "MIN_PACKED_COUNT_BASES", 1)
+    packed = build_index(with_run)
+    assert dict(shuffles(packed.global_counts)).keys() == {"part"}
+    assert_same_rows(packed.global_counts, expected.global_counts)
+    assert_same_rows(packed.shard_counts, expected.shard_counts)
+
+
+def test_changes_are_applied_without_shuffling_the_database(spark, shuffles, targets):
+    changes = spark.createDataFrame([(1, 2, "delete", None, None, None, NOON)], SCHEMAS["target_changes"])
+    updated = apply_changes(targets, changes)
+    assert len(shuffles(updated)) == 1
+    assert_same_rows(updated, DATABASE[:2])
+
+
+def test_two_versions_of_a_database_deal_the_reads_alike(monkeypatch, shuffles, targets, reads):
+    monkeypatch.setattr(mapping, "JOIN_TASK_BASES", 100)
+    changed = changed_best_targets(reads, build_index(targets), build_index(targets.where("target_id > 0")))
+    assert len({n_tasks for key, n_tasks in shuffles(changed) if key == "hash"}) == 1
