@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from strandline.operators.packing import Batches, map_packed
 from strandline.operators.seeds import measure_lengths, minimizers
 from strandline.operators.tiles import one_row_each
-from strandline.runtime import filter_by_keys, materialize, task_count
+from strandline.runtime import filter_by_keys, materialize, task_count, union_all
 from strandline.settings import DEFAULT_OPTIONS, DEFAULT_SCHEME, SeedScheme
 
 SEED_COLUMNS = ("target_id", "pos", "hash", "rev", "shard_id")
@@ -145,6 +145,14 @@ def count_deltas(added: DataFrame, removed: DataFrame | None = None, n_buckets:
     return signed.groupBy("hash").agg(F.sum("sign").alias("delta")).where("delta != 0")
 
 
+def add_deltas(parts: Sequence[DataFrame], n_buckets: int) -> DataFrame:
+    """The sum of one or more `count_deltas`. A task adds up one bucket."""
+    if len(parts) == 1:
+        return parts[0]
+    dealt = union_all(parts).repartition(n_buckets, "hash")
+    return dealt.groupBy("hash").agg(F.sum("delta").alias("delta")).where("delta != 0")
+
+
 def apply_deltas(counts: DataFrame, deltas: DataFrame) -> DataFrame:
     """Move `occ_global` by `count_deltas`, and add the `delta` or 0. `counts` must list single hashes too."""
     moved = {"occ_global": F.expr("nvl(occ_global, 0) + nvl(delta, 0)"), "delta": F.expr("nvl(delta, 0)")}

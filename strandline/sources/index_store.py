@@ -29,6 +29,7 @@ from strandline.operators.index import (
     ENTRY_COLUMNS,
     SEED_COLUMNS,
     SeedIndex,
+    add_deltas,
     apply_deltas,
     count_deltas,
     count_per_shard,
@@ -38,7 +39,7 @@ from strandline.operators.index import (
 from strandline.operators.seeds import sample_seeds
 from strandline.operators.skew import HotKeys
 from strandline.operators.tiles import TILE_SCHEMA, base_columns, cut_tiles
-from strandline.runtime import filter_by_keys, run_together, task_count
+from strandline.runtime import filter_by_keys, run_together, task_count, union_all
 from strandline.settings import DEFAULT_SCHEME, SeedScheme, require_at_least
 from strandline.sources.buckets import read_buckets, write_buckets
 from strandline.sources.filesystem import child_names, exists, qualified, read_json, write_json
@@ -199,8 +200,9 @@ def write_index(
         lambda: _store_seeds(tables, version, target_seeds(targets, scheme), sample),
         lambda: tables.write(catalog, "targets", batch),
     )
-    seeds = replace(tables, n_buckets=n_buckets).seeds(version, shards)
-    _store_counts(tables, version, seeds, count_deltas(seeds).withColumn("occ_global", F.col("delta")))
+    seeds = replace(tables, n_buckets=n_buckets).seed_tables(version, shards)
+    deltas = add_deltas([count_deltas(table) for table in seeds], n_buckets)
+    _store_counts(tables, version, seeds, deltas.withColumn("occ_global", F.col("delta")))
     _publish(tables, version)
 
 
@@ -238,11 +240,16 @@ def replace_targets(path: str, changes: DataFrame, replacements: DataFrame) -> N
     )
 
     in_buckets = replace(tables, n_buckets=old.n_buckets)
-    new_seeds = in_buckets.seeds(version, written)
-    added, removed = (filter_by_keys(seeds, target_ids, "semi") for seeds in (new_seeds, old_seeds))
-    is_crowded = old.crowded_batches or version.crowded_batches
-    deltas = count_deltas(added, removed, n_buckets=None if is_crowded else old.n_buckets)
-    counts = apply_deltas(in_buckets.global_counts(old), deltas)
+    new_seeds = in_buckets.seed_tables(version, written)
+    of_changed_targets = partial(filter_by_keys, keys=target_ids, how="semi")
+    added, *crowded_added = map(of_changed_targets, new_seeds)
+    removed, *crowded_removed = map(of_changed_targets, tables.seed_tables(old, touched))
+    deltas = [
+        count_deltas(added, removed, old.n_buckets),
+        *(count_deltas(seeds) for seeds in crowded_added),
+        *(count_deltas(seeds).selectExpr("hash", "-delta AS delta") for seeds in crowded_removed),
+    ]
+    counts = apply_deltas(in_buckets.global_counts(old), add_deltas(deltas, old.n_buckets))
     unchanged = "occ_global > 0" if version.counted_batch == batch else f"batch != '{old.counted_batch}'"
     _store_counts(tables, version, new_seeds, counts.where(f"delta != 0 OR {unchanged}").drop("batch"))
     _publish(tables, version)
@@ -326,10 +333,14 @@ class _Tables:
         return self._all_batches(table).where(" OR ".join(current) or "false").drop("batch")
 
     def seeds(self, version: IndexVersion, shards_by_batch: Shards) -> DataFrame:
+        return union_all(self.seed_tables(version, shards_by_batch))
+
+    def seed_tables(self, version: IndexVersion, shards_by_batch: Shards) -> list[DataFrame]:
+        """The seeds in the buckets, and then any crowded ones. Count them apart, as their union has no buckets."""
         seeds = self.of_shards("seeds", shards_by_batch).select(*SEED_COLUMNS)
         if version.crowded_batches.keys().isdisjoint(shards_by_batch):
-            return seeds
-        return seeds.unionByName(self.of_shards("crowded_seeds", shards_by_batch))
+            return [seeds]
+        return [seeds, self.of_shards("crowded_seeds", shards_by_batch)]
 
     def global_counts(self, version: IndexVersion) -> DataFrame:
         """Every `hash` with its current `occ_global`, which may be 0, and the `batch` that has it."""
@@ -388,14 +399,14 @@ def _store_seeds(
     return version
 
 
-def _store_counts(tables: _Tables, version: IndexVersion, written_seeds: DataFrame, global_counts: DataFrame) -> None:
+def _store_counts(tables: _Tables, version: IndexVersion, seeds: list[DataFrame], global_counts: DataFrame) -> None:
     # In the order of their counts, the few repetitive hashes are found by Parquet statistics.
     def write(counts: DataFrame, table: str, count: str) -> None:
         write_buckets(counts, tables.folder(table, version.batch), version.n_buckets, sort_by=count)
 
     run_together(
         tables.spark,
-        lambda: write(count_per_shard(written_seeds), "shard_counts", "occ_shard"),
+        lambda: write(union_all(map(count_per_shard, seeds)), "shard_counts", "occ_shard"),
         lambda: write(global_counts, "global_counts", "occ_global"),
     )
 

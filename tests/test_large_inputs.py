@@ -9,11 +9,13 @@ import pytest
 from strandline.operators import index, seeds
 from strandline.operators.chaining import find_anchors
 from strandline.operators.index import build_index
+from strandline.operators.skew import HotKeys
 from strandline.plans import mapping
-from strandline.plans.database import apply_changes
+from strandline.plans.database import apply_changes, update_index
 from strandline.plans.mapping import Mapper
 from strandline.plans.mapping_reports import changed_best_targets
-from strandline.sources.index_store import write_index
+from strandline.sources import index_store
+from strandline.sources.index_store import read_index, write_index
 from strandline.sources.tables import SCHEMAS
 from tests import brute_force
 from tests.helpers import READS, TARGETS, assert_same_rows, mutated, random_dna
@@ -102,3 +104,26 @@ def test_two_versions_of_a_database_deal_the_reads_alike(monkeypatch, shuffles,
     monkeypatch.setattr(mapping, "JOIN_TASK_BASES", 100)
     changed = changed_best_targets(reads, build_index(targets), build_index(targets.where("target_id > 0")))
     assert len({n_tasks for key, n_tasks in shuffles(changed) if key == "hash"}) == 1
+
+
+def test_seeds_are_counted_in_their_buckets_beside_a_crowded_hash(spark, capsys, monkeypatch, tmp_path, targets):
+    plans, write_buckets = [], index_store.write_buckets
+
+    def watched(rows, path, n_buckets, **layout):
+        if "/global_counts/" in path:
+            rows.explain()
+            plans.append(capsys.readouterr().out)
+        write_buckets(rows, path, n_buckets, **layout)
+
+    def with_run(n_bases):
+        return targets.union(spark.createDataFrame([(8, "few", 1, "A" * 50), (9, "run", 0, "A" * n_bases)], TARGETS))
+
+    monkeypatch.setattr(index_store, "write_buckets", watched)
+    monkeypatch.setattr(index_store, "CROWDED_HASHES", HotKeys(min_rows=600, share=1.0))
+    write_index(with_run(1000), str(tmp_path), n_buckets=3)
+    change = (1, 9, "upsert", "run", 0, "A" * 800, NOON)
+    update_index(spark.createDataFrame([change], SCHEMAS["target_changes"]), str(tmp_path))
+    of_build, of_update = plans
+    assert "SelectedBucketsCount: 3 out of 3" in of_build
+    assert re.search(r"Exchange hashpartitioning\(hash#\w+, 3\).*\n.*Union", of_update)
+    assert_same_rows(read_index(spark, str(tmp_path)).entries(), build_index(with_run(800)).entries())
