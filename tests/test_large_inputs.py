@@ -6,7 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from strandline.operators import index, seeds
+from strandline.operators import alignment, index, seeds
 from strandline.operators.chaining import find_anchors
 from strandline.operators.index import build_index
 from strandline.operators.skew import HotKeys
@@ -18,7 +18,7 @@ from strandline.sources import index_store
 from strandline.sources.index_store import read_index, write_index
 from strandline.sources.tables import SCHEMAS
 from tests import brute_force
-from tests.helpers import READS, TARGETS, assert_same_rows, mutated, random_dna
+from tests.helpers import READS, TARGETS, assert_same_rows, mutated, random_dna, substituted
 from tests.odd_rows import NOON
 
 GENOME = random_dna(3000, "genome")
@@ -127,3 +127,21 @@ def test_seeds_are_counted_in_their_buckets_beside_a_crowded_hash(spark, capsys,
     assert "SelectedBucketsCount: 3 out of 3" in of_build
     assert re.search(r"Exchange hashpartitioning\(hash#\w+, 3\).*\n.*Union", of_update)
     assert_same_rows(read_index(spark, str(tmp_path)).entries(), build_index(with_run(800)).entries())
+
+
+@pytest.fixture(scope="module")
+def one_substitution(spark):
+    """An extended hit with one piece to align, its read and its target."""
+    spans = "0L AS {0}qstart, 400L AS {0}qend, 0L AS {0}tstart, 400L AS {0}tend"
+    hits = spark.sql(f"""SELECT 1L AS read_id, 1L AS target_id, '+' AS strand, 400L AS qlen,
+        {spans.format("")}, {spans.format("aln_")},
+        array(struct(50L AS x, 350L AS x_end, 50L AS y, 350L AS y_end)) AS pieces""")
+    read = spark.createDataFrame([(1, "r", substituted(GENOME[:400], 200))], READS)
+    return hits, read, spark.createDataFrame([(1, "t", 0, GENOME)], TARGETS)
+
+
+def test_the_tasks_that_align_grow_with_the_spans(monkeypatch, shuffles, one_substitution):
+    monkeypatch.setattr(alignment, "SPAN_TASK_BASES", 10)
+    edits = alignment.align_hits(*one_substitution)
+    assert ("read_id", (300 + 350) // 10) in shuffles(edits)
+    assert edits.select("op", "pos").collect() == [("X", 200)]
