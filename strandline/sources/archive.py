@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandline.runtime import task_count
+from strandline.runtime import task_count, tasks_for
 from strandline.sources.files import id_in_folder, name_with_id
 from strandline.sources.filesystem import create_folder, create_in_task
 
@@ -42,10 +42,11 @@ def restore_lines(lines: DataFrame, destination: str) -> None:
     """Write lines (`file_id`, `line_no`, `line`) in order under `destination`/file_id=<id>/.
 
     A large file is written by many tasks, as parts in name order; read them with `ID_OF_RESTORED_LINES`.
+    The lines are counted first, so that a task sorts about one part's worth of them.
     """
     (
         lines.withColumn("part", F.expr(f"greatest(line_no, 0) div {LINES_PER_PART}"))
-        .repartition(task_count(lines.sparkSession), "file_id", "part")
+        .repartition(tasks_for(lines.sparkSession, lines.count(), LINES_PER_PART), "file_id", "part")
         .sortWithinPartitions("file_id", "part", "line_no")
         .select("file_id", "part", "line")
         .write.partitionBy("file_id", "part")

@@ -14,11 +14,11 @@ from strandline.plans import mapping
 from strandline.plans.database import apply_changes, update_index
 from strandline.plans.mapping import Mapper
 from strandline.plans.mapping_reports import changed_best_targets
-from strandline.sources import index_store
+from strandline.sources import archive, index_store
 from strandline.sources.index_store import read_index, write_index
 from strandline.sources.tables import SCHEMAS
 from tests import brute_force
-from tests.helpers import READS, TARGETS, assert_same_rows, mutated, random_dna, substituted
+from tests.helpers import READS, TARGETS, assert_same_rows, mutated, random_dna, substituted, text_under
 from tests.odd_rows import NOON
 
 GENOME = random_dna(3000, "genome")
@@ -145,3 +145,11 @@ def test_the_tasks_that_align_grow_with_the_spans(monkeypatch, shuffles, one_sub
     edits = alignment.align_hits(*one_substitution)
     assert ("read_id", (300 + 350) // 10) in shuffles(edits)
     assert edits.select("op", "pos").collect() == [("X", 200)]
+
+
+def test_the_tasks_that_restore_files_grow_with_the_lines(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(archive, "LINES_PER_PART", 2)
+    lines = spark.range(130).selectExpr("id div 2 AS file_id", "id % 2 AS line_no", "string(id) AS line")
+    archive.restore_lines(lines, str(tmp_path / "files"))
+    assert len({file.name.split("-")[1] for file in tmp_path.rglob("part-*")}) > 32
+    assert all(text_under(tmp_path / f"files/file_id={n}") == f"{2 * n}\n{2 * n + 1}\n" for n in range(65))
