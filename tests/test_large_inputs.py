@@ -6,7 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from strandline.operators import alignment, index, seeds
+from strandline.operators import alignment, index, ranking, seeds
 from strandline.operators.chaining import find_anchors
 from strandline.operators.index import build_index
 from strandline.operators.skew import HotKeys
@@ -153,3 +153,11 @@ def test_the_tasks_that_restore_files_grow_with_the_lines(spark, monkeypatch, tm
     archive.restore_lines(lines, str(tmp_path / "files"))
     assert len({file.name.split("-")[1] for file in tmp_path.rglob("part-*")}) > 32
     assert all(text_under(tmp_path / f"files/file_id={n}") == f"{2 * n}\n{2 * n + 1}\n" for n in range(65))
+
+
+def test_the_tasks_that_rank_grow_with_the_hits(spark, monkeypatch, shuffles):
+    monkeypatch.setattr(ranking, "HITS_PER_TASK", 2)
+    hits = spark.range(130).selectExpr("id div 2 AS read_id", "0L AS qstart", "90L AS qend", "int(50 + id % 2) AS s1")
+    marked = ranking.mark_primary(hits, ["read_id"], ["qstart", "qend"])
+    assert shuffles(marked) == [("read_id", 65)]
+    assert sorted(marked.select("s1", "tp").collect()) == [(50, "S")] * 65 + [(51, "P")] * 65
