@@ -80,7 +80,7 @@ def build_index(targets: DataFrame, scheme: SeedScheme = DEFAULT_SCHEME) -> Seed
     """
     n_bases, _ = measure_lengths(targets)
     n_parts = max(n_bases // COUNT_PART_BASES, 8 * task_count(targets.sparkSession))
-    seeds = materialize(target_seeds(targets, scheme))
+    seeds = materialize(target_seeds(targets, scheme, n_bases))
     return index_of_seeds(seeds, targets, scheme, n_parts if n_bases >= MIN_PACKED_COUNT_BASES else None)
 
 
@@ -112,9 +112,9 @@ def screen_by_hashes(seeds: DataFrame, wanted: DataFrame, n_bases: int) -> DataF
     return looked_up.where(f"_bits | {bits} = _bits").select(*seeds.columns)
 
 
-def target_seeds(targets: DataFrame, scheme: SeedScheme = DEFAULT_SCHEME) -> DataFrame:
-    """The `seeds` table of an index. Long targets are seeded in tiles, by many tasks."""
-    return minimizers(targets, ["target_id", "shard_id"], scheme).select(*SEED_COLUMNS)
+def target_seeds(targets: DataFrame, scheme: SeedScheme = DEFAULT_SCHEME, n_bases: int = 0) -> DataFrame:
+    """The `seeds` table of an index. Long targets are seeded in tiles, by many tasks; see `minimizers`."""
+    return minimizers(targets, ["target_id", "shard_id"], scheme, n_bases).select(*SEED_COLUMNS)
 
 
 def target_catalog(targets: DataFrame) -> DataFrame:

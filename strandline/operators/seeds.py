@@ -11,11 +11,14 @@ from strandline.functions.dna import code_hash, code_letters, tiles_of
 from strandline.kernels.batches import rank_in_runs, run_starts
 from strandline.kernels.kmers import find_kmers
 from strandline.operators.tiles import base_columns, cut_tiles, is_tiled, joined_bases, length_bound, tile_part
-from strandline.runtime import broadcast_if_small, task_count
+from strandline.runtime import broadcast_if_small, tasks_for
 from strandline.settings import DEFAULT_SCHEME, SeedScheme
 
 SEEDING_TILE_BASES = 1 << 18
 
+# A task seeds about so many bases. It holds all their seeds in memory when it deals them to over 200 partitions.
+SEEDING_TASK_BASES = 1 << 25
+
 # The longest read whose seeds `fold_places` can take.
 MAX_FOLDED_BASES = 1 << 18
 
@@ -23,9 +26,9 @@ MAX_FOLDED_BASES = 1 << 18
 Findings = Iterator[tuple[np.ndarray, Mapping[str, np.ndarray | pa.Array]]]
 
 
-def spread(sequences: DataFrame, *key: str) -> DataFrame:
-    """Deal sequences evenly to tasks. Bases are cheap to move next to the rows made from them."""
-    return sequences.repartition(task_count(sequences.sparkSession), *key)
+def spread(sequences: DataFrame, *key: str, n_bases: int = 0) -> DataFrame:
+    """Deal sequences evenly to tasks, more for many `n_bases`. Bases are cheap to move next to the rows they make."""
+    return sequences.repartition(tasks_for(sequences.sparkSession, n_bases, SEEDING_TASK_BASES), *key)
 
 
 def scan_sequences(
@@ -51,13 +54,16 @@ def measure_lengths(sequences: DataFrame) -> tuple[int, int]:
     return tuple(lengths.selectExpr("nvl(sum(n), 0)", "nvl(max(n), 0)").first())
 
 
-def minimizers(sequences: DataFrame, keep: Sequence[str], scheme: SeedScheme = DEFAULT_SCHEME) -> DataFrame:
+def minimizers(
+    sequences: DataFrame, keep: Sequence[str], scheme: SeedScheme = DEFAULT_SCHEME, n_bases: int = 0
+) -> DataFrame:
     """One row per seed of whole or tiled sequences: the identifying columns `keep`, then `pos`, `hash` and `rev`.
 
     A seed is a k-mer whose hash is the smallest, ties included, among `w` consecutive valid k-mers.
     Both strands give the same hashes. A long sequence is seeded in tiles, by many tasks.
+    Pass the `n_bases` of all sequences if that is known, to bound the seeds of a task.
     """
-    return tile_minimizers(seeding_tiles(sequences, keep, scheme), keep, scheme)
+    return tile_minimizers(seeding_tiles(sequences, keep, scheme, n_bases), keep, scheme)
 
 
 def sample_seeds(sequences: DataFrame, keep: Sequence[str], scheme: SeedScheme, share: float) -> DataFrame:
@@ -114,14 +120,14 @@ def unfold_places(rows: DataFrame) -> DataFrame:
     )
 
 
-def seeding_tiles(sequences: DataFrame, keep: Sequence[str], scheme: SeedScheme) -> DataFrame:
+def seeding_tiles(sequences: DataFrame, keep: Sequence[str], scheme: SeedScheme, n_bases: int = 0) -> DataFrame:
     """The columns `keep`, `tile_no` and a tile's `seq`, with the margins that make its seeds those of the whole.
 
     The one shuffle deals the tiles evenly to tasks, and for a tiled table also brings each its neighbours' edges.
     """
     before, after = scheme.w - 1, scheme.k + scheme.w - 2
     narrow = sequences.select(*dict.fromkeys([*keep, *base_columns(sequences)]))
-    return (_regrouped if is_tiled(sequences) else _cut_with_margins)(narrow, keep, before, after)
+    return (_regrouped if is_tiled(sequences) else _cut_with_margins)(narrow, keep, before, after, n_bases)
 
 
 def tile_minimizers(tiles: DataFrame, keep: Sequence[str], scheme: SeedScheme, numbered: bool = False) -> DataFrame:
@@ -178,7 +184,7 @@ def count_kmers(sequences: DataFrame, k: int = DEFAULT_SCHEME.k) -> DataFrame:
     )
 
 
-def _cut_with_margins(sequences: DataFrame, keep: Sequence[str], before: int, after: int) -> DataFrame:
+def _cut_with_margins(sequences: DataFrame, keep: Sequence[str], before: int, after: int, n_bases: int) -> DataFrame:
     length = F.octet_length("seq")
     parts = F.when(length <= SEEDING_TILE_BASES, F.array("seq")).otherwise(tiles_of("seq", SEEDING_TILE_BASES))
     left, right = f"right(get(_parts, tile_no - 1), {before})", f"left(get(_parts, tile_no + 1), {after})"
@@ -188,10 +194,10 @@ def _cut_with_margins(sequences: DataFrame, keep: Sequence[str], before: int, af
         .where("tile_no IS NOT NULL")
         .selectExpr(*keep, "tile_no", f"concat_ws('', {left}, _part, {right}) AS seq")
     )
-    return spread(tiles, *keep, "tile_no")
+    return spread(tiles, *keep, "tile_no", n_bases=n_bases)
 
 
-def _regrouped(tiles: DataFrame, keep: Sequence[str], before: int, after: int) -> DataFrame:
+def _regrouped(tiles: DataFrame, keep: Sequence[str], before: int, after: int, n_bases: int) -> DataFrame:
     width = SEEDING_TILE_BASES
     first, last = f"greatest(tile_start - {after}, 0)", f"least(tile_start + length(bases) + {before}, seq_len) - 1"
     needed = tile_part(f"tile_no * {width} - {before}", f"(tile_no + 1) * {width} + {after}")
@@ -200,4 +206,5 @@ def _regrouped(tiles: DataFrame, keep: Sequence[str], before: int, after: int) -
         .withColumn("tile_no", F.expr(f"explode(sequence({first} div {width}, ({last}) div {width}))"))
         .selectExpr(*keep, "tile_no", "tile_start", f"{needed} AS bases")
     )
-    return spread(pieces, *keep, "tile_no").groupBy(*keep, "tile_no").agg(F.expr(f"{joined_bases()} AS seq"))
+    dealt = spread(pieces, *keep, "tile_no", n_bases=n_bases)
+    return dealt.groupBy(*keep, "tile_no").agg(F.expr(f"{joined_bases()} AS seq"))

@@ -197,7 +197,7 @@ def write_index(
     sample = partial(sample_seeds, targets, ["shard_id"], scheme)
     version, _ = run_together(
         spark,
-        lambda: _store_seeds(tables, version, target_seeds(targets, scheme), sample),
+        lambda: _store_seeds(tables, version, target_seeds(targets, scheme, n_bases), sample),
         lambda: tables.write(catalog, "targets", batch),
     )
     seeds = replace(tables, n_buckets=n_buckets).seed_tables(version, shards)
@@ -232,7 +232,7 @@ def replace_targets(path: str, changes: DataFrame, replacements: DataFrame) -> N
     written = _restrict({batch: list(lost | gained)}, _bases_by_shard(tables.of_batch("targets", batch)))
     old_seeds, earlier = tables.seeds(old, touched), applied_changes(spark, path)
     applied = renewed(earlier, changes.select(*earlier.columns).to(earlier.schema))
-    rewritten = renewed(old_seeds, target_seeds(replacements, old.scheme))
+    rewritten = renewed(old_seeds, target_seeds(replacements, old.scheme, sum(gained.values())))
     version, _ = run_together(
         spark,
         lambda: _store_seeds(tables, _next_version(old, batch, written, lost, gained), rewritten, rewritten.sample),

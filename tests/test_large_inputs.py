@@ -161,3 +161,19 @@ def test_the_tasks_that_rank_grow_with_the_hits(spark, monkeypatch, shuffles):
     marked = ranking.mark_primary(hits, ["read_id"], ["qstart", "qend"])
     assert shuffles(marked) == [("read_id", 65)]
     assert sorted(marked.select("s1", "tp").collect()) == [(50, "S")] * 65 + [(51, "P")] * 65
+
+
+@pytest.mark.parametrize("keep_bases", [False, True], ids=["whole", "tiled"])
+def test_the_tasks_that_seed_targets_grow_with_their_bases(spark, monkeypatch, shuffles, tmp_path, keep_bases):
+    seeded, store_seeds = [], index_store._store_seeds
+
+    def watched(tables, version, rows, sample):
+        seeded.append(rows)
+        return store_seeds(tables, version, rows, sample)
+
+    monkeypatch.setattr(index_store, "_store_seeds", watched)
+    monkeypatch.setattr(seeds, "SEEDING_TASK_BASES", 75)
+    write_index(spark.createDataFrame([(1, "t", 0, GENOME)], TARGETS), str(tmp_path), keep_bases=keep_bases)
+    assert shuffles(*seeded) == [("target_id", 40)]
+    stored = read_index(spark, str(tmp_path)).seeds.select("pos", "hash", "rev")
+    assert sorted(stored.collect()) == sorted(brute_force.seeds(GENOME))
