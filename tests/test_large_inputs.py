@@ -10,10 +10,11 @@ from strandline.operators import alignment, index, ranking, seeds
 from strandline.operators.chaining import find_anchors
 from strandline.operators.index import build_index
 from strandline.operators.skew import HotKeys
-from strandline.plans import mapping
+from strandline.plans import file_mapping, mapping
 from strandline.plans.database import apply_changes, update_index
 from strandline.plans.mapping import Mapper
 from strandline.plans.mapping_reports import changed_best_targets
+from strandline.plans.resumable import ChunkedRun
 from strandline.sources import archive, index_store
 from strandline.sources.index_store import read_index, write_index
 from strandline.sources.tables import SCHEMAS
@@ -177,3 +178,22 @@ def test_the_tasks_that_seed_targets_grow_with_their_bases(spark, monkeypatch, s
     assert shuffles(*seeded) == [("target_id", 40)]
     stored = read_index(spark, str(tmp_path)).seeds.select("pos", "hash", "rev")
     assert sorted(stored.collect()) == sorted(brute_force.seeds(GENOME))
+
+
+def test_the_tasks_that_number_a_runs_lines_grow_with_its_hits(spark, monkeypatch, shuffles, tmp_path, targets):
+    numbered, number_rows = [], file_mapping.number_rows
+
+    def watched(*arguments):
+        numbered.append(number_rows(*arguments))
+        return numbered[-1]
+
+    monkeypatch.setattr(file_mapping, "number_rows", watched)
+    monkeypatch.setattr(file_mapping, "LINES_PER_TASK", 1)
+    write_index(targets, str(tmp_path / "index"))
+    run = ChunkedRun(spark, str(tmp_path / "run"), str(tmp_path / "index"), n_chunks=1)
+    copies = [{**QUERIES[0], "read_id": n} for n in range(20)]
+    file_mapping.map_in_chunks(lambda: spark.createDataFrame(copies, READS), run, str(tmp_path / "paf"))
+    shards = [hit["shard_id"] for hit in brute_force.mapped_per_shard(copies, DATABASE)]
+    assert ("_block", len(shards)) in shuffles(*numbered)
+    stored = run.table("paf_lines").select("shard_id", "line_no")
+    assert sorted(stored.collect()) == [(shard, n) for shard in (0, 1) for n in range(shards.count(shard))]
