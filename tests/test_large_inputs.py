@@ -6,7 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from strandline.operators import alignment, index, ranking, seeds
+from strandline.operators import alignment, index, ranking, records, seeds
 from strandline.operators.chaining import find_anchors
 from strandline.operators.index import build_index
 from strandline.operators.skew import HotKeys
@@ -197,3 +197,11 @@ def test_the_tasks_that_number_a_runs_lines_grow_with_its_hits(spark, monkeypatc
     assert ("_block", len(shards)) in shuffles(*numbered)
     stored = run.table("paf_lines").select("shard_id", "line_no")
     assert sorted(stored.collect()) == [(shard, n) for shard in (0, 1) for n in range(shards.count(shard))]
+
+
+def test_the_tasks_that_number_records_grow_with_their_bases(spark, monkeypatch, shuffles):
+    monkeypatch.setattr(records, "NUMBERING_TASK_BASES", 8)
+    rows = spark.range(130).selectExpr("id", "id div 2 AS file_id", "id % 2 AS record_no", "'ACGT' AS seq")
+    numbered = records.number_records(rows, "seq_id")
+    assert ("_block", 65) in shuffles(numbered)
+    assert sorted(numbered.select("id", "seq_id").collect()) == [(n, n) for n in range(130)]
