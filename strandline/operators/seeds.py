@@ -73,13 +73,14 @@ def sample_seeds(sequences: DataFrame, keep: Sequence[str], scheme: SeedScheme,
     return tile_minimizers(pieces, keep, scheme).select(*keep, "hash")
 
 
-def read_seeds(reads: DataFrame, scheme: SeedScheme, longest: int | None = None) -> DataFrame:
+def read_seeds(reads: DataFrame, scheme: SeedScheme, longest: int | None = None, n_bases: int = 0) -> DataFrame:
     """The `minimizers` of `reads` by `read_id`, with the read's `seq_len` and a `seed_no` that counts from 0.
 
     Pass the length of the `longest` read if it is known. If that is one tile, no offsets need to be joined.
+    `n_bases` is as in `minimizers`.
     """
     measured = reads if is_tiled(reads) else reads.withColumn("seq_len", F.length("seq"))
-    tiles = seeding_tiles(measured, ["read_id", "seq_len"], scheme)
+    tiles = seeding_tiles(measured, ["read_id", "seq_len"], scheme, n_bases)
     if (measure_lengths(reads)[1] if longest is None else longest) <= SEEDING_TILE_BASES:
         return tile_minimizers(tiles, ["read_id", "seq_len"], scheme, numbered=True)
     key = ["read_id", "tile_no"]

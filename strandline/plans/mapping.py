@@ -165,7 +165,7 @@ class Mapper:
     def _join_seeds(self, reads: DataFrame, n_bases: int, longest: int) -> DataFrame:
         scheme = self.index.scheme
         in_buckets = self.bucketed_seeds is not None and n_bases <= MAX_READS_PER_DATABASE * self.target_bases
-        seeds = read_seeds(reads, scheme, longest)
+        seeds = read_seeds(reads, scheme, longest, n_bases)
         if longest <= MAX_FOLDED_BASES:
             seeds = fold_places(seeds)
         target_seeds = self.bucketed_seeds if in_buckets else self.usable_seeds

@@ -205,3 +205,12 @@ def test_the_tasks_that_number_records_grow_with_their_bases(spark, monkeypatch,
     numbered = records.number_records(rows, "seq_id")
     assert ("_block", 65) in shuffles(numbered)
     assert sorted(numbered.select("id", "seq_id").collect()) == [(n, n) for n in range(130)]
+
+
+def test_the_tasks_that_seed_reads_grow_with_each_batchs_bases(monkeypatch, shuffles, targets, reads):
+    mapper = Mapper(build_index(targets))
+    expected = mapper.anchors(reads)
+    monkeypatch.setattr(seeds, "SEEDING_TASK_BASES", 40)
+    assert ("read_id", 40) in shuffles(mapper.anchors(reads.where("read_id > 0")))
+    assert ("read_id", 50) in shuffles(mapper.anchors(reads))
+    assert_same_rows(mapper.anchors(reads), expected)
