@@ -214,3 +214,15 @@ def test_the_tasks_that_seed_reads_grow_with_each_batchs_bases(monkeypatch, shuf
     assert ("read_id", 40) in shuffles(mapper.anchors(reads.where("read_id > 0")))
     assert ("read_id", 50) in shuffles(mapper.anchors(reads))
     assert_same_rows(mapper.anchors(reads), expected)
+
+
+def test_a_segments_pieces_are_shuffled_with_its_read_only(monkeypatch, one_substitution):
+    carriers, span_tiles = [], alignment._span_tiles
+
+    def watched(spans, sequences, key, *edges):
+        carriers.extend([key] * ("pieces" in spans.columns))
+        return span_tiles(spans, sequences, key, *edges)
+
+    monkeypatch.setattr(alignment, "_span_tiles", watched)
+    assert alignment.align_hits(*one_substitution).select("op", "pos").collect() == [("X", 200)]
+    assert carriers == ["read_id"]
