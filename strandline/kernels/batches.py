@@ -1,9 +1,11 @@
 """Helpers for Arrow batches whose rows are sorted into groups."""
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:
@@ -35,11 +37,12 @@ def whole_groups(
         n_held += len(batch)
         cut = group_starts(batch, keys).max(initial=0) if n_held >= min_rows else 0
         if cut:
-            yield pa.concat_batches([*held, batch[:cut]])
-            held, n_held = [], len(batch) - cut
+            held.append(batch[:cut])
+            yield _drain(held)
+            n_held = len(batch) - cut
         held.append(batch[cut:])
     if n_held:
-        yield pa.concat_batches(held)
+        yield _drain(held)
 
 
 def in_pieces(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
@@ -48,9 +51,25 @@ def in_pieces(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Rec
     room = n_rows
     for batch in batches:
         while len(batch) >= room:
-            yield pa.concat_batches([*held, batch[:room]])
-            held, batch, room = [], batch[room:], n_rows
+            held.append(batch[:room])
+            yield _drain(held)
+            batch, room = batch[room:], n_rows
         held.append(batch)
         room -= len(batch)
     if room < n_rows:
-        yield pa.concat_batches(held)
+        yield _drain(held)
+
+
+def in_slices(batches: Iterable[pa.RecordBatch], column: str, n_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches, without copying, into ones that hold under `n_bytes` of the text `column` after their first row."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy(), dtype=np.int64)
+        for low, high in pairwise([*run_starts(ends // n_bytes).tolist(), len(batch)]):
+            yield batch[low:high]
+
+
+def _drain(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """The batches as one. The list is emptied, so that their rows are not in memory twice while they are used."""
+    joined = pa.concat_batches(held)
+    held.clear()
+    return joined

@@ -52,22 +52,25 @@ def map_packed(
 
 
 def _pack(batches: Iterable[pa.RecordBatch], key: str, n_parts: int, alike: Sequence[str] = ()) -> Batches:
-    codec = pa.Codec("zstd")
-    for batch in in_pieces(batches, STEP_ROWS):
-        parts = _scrambled(batch[key]) % n_parts
-        order = np.lexsort((*(_values(batch[name]) for name in (*alike, key)), parts))
-        firsts, planes = run_starts(parts[order]), []
-        for name, column in zip(batch.column_names, batch.columns, strict=True):
-            values = _values(column)[order]
-            if name == key:
-                steps = np.diff(values, prepend=values[:1])
-                steps[firsts] = values[firsts]
-                values = steps
-            planes += [values.view(np.uint8).reshape(len(batch), -1).T, _values(column.is_null())[order]]
-        planes = np.ascontiguousarray(np.vstack(planes))
-        edges = np.append(firsts, len(batch))
-        blocks = [codec.compress(planes[:, low:high].tobytes(), asbytes=True) for low, high in pairwise(edges)]
-        yield pa.record_batch({"part": parts[order[firsts]], "n_rows": np.diff(edges), "block": blocks})
+    # Unlike a loop, `map` lets go of each step's rows before it gathers the next.
+    return map(lambda batch: _encode(batch, key, n_parts, alike), in_pieces(batches, STEP_ROWS))
+
+
+def _encode(batch: pa.RecordBatch, key: str, n_parts: int, alike: Sequence[str]) -> pa.RecordBatch:
+    parts = (_scrambled(batch[key]) % n_parts).astype(np.min_scalar_type(n_parts))
+    order = np.lexsort((*(_values(batch[name]) for name in (*alike, key)), parts))
+    firsts, (_, ends) = run_starts(parts[order]), _layout(batch.schema)
+    planes = np.empty((ends[-1], len(batch)), np.uint8)
+    for name, column, own in zip(batch.column_names, batch.columns, np.split(planes, ends[:-1]), strict=True):
+        values = _values(column)[order]
+        if name == key:
+            openers = values[firsts]
+            values[1:] = np.diff(values)
+            values[firsts] = openers
+        own[:-1], own[-1] = values.view(np.uint8).reshape(len(batch), -1).T, _values(column.is_null())[order]
+    codec, edges = pa.Codec("zstd"), np.append(firsts, len(batch))
+    blocks = [codec.compress(planes[:, low:high].tobytes(), asbytes=True) for low, high in pairwise(edges)]
+    return pa.record_batch({"part": parts[order[firsts]].astype(np.int64), "n_rows": np.diff(edges), "block": blocks})
 
 
 def _unpack(batches: Iterable[pa.RecordBatch], key: str, n_parts: int, fields: pa.Schema) -> Batches:
@@ -84,8 +87,7 @@ def _unpack(batches: Iterable[pa.RecordBatch], key: str, n_parts: int, fields: p
 
 def _decode(blocks: pa.RecordBatch, key: str, fields: pa.Schema) -> pa.RecordBatch:
     codec, sizes = pa.Codec("zstd"), blocks["n_rows"].to_numpy()
-    kinds = [_values(pa.array([], field.type)).dtype for field in fields]
-    ends = np.cumsum([kind.itemsize + 1 for kind in kinds])
+    kinds, ends = _layout(fields)
     raw = map(codec.decompress, blocks["block"].to_pylist(), (ends[-1] * sizes).tolist())
     planes = np.hstack([np.frombuffer(block, np.uint8).reshape(ends[-1], -1) for block in raw])
     columns = {}
@@ -98,6 +100,12 @@ def _decode(blocks: pa.RecordBatch, key: str, fields: pa.Schema) -> pa.RecordBat
     return pa.record_batch(columns)
 
 
+def _layout(fields: pa.Schema) -> tuple[list[np.dtype], np.ndarray]:
+    """Each field's type, and where its planes end: one for each of its bytes, and one that marks nulls."""
+    kinds = [_values(pa.array([], field.type)).dtype for field in fields]
+    return kinds, np.cumsum([kind.itemsize + 1 for kind in kinds])
+
+
 def _cut(batch: pa.RecordBatch, firsts: np.ndarray) -> list[pa.RecordBatch]:
     return [batch[low:high] for low, high in pairwise([*firsts.tolist(), len(batch)])]
 

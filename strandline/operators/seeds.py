@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandline.functions.dna import code_hash, code_letters, tiles_of
-from strandline.kernels.batches import rank_in_runs, run_starts
+from strandline.kernels.batches import in_slices, rank_in_runs, run_starts
 from strandline.kernels.kmers import find_kmers
 from strandline.operators.tiles import base_columns, cut_tiles, is_tiled, joined_bases, length_bound, tile_part
 from strandline.runtime import broadcast_if_small, tasks_for
@@ -19,6 +19,9 @@ SEEDING_TILE_BASES = 1 << 18
 # A task seeds about so many bases. It holds all their seeds in memory when it deals them to over 200 partitions.
 SEEDING_TASK_BASES = 1 << 25
 
+# Seeding copies its bases, so it takes only so many of an Arrow batch at a time.
+SLICE_BASES = 1 << 21
+
 # The longest read whose seeds `fold_places` can take.
 MAX_FOLDED_BASES = 1 << 18
 
@@ -136,7 +139,7 @@ def tile_minimizers(tiles: DataFrame, keep: Sequence[str], scheme: SeedScheme, n
     keep, width = list(keep), SEEDING_TILE_BASES
 
     def scan_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches, "seq", SLICE_BASES):
             tile_no = batch["_tile_no"].to_numpy()
             margin, seen = np.where(tile_no > 0, scheme.w - 1, 0), np.zeros(len(batch), np.int64)
             for seeds in find_kmers(batch["seq"], scheme.k, scheme.w):

@@ -1,12 +1,15 @@
 """Large inputs: few bytes are shuffled and stored for each seed, and a task's share of the work stays bounded."""
 
 import re
+import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from strandline.operators import alignment, index, ranking, records, seeds
+from strandline.kernels.batches import in_slices
+from strandline.operators import alignment, index, packing, ranking, records, seeds
 from strandline.operators.chaining import find_anchors
 from strandline.operators.index import build_index
 from strandline.operators.skew import HotKeys
@@ -226,3 +229,23 @@ def test_a_segments_pieces_are_shuffled_with_its_read_only(monkeypatch, one_subs
     monkeypatch.setattr(alignment, "_span_tiles", watched)
     assert alignment.align_hits(*one_substitution).select("op", "pos").collect() == [("X", 200)]
     assert carriers == ["read_id"]
+
+
+def test_packing_needs_less_than_twice_the_memory_of_its_rows():
+    numbers = np.arange(200_000)
+    batch = pa.record_batch({name: numbers // 50 for name in ("key", "a", "b", "c", "d")})
+    tracemalloc.start()
+    try:
+        [blocks] = packing._pack([batch], "key", 64)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert sum(blocks["n_rows"].to_pylist()) == len(batch) and peak < 2 * batch.nbytes
+
+
+def test_a_batch_of_sequences_is_cut_into_slices_of_bounded_bases():
+    bases = ["ACGT" * 10, None, "", "A" * 500, *["ACGT" * 5] * 30]
+    batch = pa.record_batch({"seq": bases})
+    slices = [part["seq"].to_pylist() for part in in_slices([batch, batch[:0]], "seq", 100)]
+    assert [seq for part in slices for seq in part] == bases
+    assert all(sum(len(seq or "") for seq in part[1:]) < 100 for part in slices)
